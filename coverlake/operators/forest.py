@@ -38,8 +38,11 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
+    """Trees that estimate how far the target lies from ``centre``."""
+
     predictors: Sequence[str]
     groves: Sequence[RandomForestRegressionModel]
+    centre: float
     lowest: float
     highest: float
 
@@ -49,7 +52,7 @@ class Forest:
         for grove in self.groves:
             scored = grove.transform(scored)
         votes = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in self.groves)
-        mean = f"({votes}) / {sum(grove.getNumTrees for grove in self.groves)}"
+        mean = f"{double_literal(self.centre)} + ({votes}) / {sum(grove.getNumTrees for grove in self.groves)}"
         estimate = f"least(greatest({mean}, {double_literal(self.lowest)}), {double_literal(self.highest)})"
         return scored.select(*rows.columns, F.expr(estimate).alias(name))
 
@@ -69,10 +72,12 @@ def fit_forest(
     The model depends on the rows alone, not on their order or partitioning: the bootstrap is seeded per
     partition, so the rows are laid out by their content first. Equal rows become one row with a weight.
     """
-    count, lowest, highest = rows.agg(F.count("*"), F.min(target), F.max(target)).first()
+    count, mean, lowest, highest = rows.agg(F.count("*"), F.avg(target), F.min(target), F.max(target)).first()
     if count == 0:
         return None
-    label = F.expr(f"rint({target} * {_LABEL_STEPS}) / {_LABEL_STEPS} AS _label")
+    # A tree whose bootstrap drew no row predicts zero, which is harmless only if zero stands for the mean.
+    centre = round(mean * _LABEL_STEPS) / _LABEL_STEPS
+    label = F.expr(f"rint({target} * {_LABEL_STEPS}) / {_LABEL_STEPS} - {double_literal(centre)} AS _label")
     laid_out = (
         rows.groupBy(*predictors, label)
         .agg(F.expr("DOUBLE(count(*)) AS _weight"))
@@ -97,4 +102,4 @@ def fit_forest(
         ).fit(training)
 
     fits = [partial(fit_grove, first_tree) for first_tree in range(0, settings.trees, _TREES_PER_GROVE)]
-    return Forest(predictors, together(rows.sparkSession, *fits), lowest, highest)
+    return Forest(predictors, together(rows.sparkSession, *fits), centre, lowest, highest)
