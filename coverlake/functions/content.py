@@ -18,7 +18,8 @@ def unordered_checksum(checksums: str) -> Column:
     The checksums are added up word by word, so the aggregate merges across tasks and repeats count.
     """
     words = [f"sum(CAST(conv(substr({checksums}, {at}, 16), 16, 10) AS DECIMAL(28,0)))" for at in (1, 17, 33, 49)]
-    return F.expr(f"IF(count(*) = 1, min({checksums}), sha2(concat_ws(':', count(*), {', '.join(words)}), 256))")
+    count = f"count({checksums})"
+    return F.expr(f"IF({count} = 1, min({checksums}), sha2(concat_ws(':', {count}, {', '.join(words)}), 256))")
 
 
 def data_row_count(content: str) -> Column:

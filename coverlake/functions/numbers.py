@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
+from pyspark.sql.types import DataType, DecimalType, DoubleType
 
 # Public-health feeds publish this number in place of a suppressed value.
 SUPPRESSED = -999
@@ -30,15 +30,19 @@ def parse_number(column: str, data_type: DataType) -> Column:
     Blanks around the number are allowed. The result is null for a suppressed value, for anything but a
     plain finite number ('n/a', '1,204', 'NaN'), and where an integer or decimal type would have to round.
     """
-    text = f"trim(BOTH ' \\t' FROM {column})"
+    text, type_name = f"trim(BOTH ' \\t' FROM {column})", data_type.simpleString()
     if isinstance(data_type, DoubleType):
-        value = _finite_double(text)
-    else:
-        typed = f"try_cast(try_cast({text} AS DECIMAL(38,18)) AS {data_type.simpleString()})"
-        # Rounding always changes the significant digits, however many places the text has.
-        unchanged = f"{_significant_digits(text)} = {_significant_digits(f'CAST({typed} AS STRING)')}"
-        value = f"CASE WHEN {typed} <> {SUPPRESSED} AND {unchanged} THEN {typed} END"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {value} END")
+        return F.expr(f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {_finite_double(text)} END")
+    # Nearly every field is digits with no more places than the type has, which a plain cast cannot round.
+    fraction = rf"(?:\.[0-9]{{0,{data_type.scale}}})?" if isinstance(data_type, DecimalType) else ""
+    ordinary = rf"\A[0-9]{{1,18}}{fraction}\z"
+    typed = f"try_cast(try_cast({text} AS DECIMAL(38,18)) AS {type_name})"
+    # Rounding always changes the significant digits, however many places the text has.
+    unchanged = f"{_significant_digits(text)} = {_significant_digits(f'CAST({typed} AS STRING)')}"
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE r'{ordinary}' THEN try_cast({column} AS {type_name})
+        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' AND {typed} <> {SUPPRESSED} AND {unchanged} THEN {typed} END"""
+    )
 
 
 def exact_ratio(numerator: str, denominator: str, places: int, *, half_even: bool = False) -> Column:

@@ -2,70 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructField, TimestampNTZType, TimestampType
 
 from coverlake.operators.joins import union_all
+from coverlake.sources.literals import literal_frame
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error below 1%.
 SKETCH_BITS = 14
 
 
 def exact_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column: rows, nulls, exact distinct values, and the least and greatest value as text."""
-
-    def extremes(field: StructField) -> dict[str, str]:
-        is_time = isinstance(field.dataType, (TimestampType, TimestampNTZType))
-        text = "date_format({}, 'yyyy-MM-dd HH:mm:ss')" if is_time else "CAST({} AS STRING)"
-        return {f"{end}_value": text.format(f"{end}(`{field.name}`)") for end in ("min", "max")}
-
-    # Counting distinct values in one long table needs one shuffle, of narrow rows, for all columns together.
-    cells, names = [], []
-    for table, rows in frames.items():
-        pairs = [f"({len(names) + n}, CAST({_canonical(f)} AS STRING))" for n, f in enumerate(rows.schema)]
-        cells.append(rows.selectExpr(f"inline(array({', '.join(pairs)})) AS (column_no, value)"))
-        names += [f"named_struct('table_name', '{table}', 'column_name', '{name}')" for name in rows.columns]
-    counts = union_all(cells).where("value IS NOT NULL").distinct().groupBy("column_no").count()
-    distinct = counts.selectExpr(f"array({', '.join(names)})[column_no] AS name", "count").select("name.*", "count")
-
-    profile = _per_column(frames, extremes).join(distinct, ["table_name", "column_name"], "left")
-    return profile.selectExpr(
-        "table_name",
-        "column_name",
-        "row_count",
-        "null_count",
-        "coalesce(count, 0) AS distinct_count",
-        "min_value",
-        "max_value",
+    """For each column: rows, nulls, exact distinct values, and the least and greatest value as text.
+
+    All cells go into one long table, which has a value column for each type. Counting its distinct rows takes one
+    scan and one shuffle for all columns together, and every figure follows from those counts.
+    """
+    columns = [(table, field) for table, rows in frames.items() for field in rows.schema]
+    types = list(dict.fromkeys(field.dataType for _, field in columns))
+    slots = [f"value_{n}" for n in range(len(types))]
+
+    def cells(table: str) -> DataFrame:
+        entries = [
+            ", ".join([str(number), *(f"`{field.name}`" if field.dataType == t else _null(t) for t in types)])
+            for number, (owner, field) in enumerate(columns)
+            if owner == table
+        ]
+        return frames[table].selectExpr(f"stack({len(entries)}, {', '.join(entries)})").toDF("column_no", *slots)
+
+    def extreme(end: str) -> str:
+        return f"coalesce({', '.join(_as_text(f'{end}({slot})', t) for slot, t in zip(slots, types, strict=True))})"
+
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    values = union_all(map(cells, frames)).groupBy("column_no", *slots).count()
+    figures = values.groupBy("column_no").agg(
+        F.sum("count").alias("row_count"),
+        F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
+        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+        F.expr(f"{extreme('min')} AS min_value"),
+        F.expr(f"{extreme('max')} AS max_value"),
     )
+    names = [(number, table, field.name) for number, (table, field) in enumerate(columns)]
+    listed = literal_frame(figures.sparkSession, names, "column_no INT, table_name STRING, column_name STRING")
+    return listed.join(figures, "column_no", "left").drop("column_no").fillna(0)
 
 
 def approximate_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     """For each column: exact rows and nulls, and an estimate of its distinct values. One pass, and no rows shuffled."""
 
-    def estimate(field: StructField) -> dict[str, str]:
-        # Hashing first admits every type, and the empty string, which a sketch would skip.
-        hashed = f"CASE WHEN `{field.name}` IS NOT NULL THEN xxhash64({_canonical(field)}) END"
-        return {"approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))"}
-
-    return _per_column(frames, estimate)
-
-
-def _per_column(frames: Mapping[str, DataFrame], more: Callable[[StructField], dict[str, str]]) -> DataFrame:
-    """One row for each column, with its counts and further named aggregates."""
-
     def summary(table: str, field: StructField) -> str:
-        values = {
-            "table_name": f"'{table}'",
-            "column_name": f"'{field.name}'",
-            "row_count": "count(*)",
-            "null_count": f"count(*) - count(`{field.name}`)",
-            **more(field),
-        }
-        return "struct(" + ", ".join(f"{value} AS {name}" for name, value in values.items()) + ")"
+        column = f"`{field.name}`"
+        # Hashing first admits every type, and the empty string, which a sketch would skip.
+        sketch = f"hll_sketch_agg(CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END, {SKETCH_BITS})"
+        return f"""struct('{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
+            count(*) - count({column}) AS null_count, hll_sketch_estimate({sketch}) AS approx_distinct)"""
 
     summaries = [
         rows.selectExpr(f"array({', '.join(summary(table, field) for field in rows.schema)}) AS columns")
@@ -74,6 +67,11 @@ def _per_column(frames: Mapping[str, DataFrame], more: Callable[[StructField], d
     return union_all(summaries).select(F.inline("columns"))
 
 
-def _canonical(field: StructField) -> str:
-    """The column, with negative zero made equal to zero."""
-    return f"(`{field.name}` + 0.0D)" if isinstance(field.dataType, (DoubleType, FloatType)) else f"`{field.name}`"
+def _null(data_type: DataType) -> str:
+    return f"CAST(NULL AS {data_type.simpleString()})"
+
+
+def _as_text(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+        return f"date_format({value}, 'yyyy-MM-dd HH:mm:ss')"
+    return f"CAST({value} AS STRING)"

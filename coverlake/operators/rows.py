@@ -1,16 +1,12 @@
-"""Choosing rows: complete ones, the first or last of each key, all others, and those not stored yet."""
+"""Choosing rows: complete ones, the first or last of each key, and those that are or are not stored yet."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlake.operators.joins import lookup
-
-_COPIES_PER_CHUNK = 100_000
-
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
@@ -39,20 +35,26 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _unpack(rows.groupBy(*keys).agg(latest), rows.columns, keys)
 
 
-def all_but_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """The rows that ``first_per_key`` leaves out, further copies of a winner among them. Keys must not be null."""
-    rank = sort_key(_full_order(rows, keys, order_by))
-    contested = rows.groupBy(*keys).agg(F.min(rank).alias("_winner"), F.count("*").alias("_rivals")).where("_rivals > 1")
-    rivals = lookup(rows, contested, keys).groupBy(*rows.columns, (rank == F.col("_winner")).alias("_won")).count()
-    return repeat_rows(rivals.select(*rows.columns, F.expr("count - IF(_won, 1, 0) AS _copies")), "_copies")
+def flag_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], among: Column, name: str) -> DataFrame:
+    """Keep all rows, and add a flag for the one that ``first_per_key`` picks of those for which ``among`` is true.
+
+    One window over the key would put a hot key into one task. So the rows of a key first compete in heats, one for
+    each input partition, and only the winners of the heats meet in the final.
+    """
+    order = map(F.asc_nulls_last, _full_order(rows, keys, order_by))
+    leads = F.row_number().over(Window.partitionBy(*keys, "_competes", "_heat").orderBy(*order)) == 1
+    heats = rows.withColumns({"_competes": among, "_heat": F.spark_partition_id()})
+    final = heats.withColumn("_heat", F.when(F.col("_competes") & leads, None).otherwise(F.col("_heat")))
+    return final.select(*rows.columns, (F.isnull("_heat") & leads).alias(name))
+
 
+def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch. Join a batch to these rather than to a whole large table.
 
-def repeat_rows(rows: DataFrame, copies: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Expand a count column into that many copies of each row. A large count is shared out among tasks."""
-    starts = F.expr(f"explode(sequence(0L, {copies} - 1L, {chunk}L))")
-    chunks = rows.where(F.col(copies) > 0).withColumn("_start", starts).repartition(*rows.columns, "_start")
-    each = F.expr(f"explode(sequence(1L, least({copies} - _start, {chunk}L)))")
-    return chunks.withColumn("_copy", each).drop(copies, "_start", "_copy")
+    An outer or anti join cannot broadcast the batch, and so would shuffle the table. This semi join can, whenever
+    Spark finds the batch's keys small enough, and then the table is only scanned.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from coverlake.operators.ordering import running_total
 
-# Hex digits of the hash that one pass settles, so a pass returns at most 16^4 counts.
-_DIGITS_PER_PASS = 4
+# Hex digits of the hash that one pass settles, so a pass returns at most 256 counts.
+_DIGITS_PER_PASS = 2
 
 
 def holdout_condition(rows: DataFrame, key: str, share: float, seed: int) -> Column:

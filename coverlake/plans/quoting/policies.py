@@ -40,8 +40,8 @@ def direct_contract_columns() -> dict[str, Column]:
 
 
 def approved(applications: DataFrame, rates: RateBook = RateBook()) -> DataFrame:
-    """The quote of each approved application, once."""
-    return rating.once_each(rating.quote(applications, rates).where("decision = 'APPROVED'"))
+    """The quotes of the applications that are approved."""
+    return rating.quote(applications, rates).where("decision = 'APPROVED'")
 
 
 def issue_policies(transaction: Transaction, applications: DataFrame, rates: RateBook = RateBook()) -> int:
@@ -57,7 +57,7 @@ def issue_policies(transaction: Transaction, applications: DataFrame, rates: Rat
         log.warning("no account exists, so no policy can be issued")
         return 0
 
-    new = approved(applications, rates).join(book.read(tables.ISSUED_APPLICATION), "application_id", "left_anti")
+    new = approved(rating.not_seen(applications, book.read(tables.ISSUED_APPLICATION)), rates)
     located = rating.locate(new, book.zip_codes.select("zip5", "zip_id", "county_name"))
     # The batch is numbered and fixed once. Every table's keys follow from that number, so the writes need no joins.
     keyed = (tables.MEMBER, tables.MEMBER_ADDRESS, tables.CONTRACT, tables.CONTRACT_PREMIUM)

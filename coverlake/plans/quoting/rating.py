@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from coverlake.functions.dates import age_in_years
 from coverlake.functions.numbers import money_total
 from coverlake.operators.joins import lookup
-from coverlake.schemas.inputs import SEXES
+from coverlake.operators.rows import stored_matches
+from coverlake.schemas.inputs import APPLICATIONS, SEXES
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ def once_each(applications: DataFrame) -> DataFrame:
     return applications.dropDuplicates(["application_id"])
 
 
+def not_seen(applications: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row for each application whose id is not in the stored table of those that were dealt with."""
+    repeats = stored_matches(seen, applications, APPLICATIONS.key)
+    return once_each(applications).join(repeats, "application_id", "left_anti")
+
+
 def quote(applications: DataFrame, rates: RateBook = RateBook()) -> DataFrame:
     """Add the ``quote_date``, the ``decision``, and either a ``reject_reason`` or the age, its factor and the premiums.
 

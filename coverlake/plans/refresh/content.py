@@ -15,8 +15,6 @@ from coverlake.sources.literals import literal_frame
 # A file up to this size is hashed whole, by one task.
 WHOLE_FILE_BYTES = 128 * 2**20
 
-_SCHEMA = "feed STRING, file_path STRING, checksum_sha256 STRING, row_count BIGINT"
-
 
 def path_fingerprints(
     spark: SparkSession, paths: Mapping[str, str], whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -26,25 +24,35 @@ def path_fingerprints(
     A feed of one ordinary file has that file's SHA-256. A larger file is split among tasks and fingerprinted by
     the bag of its lines, and a folder by the bag of its files. Names and times of files play no part.
     """
-
-    def fingerprint(feed: str, path: str) -> DataFrame:
-        if not Files(spark, path).exists(path):
-            return literal_frame(spark, [(feed, path, None, None)], _SCHEMA)
-        return _file_fingerprints(spark, path, whole_file_bytes).agg(
-            F.lit(feed).alias("feed"),
-            F.lit(path).alias("file_path"),
-            unordered_checksum("checksum").alias("checksum_sha256"),
-            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+    sizes = {feed: Files(spark, path).size(path) for feed, path in paths.items()}
+    feeds = [(feed, path, sizes[feed] is not None, None, 0) for feed, path in paths.items()]
+    schema = "feed STRING, file_path STRING, found BOOLEAN, checksum STRING, row_count BIGINT"
+    parts = [literal_frame(spark, feeds, schema)]
+    for feed, path in paths.items():
+        if sizes[feed]:
+            parts.append(_whole_files(spark, path, whole_file_bytes).withColumn("feed", F.lit(feed)))
+            if sizes[feed] > whole_file_bytes:
+                parts.append(_split_files(spark, path, whole_file_bytes).withColumn("feed", F.lit(feed)))
+    found = F.bool_or("found")
+    return (
+        union_all(parts, fill_missing=True)
+        .groupBy("feed")
+        .agg(
+            F.max("file_path").alias("file_path"),
+            F.when(found, unordered_checksum("checksum")).alias("checksum_sha256"),
+            F.when(found, F.sum("row_count")).alias("row_count"),
         )
+    )
+
 
-    return union_all(fingerprint(feed, path) for feed, path in paths.items())
+def _whole_files(spark: SparkSession, path: str, up_to_bytes: int) -> DataFrame:
+    """Spark applies a filter on size before it opens a file, so this and ``_split_files`` read each file once."""
+    files = spark.read.format("binaryFile").load(path).where(F.col("length") <= up_to_bytes)
+    return files.select(checksum("content").alias("checksum"), data_row_count("content").alias("row_count"))
 
 
-def _file_fingerprints(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    """Both filters on size are applied before a file is opened, so each file is read once."""
-    whole = spark.read.format("binaryFile").load(path).where(F.col("length") <= whole_file_bytes)
-    small = whole.select(checksum("content").alias("checksum"), data_row_count("content").alias("row_count"))
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+def _split_files(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
     by_file = lines.select("_metadata.file_path", checksum("value").alias("line")).groupBy("file_path")
-    large = by_file.agg(unordered_checksum("line").alias("checksum"), F.expr("count(*) - 1 AS row_count"))
-    return small.unionByName(large.drop("file_path"))
+    files = by_file.agg(unordered_checksum("line").alias("checksum"), F.expr("count(*) - 1 AS row_count"))
+    return files.drop("file_path")

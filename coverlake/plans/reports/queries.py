@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.operators.joins import attach_lowest
 from coverlake.plans.indicators import profile, rollups
-from coverlake.plans.quoting import policies
+from coverlake.plans.quoting import policies, rating
 from coverlake.plans.reports import claims, exposure, forecast
 from coverlake.plans.study.queries import publish_tier_table
 from coverlake.plans.warehouse.books import StagedBook
@@ -43,8 +43,8 @@ def member_vs_public_prevalence(spark: SparkSession, folder: str, as_of: date =
 def active_book(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Group and direct contracts in force, and their monthly premium, by account and start date."""
     book = _book(spark, folder)
-    quoted = policies.approved(book.inputs[APPLICATIONS]).withColumns(policies.direct_contract_columns())
-    direct = attach_lowest(quoted, book.accounts, "account_id")
+    quoted = rating.once_each(policies.approved(book.inputs[APPLICATIONS]))
+    direct = attach_lowest(quoted.withColumns(policies.direct_contract_columns()), book.accounts, "account_id")
     terms = ["account_id", "effective_date", "in_force_flag", "modal_premium"]
     return exposure.active_book(book.contracts.select(*terms).unionByName(direct.select(*terms)), book.accounts, as_of)
 

@@ -24,7 +24,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlake.functions.identifiers import claim_number
 from coverlake.operators.joins import lookup
+from coverlake.operators.rows import stored_matches
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.rules import GroupTerms
 from coverlake.schemas import warehouse as tables
@@ -171,6 +173,10 @@ class StoredBook:
     def claims(self) -> DataFrame:
         return self.read(tables.CLAIM)
 
+    def claims_among(self, staged: DataFrame) -> DataFrame:
+        """The stored claims of which the staged rows have a submission."""
+        return stored_matches(self.claims, staged.withColumn("claim_number", claim_number()), rules.CLAIM_KEY)
+
     @cached_property
     def provider_claims(self) -> DataFrame:
         return lookup(self.claims, self.providers.select("provider_id", "npi"), "provider_id", "left")

@@ -13,10 +13,10 @@ from coverlake.operators.joins import union_all
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.rows import all_present, not_stored
 from coverlake.plans.warehouse import rules
-from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.load import WarehouseLoad
 from coverlake.schemas import Table
 from coverlake.schemas.inputs import STG_CLAIM
+from coverlake.schemas.warehouse import CLAIM
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
 
@@ -37,16 +37,17 @@ def load_batches(batches: Sequence[DataFrame], inputs: Inputs, store: TableStore
     """
     reports = []
     for batch_no, batch in enumerate(batches, start=1):
-        inserted = WarehouseLoad(inputs.replacing({STG_CLAIM: batch}), store, name=f"batch-{batch_no}").claims()
-        book = StoredBook(store.snapshot())
-        totals = book.claims.select(F.struct(F.count("*").alias("rows"), money_total("billed_amount").alias("billed")))
-        offered = rules.judge_claims(batch, book.coverage).selectExpr(
+        load = WarehouseLoad(inputs.replacing({STG_CLAIM: batch}), store, name=f"batch-{batch_no}")
+        judged = load.judge_claims()
+        inserted = load.store_claims(judged)
+        totals = F.struct(F.count("*").alias("rows"), money_total("billed_amount").alias("billed"))
+        offered = judged.selectExpr(
             f"{batch_no} AS batch_no",
             "count(*) AS offered_rows",
-            "count_if(reason IS NULL) AS loadable_rows",
+            f"count_if(reason IS NULL OR reason = '{rules.DUPLICATE}') AS loadable_rows",
             f"{inserted}L AS inserted_rows",
         )
-        reports.append(offered.withColumn("total", totals.scalar()))
+        reports.append(offered.withColumn("total", store.read(CLAIM).select(totals).scalar()))
     return union_all(reports).selectExpr("* EXCEPT (total)", "total.rows AS total_rows", "total.billed AS total_billed")
 
 

@@ -16,7 +16,7 @@ from coverlake.functions.identifiers import contract_number
 from coverlake.operators.joins import attach_lowest, lookup
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.profiling import approximate_profile
-from coverlake.operators.rows import not_stored, sort_key
+from coverlake.operators.rows import not_stored
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.rules import GroupTerms
@@ -26,6 +26,7 @@ from coverlake.schemas.inputs import COUNTY, STG_CHRONIC, STG_CLAIM, STG_CLAIMDX
 from coverlake.session import together
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.literals import literal_frame
+from coverlake.sources.scratch import materialize
 from coverlake.sources.store import TableStore, Transaction
 
 
@@ -50,8 +51,8 @@ class WarehouseLoad:
 
     def run(self) -> None:
         """Load all fifteen tables, and profile them."""
-        self.together(self.covered_members, self.providers, self.diagnosis_codes)
-        self.addresses()
+        self.together(self.territories, self.members, self.products, self.providers, self.diagnosis_codes)
+        self.together(self.group_cover, self.addresses)
         self.claims()
         self.together(self.claim_diagnoses, self.chronic_conditions)
         self.statistics()
@@ -63,6 +64,10 @@ class WarehouseLoad:
     def covered_members(self) -> None:
         """Load members with their group contracts, and all that those depend on."""
         self.together(self.territories, self.members, self.products)
+        self.group_cover()
+
+    def group_cover(self) -> None:
+        """Enrol the members in their accounts, and insure each of them under a contract."""
         self.account_members()
         self.contracts()
         self.contract_parties()
@@ -91,7 +96,7 @@ class WarehouseLoad:
             numbered = number_rows(new, None, "member_id", after=transaction.last_key(tables.MEMBER))
             return transaction.append(tables.MEMBER, numbered)
 
-        return self._with_quarantine(insert, STG_PATIENT, rules.refused(rules.judge_patients(patients)))
+        return self._with_quarantine(insert, STG_PATIENT, rules.judge_patients(patients))
 
     def addresses(self) -> int:
         book = self._book()
@@ -147,39 +152,45 @@ class WarehouseLoad:
     def providers(self) -> int:
         staged = self.inputs[STG_PROVIDER]
         insert = _inserter(tables.PROVIDER, rules.providers(staged))
-        return self._with_quarantine(insert, STG_PROVIDER, rules.refused(rules.judge_providers(staged)))
+        return self._with_quarantine(insert, STG_PROVIDER, rules.judge_providers(staged))
 
     def diagnosis_codes(self) -> int:
         staged = self.inputs[STG_DXCODE]
         insert = _inserter(tables.DIAGNOSIS_CODE, rules.diagnosis_codes(staged))
-        return self._with_quarantine(insert, STG_DXCODE, rules.refused(rules.judge_codes(staged)))
+        return self._with_quarantine(insert, STG_DXCODE, rules.judge_codes(staged))
 
     def claims(self) -> int:
         """A stored claim never changes: another submission of it in a later extract is a DUPLICATE."""
-        book = self._book()
-        judged = rules.judge_claims(self.inputs[STG_CLAIM], book.coverage)
-        winners = rules.winning_claims(judged)
-        linked = rules.with_provider(winners, self.inputs[STG_PROVIDER], book.providers.select("npi", "provider_id"))
-
-        submission = sort_key(rules.SUBMISSION_ORDER)
-        stored = book.claims.select(*rules.CLAIM_KEY, submission.alias("_stored"))
-        resubmitted = winners.join(stored, rules.CLAIM_KEY).where(submission != F.col("_stored"))
-        rejected = rules.rejected_claims(judged).unionByName(
-            resubmitted.select(*STG_CLAIM.columns, F.lit("DUPLICATE").alias("reason"))
-        )
-        return self._with_quarantine(_inserter(tables.CLAIM, linked), STG_CLAIM, rejected)
+        return self.store_claims(self.judge_claims())
+
+    def judge_claims(self) -> DataFrame:
+        """Every staged claim row with its ``reason``, and its ``claim_id`` if it is stored already. Computed once."""
+        book, submission = self._book(), F.struct(*rules.SUBMISSION_ORDER)
+        staged = self.inputs[STG_CLAIM]
+        stored = book.claims_among(staged).select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
+        compared = lookup(rules.judge_claims(staged, book.coverage), stored, rules.CLAIM_KEY, "left")
+        reason = F.coalesce("reason", F.when(submission != F.col("_stored"), rules.DUPLICATE))
+        return materialize(rules.judge_duplicates(compared.withColumn("reason", reason).drop("_stored")))
+
+    def store_claims(self, judged: DataFrame) -> int:
+        new = rules.accepted(judged).where("claim_id IS NULL")
+        providers = self._book().providers.select("npi", "provider_id")
+        linked = rules.with_provider(new, self.inputs[STG_PROVIDER], providers)
+        return self._with_quarantine(lambda change: change.append(tables.CLAIM, linked), STG_CLAIM, judged)
 
     def claim_diagnoses(self) -> int:
         book = self._book()
-        sources = self.inputs[STG_CLAIMDX], book.claims.select(*rules.CLAIM_KEY, "claim_id"), book.code_keys
-        insert = _inserter(tables.CLAIM_DIAGNOSIS, rules.claim_diagnoses(*sources))
-        return self._with_quarantine(insert, STG_CLAIMDX, rules.refused(rules.judge_claim_diagnoses(*sources)))
+        claims = book.claims.select(*rules.CLAIM_KEY, "claim_id")
+        judged = rules.judge_claim_diagnoses(self.inputs[STG_CLAIMDX], claims, book.code_keys)
+        judged = materialize(judged.drop("claim_number"))
+        links = rules.accepted(judged).select(*tables.CLAIM_DIAGNOSIS.key).distinct()
+        return self._with_quarantine(_inserter(tables.CLAIM_DIAGNOSIS, links), STG_CLAIMDX, judged)
 
     def chronic_conditions(self) -> int:
         book = self._book()
         sources = self.inputs[STG_CHRONIC], book.member_keys, book.code_keys
         insert = _inserter(tables.CHRONIC_CONDITION, rules.conditions(*sources))
-        return self._with_quarantine(insert, STG_CHRONIC, rules.refused(rules.judge_conditions(*sources)))
+        return self._with_quarantine(insert, STG_CHRONIC, rules.judge_conditions(*sources))
 
     def statistics(self) -> int:
         """Profile every column of the loaded tables."""
@@ -197,8 +208,9 @@ class WarehouseLoad:
         with self.store.transaction() as transaction:
             return _inserter(table, rows, order)(transaction)
 
-    def _with_quarantine(self, insert: Callable[[Transaction], int], extract: Table, rejected: DataFrame) -> int:
-        rejected = rejected.withColumn("load_name", F.lit(self.name))
+    def _with_quarantine(self, insert: Callable[[Transaction], int], extract: Table, judged: DataFrame) -> int:
+        """Commit an insert together with the judged rows of its extract that were refused."""
+        rejected = rules.refused(judged).withColumn("load_name", F.lit(self.name))
         with self.store.transaction() as transaction:
             added, _ = self.together(
                 lambda: insert(transaction),

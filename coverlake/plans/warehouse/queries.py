@@ -164,7 +164,7 @@ def claim_listing(book: StoredBook) -> DataFrame:
 
 def rejected_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of every staged claim row that a load leaves out, with the reason."""
-    rejected = rules.rejected_claims(StagedBook(Inputs.in_folder(spark, folder)).judged_claims)
+    rejected = rules.refused(rules.judge_duplicates(StagedBook(Inputs.in_folder(spark, folder)).judged_claims))
     store, quarantine = TableStore.scratch(spark, "quarantine"), tables.QUARANTINE[STG_CLAIM]
     store.replace(quarantine, rejected.withColumn("load_name", F.lit("full")))
     return store.read(quarantine).drop("load_name")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.identifiers import claim_number
 from coverlake.operators.joins import lookup
-from coverlake.operators.rows import all_but_first, all_present, first_per_key
+from coverlake.operators.rows import all_present, first_per_key, flag_first
 from coverlake.schemas.inputs import (
     CLAIM_STATUSES,
     HOME_STATE_FIPS,
@@ -38,6 +38,7 @@ CODE_SYSTEM = "SNOMED"
 CONDITION_ORIGIN = "SYNTHEA_CONDITIONS"
 ACTIVE = "ACTIVE"
 INSURED = "INSURED"
+DUPLICATE = "DUPLICATE"
 
 CLAIM_KEY = ["claim_number", "service_year"]
 # Of several submissions of a claim, the first received is the one that counts.
@@ -191,11 +192,10 @@ def winning_claims(judged: DataFrame) -> DataFrame:
     return first_per_key(accepted(judged), CLAIM_KEY, SUBMISSION_ORDER)
 
 
-def rejected_claims(judged: DataFrame) -> DataFrame:
-    """All other submissions as they were staged, repeats included. Those that lost to another are a DUPLICATE."""
-    loadable = accepted(judged).select("claim_number", *STG_CLAIM.columns)
-    duplicates = all_but_first(loadable, CLAIM_KEY, SUBMISSION_ORDER).withColumn("reason", F.lit("DUPLICATE"))
-    return refused(judged).select(*STG_CLAIM.columns, "reason").unionByName(duplicates.drop("claim_number"))
+def judge_duplicates(judged: DataFrame) -> DataFrame:
+    """Make DUPLICATE the reason of every other loadable submission, further copies of the one that counts too."""
+    ranked = flag_first(judged, CLAIM_KEY, SUBMISSION_ORDER, F.isnull("reason"), "_counts")
+    return ranked.withColumn("reason", F.coalesce("reason", F.when(~F.col("_counts"), DUPLICATE))).drop("_counts")
 
 
 def judge_claim_diagnoses(staged: DataFrame, claims: DataFrame, codes: DataFrame) -> DataFrame:

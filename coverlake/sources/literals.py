@@ -22,4 +22,4 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop every join against them."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*columns).limit(0)
+    return spark.range(0).selectExpr(*columns).where("false")

@@ -33,6 +33,8 @@ from coverlake.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 _WRITE_ID = "write_id"
+_FILE = "_file"
+_NEVER_WRITTEN = {"schema": None, "folders": [], "superseded": [], "last_key": 0}
 
 
 class ConcurrentChange(RuntimeError):
@@ -50,37 +52,51 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A declared table that was never written is empty."""
-        return self._scan(table, self.folders(table)).drop(_WRITE_ID)
+        return self._scan(table, self.folders(table)).drop(_FILE)
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's rows, relative to the table's own."""
-        return self._tables.get(table.name, {}).get("folders", [])
+        return self._entry(table)["folders"]
 
     def last_key(self, table: Table) -> int:
         """The highest identity key that the table ever gave out, or 0."""
-        return self._tables.get(table.name, {}).get("last_key", 0)
+        return self._entry(table)["last_key"]
 
     def last_batch(self, stream: str) -> int:
         """The last micro-batch of a stream that is stored, or -1."""
         return self._progress.get(stream, -1)
 
+    def _entry(self, table: Table) -> dict:
+        return self._tables.get(table.name, _NEVER_WRITTEN)
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        stored = table.ddl is None and self.has(table)
-        fields = StructType.fromJson(self._tables[table.name]["schema"]) if stored else table.schema
-        schema = StructType([*fields, StructField(_WRITE_ID, StringType())])
+        """The current rows in some of the table's folders, each with the name of its file."""
+        entry = self._entry(table)
+        schema = StructType.fromJson(entry["schema"]) if entry["schema"] else table.schema
         if not folders:
-            return empty_frame(self.spark, schema)
+            return empty_frame(self.spark, StructType([*schema, StructField(_FILE, StringType())]))
         base = f"{self.store.root}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).selectExpr(*schema.names)
+        reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
+        rows = reader.option("basePath", base).parquet(*[f"{base}/{folder}" for folder in folders])
+        rows = rows.selectExpr(*schema.names, f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1) AS {_FILE}")
+        return rows.where(~F.col(_FILE).isin(entry["superseded"])) if entry["superseded"] else rows
 
 
 class Transaction(Snapshot):
     """Writes that become visible together. It reads its own writes; different tables may be written in parallel."""
 
+    def __init__(self, store: TableStore, state: dict) -> None:
+        super().__init__(store, state)
+        self._start = Snapshot(store, state)
+
+    def added(self, table: Table) -> DataFrame:
+        """The rows that this transaction has written to the table."""
+        earlier = set(self._start.folders(table))
+        return self._scan(table, [folder for folder in self.folders(table) if folder not in earlier]).drop(_FILE)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number.
 
@@ -102,18 +118,18 @@ class Transaction(Snapshot):
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, each in place of the stored row with its natural key, if there is one.
 
-        Only the folders that hold such a row are rewritten. ``rows`` is read three times, so materialize it.
+        Only the files that hold such a row are superseded, and their other rows written again.
         """
-        folders = self.folders(table)
-        keys = rows.select(*table.key)
-        levels = [_WRITE_ID, table.partition_by] if table.partition_by else [_WRITE_ID]
-        hits = self._scan(table, folders).join(keys, list(table.key), "left_semi").select(*levels).distinct()
-        # At most one row for each folder of the table.
-        names = {"/".join(f"{level}={hit[level]}" for level in levels) for hit in hits.collect()}
-        touched = [folder for folder in folders if unquote(folder) in names]
-        neighbours = self._scan(table, touched).drop(_WRITE_ID).join(keys, list(table.key), "left_anti")
-        untouched = [folder for folder in folders if unquote(folder) not in names]
-        self._write(table, table.conform(rows).unionByName(neighbours), keep=untouched)
+        earlier = self.folders(table)
+        self.append(table, rows)
+        added = self._scan(table, self.folders(table)[len(earlier) :]).select(*table.key)
+        stored = self._scan(table, earlier)
+        hits = stored.join(added, list(table.key), "left_semi").select(_FILE).distinct()
+        files = [name for (name,) in hits.collect()]
+        if files:
+            self.append(table, stored.where(F.col(_FILE).isin(files)).join(added, list(table.key), "left_anti"))
+            entry = self._entry(table)
+            self._tables[table.name] = {**entry, "superseded": [*entry["superseded"], *files]}
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this transaction holds a stream's micro-batch, so that a replay of it can be skipped."""
@@ -133,6 +149,7 @@ class Transaction(Snapshot):
         self._tables[table.name] = {
             "schema": None if table.ddl else rows.schema.jsonValue(),
             "folders": [*keep, *(folders if seen["row_count"] else [])],
+            "superseded": self._entry(table)["superseded"] if keep else [],
             "last_key": max(last_key, seen.get("last_key") or 0),
         }
         log.info("%s: wrote %d rows", table.name, seen["row_count"])
@@ -178,6 +195,10 @@ class TableStore:
         with self.transaction() as transaction:
             return transaction.replace(table, rows)
 
+    def compact(self, table: Table) -> int:
+        """Write a table anew in files of even size, after a stream has added many small ones. Keys stay as they are."""
+        return self.replace(table, self.read(table).hint("rebalance", *filter(None, [table.partition_by])))
+
     def write_folder(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new folder that no reader sees yet, and return it or its partitions."""
         folder = f"{_WRITE_ID}={uuid4().hex}"

@@ -42,7 +42,8 @@ def answer_quotes(
     """Append one outcome for each application to ``quote_outcome``. ``zips`` gives each ``zip5`` a ``county_fips``."""
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        located = rating.locate(_new_quotes(batch, transaction.read(QUOTE_OUTCOME), rates), zips)
+        quotes = rating.quote(rating.not_seen(batch, transaction.read(QUOTE_OUTCOME)), rates)
+        located = rating.locate(quotes, zips)
         transaction.append(QUOTE_OUTCOME, rating.outcomes(located, "county_fips", "age", "monthly_premium"))
 
     return store_batches(applications, store, "quotes", write, every=every)
@@ -54,7 +55,7 @@ def count_daily_quotes(
     """Keep ``daily_quotes`` current: outcomes and new monthly premium by plan and day of submission."""
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        quotes = _new_quotes(batch, transaction.read(COUNTED_APPLICATION), rates)
+        quotes = rating.quote(rating.not_seen(batch, transaction.read(COUNTED_APPLICATION)), rates)
         quotes = materialize(quotes.select("application_id", *DAILY_QUOTES.key, "decision", "monthly_premium"))
         added = quotes.groupBy(*DAILY_QUOTES.key).agg(*rating.decision_totals("monthly_premium"))
         sums = [F.sum(name).alias(name) for name in DAILY_QUOTES.columns if name not in DAILY_QUOTES.key]
@@ -77,7 +78,3 @@ def issue_continuously(
         issue_policies(transaction, batch, rates)
 
     return store_batches(applications, warehouse, "policy_issue", write, every=every)
-
-
-def _new_quotes(batch: DataFrame, seen: DataFrame, rates: RateBook) -> DataFrame:
-    return rating.once_each(rating.quote(batch, rates)).join(seen, "application_id", "left_anti")

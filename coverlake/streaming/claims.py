@@ -12,7 +12,6 @@ from coverlake.plans.warehouse.books import StoredBook
 from coverlake.schemas.inputs import STG_CLAIM
 from coverlake.schemas.warehouse import CLAIM, QUARANTINE
 from coverlake.session import together
-from coverlake.sources.scratch import materialize
 from coverlake.sources.store import TableStore, Transaction
 from coverlake.streaming.batches import store_batches
 
@@ -39,12 +38,13 @@ def merge_claims(transaction: Transaction, batch: DataFrame, staged_providers: D
     book = StoredBook(transaction)
     judged = rules.judge_claims(batch, book.coverage)
     submission = sort_key(rules.SUBMISSION_ORDER)
-    stored = book.claims.select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
+    stored = book.claims_among(batch).select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
     compared = rules.winning_claims(judged).join(stored, rules.CLAIM_KEY, "left")
     changes = compared.where(F.isnull("claim_id") | (submission < F.col("_stored"))).drop("_stored")
     linked = rules.with_provider(changes, staged_providers, book.providers.select("npi", "provider_id"))
+    rejected = rules.refused(judged).withColumn("load_name", F.lit("stream"))
     together(
         transaction.spark,
-        lambda: transaction.upsert(CLAIM, materialize(linked)),
-        lambda: transaction.append(QUARANTINE[STG_CLAIM], rules.refused(judged).withColumn("load_name", F.lit("stream"))),
+        lambda: transaction.upsert(CLAIM, linked),
+        lambda: transaction.append(QUARANTINE[STG_CLAIM], rejected),
     )

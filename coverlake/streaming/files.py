@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverlake.operators.joins import union_all
-from coverlake.plans.lake.fingerprints import fingerprint, usable
+from coverlake.operators.rows import stored_matches
+from coverlake.plans.lake.fingerprints import DELIVERY_ORDER, fingerprint, usable
 from coverlake.schemas import Table
-from coverlake.session import together
-from coverlake.sources.scratch import materialize
 from coverlake.sources.store import TableStore, Transaction
 from coverlake.streaming.batches import store_batches
 
@@ -21,39 +19,33 @@ FILE_FINGERPRINT = Table(
     key=["storage_uri"],
 )
 
-# Every content that a path ever had, as rows: a path that changes all the time would outgrow a list.
+# A row for each content that a batch brought to a path. A path that changes all the time would outgrow a list.
 FILE_VERSION = Table(
     "file_version",
-    "storage_uri STRING NOT NULL, checksum_sha256 STRING NOT NULL",
-    key=["storage_uri", "checksum_sha256"],
+    """storage_uri STRING NOT NULL, checksum_sha256 STRING NOT NULL, row_count BIGINT, deliveries BIGINT,
+    ingested_at TIMESTAMP_NTZ, asset_id BIGINT""",
 )
 
-_LATEST = "struct(last_checked_at, last_asset_id, checksum_sha256, row_count)"
-
 
 def track_files(assets: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``file_fingerprint`` current. An old delivery that comes late is counted, but replaces no newer one."""
-    deliveries = fingerprint(usable(assets)).withColumnsRenamed(
-        {"ingested_at": "last_checked_at", "asset_id": "last_asset_id"}
-    )
+    deliveries = fingerprint(usable(assets)).select("storage_uri", "checksum_sha256", "row_count", *DELIVERY_ORDER)
     return store_batches(deliveries, store, "file_fingerprints", _merge_deliveries, every=every)
 
 
 def _merge_deliveries(transaction: Transaction, deliveries: DataFrame) -> None:
-    contents = deliveries.groupBy(*FILE_VERSION.key).agg(F.expr("count(*) deliveries"), F.expr(f"max({_LATEST}) latest"))
-    known = transaction.read(FILE_VERSION).withColumn("versions", F.lit(0))
-    contents = materialize(contents.join(known, list(FILE_VERSION.key), "left").fillna({"versions": 1}))
-
-    def per_path(rows: DataFrame) -> DataFrame:
-        counts = [F.sum(name).alias(name) for name in ("deliveries", "versions")]
-        return rows.groupBy("storage_uri").agg(*counts, F.max("latest").alias("latest"))
-
-    added = per_path(contents)
-    stored = transaction.read(FILE_FINGERPRINT).join(added, "storage_uri", "left_semi")
-    merged = per_path(union_all([stored.selectExpr("storage_uri", "deliveries", "versions", f"{_LATEST} latest"), added]))
-    updated = merged.selectExpr("storage_uri", "deliveries", "versions", "versions > 1 AS ever_changed", "latest.*")
-    together(
-        transaction.spark,
-        lambda: transaction.append(FILE_VERSION, contents.where("versions = 1")),
-        lambda: transaction.upsert(FILE_FINGERPRINT, materialize(updated)),
+    """Add the batch to the history of versions, and sum that history up again for the paths in the batch."""
+    versions = deliveries.groupBy("storage_uri", "checksum_sha256", "row_count").agg(
+        F.count("*").alias("deliveries"), F.max(F.struct(*DELIVERY_ORDER)).alias("latest")
+    )
+    transaction.append(FILE_VERSION, versions.select("*", "latest.*"))
+
+    history = stored_matches(transaction.read(FILE_VERSION), transaction.added(FILE_VERSION), ["storage_uri"])
+    paths = history.groupBy("storage_uri").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count_distinct("checksum_sha256").alias("versions"),
+        F.max(F.struct(*DELIVERY_ORDER, "checksum_sha256", "row_count")).alias("latest"),
     )
+    current = paths.selectExpr("*", "versions > 1 AS ever_changed", "latest.*")
+    renamed = {"ingested_at": "last_checked_at", "asset_id": "last_asset_id"}
+    transaction.upsert(FILE_FINGERPRINT, current.withColumnsRenamed(renamed))

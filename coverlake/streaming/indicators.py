@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverlake.plans.indicators.rollups import measurements, weighted_mean, weighted_sums
+from coverlake.plans.indicators.rollups import in_known_county, measurements, weighted_mean, weighted_sums
 from coverlake.schemas import Table
 from coverlake.sources.store import TableStore, Transaction
 from coverlake.streaming.batches import store_batches
@@ -19,7 +19,9 @@ LIVE_PREVALENCE = Table(
 )
 
 
-def track_prevalence(places: DataFrame, county: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_prevalence(
+    places: DataFrame, county: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep ``live_prevalence`` current as tract rows arrive.
 
     The state is exact sums for each county, measure and year. It does not grow with the tracts, and the mean is
@@ -27,13 +29,11 @@ def track_prevalence(places: DataFrame, county: DataFrame, store: TableStore, ev
     """
     sums = (
         measurements(places)
-        .join(county.select("county_fips", "county_id"), "county_fips")
-        .withColumnRenamed("measure_id", "indicator_code")
-        .groupBy(*LIVE_PREVALENCE.key)
+        .groupBy("county_fips", F.col("measure_id").alias("indicator_code"), "measure_year")
         .agg(F.count("*").alias("tract_rows"), *weighted_sums("data_value"))
     )
 
     def write(transaction: Transaction, totals: DataFrame) -> None:
-        transaction.replace(LIVE_PREVALENCE, totals.select("*", weighted_mean(2)))
+        transaction.replace(LIVE_PREVALENCE, in_known_county(totals, county).select("*", weighted_mean(2)))
 
     return store_batches(sums, store, "live_prevalence", write, every=every, output_mode="complete")

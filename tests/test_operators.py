@@ -21,19 +21,21 @@ def test_first_per_key_puts_nulls_last_and_compares_code_points():
     assert bag(rows.first_per_key(data, ["k"])) == {(1, "Ｚ", 5): 1, (None, None, 2): 1}
 
 
-def test_first_rows_and_all_others_make_up_the_table():
+def test_exactly_the_first_competing_row_of_each_key_is_flagged():
     chance = random.Random(1)
-    data = [(chance.randrange(40), chance.choice([None, 1, 2]), chance.choice([None, "x"])) for _ in range(200)]
-    table = frame("k INT, a INT, b STRING", data)
-    firsts, others = rows.first_per_key(table, ["k"], ["b"]), rows.all_but_first(table, ["k"], ["b"])
-    assert bag(firsts, "k") == Counter({row[0] for row in data})
-    assert bag(firsts) + bag(others) == Counter(data)
-
-
-def test_many_copies_of_a_row_are_made_by_many_tasks():
-    copies = rows.repeat_rows(frame("v STRING, n BIGINT", [("hot", 1003), ("one", 1), ("none", 0)]), "n", chunk=10)
-    assert bag(copies) == {"hot": 1003, "one": 1}
-    assert max(bag(copies.select(F.spark_partition_id())).values()) < 300
+    keys = [None, *range(40), *[7] * 20]
+    data = [(chance.choice(keys), chance.choice([None, 1, 2]), chance.choice([None, "x"])) for _ in range(300)]
+    table, competes = frame("k INT, a INT, b STRING", data).repartition(5), F.col("a") > 1
+    flagged = rows.flag_first(table, ["k"], ["b"], competes, "first")
+    assert bag(flagged.drop("first")) == Counter(data)
+    assert bag(flagged.where("first").drop("first")) == bag(rows.first_per_key(table.where(competes), ["k"], ["b"]))
+
+
+def test_copies_of_one_row_are_flagged_by_many_tasks(spark):
+    copies = spark.range(0, 2000, numPartitions=40).selectExpr("id DIV 5000 AS k", "'same' AS v")
+    flagged = rows.flag_first(copies, ["k"], ["v"], F.lit(True), "first").withColumn("task", F.spark_partition_id())
+    assert bag(flagged, "first") == {True: 1, False: 1999}
+    assert max(bag(flagged, "first", "task").values()) < 600
 
 
 def test_a_null_in_a_unique_key_never_conflicts():

@@ -124,7 +124,7 @@ def test_rules_on_hand_checked_rows(spark, small_folder):
         (LONG, 2024, "p2", None),
     }
     reasons = {"DUPLICATE": 2, "NO_CONTRACT": 1, "UNKNOWN_MEMBER": 1, "BAD_STATUS": 1, "MISSING_FIELD": 1}
-    assert bag(rules.rejected_claims(book.judged_claims), "reason") == reasons
+    assert bag(rules.judge_duplicates(book.judged_claims), "reason") == {None: 2, **reasons}
     assert bag(book.conditions, "onset_date", "resolved_date", "condition_family") == {(None, date(2020, 1, 1), None): 1}
 
 
