@@ -43,3 +43,14 @@ def has_element(document: Column | str, array_path: str, path: str, value: Scala
     """True if some element of the array holds the value at ``path``, which is ``$`` for the element itself."""
     elements = F.try_variant_get(document, array_path, "array<variant>")
     return F.exists(elements, lambda element: has_value(element, path, value)).eqNullSafe(True)
+
+
+def text_at(document: Column | str, path: str) -> Column:
+    """The string at the path. Any other JSON value gives null."""
+    found = F.try_variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
+
+
+def number_at(document: Column | str, path: str, data_type: str) -> Column:
+    """The number at the path in the given type. Any other JSON value gives null, ``"1"`` and ``true`` too."""
+    return F.to_json(F.try_variant_get(document, path, "variant")).try_cast(data_type)

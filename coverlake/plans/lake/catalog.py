@@ -35,5 +35,5 @@ def register_sources(store: TableStore, paths: Mapping[str, str]) -> int:
     """Add sources, given as name and lake path, to the stored catalog unless their name is there already."""
     sources = literal_frame(store.spark, paths.items(), "source_name STRING, lake_path STRING")
     with store.transaction() as transaction:
-        new = not_stored(sources, transaction.read(DATA_SOURCE_CATALOG), DATA_SOURCE_CATALOG.key)
+        new = not_stored(sources, transaction.read(DATA_SOURCE_CATALOG), ["source_name"])
         return transaction.append(DATA_SOURCE_CATALOG, new.coalesce(1))

@@ -5,9 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.operators.joins import lookup
 from coverlake.plans.lake import catalog, documents, feed_files, fingerprints
+from coverlake.plans.lake.assets import index_assets, record_lab_results
+from coverlake.plans.warehouse.books import StoredBook
+from coverlake.plans.warehouse.queries import fresh_load
 from coverlake.schemas.inputs import LAKE_ASSET
 from coverlake.schemas.risk import SOURCE_FINGERPRINT, STAGED_FEEDS
+from coverlake.schemas.warehouse import CLINICAL_OBSERVATION, DATA_SOURCE_CATALOG, UNSTRUCTURED_ASSET
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
 
@@ -66,6 +71,43 @@ def asset_json_search(spark: SparkSession, folder: str) -> DataFrame:
     return documents.search_documents(_assets(spark, folder))
 
 
+def load_lake_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse's index of usable deliveries, each with its catalogued source and any member and claim."""
+    load = fresh_load(spark, folder)
+    load.together(load.covered_members, load.providers)
+    load.claims()
+    index_assets(load.inputs[LAKE_ASSET], load.store)
+
+    book = StoredBook(load.store.snapshot())
+    sources = book.read(DATA_SOURCE_CATALOG).select("source_id", "source_name")
+    indexed = lookup(book.read(UNSTRUCTURED_ASSET), sources, "source_id")
+    owned = lookup(indexed, book.members.select("member_id", "legacy_customer_id"), "member_id", "left")
+    return lookup(owned, book.claims.select("claim_id", "claim_number"), "claim_id", "left").selectExpr(
+        "asset_id",
+        "asset_class",
+        "source_name",
+        "legacy_customer_id",
+        "claim_number",
+        "service_year",
+        "byte_size",
+        "checksum_sha256",
+        "contains_phi",
+        "parsed_data IS NOT NULL AS has_json",
+    )
+
+
+def load_lab_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The lab results in members' documents as clinical observations, once each however often they were delivered."""
+    load = fresh_load(spark, folder)
+    load.members()
+    index_assets(load.inputs[LAKE_ASSET], load.store)
+    record_lab_results(load.store)
+    book = StoredBook(load.store.snapshot())
+    return book.with_source_id(book.read(CLINICAL_OBSERVATION)).select(
+        "legacy_customer_id", "storage_uri", "code", "value_numeric", "unit", "is_abnormal", "observed_at"
+    )
+
+
 def _stage(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     store = TableStore.scratch(spark, "staging")
     feed_files.stage_feed(_assets(spark, folder), feed, store)

@@ -1,5 +1,7 @@
 """The lake jobs in DuckDB's SQL."""
 
+from coverlake.plans.warehouse.sql import BOOK
+
 DELIVERIES = """
 deliveries AS (
     SELECT * EXCLUDE (file_bytes), sha256(file_bytes) AS checksum_sha256, octet_length(file_bytes) AS byte_size,
@@ -54,3 +56,26 @@ WHERE json_extract(doc, '$.flags.follow_up')::VARCHAR = 'true'
 UNION ALL
 SELECT asset_id, 'abnormal_result', asset_class, storage_uri FROM documents
 WHERE list_contains(json_extract(doc, '$.results[*].abnormal')::VARCHAR[], 'true')"""
+
+LOAD_LAKE_ASSETS = f"""WITH {BOOK}, {DELIVERIES},
+sources AS (SELECT source_id, min(source_name) AS source_name FROM lake_asset GROUP BY source_id)
+SELECT asset_id, asset_class, sources.source_name, m.source_patient_id AS legacy_customer_id, c.claim_number,
+       c.service_year, byte_size, checksum_sha256,
+       coalesce(d.source_patient_id, d.source_claim_id) IS NOT NULL AS contains_phi,
+       coalesce(json_valid(parsed_data), false) AS has_json
+FROM deliveries d JOIN sources USING (source_id)
+LEFT JOIN members m ON m.source_patient_id = d.source_patient_id
+LEFT JOIN claims c ON c.claim_number = left(d.source_claim_id, 24) AND c.service_year = d.service_year
+WHERE byte_size IS NOT NULL"""
+
+LOAD_LAB_OBSERVATIONS = f"""WITH {BOOK},
+results AS (
+    SELECT source_patient_id AS legacy_customer_id, storage_uri, ingested_at,
+           unnest(json_extract(CASE WHEN json_valid(parsed_data) THEN parsed_data END, '$.results[*]')) AS result
+    FROM lake_asset SEMI JOIN members USING (source_patient_id) WHERE source_id IS NOT NULL AND file_bytes IS NOT NULL
+)
+SELECT legacy_customer_id, storage_uri, result ->> 'test' AS code,
+       try_cast((result -> 'value')::VARCHAR AS DECIMAL(14,4)) AS value_numeric,
+       CASE WHEN json_type(result, 'unit') = 'VARCHAR' THEN result ->> 'unit' END AS unit,
+       coalesce((result -> 'abnormal')::VARCHAR = 'true', false) AS is_abnormal, min(ingested_at) AS observed_at
+FROM results WHERE json_type(result, 'test') = 'VARCHAR' GROUP BY ALL"""

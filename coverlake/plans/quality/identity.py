@@ -1,10 +1,10 @@
-"""Source ids that stand for one person."""
+"""Source ids and applications that stand for one person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.components import connected_components
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import lookup, union_all
 from coverlake.operators.rows import all_present
 
 
@@ -29,3 +29,28 @@ def identity_groups(patients: DataFrame) -> DataFrame:
         "coalesce(group_id, source_patient_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
     )
+
+
+def returning_applicants(quotes: DataFrame, members: DataFrame) -> DataFrame:
+    """The valid applications of people who are members already or have applied before, by name and birth date.
+
+    Every policy creates a new member, so these are the records to merge. Each is listed once, with the number of
+    its matches and the first of them, however common the name is.
+    """
+    person = ["last_name", "first_name", "dob"]
+    valid = quotes.where("reject_reason IS NULL").select(*person, "submitted_at", "application_id")
+    known = members.select("cust_last_name", "cust_first_name", "cust_dob", "member_id").toDF(*person, "member_id")
+    submission = F.when(F.isnotnull("application_id"), F.struct("submitted_at", "application_id"))
+    people = (
+        union_all([valid, known], fill_missing=True)
+        .groupBy(*person)
+        .agg(
+            F.count("member_id").alias("matching_members"),
+            F.min("member_id").alias("first_member_id"),
+            F.count("application_id").alias("applications"),
+            F.min(submission)["application_id"].alias("first_application_id"),
+        )
+        .where("applications > 0 AND applications + matching_members > 1")
+    )
+    returning = lookup(valid, people, person).where("matching_members > 0 OR application_id <> first_application_id")
+    return returning.drop(*person, "submitted_at")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.operators import constraints, profiling
 from coverlake.plans.quality import claims, identity
+from coverlake.plans.quoting import rating
 from coverlake.plans.warehouse.books import StagedBook
 from coverlake.schemas.inputs import (
+    APPLICATIONS,
     COUNTY,
     EXTRACTS,
     FEEDS,
@@ -61,3 +63,11 @@ def claim_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def member_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Source ids grouped by the person that they stand for."""
     return identity.identity_groups(Inputs.in_folder(spark, folder)[STG_PATIENT])
+
+
+def returning_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications from people who are members already, or who have applied before."""
+    inputs = Inputs.in_folder(spark, folder)
+    quotes = rating.once_each(rating.quote(inputs[APPLICATIONS]))
+    returning = identity.returning_applicants(quotes, StagedBook(inputs).members)
+    return returning.withColumnRenamed("first_member_id", "legacy_customer_id")

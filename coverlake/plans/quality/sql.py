@@ -1,5 +1,6 @@
 """The quality reports in DuckDB's SQL."""
 
+from coverlake.plans.quoting.sql import QUOTES
 from coverlake.plans.warehouse.sql import BOOK
 
 _UNION = "\nUNION ALL\n"
@@ -139,3 +140,12 @@ reached(id, label) AS (
 )
 SELECT id AS source_patient_id, min(label) AS group_id, count(*) OVER (PARTITION BY min(label)) AS group_size
 FROM reached GROUP BY id"""
+
+RETURNING_APPLICANTS = f"""WITH {BOOK}, {QUOTES},
+known AS (SELECT last_name, first_name, dob, count(*) AS n, min(source_patient_id) AS id FROM members GROUP BY ALL)
+SELECT application_id, coalesce(n, 0) AS matching_members, id AS legacy_customer_id,
+       count(*) OVER person AS applications,
+       first_value(application_id) OVER (person ORDER BY submitted_at, application_id) AS first_application_id
+FROM quotes LEFT JOIN known USING (last_name, first_name, dob) WHERE reject_reason IS NULL
+WINDOW person AS (PARTITION BY last_name, first_name, dob)
+QUALIFY matching_members > 0 OR application_id <> first_application_id"""

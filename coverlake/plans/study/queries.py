@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.operators.kmeans import KMeansSettings
 from coverlake.operators.rows import all_present
 from coverlake.operators.scaling import Scaler
-from coverlake.plans.study import features, study, tiers
+from coverlake.plans.study import fairness, features, study, tiers
 from coverlake.plans.study.experiment import Experiment
 from coverlake.schemas import Table
 from coverlake.schemas.inputs import COUNTY, PLACES_TRACT, PREDICTORS, PRIMARY_TARGET, SVI_TRACT
@@ -106,6 +106,11 @@ def fairness_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return study.Study(_features(spark, folder)).fairness_ablation()
 
 
+def residual_fairness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the production forest underestimates diabetes where a protected group is large."""
+    return fairness.residuals_by_community(study.Study(_features(spark, folder)).experiment())
+
+
 def score_tracts(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' stored estimates for every tract that has the predictors, whether or not it was measured."""
     complete = _features(spark, folder, how="left").where(all_present(["tract_fips", *PREDICTORS]))

@@ -211,8 +211,10 @@ CLINICAL_OBSERVATION = Table(
     "clinical_observation",
     """observation_id BIGINT NOT NULL, member_id BIGINT NOT NULL, observed_at TIMESTAMP_NTZ NOT NULL,
     code_system STRING, code VARCHAR(20), display_name VARCHAR(120), value_numeric DECIMAL(14,4),
-    value_text VARCHAR(200), unit VARCHAR(30), source_system VARCHAR(60)""",
+    value_text VARCHAR(200), unit VARCHAR(30), is_abnormal BOOLEAN, source_system VARCHAR(60),
+    storage_uri VARCHAR(600)""",
     identity="observation_id",
+    key=["member_id", "storage_uri", "code", "value_numeric", "unit", "is_abnormal"],
     foreign_keys=[_TO_MEMBER],
 )
 
@@ -223,7 +225,6 @@ DATA_SOURCE_CATALOG = Table(
     refresh_cadence VARCHAR(40), row_count BIGINT, contains_phi BOOLEAN NOT NULL, quality_status STRING NOT NULL,
     steward VARCHAR(80), last_ingested_at TIMESTAMP_NTZ, notes STRING""",
     identity="source_id",
-    key=["source_name"],
     defaults={"lake_zone": "'bronze'", "contains_phi": "false", "quality_status": "'RAW'"},
 )
 

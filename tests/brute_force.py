@@ -19,6 +19,25 @@ def r2(actual, predicted):
     return 1 - ((actual - predicted) ** 2).sum() / ((actual - actual.mean()) ** 2).sum()
 
 
+def forest_importances(x, y, trees=60):
+    """Each column's share of the squared error removed by bootstrapped trees that are split until they are pure."""
+    random, shares = np.random.default_rng(0), []
+    for _ in range(trees):
+        gains, nodes = np.zeros(x.shape[1]), [random.integers(len(y), size=len(y))]
+        while nodes:
+            rows = nodes.pop()
+            order, left = rows[np.argsort(x[rows], axis=0)], np.arange(1, len(rows))[:, None]
+            sums = np.cumsum(y[order] - y[rows].mean(), axis=0)[:-1]
+            between_values = np.diff(np.take_along_axis(x, order, axis=0), axis=0) > 0
+            gain = sums**2 * len(rows) / (left * (len(rows) - left)) * between_values
+            if gain.size and gain.max() > 1e-12:
+                cut, column = np.unravel_index(gain.argmax(), gain.shape)
+                gains[column] += gain[cut, column]
+                nodes += np.split(order[:, column], [cut + 1])
+        shares.append(gains / gains.sum())
+    return np.mean(shares, axis=0)
+
+
 def cluster_means(points, labels):
     return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
 

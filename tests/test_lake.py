@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql.types import DecimalType, DoubleType, StringType
 
 from coverlake.plans.lake import catalog, feed_files, fingerprints, queries, sql
+from coverlake.plans.lake.assets import index_assets, record_lab_results
 from coverlake.schemas.inputs import FEED_HEADERS, FEEDS, LAKE_ASSET
 from coverlake.schemas.risk import QUARANTINED_LINES, SOURCE_FINGERPRINT, STAGED_FEEDS
-from coverlake.schemas.warehouse import DATA_SOURCE_CATALOG
+from coverlake.schemas.warehouse import CLINICAL_OBSERVATION, DATA_SOURCE_CATALOG, MEMBER
 from tests.examples import asset
 from tests.failures import FailingStore
 from tests.support import assert_matches_sql, bag, query, table_of
@@ -24,6 +25,8 @@ from tests.support import assert_matches_sql, bag, query, table_of
         (queries.detect_changes, sql.DETECT_CHANGES),
         (queries.upsert_fingerprints, sql.UPSERT_FINGERPRINTS),
         (queries.asset_json_search, sql.ASSET_JSON_SEARCH),
+        (queries.load_lake_assets, sql.LOAD_LAKE_ASSETS),
+        (queries.load_lab_observations, sql.LOAD_LAB_OBSERVATIONS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -110,3 +113,25 @@ def test_a_source_is_registered_once(store):
     assert catalog.register_sources(store, {"SVI release": "moved", "Old AQI": "c"}) == 1
     found = bag(catalog.feed_sources(store.read(DATA_SOURCE_CATALOG)))
     assert set(found) == {("SVI", 1, 2), ("PLACES", None, 0), ("AQI", None, 0)}
+
+
+def test_a_redelivered_lab_report_adds_only_its_edited_results(store):
+    # The lab results, and the broken JSON among them, are made up for the test.
+    sugar = '{"test": "sugar", "value": 5.5, "unit": "mmol/l", "abnormal": true}'
+    odd = '{"test": "iron", "value": "7", "unit": 1, "abnormal": "true"}, {"test": 3}, 4, null'
+
+    def report(asset_id, results, patient_id="p1"):
+        document = {"parsed_data": f'{{"results": [{results}]}}', "source_patient_id": patient_id}
+        return asset(asset_id, b"scan", ingested_at=datetime(2025, 1, asset_id), **document)
+
+    def deliver(*reports):
+        return index_assets(table_of(LAKE_ASSET, reports), store), record_lab_results(store)
+
+    store.append(MEMBER, table_of(MEMBER, [{"legacy_customer_id": "p1"}]))
+    assert deliver(report(1, sugar), report(2, sugar, "stranger"), report(3, "{")) == (3, 1)
+    assert deliver(report(1, sugar), report(4, f"{sugar}, {odd}")) == (1, 1)
+    assert set(bag(store.read(CLINICAL_OBSERVATION), "code", "value_numeric", "unit", "is_abnormal", "observed_at")) == {
+        ("sugar", Decimal("5.5"), "mmol/l", True, datetime(2025, 1, 1)),
+        ("iron", None, None, False, datetime(2025, 1, 4)),
+    }
+    assert bag(store.read(DATA_SOURCE_CATALOG), "source_id", "contains_phi") == {(1, True): 1}

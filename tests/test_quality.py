@@ -16,6 +16,7 @@ from tests.support import assert_matches_sql, bag, query, table_of
         (queries.claim_reconciliation, sql.CLAIM_RECONCILIATION),
         (queries.claim_number_collisions, sql.CLAIM_NUMBER_COLLISIONS),
         (queries.member_identity_groups, sql.MEMBER_IDENTITY_GROUPS),
+        (queries.returning_applicants, sql.RETURNING_APPLICANTS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

@@ -4,8 +4,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from coverlake.plans.study import features, queries, sql, study, tiers
-from coverlake.plans.study.experiment import Experiment
+from coverlake.operators.forest import ForestSettings
+from coverlake.plans.study import fairness, features, queries, sql, study, tiers
+from coverlake.plans.study.experiment import Experiment, ModelSettings
 from coverlake.schemas import Table
 from coverlake.schemas.inputs import PLACES_TRACT, PREDICTORS, PROTECTED, SVI_TRACT, TARGETS
 from coverlake.sources.inputs import Inputs
@@ -150,6 +151,13 @@ def test_importances_are_ranked_shares_of_allowed_predictors(spark, rough_folder
     assert found.importance.is_monotonic_decreasing and list(found.is_top_driver) == [True] * 5 + [False] * 5
 
 
+def test_importances_are_close_to_those_of_fully_grown_trees(usable, report):
+    train = usable[usable.split == "train"]
+    grown = brute_force.forest_importances(train[X].to_numpy(), train.diabetes.to_numpy())
+    found = dict(report("feature_importances").select("predictor", "importance").collect())
+    assert [found[name] for name in X] == pytest.approx(grown, abs=0.1)
+
+
 def test_every_forest_uses_its_own_complete_cases_and_comes_close_to_least_squares(all_features, report):
     cases = [(row, X, row.target) for row in report("multi_target_scores").collect()]
     cases += [(row, [*study.FEATURE_SETS[row.feature_set]], "diabetes") for row in report("fairness_ablation").collect()]
@@ -161,6 +169,25 @@ def test_every_forest_uses_its_own_complete_cases_and_comes_close_to_least_squar
         assert row.r2 > brute_force.r2(y, brute_force.least_squares(x, y)[2](x)) - 0.2
 
 
+def test_community_errors_add_up_to_those_of_the_test_rows(spark, rough_folder, usable):
+    found, test = queries.residual_fairness(spark, rough_folder).toPandas(), usable[usable.split == "test"]
+    for factor in PROTECTED:
+        z = (test[factor] - test[factor].mean()) / test[factor].std(ddof=0)
+        bands = {"low": test[z < -0.5], "typical": test[z.abs() <= 0.5], "high": test[z > 0.5]}
+        expected = {name: (len(rows), pytest.approx(rows.diabetes.mean())) for name, rows in bands.items()}
+        assert {row.share: (row.test_rows, row.mean_actual) for row in found[found.factor == factor].itertuples()} == expected
+
+
+def test_a_burden_that_only_a_protected_trait_explains_shows_in_the_errors():
+    x, minority, other = np.random.default_rng(0).uniform(0, 10, (3, 600))
+    tracts = [(f"t{n}", *map(float, (x[n], x[n] + minority[n], minority[n], other[n])), 1.0, None) for n in range(600)]
+    table = frame(", ".join(["tract_fips STRING", *(f"{name} DOUBLE" for name in ("x", "diabetes", *PROTECTED))]), tracts)
+    experiment = Experiment(table, ["x"], settings=ModelSettings(forest=ForestSettings(trees=25)))
+    bias = {row[:2]: row.mean_residual for row in fairness.residuals_by_community(experiment).collect()}
+    assert bias["ep_minrty", "low"] < -2 and bias["ep_minrty", "high"] > 2 and abs(bias["ep_limeng", "high"]) < 1
+    assert [key for key in bias if key[0] in ("ep_disabl", "ep_sngpnt")] == [("ep_disabl", "typical")]
+
+
 def test_the_study_stores_its_descriptive_reports(rough_folder, report):
     assert_matches_sql(report("dataset_counts"), rough_folder, sql.DATASET_COUNTS)
     assert_matches_sql(report("describe_target"), rough_folder, sql.DESCRIBE_TARGET)
