@@ -23,18 +23,23 @@ _TREES_PER_GROVE = 25
 # Every partition sends its own statistics for every node, so partitions grow in size as well as in number.
 _SMALLEST_PARTITION_ROWS = 10_000
 _LARGEST_PARTITION_ROWS = 1_000_000
+_STATISTICS_MB_PER_TASK = 64
 # Labels are multiples of 1 / this. Their sums are then exact, and tied splits fall the same way in every run.
 _LABEL_STEPS = 1024
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Every predictor is eligible at every split. The depth bounds the model's size, whatever that of the data."""
+    """Every predictor is eligible at every split. The depth bounds the model's size, whatever that of the data.
+
+    A predictor is split only between ``bins`` quantiles. MLlib's usual 32 are too coarse: they can move a tenth
+    of the importance from one predictor to a correlated one.
+    """
 
     trees: int = 200
     max_depth: int = 8
     min_leaf_rows: int = 5
-    bins: int = 32
+    bins: int = 128
     seed: int = 42
 
 
@@ -99,6 +104,7 @@ def fit_forest(
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.bins,
+            maxMemoryInMB=_STATISTICS_MB_PER_TASK,
             featureSubsetStrategy="all",
             seed=int(np.random.default_rng([settings.seed, first_tree]).integers(2**62)),
         ).fit(training)
