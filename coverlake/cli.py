@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverlake.plans.lake.assets import index_assets, record_lab_results
 from coverlake.plans.lake.catalog import register_sources
 from coverlake.plans.quoting.policies import quote_to_policy
 from coverlake.plans.refresh.refresh import refresh
@@ -16,7 +17,8 @@ from coverlake.plans.reports.stored import StoredReports
 from coverlake.plans.study.study import run_study
 from coverlake.plans.warehouse import audit, staging
 from coverlake.plans.warehouse.load import WarehouseLoad
-from coverlake.schemas.inputs import APPLICATIONS, COUNTY, EXTRACTS, FEEDS, STG_CLAIM, STG_PROVIDER
+from coverlake.schemas.inputs import APPLICATIONS, COUNTY, EXTRACTS, FEEDS, LAKE_ASSET, STG_CLAIM, STG_PROVIDER
+from coverlake.schemas.warehouse import ALL_TABLES, QUARANTINE
 from coverlake.session import build_session
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
@@ -27,6 +29,7 @@ from coverlake.streaming.claims import load_continuously
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _PREVIEW_ROWS = 20
+_WAREHOUSE_TABLES = {table.name: table for table in (*ALL_TABLES, *QUARANTINE.values())}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,6 +62,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit.integrity_report(store.snapshot())
 
 
+def _index_lake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Link the lake's deliveries to members and claims, and record the lab results in them."""
+    store = TableStore(spark, args.warehouse)
+    index_assets(Inputs.in_folder(spark, args.inputs)[LAKE_ASSET], store)
+    record_lab_results(store)
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a source to the catalog. A feed is refreshed only if the name of a source starts with the feed's."""
     register_sources(TableStore(spark, args.warehouse), {args.name: args.path})
@@ -100,6 +110,11 @@ def _follow_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     load_continuously(stream, providers, TableStore(spark, args.warehouse), every=args.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the many small files that a stream has added to a warehouse table."""
+    TableStore(spark, args.warehouse).compact(_WAREHOUSE_TABLES[args.table])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coverlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -114,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stage = command("stage", _stage, "csv_folder", "warehouse")
     load = command("load", _load, "inputs", "warehouse")
+    command("index-lake", _index_lake, "inputs", "warehouse")
     command("register", _register, "warehouse", "name", "path")
     refresh_feeds = command("refresh", _refresh, "inputs", "warehouse")
     study = command("study", _study, "inputs", "study_folder")
@@ -121,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "warehouse")
     follow_applications = command("follow-applications", _follow_applications, "landing", "warehouse")
     follow_claims = command("follow-claims", _follow_claims, "landing", "inputs", "warehouse")
+    command("compact", _compact, "warehouse").add_argument("table", choices=_WAREHOUSE_TABLES, metavar="table")
 
     load.add_argument("--staged", action="store_true", help="take the extracts from the staging tables")
     load.add_argument("--name", default="full", help="the name under which rejected rows are quarantined")

@@ -46,7 +46,7 @@ def previous_value(rows: DataFrame, key: str, order_by: Sequence[str], value: st
             inherited.append((block, latest[key], latest[value]))
         latest = tail or latest
     schema = blocks.select("_block", key, F.col(value).alias("_inherited")).schema
-    one_per_block = F.broadcast(literal_frame(rows.sparkSession, inherited, schema))
+    one_per_block = literal_frame(rows.sparkSession, inherited, schema)
     earlier = Window.partitionBy("_block", key).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier), "_inherited")
     return blocks.join(one_per_block, ["_block", key], "left").select(*rows.columns, previous.alias(name))

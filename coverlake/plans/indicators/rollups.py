@@ -33,7 +33,7 @@ def weighted_sums(value: str) -> list[Column]:
 
 
 def weighted_mean(places: int) -> Column:
-    """The exactly rounded mean of ``weighted_sums``, which is null where nobody lives."""
+    """The exactly rounded mean of ``weighted_sums``, which is null where nobody lives or it does not fit its column."""
     return exact_ratio("weighted_sum", "population", places).try_cast("decimal(14,5)").alias("value_numeric")
 
 

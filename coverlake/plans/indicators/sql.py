@@ -15,7 +15,8 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
 
 def _weighted_mean(value: str, places: int) -> str:
     people = "nullif(total_pop, -999)"
-    return rounded_ratio(f"sum({value}::DECIMAL(28,5) * {people})", f"sum({people})", places) + "::DECIMAL(14,5)"
+    mean = rounded_ratio(f"sum({value}::DECIMAL(28,5) * {people})", f"sum({people})", places)
+    return f"try_cast({mean} AS DECIMAL(14,5))"
 
 
 _PROFILE_CODES = ", ".join(f"'{code}' AS {name}" for code, name in PROFILE_COLUMNS.items())

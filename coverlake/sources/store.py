@@ -33,7 +33,7 @@ from coverlake.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 _WRITE_ID = "write_id"
-_FILE = "_file"
+_FILE_NAME = f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1)"
 _NEVER_WRITTEN = {"schema": None, "folders": [], "superseded": [], "last_key": 0}
 
 
@@ -52,7 +52,7 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A declared table that was never written is empty."""
-        return self._scan(table, self.folders(table)).drop(_FILE)
+        return self._scan(table, self.folders(table))
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -72,17 +72,18 @@ class Snapshot:
     def _entry(self, table: Table) -> dict:
         return self._tables.get(table.name, _NEVER_WRITTEN)
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The current rows in some of the table's folders, each with the name of its file."""
+    def _scan(self, table: Table, folders: Sequence[str], *extra: str) -> DataFrame:
+        """The current rows in some of the table's folders. A filter on ``_FILE_NAME`` skips files unopened."""
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"]) if entry["schema"] else table.schema
         if not folders:
-            return empty_frame(self.spark, StructType([*schema, StructField(_FILE, StringType())]))
+            return empty_frame(self.spark, schema)
         base = f"{self.store.root}/{table.name}"
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
         rows = reader.option("basePath", base).parquet(*[f"{base}/{folder}" for folder in folders])
-        rows = rows.selectExpr(*schema.names, f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1) AS {_FILE}")
-        return rows.where(~F.col(_FILE).isin(entry["superseded"])) if entry["superseded"] else rows
+        if entry["superseded"]:
+            rows = rows.where(~F.expr(_FILE_NAME).isin(entry["superseded"]))
+        return rows.selectExpr(*schema.names, *extra)
 
 
 class Transaction(Snapshot):
@@ -95,7 +96,7 @@ class Transaction(Snapshot):
     def added(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to the table."""
         earlier = set(self._start.folders(table))
-        return self._scan(table, [folder for folder in self.folders(table) if folder not in earlier]).drop(_FILE)
+        return self._scan(table, [folder for folder in self.folders(table) if folder not in earlier])
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number.
@@ -121,13 +122,13 @@ class Transaction(Snapshot):
         Only the files that hold such a row are superseded, and their other rows written again.
         """
         earlier = self.folders(table)
-        self.append(table, rows)
-        added = self._scan(table, self.folders(table)[len(earlier) :]).select(*table.key)
-        stored = self._scan(table, earlier)
-        hits = stored.join(added, list(table.key), "left_semi").select(_FILE).distinct()
-        files = [name for (name,) in hits.collect()]
+        if not self.append(table, rows) or not earlier:
+            return
+        keys = self._scan(table, self.folders(table)[len(earlier) :]).select(*table.key)
+        stored = self._scan(table, earlier, f"{_FILE_NAME} AS _file")
+        files = [name for (name,) in stored.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()]
         if files:
-            self.append(table, stored.where(F.col(_FILE).isin(files)).join(added, list(table.key), "left_anti"))
+            self.append(table, stored.where(F.col("_file").isin(files)).join(keys, keys.columns, "left_anti"))
             entry = self._entry(table)
             self._tables[table.name] = {**entry, "superseded": [*entry["superseded"], *files]}
 

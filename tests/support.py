@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -75,10 +77,17 @@ def assert_identity(rows: list[dict], column: str) -> None:
     assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
 
 
+def first_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands, without running it."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return first_plan(rows).split("== Initial Plan ==")[0]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
