@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlake.operators.joins import lookup
+
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
@@ -54,7 +56,7 @@ def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     An outer or anti join cannot broadcast the batch, and so would shuffle the table. This semi join can, whenever
     Spark finds the batch's keys small enough, and then the table is only scanned.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

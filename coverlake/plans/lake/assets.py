@@ -34,8 +34,8 @@ def index_assets(assets: DataFrame, warehouse: TableStore) -> int:
         sources = not_stored(_sources(assets), book.read(DATA_SOURCE_CATALOG), ["source_id"])
         new = not_stored(fingerprint(usable(assets)), book.read(UNSTRUCTURED_ASSET), UNSTRUCTURED_ASSET.key)
         owned = lookup(new, book.member_keys, "source_patient_id", "left").withColumn("claim_number", claim_number())
-        linked = lookup(owned, book.claims_among(assets).select(*CLAIM_KEY, "claim_id", "contract_id"), CLAIM_KEY, "left")
-        described = linked.withColumns(
+        claims = book.claims_among(assets).select(*CLAIM_KEY, "claim_id", "contract_id")
+        described = lookup(owned, claims, CLAIM_KEY, "left").withColumns(
             {
                 "service_year": F.when(F.isnotnull("claim_id"), F.col("service_year")),
                 "contains_phi": F.expr(_IS_PERSONAL),
@@ -66,9 +66,8 @@ def record_lab_results(warehouse: TableStore) -> int:
                 "is_abnormal": has_value("result", "$.abnormal", True),
             }
         )
-        key = CLINICAL_OBSERVATION.key
-        observed = results.where("code IS NOT NULL").groupBy(*key).agg(F.min("ingested_at").alias("observed_at"))
-        return transaction.append(CLINICAL_OBSERVATION, not_stored(observed, transaction.read(CLINICAL_OBSERVATION), key))
+        repeats = results.where("code IS NOT NULL").groupBy(*CLINICAL_OBSERVATION.key)
+        return transaction.insert_absent(CLINICAL_OBSERVATION, repeats.agg(F.min("ingested_at").alias("observed_at")))
 
 
 def _sources(assets: DataFrame) -> DataFrame:

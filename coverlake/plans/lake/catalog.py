@@ -36,4 +36,4 @@ def register_sources(store: TableStore, paths: Mapping[str, str]) -> int:
     sources = literal_frame(store.spark, paths.items(), "source_name STRING, lake_path STRING")
     with store.transaction() as transaction:
         new = not_stored(sources, transaction.read(DATA_SOURCE_CATALOG), ["source_name"])
-        return transaction.append(DATA_SOURCE_CATALOG, new.coalesce(1))
+        return transaction.append(DATA_SOURCE_CATALOG, new.orderBy("source_name"))

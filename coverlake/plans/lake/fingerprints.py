@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ ship_with_tasks(__name__)
 DELIVERY_ORDER = ["ingested_at", "asset_id"]
 NEEDS_REFRESH = ("NEW", "CHANGED")
 
+_RUN_LENGTH = 100_000
+_SOURCE_TOTALS = ("files", "byte_size", "row_count")
+
 
 def usable(assets: DataFrame) -> DataFrame:
     """Deliveries that come from a registered source and whose file was found."""
@@ -71,32 +77,44 @@ def classify_deliveries(assets: DataFrame) -> DataFrame:
     )
 
 
-def source_fingerprints(assets: DataFrame) -> DataFrame:
+def source_fingerprints(assets: DataFrame, run_length: int = _RUN_LENGTH) -> DataFrame:
     """One checksum for each source: the SHA-256 of the sorted checksums of its current files.
 
-    The files are hashed in parallel. A hash of their checksums cannot be split, so those of a source pass through
-    one task. Spark sorts them on disk and they are hashed as they stream by, with repeats sent as a count.
+    Hashing the files and sorting their checksums is done in parallel, in runs that share their leading digits.
+    Different checksums are spread evenly, so enough digits keep every run near or below ``run_length``. Only the
+    last step cannot be split: one task streams the finished runs of a source through the hash.
     """
+    digits = max(math.ceil(math.log(max(assets.count(), 1) / run_length, 16)), 1)
     found = assets.where("file_bytes IS NOT NULL").select("source_name", "storage_uri", *DELIVERY_ORDER, "file_bytes")
     current = last_per_key(fingerprint(found), ["source_name", "storage_uri"], DELIVERY_ORDER)
-    contents = current.groupBy("source_name", "checksum_sha256", "byte_size", "row_count").count()
-    in_order = contents.repartition("source_name").sortWithinPartitions("source_name", "checksum_sha256")
+    totals = [F.sum(name).alias(name) for name in _SOURCE_TOTALS]
+    runs = (
+        current.withColumn("files", F.lit(1))
+        .groupBy("source_name", "checksum_sha256")
+        .agg(*totals)
+        .groupBy("source_name", F.substring("checksum_sha256", 1, digits).alias("leading"))
+        .agg(F.sort_array(F.collect_list(F.struct("checksum_sha256", "files"))).alias("run"), *totals)
+        .withColumns({"checksums": F.array_join("run.checksum_sha256", ""), "copies": F.col("run.files")})
+        .drop("run")
+    )
+    in_order = runs.repartition("source_name").sortWithinPartitions("source_name", "leading")
     return in_order.mapInArrow(
-        _hash_sources, "source_name STRING, checksum_sha256 STRING, files BIGINT, byte_size BIGINT, row_count BIGINT"
+        _hash_runs, "source_name STRING, checksum_sha256 STRING, files BIGINT, byte_size BIGINT, row_count BIGINT"
     )
 
 
-def _hash_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for name, contents in groupby(rows, key=lambda row: row[0]):
-        digest, totals = hashlib.sha256(), {"files": 0, "byte_size": 0, "row_count": 0}
-        for _, file_checksum, byte_size, row_count, copies in contents:
-            for _ in range(copies):
-                digest.update(file_checksum.encode())
-            totals["files"] += copies
-            totals["byte_size"] += copies * byte_size
-            totals["row_count"] += copies * row_count
-        yield pa.RecordBatch.from_pylist([{"source_name": name, "checksum_sha256": digest.hexdigest(), **totals}])
+def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    all_runs = (run for batch in batches for run in batch.to_struct_array())
+    for source, runs in groupby(all_runs, key=lambda run: run["source_name"].as_py()):
+        digest, totals = hashlib.sha256(), Counter()
+        for run in runs:
+            checksums, ends = np.frombuffer(run["checksums"].as_buffer(), "S64"), np.cumsum(run["copies"].values)
+            # One content may have any number of copies, so they are spelled out a stretch at a time.
+            for start in range(0, ends[-1], _RUN_LENGTH):
+                stretch = np.arange(start, min(start + _RUN_LENGTH, ends[-1]))
+                digest.update(checksums[np.searchsorted(ends, stretch, side="right")])
+            totals.update({name: run[name].as_py() for name in _SOURCE_TOTALS})
+        yield pa.RecordBatch.from_pylist([{"source_name": source, "checksum_sha256": digest.hexdigest(), **totals}])
 
 
 def latest_by_source(assets: DataFrame) -> DataFrame:

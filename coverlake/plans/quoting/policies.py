@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.identifiers import contract_number
 from coverlake.operators.joins import lookup
 from coverlake.operators.ordering import number_rows
+from coverlake.operators.rows import stored_matches
 from coverlake.plans.quoting import rating
 from coverlake.plans.quoting.rating import RateBook
 from coverlake.plans.warehouse.books import StoredBook
@@ -70,12 +71,13 @@ def issue_policies(transaction: Transaction, applications: DataFrame, rates: Rat
 
 def issued_policies(snapshot: Snapshot) -> DataFrame:
     """Each issued application with its stored member, address, contract, party and premium."""
-    read = snapshot.read
-    addresses = lookup(read(tables.MEMBER_ADDRESS), read(tables.ZIP_CODE), "zip_id")
+    read, issued = snapshot.read, snapshot.read(tables.ISSUED_APPLICATION)
+    # A loaded member may have any number of addresses, which the outer join below could not share out.
+    own_addresses = stored_matches(read(tables.MEMBER_ADDRESS), issued, ["member_id"])
+    addresses = lookup(own_addresses, read(tables.ZIP_CODE), "zip_id")
     contracts = lookup(read(tables.CONTRACT), read(tables.ACCOUNT).select("account_id", "account_name"), "account_id")
     return (
-        read(tables.ISSUED_APPLICATION)
-        .join(read(tables.MEMBER), "member_id")
+        issued.join(read(tables.MEMBER), "member_id")
         .join(addresses, "member_id", "left")
         .join(contracts, "contract_id")
         .join(read(tables.CONTRACT_PARTY).select("contract_id", "party_role"), "contract_id")

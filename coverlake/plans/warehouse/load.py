@@ -16,7 +16,7 @@ from coverlake.functions.identifiers import contract_number
 from coverlake.operators.joins import attach_lowest, lookup
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.profiling import approximate_profile
-from coverlake.operators.rows import not_stored
+from coverlake.operators.rows import all_present, not_stored
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.rules import GroupTerms
@@ -82,21 +82,22 @@ class WarehouseLoad:
         county = self.inputs[COUNTY]
         zips = rules.zip_codes(self.inputs[STG_PATIENT], county, self.terms.home_state_fips)
         zips = zips.withColumnRenamed("county_id", "primary_county_id")
-        self.together(lambda: self._insert(COUNTY, county), lambda: self._insert(tables.ZIP_CODE, zips, order="zip5"))
+        self.together(lambda: self._insert(COUNTY, county), lambda: self._insert(tables.ZIP_CODE, zips, "zip5"))
 
     def accounts(self) -> int:
-        return self._insert(tables.ACCOUNT, rules.accounts(self._book().zip_codes, self.terms), order="county_id")
+        return self._insert(tables.ACCOUNT, rules.accounts(self._book().zip_codes, self.terms), "county_id")
 
     def members(self) -> int:
         """Member keys have no gaps, because contract numbers spell them out."""
         patients = self.inputs[STG_PATIENT]
 
         def insert(transaction: Transaction) -> int:
-            new = not_stored(rules.members(patients), transaction.read(tables.MEMBER), tables.MEMBER.key)
+            loaded = transaction.read(tables.MEMBER).where(all_present(tables.MEMBER.key))
+            new = not_stored(rules.members(patients), loaded, tables.MEMBER.key)
             numbered = number_rows(new, None, "member_id", after=transaction.last_key(tables.MEMBER))
             return transaction.append(tables.MEMBER, numbered)
 
-        return self._with_quarantine(insert, STG_PATIENT, rules.judge_patients(patients))
+        return self._with_quarantine(STG_PATIENT, rules.judge_patients(patients), insert)
 
     def addresses(self) -> int:
         book = self._book()
@@ -151,13 +152,11 @@ class WarehouseLoad:
 
     def providers(self) -> int:
         staged = self.inputs[STG_PROVIDER]
-        insert = _inserter(tables.PROVIDER, rules.providers(staged))
-        return self._with_quarantine(insert, STG_PROVIDER, rules.judge_providers(staged))
+        return self._load(STG_PROVIDER, rules.judge_providers(staged), tables.PROVIDER, rules.providers(staged))
 
     def diagnosis_codes(self) -> int:
         staged = self.inputs[STG_DXCODE]
-        insert = _inserter(tables.DIAGNOSIS_CODE, rules.diagnosis_codes(staged))
-        return self._with_quarantine(insert, STG_DXCODE, rules.judge_codes(staged))
+        return self._load(STG_DXCODE, rules.judge_codes(staged), tables.DIAGNOSIS_CODE, rules.diagnosis_codes(staged))
 
     def claims(self) -> int:
         """A stored claim never changes: another submission of it in a later extract is a DUPLICATE."""
@@ -173,10 +172,11 @@ class WarehouseLoad:
         return materialize(rules.judge_duplicates(compared.withColumn("reason", reason).drop("_stored")))
 
     def store_claims(self, judged: DataFrame) -> int:
+        """Insert the new claims among the judged rows, and quarantine the refused ones."""
         new = rules.accepted(judged).where("claim_id IS NULL")
         providers = self._book().providers.select("npi", "provider_id")
         linked = rules.with_provider(new, self.inputs[STG_PROVIDER], providers)
-        return self._with_quarantine(lambda change: change.append(tables.CLAIM, linked), STG_CLAIM, judged)
+        return self._with_quarantine(STG_CLAIM, judged, lambda transaction: transaction.append(tables.CLAIM, linked))
 
     def claim_diagnoses(self) -> int:
         book = self._book()
@@ -184,19 +184,19 @@ class WarehouseLoad:
         judged = rules.judge_claim_diagnoses(self.inputs[STG_CLAIMDX], claims, book.code_keys)
         judged = materialize(judged.drop("claim_number"))
         links = rules.accepted(judged).select(*tables.CLAIM_DIAGNOSIS.key).distinct()
-        return self._with_quarantine(_inserter(tables.CLAIM_DIAGNOSIS, links), STG_CLAIMDX, judged)
+        return self._load(STG_CLAIMDX, judged, tables.CLAIM_DIAGNOSIS, links)
 
     def chronic_conditions(self) -> int:
         book = self._book()
         sources = self.inputs[STG_CHRONIC], book.member_keys, book.code_keys
-        insert = _inserter(tables.CHRONIC_CONDITION, rules.conditions(*sources))
-        return self._with_quarantine(insert, STG_CHRONIC, rules.judge_conditions(*sources))
+        judged, conditions = rules.judge_conditions(*sources), rules.conditions(*sources)
+        return self._load(STG_CHRONIC, judged, tables.CHRONIC_CONDITION, conditions)
 
     def statistics(self) -> int:
         """Profile every column of the loaded tables."""
         snapshot = self.store.snapshot()
         profile = approximate_profile({table.name: snapshot.read(table) for table in tables.LOADED_TABLES})
-        return self.store.replace(tables.TABLE_STATISTICS, profile.coalesce(1))
+        return self.store.replace(tables.TABLE_STATISTICS, profile.hint("rebalance"))
 
     def _book(self) -> StoredBook:
         return StoredBook(self.store.snapshot())
@@ -204,13 +204,17 @@ class WarehouseLoad:
     def _standard_plans(self) -> DataFrame:
         return self.store.read(tables.PRODUCT_PLAN).where(F.col("plan_name") == self.terms.plan_name).select("plan_id")
 
-    def _insert(self, table: Table, rows: DataFrame, order: str | None = None) -> int:
+    def _insert(self, table: Table, rows: DataFrame, keys_rising_with: str | None = None) -> int:
         with self.store.transaction() as transaction:
-            return _inserter(table, rows, order)(transaction)
+            return transaction.insert_absent(table, rows, order_by=keys_rising_with)
 
-    def _with_quarantine(self, insert: Callable[[Transaction], int], extract: Table, judged: DataFrame) -> int:
+    def _load(self, extract: Table, judged: DataFrame, table: Table, rows: DataFrame) -> int:
+        return self._with_quarantine(extract, judged, lambda transaction: transaction.insert_absent(table, rows))
+
+    def _with_quarantine(self, extract: Table, judged: DataFrame, insert: Callable[[Transaction], int]) -> int:
         """Commit an insert together with the judged rows of its extract that were refused."""
-        rejected = rules.refused(judged).withColumn("load_name", F.lit(self.name))
+        # Refused rows are few in every task. Gathering them saves a tiny file for each.
+        rejected = rules.refused(judged).withColumn("load_name", F.lit(self.name)).hint("rebalance")
         with self.store.transaction() as transaction:
             added, _ = self.together(
                 lambda: insert(transaction),
@@ -219,15 +223,5 @@ class WarehouseLoad:
         return added
 
 
-def _inserter(table: Table, rows: DataFrame, order: str | None = None) -> Callable[[Transaction], int]:
-    """A write of the rows that are not stored yet. Their identity keys rise with the ``order`` column."""
-
-    def insert(transaction: Transaction) -> int:
-        new = not_stored(rows, transaction.read(table), table.key)
-        return transaction.append(table, new.orderBy(order) if order else new)
-
-    return insert
-
-
 def _with_values(rows: DataFrame, **values: object) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})

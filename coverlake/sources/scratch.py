@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="coverlake-")
         if context.getCheckpointDir() is None:

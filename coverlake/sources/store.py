@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from coverlake.operators.rows import not_stored
 from coverlake.schemas import Table
 from coverlake.sources.files import Files
 from coverlake.sources.literals import empty_frame
@@ -106,6 +107,11 @@ class Transaction(Snapshot):
         """
         return self._write(table, rows, keep=self.folders(table))
 
+    def insert_absent(self, table: Table, rows: DataFrame, order_by: str | None = None) -> int:
+        """Add those of the rows, one for each natural key, whose key is not stored yet, and return their number."""
+        new = not_stored(rows, self.read(table), table.key)
+        return self.append(table, new.orderBy(order_by) if order_by else new)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the table's whole content and return their number."""
         return self._write(table, rows, keep=[])

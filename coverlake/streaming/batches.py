@@ -12,8 +12,12 @@ from coverlake.sources.store import TableStore, Transaction
 
 
 def file_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, in the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land in a folder or below it, in the table's declared schema.
+
+    Files are taken whatever their modification time. By default Spark would skip one that is a week behind.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 def store_batches(

@@ -42,7 +42,7 @@ def merge_claims(transaction: Transaction, batch: DataFrame, staged_providers: D
     compared = rules.winning_claims(judged).join(stored, rules.CLAIM_KEY, "left")
     changes = compared.where(F.isnull("claim_id") | (submission < F.col("_stored"))).drop("_stored")
     linked = rules.with_provider(changes, staged_providers, book.providers.select("npi", "provider_id"))
-    rejected = rules.refused(judged).withColumn("load_name", F.lit("stream"))
+    rejected = rules.refused(judged).withColumn("load_name", F.lit("stream")).hint("rebalance")
     together(
         transaction.spark,
         lambda: transaction.upsert(CLAIM, linked),

@@ -1,4 +1,5 @@
 import csv
+import hashlib
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal, InvalidOperation
@@ -94,6 +95,16 @@ def test_only_content_decides_whether_a_file_changed():
     assert statuses == ["MISSING", "NEW", "UNCHANGED", "UNREGISTERED", "UNCHANGED", "CHANGED", "MISSING", "CHANGED"]
 
 
+def test_a_source_checksum_counts_copies_and_ignores_how_it_is_cut_into_runs(spark):
+    content = "CAST(STRING(least(id, 300)) AS BINARY) AS file_bytes"
+    columns = ["id AS asset_id", "'s' AS source_name", "STRING(id) AS storage_uri", "0 AS ingested_at", content]
+    checksums = sorted(hashlib.sha256(b"%d" % min(n, 300)).hexdigest() for n in range(120_000))
+    expected = hashlib.sha256("".join(checksums).encode()).hexdigest()
+    for run_length in (10, 10**6):
+        found = fingerprints.source_fingerprints(spark.range(120_000).selectExpr(*columns), run_length)
+        assert bag(found, "checksum_sha256", "files", "row_count") == {(expected, 120_000, 0): 1}
+
+
 def test_a_source_keeps_its_first_path_and_its_state_survives_a_failed_merge(store):
     def merge(target, *assets):
         with target.transaction() as transaction:

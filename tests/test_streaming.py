@@ -1,4 +1,5 @@
 import hashlib
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from uuid import uuid4
@@ -37,8 +38,11 @@ def rough_ride(spark, store, tmp_path):
             start(file_stream(spark, table, str(landing), files_per_batch=1), target).awaitTermination()
 
         for rows, faulty in zip(batches, [None, FailingStore(store, failing_table), ForgetfulStore(store)], strict=True):
-            write_rows(landing / f"{uuid4().hex}.parquet", table, rows)
+            path = landing / f"{uuid4().hex}.parquet"
+            write_rows(path, table, rows)
             if faulty:
+                # A delayed file may have been written long before those that came first.
+                os.utime(path, (LATE.timestamp(), LATE.timestamp()))
                 with pytest.raises(StreamingQueryException, match="outage"):
                     catch_up(faulty)
             catch_up(TableStore(spark, store.root))
