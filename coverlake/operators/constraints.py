@@ -90,7 +90,8 @@ def domain_violations(tables: Sequence[Table], frames: Frames) -> DataFrame:
         rules = domain_rules(table)
         counts = frames[table.name].agg(F.array(*map(F.count_if, rules.values())).alias("counts"))
         rows = [f"('{table.name}', '{column}', '{rule}', counts[{n}])" for n, (column, rule) in enumerate(rules)]
-        return counts.selectExpr(f"inline(array({', '.join(rows)})) AS (table_name, column_name, rule_name, violations)")
+        listed = counts.selectExpr(f"inline(array({', '.join(rows)}))")
+        return listed.toDF("table_name", "column_name", "rule_name", "violations")
 
     return union_all(map(violations, tables))
 

@@ -106,7 +106,9 @@ def moments_by(
     return {label: as_moments(values) for label, values in rows.groupBy(group).agg(F.expr(f"array({sums})")).collect()}
 
 
-def fit_linear(rows: DataFrame, predictors: Sequence[str], target: str, weight: str | None = None) -> LinearModel | None:
+def fit_linear(
+    rows: DataFrame, predictors: Sequence[str], target: str, weight: str | None = None
+) -> LinearModel | None:
     """Least squares with an intercept on standardized predictors. None if there are no rows."""
     moments = moments_by(rows, F.lit("all"), predictors, target, weight)
     return moments["all"].fit() if moments else None

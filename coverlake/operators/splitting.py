@@ -52,4 +52,5 @@ def contiguous_folds(rows: DataFrame, folds: int) -> DataFrame:
         f"({fold}, least(_through, {ends[fold]}L) - greatest(_through - _copies, {ends[fold - 1]}L))"
         for fold in range(1, folds + 1)
     ]
-    return placed.selectExpr(*rows.columns, f"inline(array({', '.join(overlaps)})) AS (fold, weight)").where("weight > 0")
+    shares = placed.selectExpr(*rows.columns, f"inline(array({', '.join(overlaps)})) AS (fold, weight)")
+    return shares.where("weight > 0")

@@ -67,7 +67,9 @@ REBUILD_INDICATORS = f"""WITH {INDICATORS}
 SELECT feed, source_id, indicators.* EXCLUDE (feed) FROM indicators JOIN ({CATALOG_LOOKUP}) USING (feed)"""
 
 INDICATOR_TRENDS = f"""WITH {INDICATORS},
-valued AS (SELECT county_id, indicator_code, measure_year, value_numeric FROM places_values WHERE value_numeric NOTNULL),
+valued AS (
+    SELECT county_id, indicator_code, measure_year, value_numeric FROM places_values WHERE value_numeric IS NOT NULL
+),
 changes AS (
     SELECT this.*, prior.measure_year AS previous_year,
            (this.value_numeric - prior.value_numeric)::DECIMAL(15,5) AS value_change
@@ -80,4 +82,5 @@ FROM changes"""
 
 # The sorted values that the approximate quartiles are drawn from.
 MEASURE_VALUES = f"""WITH {INDICATORS}
-SELECT measure_id, measure_year, list(data_value ORDER BY data_value) AS sorted_values FROM measurements GROUP BY 1, 2"""
+SELECT measure_id, measure_year, list(data_value ORDER BY data_value) AS sorted_values
+FROM measurements GROUP BY 1, 2"""

@@ -1,18 +1,23 @@
 """A forecast of each county's claim cost for the coming year, as frequency times severity.
 
 Frequency, the claims per member, is regressed on that of the year before and on public-health indicators.
-Severity, the payment per claim, blends the county's mean with the book's by Bühlmann-Straub credibility, so
-that one huge claim does not set a small county's forecast. Years are counted back from the last claim.
+This carries the last year's growth forward, so it overshoots when growth slows.
+
+Severity, the payment per claim, has two layers. The *routine* layer, up to a pooling point, blends the county's
+mean with the book's by credibility. What lies above that point is rare and says nothing about a place, so it is
+shared evenly among all claims of the book. Years are counted back from the last claim.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.numbers import money_total
+from coverlake.operators.credibility import credible_mean
 from coverlake.operators.joins import lookup
 from coverlake.operators.linear import fit_linear
 from coverlake.operators.rows import last_per_key
@@ -20,120 +25,117 @@ from coverlake.plans.warehouse.books import Book
 from coverlake.session import together
 from coverlake.sources.scratch import materialize
 
-HEALTH_INDICATORS = ("DIABETES", "SVI_OVERALL", "AQI_MEDIAN")
-
 _YEAR_DAYS = 365
-_YEARS_OF_HISTORY = 4
 # With fewer counties for each term than this, the regression would fit noise.
 _COUNTIES_PER_TERM = 5
 
 
-def forecast_claim_cost(book: Book, indicators: DataFrame) -> DataFrame:
-    """For each county with members: the claims and payments expected in the year after the last claim.
+@dataclass(frozen=True)
+class ForecastSettings:
+    indicators: tuple[str, ...] = ("DIABETES", "SVI_OVERALL", "AQI_MEDIAN")
+    pooling_point: int = 25_000
+    years_of_experience: int = 4
+
+
+def forecast_claim_cost(
+    book: Book, indicators: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """For each county with members: ``claims``, ``routine_paid`` and all ``paid``, under four prefixes.
 
-    ``backtest_claims`` and ``backtest_paid`` are what the same method gives for the last year without seeing its
-    claims. Compare them with ``last_year_claims`` and ``last_year_paid``; ``year_before_paid`` is the naive guess.
+    ``forecast_`` is for the year after the last claim. ``backtest_`` is what the same method gives for the last year
+    without seeing its claims. Compare that with the actual ``last_year_``; ``year_before_`` is the naive guess.
     """
-    homes = last_per_key(
-        book.addresses.select("member_id", "effective_from", "county_id", "county_fips", "county_name"),
-        ["member_id"],
-        ["effective_from"],
-    )
-    counties = homes.groupBy("county_id", "county_fips", "county_name").agg(F.count("*").alias("members"))
+    addresses = book.addresses.select("member_id", "effective_from", "county_id", "county_fips", "county_name")
+    homes = last_per_key(addresses, ["member_id"], ["effective_from"])
+    spark = homes.sparkSession
     daily, counties = together(
-        homes.sparkSession,
-        lambda: materialize(_daily_claims(book.claims, homes)),
-        lambda: materialize(counties.join(_latest_health(indicators), "county_id", "left")),
+        spark,
+        lambda: materialize(_daily_claims(book.claims, homes, settings)),
+        lambda: _counties(homes, indicators, settings),
     )
     (last_day,) = daily.agg(F.max("known_by")).first()
-    history = materialize(_history(counties, daily, last_day))
-    (claims, paid), (test_claims, test_paid) = together(
-        history.sparkSession, lambda: _project(history, latest=0), lambda: _project(history, latest=1)
-    )
-    return history.select(
-        "county_fips",
-        "county_name",
-        "members",
-        F.lit(last_day and last_day + timedelta(1)).cast("date").alias("forecast_from"),
-        F.lit(last_day and last_day + timedelta(_YEAR_DAYS)).cast("date").alias("forecast_to"),
-        F.round(claims, 1).alias("forecast_claims"),
-        paid.cast("decimal(24,2)").alias("forecast_paid"),
-        F.col("claims_0").alias("last_year_claims"),
-        F.col("paid_0").alias("last_year_paid"),
-        F.round(test_claims, 1).alias("backtest_claims"),
-        test_paid.cast("decimal(24,2)").alias("backtest_paid"),
-        F.col("paid_1").alias("year_before_paid"),
+
+    def outlook(years_ago: int, expected: str, actual: str) -> DataFrame:
+        experience = materialize(_experience(counties, daily, last_day, years_ago, settings))
+        figures = _expected_figures(experience, settings)
+        return experience.select(
+            "county_id",
+            *[figure.alias(f"{expected}_{name}") for name, figure in figures.items()],
+            *[F.col(f"latest_{name}").alias(f"{actual}_{name}") for name in figures],
+        )
+
+    forecast, backtest = together(
+        spark, lambda: outlook(0, "forecast", "last_year"), lambda: outlook(1, "backtest", "year_before")
     )
+    period = {"forecast_from": _days_after(last_day, 1), "forecast_to": _days_after(last_day, _YEAR_DAYS)}
+    listed = counties.drop(*settings.indicators).withColumns(period)
+    return listed.join(forecast, "county_id").join(backtest, "county_id").drop("county_id")
 
 
-def _daily_claims(claims: DataFrame, homes: DataFrame) -> DataFrame:
+def _daily_claims(claims: DataFrame, homes: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Claims by county and day. Each counts once, at its member's latest address."""
-    placed = lookup(claims, homes.select("member_id", "county_id"), "member_id")
+    paid, limit = F.coalesce("paid_amount", F.lit(0)), F.lit(settings.pooling_point)
+    layered = claims.withColumn("routine", F.greatest(F.least(paid, limit), -limit))
+    placed = lookup(layered, homes.select("member_id", "county_id"), "member_id")
     return placed.groupBy("county_id", "claim_date").agg(
         F.count("*").alias("claims"),
         money_total("paid_amount").alias("paid"),
-        F.sum(F.pow("paid_amount", 2)).alias("squares"),
+        money_total("routine").alias("routine_paid"),
+        F.sum(F.pow("routine", 2)).alias("routine_squares"),
         # A claim that is dated after its own receipt must not move the end of the history.
         F.max(F.least("claim_date", F.col("received_at").cast("date"))).alias("known_by"),
     )
 
 
-def _latest_health(indicators: DataFrame) -> DataFrame:
+def _counties(homes: DataFrame, indicators: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Each county's members and latest indicators. One that lacks an indicator gets the mean of the others."""
+    codes = list(settings.indicators)
     latest = F.max(F.struct("measure_year", "value_numeric"))["value_numeric"].cast("double")
-    known = indicators.where("value_numeric IS NOT NULL").where(F.col("indicator_code").isin(*HEALTH_INDICATORS))
-    return known.groupBy("county_id").pivot("indicator_code", list(HEALTH_INDICATORS)).agg(latest)
-
-
-def _history(counties: DataFrame, daily: DataFrame, last_day: date | None) -> DataFrame:
-    """One row for each county, with ``claims_<n>``, ``paid_<n>`` and ``squares_<n>`` of the year that ended n years ago.
-
-    A county that lacks an indicator gets the mean of the others.
-    """
-    years_ago = F.floor(F.datediff(F.lit(last_day).cast("date"), "claim_date") / _YEAR_DAYS)
-    totals = []
-    for n in range(_YEARS_OF_HISTORY):
-        totals += [
-            F.expr(f"coalesce(sum(IF(years_ago = {n}, claims, 0)), 0) AS claims_{n}"),
-            money_total(f"IF(years_ago = {n}, paid, 0)").alias(f"paid_{n}"),
-            F.expr(f"coalesce(sum(IF(years_ago = {n}, squares, 0)), 0) AS squares_{n}"),
-        ]
-    typical = counties.agg(*[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in HEALTH_INDICATORS]).first()
-    dated = counties.join(daily.withColumn("years_ago", years_ago), "county_id", "left")
-    return dated.groupBy(*counties.columns).agg(*totals).fillna(typical.asDict())
-
-
-def _project(history: DataFrame, latest: int) -> tuple[Column, Column]:
-    """Expected claims and payments in the year after the one that ended ``latest`` years ago, from no later claims."""
-    claims = _frequency(history, latest) * F.col("members")
-    return claims, claims * _severity(history, range(latest, _YEARS_OF_HISTORY))
-
-
-def _frequency(history: DataFrame, latest: int) -> Column:
-    """Learn how the latest year followed from the one before, and take the same step again."""
-    rate = F.col(f"claims_{latest}") / F.col("members")
-    steps = history.withColumns({"rate": F.col(f"claims_{latest + 1}") / F.col("members"), "next_rate": rate})
-    terms = ["rate", *HEALTH_INDICATORS][: steps.where("rate > 0").count() // _COUNTIES_PER_TERM]
+    known = indicators.where(F.isnotnull("value_numeric") & F.col("indicator_code").isin(codes))
+    health = known.groupBy("county_id").pivot("indicator_code", codes).agg(latest)
+    members = homes.groupBy("county_id", "county_fips", "county_name").agg(F.count("*").alias("members"))
+    counties = materialize(members.join(health, "county_id", "left"))
+    typical = counties.agg(*[F.coalesce(F.avg(code), F.lit(0.0)).alias(code) for code in codes]).first()
+    return counties.fillna(typical.asDict())
+
+
+def _experience(
+    counties: DataFrame, daily: DataFrame, last_day: date | None, years_ago: int, settings: ForecastSettings
+) -> DataFrame:
+    """Each county's totals as they stood that many years ago: over its whole experience, and in its latest year."""
+    age = F.floor(F.datediff(_days_after(last_day, -years_ago * _YEAR_DAYS), "claim_date") / _YEAR_DAYS)
+    known = daily.withColumn("age", age).where(F.col("age").between(0, settings.years_of_experience - 1))
+    totals = known.groupBy("county_id").agg(
+        *[F.sum(name).alias(name) for name in ("claims", "paid", "routine_paid", "routine_squares")],
+        *[money_total(f"IF(age = 0, {name}, 0)").alias(f"latest_{name}") for name in ("paid", "routine_paid")],
+        F.expr("sum(IF(age = 0, claims, 0)) AS latest_claims"),
+        F.expr("sum(IF(age = 1, claims, 0)) AS previous_claims"),
+    )
+    return counties.join(totals, "county_id", "left").fillna(0)
+
+
+def _expected_figures(experience: DataFrame, settings: ForecastSettings) -> dict[str, Column]:
+    """Claims and payments in the year that follows the experience."""
+    claims = _frequency(experience, settings) * F.col("members")
+    routine = F.greatest(credible_mean(experience, "claims", "routine_paid", "routine_squares"), F.lit(0.0))
+    (pooled,) = experience.selectExpr("DOUBLE(try_divide(sum(paid - routine_paid), sum(claims)))").first()
+    return {
+        "claims": F.round(claims, 1),
+        "routine_paid": (claims * routine).cast("decimal(24,2)"),
+        "paid": (claims * (routine + max(pooled or 0.0, 0.0))).cast("decimal(24,2)"),
+    }
+
+
+def _frequency(experience: DataFrame, settings: ForecastSettings) -> Column:
+    """Learn how the latest year's claims per member followed from the year before, and take the same step again."""
+    rate = "(latest_claims / members)"
+    steps = experience.selectExpr("*", "previous_claims / members AS rate", f"{rate} AS next_rate")
+    terms = ["rate", *settings.indicators][: steps.where("rate > 0").count() // _COUNTIES_PER_TERM]
     if not terms:
-        return rate
+        return F.expr(rate)
     model = fit_linear(steps, terms, "next_rate", weight="members")
-    return F.greatest(model.prediction({"rate": f"(claims_{latest} / members)"}), F.lit(0.0))
-
-
-def _severity(history: DataFrame, years: range) -> Column:
-    """The credibility-weighted payment per claim over the years."""
-    n, paid, squares = (f"DOUBLE({' + '.join(f'{name}_{year}' for year in years)})" for name in ("claims", "paid", "squares"))
-    counties, claims, total, between_sum, total_squares, concentration = history.where(f"{n} > 0").selectExpr(
-        "count(*)", f"sum({n})", f"sum({paid})", f"sum(pow({paid}, 2) / {n})", f"sum({squares})", f"sum(pow({n}, 2))"
-    ).first()
-    if counties == 0:
-        return F.lit(0.0)
-    book_mean = total / claims
-    blended = F.lit(book_mean)
-    if 1 < counties < claims:
-        within = (total_squares - between_sum) / (claims - counties)
-        between = (between_sum - total * book_mean - (counties - 1) * within) / (claims - concentration / claims)
-        if between > 0:
-            # The book's mean counts as this many claims of the county's own.
-            prior = max(within, 0.0) / between
-            blended = F.coalesce(F.try_divide(F.expr(paid) + prior * book_mean, F.expr(n) + prior), blended)
-    return F.greatest(blended, F.lit(0.0))
+    return F.greatest(model.prediction({"rate": rate}), F.lit(0.0))
+
+
+def _days_after(day: date | None, days: int) -> Column:
+    return F.date_add(F.lit(day).cast("date"), days)

@@ -34,7 +34,8 @@ COUNTY_RISK_TIER = Table(
 # Held-out scores of every retrained forest, so that drift shows from one refresh to the next.
 FOREST_SCORE = Table(
     "forest_score",
-    "trained_at TIMESTAMP NOT NULL, predictors ARRAY<STRING>, train_rows BIGINT, test_rows BIGINT, r2 DOUBLE, mae DOUBLE",
+    """trained_at TIMESTAMP NOT NULL, predictors ARRAY<STRING>, train_rows BIGINT, test_rows BIGINT,
+    r2 DOUBLE, mae DOUBLE""",
     defaults={"trained_at": "current_timestamp()"},
 )
 

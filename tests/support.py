@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coverlake.schemas import Table
 from coverlake.schemas.inputs import APPLICATIONS, COUNTY, EXTRACTS, FEEDS, LAKE_ASSET
@@ -19,13 +20,13 @@ from coverlake.sources.literals import literal_frame
 INPUT_TABLES = (COUNTY, *EXTRACTS, *FEEDS.values(), APPLICATIONS, LAKE_ASSET)
 
 
-def frame(schema: str, rows) -> DataFrame:
+def frame(schema: StructType | str, rows) -> DataFrame:
     return literal_frame(SparkSession.active(), rows, schema)
 
 
 def table_of(table: Table, rows: list[dict]) -> DataFrame:
     """Rows of a declared table. Columns that a row leaves out are null."""
-    return literal_frame(SparkSession.active(), [[row.get(name) for name in table.columns] for row in rows], table.schema)
+    return frame(table.schema, [[row.get(name) for name in table.columns] for row in rows])
 
 
 def write_rows(path: Path, table: Table, rows: list[dict]) -> None:

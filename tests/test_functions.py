@@ -27,7 +27,9 @@ def test_missing_numbers_become_null():
     assert apply(numbers.reported("x"), "x INT", [0, -999, None]) == [0, None, None]
 
 
-NO_NUMBERS = dict.fromkeys([None, "", " ", "n/a", "1,204", "NaN", "Infinity", "-999", "-999.0", "1d", "0x10", "1 2", "."])
+NO_NUMBERS = dict.fromkeys(
+    [None, "", " ", "n/a", "1,204", "NaN", "Infinity", "-999", "-999.0", "1d", "0x10", "1 2", "."]
+)
 
 
 @pytest.mark.parametrize(
@@ -74,7 +76,8 @@ def test_claim_numbers_count_code_points():
 
 def test_a_leap_day_birthday_passes_on_the_first_of_march():
     days = [date(2026, 2, 28), date(2026, 3, 1), date(2028, 2, 29)]
-    assert apply(age_in_years("born", "day"), "born DATE, day DATE", [(date(1996, 2, 29), d) for d in days]) == [29, 30, 32]
+    ages = apply(age_in_years("born", "day"), "born DATE, day DATE", [(date(1996, 2, 29), day) for day in days])
+    assert ages == [29, 30, 32]
 
 
 def test_row_counts_are_taken_from_undecoded_bytes():

@@ -141,7 +141,8 @@ def test_a_redelivered_lab_report_adds_only_its_edited_results(store):
     store.append(MEMBER, table_of(MEMBER, [{"legacy_customer_id": "p1"}]))
     assert deliver(report(1, sugar), report(2, sugar, "stranger"), report(3, "{")) == (3, 1)
     assert deliver(report(1, sugar), report(4, f"{sugar}, {odd}")) == (1, 1)
-    assert set(bag(store.read(CLINICAL_OBSERVATION), "code", "value_numeric", "unit", "is_abnormal", "observed_at")) == {
+    observations = store.read(CLINICAL_OBSERVATION)
+    assert set(bag(observations, "code", "value_numeric", "unit", "is_abnormal", "observed_at")) == {
         ("sugar", Decimal("5.5"), "mmol/l", True, datetime(2025, 1, 1)),
         ("iron", None, None, False, datetime(2025, 1, 4)),
     }

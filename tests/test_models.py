@@ -3,6 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from coverlake.operators.credibility import credible_mean
 from coverlake.operators.forest import ForestSettings, fit_forest
 from coverlake.operators.kmeans import KMeansSettings, fit_kmeans
 from coverlake.operators.linear import fit_linear
@@ -97,3 +98,19 @@ def test_kmeans_counts_all_points_though_it_is_seeded_on_few(many_tasks):
     clustering = fit_kmeans(rows, ["a", "b"], [4], KMeansSettings(seeding_points=24))[4]
     assert sorted(bag(clustering.assign(rows, "found"), "planted", "found").values()) == [200, 200, 200, 300]
     assert clustering.inertia == pytest.approx(within_squares(z_scores(points), planted))
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        # The variance is 6.5 within groups and 35 / 6 between them, so three values earn a credibility of 35 / 48.
+        ([[3, 5, 7], [6, 12, 9], []], [133 / 24, 203 / 24, 7]),
+        ([[1, 9], [2, 9]], [5.25, 5.25]),
+        ([[1, 1], [4, 4], []], [1, 4, 2.5]),
+        ([[1], [4]], [2.5, 2.5]),
+        ([[]], [0]),
+    ],
+)
+def test_a_group_mean_is_trusted_as_far_as_groups_really_differ(values, expected):
+    groups = matrix_frame([[len(group), sum(group), sum(np.square(group))] for group in values], "nsq")
+    assert [mean for (mean,) in groups.select(credible_mean(groups, *"nsq")).collect()] == pytest.approx(expected)

@@ -48,7 +48,8 @@ def test_a_null_in_a_unique_key_never_conflicts():
 def test_merge_updates_only_the_named_columns():
     schema = "k INT, path STRING, hash STRING"
     stored = frame(schema, [(1, "old", "h1"), (2, "kept", "h2"), (4, None, "h4")])
-    merged = rows.merge_rows(stored, frame(schema, [(1, "new", None), (3, "new", "h3"), (4, "new", "x")]), ["k"], ["hash"])
+    offered = frame(schema, [(1, "new", None), (3, "new", "h3"), (4, "new", "x")])
+    merged = rows.merge_rows(stored, offered, ["k"], ["hash"])
     assert set(bag(merged)) == {(1, "old", None), (2, "kept", "h2"), (3, "new", "h3"), (4, None, "x")}
 
 
@@ -132,7 +133,8 @@ def test_description_and_histogram_agree_with_numpy(size):
 
 def test_correlations_use_the_rows_that_have_both_values():
     data = [(1.0, 0.1, 2.0, None), (2.0, 0.1, 1.0, None), (4.0, 0.1, 7.0, None), (None, 0.1, 9.0, None)]
-    found = statistics.correlations(frame("a DOUBLE, flat DOUBLE, b DOUBLE, none DOUBLE", data), ["a", "flat"], ["b", "none"])
+    table = frame("a DOUBLE, flat DOUBLE, b DOUBLE, none DOUBLE", data)
+    found = statistics.correlations(table, ["a", "flat"], ["b", "none"])
     assert {row[:2]: row[2:] for row in found.collect()} == {
         ("a", "b"): (3, pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1])),
         ("flat", "b"): (4, None),

@@ -82,7 +82,8 @@ def test_the_first_broken_rule_is_the_reason():
 def test_riders_are_offered_from_the_third_tier():
     tiers = frame("county_fips STRING, risk_tier INT, diabetes INT, obesity INT", [("a", 2, 0, 0), ("b", 3, 0, 0)])
     advised = rating.advise(frame("county_fips STRING", [("a",), ("b",), ("c",), (None,)]), tiers)
-    assert dict(advised.select("county_fips", "offer_riders").collect()) == {"a": False, "b": True, "c": False, None: False}
+    offers = dict(advised.select("county_fips", "offer_riders").collect())
+    assert offers == {"a": False, "b": True, "c": False, None: False}
 
 
 def test_nothing_is_issued_without_an_account(store):
@@ -100,8 +101,8 @@ def test_policies_are_issued_all_or_nothing_and_only_once(spark, store, tmp_path
     assert [issue(store, *batch), issue(store, *batch), issue(store, *batch, application(4, zip5="99999"))] == [1, 0, 1]
     snapshots.append(store.snapshot())
 
-    history = {row.table_name: (*row.row_counts, row.changed_rows) for row in audit.row_history(snapshots, POLICY_TABLES).collect()}
-    assert history == {
+    history = audit.row_history(snapshots, POLICY_TABLES).collect()
+    assert {row.table_name: (*row.row_counts, row.changed_rows) for row in history} == {
         "member": (2, 2, 4, 0),
         "member_address": (0, 0, 1, 0),
         "contract": (2, 2, 4, 0),

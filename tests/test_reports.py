@@ -100,7 +100,18 @@ def test_the_forecast_continues_a_planted_trend_and_its_backtest_is_blind(spark,
     assert [row.backtest_paid for row in surprised] == [row.backtest_paid for row in found]
 
 
-def test_the_forecast_beats_repeating_the_year_before(spark, sample_folder):
-    found = queries.claim_cost_forecast(spark, sample_folder)
-    actual, backtest, naive = np.array(found.select("last_year_paid", "backtest_paid", "year_before_paid").collect()).T
-    assert np.abs(backtest - actual).mean() < np.abs(naive - actual).mean()
+def test_the_cost_forecast_beats_repeating_the_year_before(spark, sample_folder):
+    found = queries.claim_cost_forecast(spark, sample_folder).toPandas()
+    for figure in ("routine_paid", "paid"):
+        actual, backtest, naive = (found[f"{prefix}_{figure}"] for prefix in ("last_year", "backtest", "year_before"))
+        assert np.abs(backtest - actual).mean() < np.abs(naive - actual).mean()
+
+
+def test_one_huge_claim_is_shared_by_the_whole_book(spark, tmp_path):
+    book = growing_book()
+    book["stg_claim"][0]["paid_amount"] = Decimal(5_000_000)
+    found = queries.claim_cost_forecast(spark, write_inputs(tmp_path, **book)).collect()
+    excess_per_claim = (5_000_000 - 25_000) / (len(book["stg_claim"]) - 1)
+    for row in found:
+        pooled = float(row.forecast_paid - row.forecast_routine_paid)
+        assert pooled == pytest.approx(row.forecast_claims * excess_per_claim, abs=0.02)

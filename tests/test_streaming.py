@@ -37,7 +37,8 @@ def rough_ride(spark, store, tmp_path):
         def catch_up(target):
             start(file_stream(spark, table, str(landing), files_per_batch=1), target).awaitTermination()
 
-        for rows, faulty in zip(batches, [None, FailingStore(store, failing_table), ForgetfulStore(store)], strict=True):
+        faults = [None, FailingStore(store, failing_table), ForgetfulStore(store)]
+        for rows, faulty in zip(batches, faults, strict=True):
             path = landing / f"{uuid4().hex}.parquet"
             write_rows(path, table, rows)
             if faulty:

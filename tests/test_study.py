@@ -160,7 +160,8 @@ def test_importances_are_close_to_those_of_fully_grown_trees(usable, report):
 
 def test_every_forest_uses_its_own_complete_cases_and_comes_close_to_least_squares(all_features, report):
     cases = [(row, X, row.target) for row in report("multi_target_scores").collect()]
-    cases += [(row, [*study.FEATURE_SETS[row.feature_set]], "diabetes") for row in report("fairness_ablation").collect()]
+    for row in report("fairness_ablation").collect():
+        cases.append((row, list(study.FEATURE_SETS[row.feature_set]), "diabetes"))
     assert sorted(len(columns) for _, columns, _ in cases) == [8, *[10] * 8, 12, 14]
     for row, columns, target in cases:
         complete = all_features.dropna(subset=[*columns, target])
@@ -175,7 +176,8 @@ def test_community_errors_add_up_to_those_of_the_test_rows(spark, rough_folder,
         z = (test[factor] - test[factor].mean()) / test[factor].std(ddof=0)
         bands = {"low": test[z < -0.5], "typical": test[z.abs() <= 0.5], "high": test[z > 0.5]}
         expected = {name: (len(rows), pytest.approx(rows.diabetes.mean())) for name, rows in bands.items()}
-        assert {row.share: (row.test_rows, row.mean_actual) for row in found[found.factor == factor].itertuples()} == expected
+        own = found[found.factor == factor]
+        assert {row.share: (row.test_rows, row.mean_actual) for row in own.itertuples()} == expected
 
 
 def test_a_burden_that_only_a_protected_trait_explains_shows_in_the_errors():
@@ -192,7 +194,8 @@ def test_the_study_stores_its_descriptive_reports(rough_folder, report):
     assert_matches_sql(report("dataset_counts"), rough_folder, sql.DATASET_COUNTS)
     assert_matches_sql(report("describe_target"), rough_folder, sql.DESCRIBE_TARGET)
     assert_matches_sql(report("target_histogram"), rough_folder, sql.TARGET_HISTOGRAM)
-    assert [report(name).count() for name in ("regression_metrics", "cross_validate", "linear_coefficients")] == [1, 5, 11]
+    sizes = {"regression_metrics": 1, "cross_validate": 5, "linear_coefficients": 11}
+    assert {name: report(name).count() for name in sizes} == sizes
 
 
 def test_published_tiers_are_near_optimal_with_exact_means(spark, rough_folder, usable):

@@ -125,7 +125,8 @@ def test_rules_on_hand_checked_rows(spark, small_folder):
     }
     reasons = {"DUPLICATE": 2, "NO_CONTRACT": 1, "UNKNOWN_MEMBER": 1, "BAD_STATUS": 1, "MISSING_FIELD": 1}
     assert bag(rules.judge_duplicates(book.judged_claims), "reason") == {None: 2, **reasons}
-    assert bag(book.conditions, "onset_date", "resolved_date", "condition_family") == {(None, date(2020, 1, 1), None): 1}
+    conditions = bag(book.conditions, "onset_date", "resolved_date", "condition_family")
+    assert conditions == {(None, date(2020, 1, 1), None): 1}
 
 
 def test_a_stopped_load_is_finished_by_a_rerun_and_a_further_one_adds_nothing(spark, small_folder, store):
