@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +14,19 @@ from coverlake.schemas.warehouse import DATA_SOURCE_CATALOG
 from coverlake.sources.literals import literal_frame
 from coverlake.sources.store import TableStore
 
+# The SQL ``LIKE`` pattern by which each feed's sources are known in the catalog.
+SOURCE_PATTERNS: Mapping[str, str] = {feed: f"{feed}%" for feed in FEEDS}
 
-def feed_sources(catalog: DataFrame, feeds: Iterable[str] = FEEDS) -> DataFrame:
-    """For each ``feed``, the lowest ``source_id`` whose name starts with the feed's, and how many ids do.
+
+def feed_sources(catalog: DataFrame, patterns: Mapping[str, str] = SOURCE_PATTERNS) -> DataFrame:
+    """For each ``feed``, the lowest ``source_id`` whose name matches the feed's pattern, and how many ids do.
 
     ``catalog`` is any frame with ``source_id`` and ``source_name``. An unregistered feed has a null id.
     """
-    feeds = list(feeds)
-    matching = F.filter(F.lit(feeds), lambda feed: F.startswith("source_name", feed))
-    matches = catalog.where("source_id IS NOT NULL").select(F.explode(matching).alias("feed"), "source_id")
-    wanted = literal_frame(catalog.sparkSession, [(feed,) for feed in feeds], "feed STRING")
+    feeds = F.array(*[F.when(F.col("source_name").like(pattern), feed) for feed, pattern in patterns.items()])
+    registered = catalog.where("source_id IS NOT NULL")
+    matches = registered.select(F.explode(F.array_compact(feeds)).alias("feed"), "source_id")
+    wanted = literal_frame(catalog.sparkSession, [(feed,) for feed in patterns], "feed STRING")
     return (
         union_all([matches, wanted], fill_missing=True)
         .groupBy("feed")

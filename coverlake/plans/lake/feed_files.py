@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -9,6 +11,7 @@ from pyspark.sql.types import StringType
 from coverlake.functions.content import csv_fields, text_lines
 from coverlake.functions.numbers import parse_number
 from coverlake.operators.rows import last_per_key
+from coverlake.plans.lake.catalog import SOURCE_PATTERNS
 from coverlake.plans.lake.fingerprints import DELIVERY_ORDER, usable
 from coverlake.schemas import Table
 from coverlake.schemas.inputs import FEED_HEADERS, FEEDS
@@ -18,13 +21,13 @@ from coverlake.sources.scratch import materialize
 from coverlake.sources.store import TableStore
 
 
-def stage_feed(assets: DataFrame, feed: str, store: TableStore) -> int:
+def stage_feed(assets: DataFrame, feed: str, store: TableStore, patterns: Mapping[str, str] = SOURCE_PATTERNS) -> int:
     """Replace a feed's staging table with the rows of its current files in the lake, and return their number.
 
     Lines with more or fewer fields than their header are quarantined in the same commit.
     """
     table = FEEDS[feed]
-    lines = materialize(data_lines(current_files(assets, feed), table))
+    lines = materialize(data_lines(current_files(assets, patterns[feed]), table))
     records = typed_feed(lines.where("record IS NOT NULL").select("storage_uri", "record.*"), table)
     malformed = lines.where("record IS NULL").withColumn("reason", F.lit("FIELD_COUNT"))
     with store.transaction() as transaction:
@@ -36,9 +39,9 @@ def stage_feed(assets: DataFrame, feed: str, store: TableStore) -> int:
     return staged
 
 
-def current_files(assets: DataFrame, feed: str) -> DataFrame:
-    """The latest usable delivery at each path, among the sources whose name starts with the feed's."""
-    deliveries = usable(assets).where(F.col("source_name").startswith(feed))
+def current_files(assets: DataFrame, source_pattern: str) -> DataFrame:
+    """The latest usable delivery at each path, among the sources whose name matches the pattern."""
+    deliveries = usable(assets).where(F.col("source_name").like(source_pattern))
     contents = deliveries.select("storage_uri", *DELIVERY_ORDER, "file_bytes")
     return last_per_key(contents, ["storage_uri"], DELIVERY_ORDER)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coverlake.plans.indicators.profile import county_profile
 from coverlake.plans.indicators.rollups import rebuild_indicators
-from coverlake.plans.lake.catalog import feed_sources
+from coverlake.plans.lake.catalog import SOURCE_PATTERNS, feed_sources
 from coverlake.plans.lake.feed_files import typed_feed
 from coverlake.plans.lake.fingerprints import NEEDS_REFRESH, change_status, store_fingerprints
 from coverlake.plans.refresh.content import path_fingerprints
@@ -52,6 +52,7 @@ def refresh(
     *,
     force: bool = False,
     multiline: bool = True,
+    patterns: Mapping[str, str] = SOURCE_PATTERNS,
     settings: ModelSettings = ModelSettings(),
 ) -> RefreshResult:
     """Restage the feeds whose content changed, and rebuild indicators, profiles and tiers if any did.
@@ -61,9 +62,10 @@ def refresh(
             store's catalog, is skipped and keeps its staging table and fingerprint.
         force: Restage all feeds and rebuild even though none changed.
         multiline: Whether fields may hold line breaks. If not, a large file is read in parallel.
+        patterns: The ``LIKE`` pattern of each feed's name in the catalog.
     """
     with store.transaction() as transaction:
-        checks = check_feeds(transaction, feed_paths).collect()
+        checks = check_feeds(transaction, feed_paths, patterns).collect()
         statuses = {check.feed: check.status for check in checks}
         log.info("feeds: %s", statuses)
         present = [check for check in checks if check.status not in ("MISSING", "UNREGISTERED")]
@@ -79,9 +81,9 @@ def refresh(
     return result
 
 
-def check_feeds(snapshot: Snapshot, feed_paths: Mapping[str, str]) -> DataFrame:
+def check_feeds(snapshot: Snapshot, feed_paths: Mapping[str, str], patterns: Mapping[str, str]) -> DataFrame:
     """One row for each feed: its fingerprint, its catalog id, and its ``status`` against the stored fingerprint."""
-    sources = feed_sources(snapshot.read(DATA_SOURCE_CATALOG), feed_paths).select("feed", "source_id")
+    sources = feed_sources(snapshot.read(DATA_SOURCE_CATALOG), patterns).select("feed", "source_id")
     stored = snapshot.read(SOURCE_FINGERPRINT).selectExpr("source_id", "checksum_sha256 AS prior_checksum")
     known = sources.join(stored, "source_id", "left")
     return path_fingerprints(snapshot.spark, feed_paths).join(known, "feed").withColumn("status", change_status())

@@ -132,7 +132,6 @@ LAKE_ASSET = Table(
 
 EXTRACTS = (STG_PATIENT, STG_PROVIDER, STG_CLAIM, STG_CLAIMDX, STG_DXCODE, STG_CHRONIC)
 
-# A feed's name is also the start of its source names in the catalog.
 FEEDS = {"SVI": SVI_TRACT, "PLACES": PLACES_TRACT, "AQI": AQI_COUNTY}
 # Columns that feed files deliver under another header.
 FEED_HEADERS = {"measure_year": "year"}
