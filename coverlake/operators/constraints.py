@@ -5,7 +5,6 @@ Every function takes the declared tables to check and the frames of those tables
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from coverlake.operators.joins import union_all
 from coverlake.operators.rows import all_present
-from coverlake.schemas import ForeignKey, Table
+from coverlake.operators.stacking import Pick, Stack
+from coverlake.schemas import Table
 
 Frames = Mapping[str, DataFrame]
 
@@ -27,7 +27,7 @@ def repeated_keys(tables: Sequence[Table], frames: Frames) -> DataFrame:
         counts = versions.groupBy(*table.key).agg(F.expr("sum(_copies) AS _rows"), F.expr("count(*) AS _versions"))
         return counts.where("_rows > 1").select(
             F.lit(table.name).alias("table_name"),
-            F.expr(f"array_join({_as_text(table.key)}, '|') AS key_value"),
+            F.concat_ws("|", *table.key).alias("key_value"),
             F.col("_rows").alias("row_count"),
             F.col("_versions").alias("distinct_rows"),
         )
@@ -37,40 +37,52 @@ def repeated_keys(tables: Sequence[Table], frames: Frames) -> DataFrame:
 
 def key_counts(tables: Sequence[Table], frames: Frames) -> DataFrame:
     """For each table with rows: ``row_count``, and the identity and natural key values stored more than once."""
-
-    def keys(table: Table) -> DataFrame:
-        # The empty key is the same in all rows, and so counts them.
-        numbered = {(table.name, str(n)): key for n, key in enumerate([[], *table.unique_keys])}
-        return _key_values(frames[table.name], ["table_name", "key_no"], numbered)
-
-    counts = union_all(map(keys, tables)).groupBy("table_name", "key_no", "key").count()
-    return counts.groupBy("table_name").agg(
-        F.expr("sum(IF(key_no = '0', count, 0)) AS row_count"),
-        F.expr("count_if(key_no <> '0' AND count > 1) AS duplicate_keys"),
+    # The empty key is the same in all rows, and so counts them.
+    picks = [Pick(table.name, tuple(key)) for table in tables for key in ([], *table.unique_keys)]
+    stack = Stack(frames, picks)
+    counts = stack.rows.where("filled").groupBy("pick", *stack.slots).count()
+    is_key = stack.by_pick([bool(pick.columns) for pick in picks])
+    return counts.groupBy(stack.by_pick([pick.table for pick in picks]).alias("table_name")).agg(
+        F.sum(F.when(~is_key, F.col("count"))).alias("row_count"),
+        F.count_if(is_key & (F.col("count") > 1)).alias("duplicate_keys"),
     )
 
 
 def orphan_keys(tables: Sequence[Table], frames: Frames) -> DataFrame:
     """Each foreign key value without a parent row, and how many rows have it. A key with a null in it passes.
 
-    All foreign keys share one join. Children are counted first, so a popular key reaches it as one row.
+    A parent key and the foreign keys into it form a family, in which the parent has place 0. One aggregate counts
+    the rows that each place has of each value. That needs no join, and a popular value is summed before the shuffle.
     """
-
-    def target(key: ForeignKey) -> str:
-        return f"{key.parent}({', '.join(key.parent_columns)})"
-
-    children, targets = [], defaultdict(dict)
+    families: dict[Pick, list[Pick]] = {}
     for table in tables:
-        if table.foreign_keys:
-            links = {(table.name, key.columns[0], target(key)): key.columns for key in table.foreign_keys}
-            children.append(_key_values(frames[table.name], ["child_table", "child_column", "target"], links))
         for key in table.foreign_keys:
-            targets[key.parent][(target(key),)] = key.parent_columns
-
-    used = union_all(children).groupBy("child_table", "child_column", "target", "key").count()
-    known = union_all(_key_values(frames[name], ["target"], keys) for name, keys in targets.items()).distinct()
-    return used.join(known, ["target", "key"], "left_anti").selectExpr(
-        "child_table", "child_column", "array_join(key, '|') AS key_value", "count AS orphan_rows"
+            parent = Pick(key.parent, tuple(key.parent_columns))
+            families.setdefault(parent, [parent]).append(Pick(table.name, tuple(key.columns)))
+    members = [(n, place, pick) for n, family in enumerate(families.values()) for place, pick in enumerate(family)]
+    family_numbers, places, picks = zip(*members, strict=True)
+
+    stack = Stack(frames, picks)
+    counts = (
+        stack.rows.where("filled")
+        .withColumns({"family": stack.by_pick(family_numbers), "place": stack.by_pick(places)})
+        .groupBy("family", *stack.slots)
+        .agg(F.array(*[F.count_if(F.col("place") == place) for place in range(max(places) + 1)]).alias("rows"))
+    )
+    texts = F.array(*[F.concat_ws("|", *stack.slots_of[parent]) for parent in families])
+    orphans = counts.where("rows[0] = 0").select(
+        "family", texts[F.col("family")].alias("key_value"), F.posexplode("rows").alias("place", "orphan_rows")
+    )
+    parent_picks = F.lit([number for number, place in enumerate(places) if place == 0])
+    return (
+        orphans.where("orphan_rows > 0")
+        .withColumn("pick", parent_picks[F.col("family")] + F.col("place"))
+        .select(
+            stack.by_pick([pick.table for pick in picks]).alias("child_table"),
+            stack.by_pick([pick.columns[0] for pick in picks]).alias("child_column"),
+            "key_value",
+            "orphan_rows",
+        )
     )
 
 
@@ -94,14 +106,3 @@ def domain_violations(tables: Sequence[Table], frames: Frames) -> DataFrame:
         return listed.toDF("table_name", "column_name", "rule_name", "violations")
 
     return union_all(map(violations, tables))
-
-
-def _key_values(rows: DataFrame, tags: Sequence[str], keys: Mapping[tuple[str, ...], Sequence[str]]) -> DataFrame:
-    """In one scan, a row for each row and each of its keys without a null: the key's tags and its ``key`` as text."""
-    entries = [", ".join([*(f"'{tag}'" for tag in tagged), _as_text(columns)]) for tagged, columns in keys.items()]
-    stacked = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(tags)}, key)")
-    return stacked.where("size(array_compact(key)) = size(key)")
-
-
-def _as_text(columns: Sequence[str]) -> str:
-    return "CAST(array(" + ", ".join(f"CAST(`{name}` AS STRING)" for name in columns) + ") AS ARRAY<STRING>)"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, TimestampNTZType, TimestampType
 
 from coverlake.operators.joins import union_all
+from coverlake.operators.stacking import Pick, Stack
 from coverlake.sources.literals import literal_frame
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error below 1%.
@@ -18,36 +19,25 @@ SKETCH_BITS = 14
 def exact_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     """For each column: rows, nulls, exact distinct values, and the least and greatest value as text.
 
-    All cells go into one long table, which has a value column for each type. Counting its distinct rows takes one
-    scan and one shuffle for all columns together, and every figure follows from those counts.
+    Every figure follows from the count of each value, which takes one scan and one shuffle for all columns together.
     """
-    columns = [(table, field) for table, rows in frames.items() for field in rows.schema]
-    types = list(dict.fromkeys(field.dataType for _, field in columns))
-    slots = [f"value_{n}" for n in range(len(types))]
-
-    def cells(table: str) -> DataFrame:
-        entries = [
-            ", ".join([str(number), *(f"`{field.name}`" if field.dataType == t else _null(t) for t in types)])
-            for number, (owner, field) in enumerate(columns)
-            if owner == table
-        ]
-        return frames[table].selectExpr(f"stack({len(entries)}, {', '.join(entries)})").toDF("column_no", *slots)
-
-    def extreme(end: str) -> str:
-        return f"coalesce({', '.join(_as_text(f'{end}({slot})', t) for slot, t in zip(slots, types, strict=True))})"
-
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    values = union_all(map(cells, frames)).groupBy("column_no", *slots).count()
-    figures = values.groupBy("column_no").agg(
+    picks = [Pick(table, (column,)) for table, rows in frames.items() for column in rows.columns]
+    stack = Stack(frames, picks)
+
+    def extreme(end: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[_as_text(end(slot), data_type) for slot, data_type in stack.slots.items()])
+
+    values = stack.rows.groupBy(*stack.rows.columns).count()
+    figures = values.groupBy("pick").agg(
         F.sum("count").alias("row_count"),
-        F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
-        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-        F.expr(f"{extreme('min')} AS min_value"),
-        F.expr(f"{extreme('max')} AS max_value"),
+        F.expr("sum(IF(filled, 0, count))").alias("null_count"),
+        F.count_if("filled").alias("distinct_count"),
+        extreme(F.min).alias("min_value"),
+        extreme(F.max).alias("max_value"),
     )
-    names = [(number, table, field.name) for number, (table, field) in enumerate(columns)]
-    listed = literal_frame(figures.sparkSession, names, "column_no INT, table_name STRING, column_name STRING")
-    return listed.join(figures, "column_no", "left").drop("column_no").fillna(0)
+    names = [(number, pick.table, *pick.columns) for number, pick in enumerate(picks)]
+    listed = literal_frame(figures.sparkSession, names, "pick INT, table_name STRING, column_name STRING")
+    return listed.join(figures, "pick", "left").drop("pick").fillna(0)
 
 
 def approximate_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,11 +57,7 @@ def approximate_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(summaries).select(F.inline("columns"))
 
 
-def _null(data_type: DataType) -> str:
-    return f"CAST(NULL AS {data_type.simpleString()})"
-
-
-def _as_text(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, (TimestampType, TimestampNTZType)):
-        return f"date_format({value}, 'yyyy-MM-dd HH:mm:ss')"
-    return f"CAST({value} AS STRING)"
+def _as_text(value: Column, data_type: DataType) -> Column:
+    """Times lose their fraction. ``date_format`` would also move one that the session's time zone skips."""
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if isinstance(data_type, (TimestampType, TimestampNTZType)) else text

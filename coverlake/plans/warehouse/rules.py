@@ -24,7 +24,6 @@ from coverlake.schemas.inputs import (
     HOME_STATE_FIPS,
     SEXES,
     STG_CHRONIC,
-    STG_CLAIM,
     STG_CLAIMDX,
     STG_DXCODE,
     STG_PATIENT,

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from coverlake.plans.study.queries import publish_tier_table
 from coverlake.session import build_session
@@ -13,6 +14,8 @@ from tests.roughen import write_rough_copy
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
+    if running := SparkSession.getActiveSession():
+        return running
     scratch = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.driver.memory": "6g",

@@ -2,6 +2,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import accumulate
 
 import numpy as np
@@ -169,3 +170,10 @@ def test_profiles_count_empty_text_and_nan_as_values():
     assert {name: row.distinct_count for name, row in exact.items()} == distinct
     assert (exact["whole"].min_value, exact["whole"].max_value, exact["nothing"].min_value) == ("9", "10", None)
     assert dict(profiling.approximate_profile(frames).select("column_name", "approx_distinct").collect()) == distinct
+
+
+def test_a_time_is_profiled_as_written_in_any_time_zone(configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    skipped_by_the_clocks = datetime(2025, 3, 9, 2, 30, 0, 999_999)
+    profile = profiling.exact_profile({"t": frame("at TIMESTAMP_NTZ", [(skipped_by_the_clocks,)])})
+    assert profile.first().max_value == "2025-03-09 02:30:00"

@@ -183,7 +183,8 @@ def test_community_errors_add_up_to_those_of_the_test_rows(spark, rough_folder,
 def test_a_burden_that_only_a_protected_trait_explains_shows_in_the_errors():
     x, minority, other = np.random.default_rng(0).uniform(0, 10, (3, 600))
     tracts = [(f"t{n}", *map(float, (x[n], x[n] + minority[n], minority[n], other[n])), 1.0, None) for n in range(600)]
-    table = frame(", ".join(["tract_fips STRING", *(f"{name} DOUBLE" for name in ("x", "diabetes", *PROTECTED))]), tracts)
+    numbers = ", ".join(f"{name} DOUBLE" for name in ("x", "diabetes", *PROTECTED))
+    table = frame(f"tract_fips STRING, {numbers}", tracts)
     experiment = Experiment(table, ["x"], settings=ModelSettings(forest=ForestSettings(trees=25)))
     bias = {row[:2]: row.mean_residual for row in fairness.residuals_by_community(experiment).collect()}
     assert bias["ep_minrty", "low"] < -2 and bias["ep_minrty", "high"] > 2 and abs(bias["ep_limeng", "high"]) < 1
