@@ -53,13 +53,17 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return staging.control_totals(store.snapshot())
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the extracts into the warehouse, and audit it. Run it again to finish a load that stopped."""
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the extracts into the warehouse. Run it again to finish a load that stopped."""
     store, inputs = TableStore(spark, args.warehouse), Inputs.in_folder(spark, args.inputs)
     if args.staged:
         inputs = inputs.replacing({table: store.read(table) for table in EXTRACTS})
     WarehouseLoad(inputs, store, name=args.name).run()
-    return audit.integrity_report(store.snapshot())
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows, orphans and duplicate keys of every loaded table."""
+    return audit.integrity_report(TableStore(spark, args.warehouse).snapshot())
 
 
 def _index_lake(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stage = command("stage", _stage, "csv_folder", "warehouse")
     load = command("load", _load, "inputs", "warehouse")
+    audit_tables = command("audit", _audit, "warehouse")
     command("index-lake", _index_lake, "inputs", "warehouse")
     command("register", _register, "warehouse", "name", "path")
     refresh_feeds = command("refresh", _refresh, "inputs", "warehouse")
@@ -149,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--year", type=int, help="the service year (the one before the report date)")
     for options in (stage, refresh_feeds):
         options.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
-    for options in (stage, load, study, quote, report):
+    for options in (stage, audit_tables, study, quote, report):
         options.add_argument("--output", help="a new folder for the whole result, as Parquet")
     for options in (follow_applications, follow_claims):
         options.add_argument("--every", help="keep running at an interval such as '1 minute', not only to catch up")

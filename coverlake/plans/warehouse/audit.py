@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +34,22 @@ def integrity_report(snapshot: Snapshot, tables: Sequence[Table] = LOADED_TABLES
 
 
 def partition_report(snapshot: Snapshot, years: Sequence[int] = REPORTED_YEARS) -> DataFrame:
-    """Rows and claims of the two claim tables in each of the years, and in all other years as 'default'."""
-    partition = F.when(F.col("service_year").isin(*years), F.col("service_year").cast("string")).otherwise("default")
+    """Rows and claims of the two claim tables in each of the years, and in all other years as 'default'.
+
+    Each partition is read by its own filter on the year, which opens the files of no other.
+    """
+    year = F.col("service_year")
+    partitions = {str(value): year == value for value in years} | {"default": ~year.isin(*years)}
+    frames = {table.name: snapshot.read(table) for table in (CLAIM, CLAIM_DIAGNOSIS)}
+    names = list(product(frames, partitions))
     stored = [
-        snapshot.read(table).select(F.lit(table.name).alias("table_name"), "claim_id", "service_year")
-        for table in (CLAIM, CLAIM_DIAGNOSIS)
+        frames[table]
+        .where(partitions[partition])
+        .select(F.lit(table).alias("table_name"), F.lit(partition).alias("partition_name"), "claim_id", year)
+        for table, partition in names
     ]
-    expected = [(table.name, str(name)) for table in (CLAIM, CLAIM_DIAGNOSIS) for name in (*years, "default")]
-    placeholders = literal_frame(snapshot.spark, expected, "table_name STRING, partition_name STRING")
-    rows = union_all([union_all(stored).withColumn("partition_name", partition), placeholders], fill_missing=True)
+    placeholders = literal_frame(snapshot.spark, names, "table_name STRING, partition_name STRING")
+    rows = union_all([union_all(stored), placeholders], fill_missing=True)
     return rows.groupBy("table_name", "partition_name").agg(
         F.count("claim_id").alias("row_count"),
         F.count_distinct("claim_id", "service_year").alias("claims"),

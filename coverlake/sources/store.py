@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Every write is an ordinary ``DataFrame.write.parquet`` into a new folder. A small JSON file then lists the
-folders that make up each table, and readers see only those::
+folders that make up each table, less any files that an upsert has superseded, and readers see only those::
 
     <root>/claim/write_id=<id>/service_year=2025/part-....parquet
     <root>/_commits/0000000007.json

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coverlake.operators.ordering import number_rows
 from coverlake.operators.rows import sort_key
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.books import StoredBook
@@ -43,8 +44,10 @@ def merge_claims(transaction: Transaction, batch: DataFrame, staged_providers: D
     changes = compared.where(F.isnull("claim_id") | (submission < F.col("_stored"))).drop("_stored")
     linked = rules.with_provider(changes, staged_providers, book.providers.select("npi", "provider_id"))
     rejected = rules.refused(judged).withColumn("load_name", F.lit("stream")).hint("rebalance")
-    together(
-        transaction.spark,
-        lambda: transaction.upsert(CLAIM, linked),
-        lambda: transaction.append(QUARANTINE[STG_CLAIM], rejected),
-    )
+
+    def store_changes() -> None:
+        # Keys with gaps skip billions of values in every write, which an endless stream cannot afford.
+        numbered = number_rows(linked, None, "_next_id", after=transaction.last_key(CLAIM))
+        transaction.upsert(CLAIM, numbered.withColumn("claim_id", F.coalesce("claim_id", "_next_id")))
+
+    together(transaction.spark, store_changes, lambda: transaction.append(QUARANTINE[STG_CLAIM], rejected))

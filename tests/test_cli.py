@@ -34,7 +34,8 @@ def home(spark, tmp_path_factory):
     for table in (*EXTRACTS, *FEEDS.values()):
         write_csv(inputs[table], f"{home}/csv/{table.name}.csv")
     main(["stage", f"{home}/csv", f"{home}/warehouse"])
-    main(["load", f"{home}/inputs", f"{home}/warehouse", "--staged", "--output", f"{home}/audit"])
+    main(["load", f"{home}/inputs", f"{home}/warehouse", "--staged"])
+    main(["audit", f"{home}/warehouse", "--output", f"{home}/audit"])
     for feed, table in FEEDS.items():
         main(["register", f"{home}/warehouse", f"{feed} release", f"{home}/csv/{table.name}.csv"])
     refresh(home)

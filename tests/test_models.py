@@ -54,6 +54,16 @@ def test_the_forest_learns_a_curve_whatever_the_layout_of_its_rows():
     assert bag(again.predict(test, "p")) == bag(forest.predict(test, "p"))
 
 
+def test_a_forest_trained_over_several_partitions_is_the_same_in_every_run(spark):
+    def predictions(partitions):
+        rows = spark.range(0, 45_000, numPartitions=partitions).selectExpr("id % 1009 / 7 AS a", "id % 53 / 3 AS b")
+        rows = rows.selectExpr("*", "sin(a / 20) + b / 10 AS y")
+        forest = fit_forest(rows, ["a", "b"], "y", ForestSettings(trees=4))
+        return bag(forest.predict(rows.where("b < 1"), "p"))
+
+    assert predictions(2) == predictions(7)
+
+
 @pytest.mark.parametrize("data", [[[1, 10.1]], [[n, 10.1] for n in range(40)], [[1, 10.1], [1, 10.1]]])
 def test_a_forest_with_nothing_to_split_predicts_the_only_value(data):
     rows = matrix_frame(data, "xy")

@@ -65,6 +65,11 @@ def test_prices_and_decisions_at_the_edges_of_the_age_bands():
     assert [row.decision for row in found] == ["APPROVED"] * 9 + ["REFERRED"]
 
 
+def test_sex_plan_and_place_affect_neither_price_nor_decision():
+    found = quotes({}, {"sex": "M"}, {"sex": "U"}, {"plan_id": 9}, {"zip5": "99999"}, {"address": None})
+    assert {(row.monthly_premium, row.decision) for row in found} == {(380, "APPROVED")}
+
+
 def test_the_first_broken_rule_is_the_reason():
     cases = [
         ({"first_name": "", "zip5": None}, "MISSING_NAME"),

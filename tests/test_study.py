@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coverlake.operators.forest import ForestSettings
 from coverlake.plans.study import fairness, features, queries, sql, study, tiers
@@ -143,6 +144,17 @@ def test_separate_runs_fit_the_same_models(spark, rough_folder, usable, linear,
     assert sorted(held_out.linear_predicted) == pytest.approx(sorted(estimates))
 
 
+def test_neither_protected_columns_nor_held_out_values_reach_a_model():
+    feeds, settings = planted_feeds(), ModelSettings(forest=ForestSettings(trees=10))
+    svi, places = table_of(SVI_TRACT, feeds["svi_tract"]), table_of(PLACES_TRACT, feeds["places_tract"])
+    honest = Experiment(features.tract_features(svi, places), settings=settings)
+    leaks = {name: F.col("diabetes") for name in PROTECTED}
+    leaks["diabetes"] = F.when(honest.is_test, 99.0).otherwise(F.col("diabetes"))
+    tempted = Experiment(honest.features.withColumns(leaks), settings=settings)
+    assert bag(tempted.residuals(), "tract_fips", "predicted") == bag(honest.residuals(), "tract_fips", "predicted")
+    assert tempted.linear.coefficients() == pytest.approx(honest.linear.coefficients())
+
+
 def test_importances_are_ranked_shares_of_allowed_predictors(spark, rough_folder, report):
     found = queries.feature_importances(spark, rough_folder)
     assert bag(found) == bag(report("feature_importances"))
