@@ -23,7 +23,6 @@ _TREES_PER_GROVE = 25
 # Every partition sends its own statistics for every node, so partitions grow in size as well as in number.
 _SMALLEST_PARTITION_ROWS = 10_000
 _LARGEST_PARTITION_ROWS = 1_000_000
-_STATISTICS_MB_PER_TASK = 64
 # Labels are multiples of 1 / this. Their sums are then exact, and tied splits fall the same way in every run.
 _LABEL_STEPS = 1024
 
@@ -32,14 +31,14 @@ _LABEL_STEPS = 1024
 class ForestSettings:
     """Every predictor is eligible at every split. The depth bounds the model's size, whatever that of the data.
 
-    A predictor is split only between ``bins`` quantiles. MLlib's usual 32 are too coarse: they can move a tenth
-    of the importance from one predictor to a correlated one.
+    A predictor is split only at its quantiles. If all trees shared one grid of them, its luck could move a tenth of
+    the importance to a correlated predictor. So the first grove has ``bins`` quantiles, and each further one more.
     """
 
     trees: int = 200
     max_depth: int = 8
     min_leaf_rows: int = 5
-    bins: int = 128
+    bins: int = 32
     seed: int = 42
 
 
@@ -103,8 +102,7 @@ def fit_forest(
             numTrees=min(_TREES_PER_GROVE, settings.trees - first_tree),
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.bins,
-            maxMemoryInMB=_STATISTICS_MB_PER_TASK,
+            maxBins=settings.bins + first_tree // _TREES_PER_GROVE,
             featureSubsetStrategy="all",
             seed=int(np.random.default_rng([settings.seed, first_tree]).integers(2**62)),
         ).fit(training)

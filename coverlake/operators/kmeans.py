@@ -32,7 +32,7 @@ class KMeansSettings:
     max_passes: int = 300
     tolerance: float = 1e-20
     seed: int = 42
-    seeding_points: int = 4096
+    seeding_points: int = 512
 
 
 @dataclass(frozen=True)
