@@ -63,12 +63,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the rows, orphans and duplicate keys of every loaded table."""
-    return audit.integrity_report(TableStore(spark, args.warehouse).snapshot())
+    return audit.integrity_report(TableStore.existing(spark, args.warehouse).snapshot())
 
 
 def _index_lake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Link the lake's deliveries to members and claims, and record the lab results in them."""
-    store = TableStore(spark, args.warehouse)
+    store = TableStore.existing(spark, args.warehouse)
     index_assets(Inputs.in_folder(spark, args.inputs)[LAKE_ASSET], store)
     record_lab_results(store)
 
@@ -98,25 +98,27 @@ def _quote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give one report on a loaded and refreshed warehouse."""
-    reports = StoredReports(TableStore(spark, args.warehouse).snapshot(), args.year or args.as_of.year - 1, args.as_of)
+    snapshot = TableStore.existing(spark, args.warehouse).snapshot()
+    reports = StoredReports(snapshot, args.year or args.as_of.year - 1, args.as_of)
     return getattr(reports, args.name)()
 
 
 def _follow_applications(spark: SparkSession, args: argparse.Namespace) -> None:
     """Issue policies for the applications that land in a folder as Parquet files."""
     stream = file_stream(spark, APPLICATIONS, args.landing)
-    issue_continuously(stream, TableStore(spark, args.warehouse), every=args.every).awaitTermination()
+    issue_continuously(stream, TableStore.existing(spark, args.warehouse), every=args.every).awaitTermination()
 
 
 def _follow_claims(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the claims that land in a folder as Parquet files."""
     stream, providers = file_stream(spark, STG_CLAIM, args.landing), Inputs.in_folder(spark, args.inputs)[STG_PROVIDER]
-    load_continuously(stream, providers, TableStore(spark, args.warehouse), every=args.every).awaitTermination()
+    warehouse = TableStore.existing(spark, args.warehouse)
+    load_continuously(stream, providers, warehouse, every=args.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the many small files that a stream has added to a warehouse table."""
-    TableStore(spark, args.warehouse).compact(_WAREHOUSE_TABLES[args.table])
+    TableStore.existing(spark, args.warehouse).compact(_WAREHOUSE_TABLES[args.table])
 
 
 def _parser() -> argparse.ArgumentParser:

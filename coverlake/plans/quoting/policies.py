@@ -117,7 +117,7 @@ def quote_to_policy(
     Referred and rejected applications leave no trace in the warehouse. An unknown ZIP does not stop a policy.
     """
     applications = spark.read.schema(APPLICATIONS.schema).parquet(applications_path)
-    store = TableStore(spark, warehouse_folder)
+    store = TableStore.existing(spark, warehouse_folder)
     with store.transaction() as transaction:
         issue_policies(transaction, applications, rates)
 

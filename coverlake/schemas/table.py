@@ -33,6 +33,8 @@ class Table:
     Attributes:
         key: The natural key, which decides whether a row is already stored.
         identity: A generated key column, filled on insert.
+        partition_by: A column with a folder for each value.
+        sort_by: The order within each file, which lets a lookup skip most of it.
         defaults: SQL expressions for columns that a writer leaves out.
         labels: The values allowed in a column.
     """
@@ -43,6 +45,7 @@ class Table:
     identity: str | None = None
     foreign_keys: Sequence[ForeignKey] = ()
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
 

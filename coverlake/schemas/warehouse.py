@@ -172,6 +172,7 @@ CLAIM = Table(
     key=["claim_number", "service_year"],
     foreign_keys=[_TO_CONTRACT, _TO_MEMBER, ForeignKey("provider", ["provider_id"])],
     partition_by="service_year",
+    sort_by=["member_id", "claim_date"],
     defaults={"status": "'SUBMITTED'", "is_readmission": "false"},
     labels={"status": CLAIM_STATUSES},
 )
@@ -195,6 +196,7 @@ CLAIM_DIAGNOSIS = Table(
     key=["claim_id", "diagnosis_code_id", "sequence_number", "service_year"],
     foreign_keys=[_TO_CLAIM, _TO_CODE],
     partition_by="service_year",
+    sort_by=["diagnosis_code_id", "claim_id"],
 )
 
 CHRONIC_CONDITION = Table(

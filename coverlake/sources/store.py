@@ -174,6 +174,14 @@ class TableStore:
         self._version = 0
         self._state: dict = {"tables": {}, "progress": {}}
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> TableStore:
+        """A store that has been written to. A mistyped location is an error, where it would otherwise seem empty."""
+        store = cls(spark, root)
+        if not store._latest()["tables"]:
+            raise FileNotFoundError(f"no tables are stored in {root}")
+        return store
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> TableStore:
         """An empty store in the shared scratch folder."""
@@ -210,6 +218,8 @@ class TableStore:
         """Write rows to a new folder that no reader sees yet, and return it or its partitions."""
         folder = f"{_WRITE_ID}={uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.sort_by]))
         rows.write.parquet(path, partitionBy=table.partition_by)
         if table.partition_by is None:
             return [folder]

@@ -87,3 +87,8 @@ def test_an_unknown_report_is_refused_before_any_work(capsys):
     with pytest.raises(SystemExit):
         main(["report", "anywhere", "names"])
     assert "tier_exposure" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(home):
+    with pytest.raises(FileNotFoundError, match="no tables"):
+        main(["quote", f"{home}/inputs/applications.parquet", f"{home}/warehuose"])

@@ -102,7 +102,7 @@ def test_unordered_checksum_ignores_order_but_not_repeats():
 
 
 def test_json_tests_are_strict_about_types_and_syntax(spark):
-    # Most of these documents are broken on purpose.
+    # These documents are made up for the test, and most are broken on purpose.
     cases = {
         ' { "a" : true } ': (True, True, False),
         '{"a": "true"}': (True, False, False),

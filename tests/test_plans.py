@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,14 @@ def test_a_report_on_one_year_opens_no_file_of_another(store):
     assert bag(claims.member_year_totals(StoredBook(store.snapshot()), 2025), "claims") == {1: 1}
 
 
+def test_claims_are_stored_in_the_order_of_their_members(spark, store):
+    shuffled = spark.range(0, 100, numPartitions=1).selectExpr("id * 37 % 101 AS member_id", "id % 2 AS service_year")
+    assert store.append(CLAIM, shuffled) == 100
+    for uri in store.read(CLAIM).inputFiles():
+        members = pq.ParquetFile(urlparse(uri).path).read()["member_id"].to_pylist()
+        assert len(members) == 50 and members == sorted(members)
+
+
 def test_an_upsert_rewrites_only_the_file_with_the_replaced_row(spark, store):
     stored = spark.range(0, 40, numPartitions=4).selectExpr("STRING(id) AS claim_number", "2025 AS service_year")
     store.append(CLAIM, stored)
