@@ -60,10 +60,13 @@ def partition_report(snapshot: Snapshot, years: Sequence[int] = REPORTED_YEARS)
 
 def row_history(snapshots: Sequence[Snapshot], tables: Sequence[Table] = LOADED_TABLES) -> DataFrame:
     """For each table: its ``row_counts`` in successive snapshots, and the rows that a later one altered or lost."""
+
+    def digest(table: Table) -> str:
+        # The hash skips nulls, so it is told where they are.
+        return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)}) AS digest"
+
     rows = union_all(
-        snapshot.read(table).selectExpr(
-            f"'{table.name}' AS table_name", "unhex(md5(to_json(struct(*)))) AS digest", f"{n} AS snapshot_no"
-        )
+        snapshot.read(table).selectExpr(f"'{table.name}' AS table_name", digest(table), f"{n} AS snapshot_no")
         for table in tables
         for n, snapshot in enumerate(snapshots)
     )

@@ -164,12 +164,9 @@ class WarehouseLoad:
 
     def judge_claims(self) -> DataFrame:
         """Every staged claim row with its ``reason``, and its ``claim_id`` if it is stored already. Computed once."""
-        book, submission = self._book(), F.struct(*rules.SUBMISSION_ORDER)
-        staged = self.inputs[STG_CLAIM]
-        stored = book.claims_among(staged).select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
-        compared = lookup(rules.judge_claims(staged, book.coverage), stored, rules.CLAIM_KEY, "left")
-        reason = F.coalesce("reason", F.when(submission != F.col("_stored"), rules.DUPLICATE))
-        return materialize(rules.judge_duplicates(compared.withColumn("reason", reason).drop("_stored")))
+        book, staged = self._book(), self.inputs[STG_CLAIM]
+        ranked = rules.judge_duplicates(rules.judge_claims(staged, book.coverage))
+        return materialize(rules.judge_against_stored(ranked, book.claims_among(staged)))
 
     def store_claims(self, judged: DataFrame) -> int:
         """Insert the new claims among the judged rows, and quarantine the refused ones."""

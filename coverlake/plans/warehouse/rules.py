@@ -197,6 +197,17 @@ def judge_duplicates(judged: DataFrame) -> DataFrame:
     return ranked.withColumn("reason", F.coalesce("reason", F.when(~F.col("_counts"), DUPLICATE))).drop("_counts")
 
 
+def judge_against_stored(ranked: DataFrame, stored_claims: DataFrame) -> DataFrame:
+    """Give a submission that counts the ``claim_id`` stored for its key. It is a DUPLICATE if another one has that."""
+    submission = F.struct(*SUBMISSION_ORDER)
+    stored = stored_claims.select(*CLAIM_KEY, "claim_id", submission.alias("_stored"), F.lit(-1).alias("_lane"))
+    # Refused rows need no partner. Lanes of their own keep the many of a hot key from meeting in one task.
+    lane = F.when(F.isnull("reason"), -1).otherwise(F.spark_partition_id())
+    compared = lookup(ranked.withColumn("_lane", lane), stored, [*CLAIM_KEY, "_lane"], "left")
+    reason = F.coalesce("reason", F.when(submission != F.col("_stored"), DUPLICATE))
+    return compared.withColumn("reason", reason).drop("_lane", "_stored")
+
+
 def judge_claim_diagnoses(staged: DataFrame, claims: DataFrame, codes: DataFrame) -> DataFrame:
     """``claims`` and ``codes`` have one row for each claim key and each code."""
     numbered = staged.withColumn("claim_number", claim_number())

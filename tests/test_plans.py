@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales. None of them shows in a small result."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,10 +18,11 @@ from coverlake.plans.quoting import rating
 from coverlake.plans.reports import claims
 from coverlake.plans.reports import queries as reports
 from coverlake.plans.study import queries as study
+from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.schemas.inputs import APPLICATIONS
 from coverlake.schemas.warehouse import CLAIM, ISSUED_APPLICATION
-from tests.examples import application
+from tests.examples import application, claim
 from tests.support import bag, final_plan, first_plan, table_of
 
 
@@ -91,6 +93,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, confi
     assert "skew=true" in final_plan(lookup(facts, dimension, "k").groupBy("k").agg(F.sum("v"), F.sum("w")))
 
 
+def test_the_duplicates_of_a_hot_claim_never_meet_in_one_task(spark, many_tasks):
+    values = {name: F.lit(value) for name, value in claim("c1", source_provider_id="d1", allowed_amount=80).items()}
+    copies = spark.range(0, 4000, numPartitions=40).withColumns({**values, "claim_number": F.lit("c1")})
+    stored = copies.where("id = 7").withColumnRenamed("id", "claim_id")
+    ranked = rules.judge_duplicates(copies.drop("id").withColumn("reason", F.lit(None).cast("string")))
+    judged = rules.judge_against_stored(ranked, stored).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.reason, row.claim_id) for row in judged) == {(None, 7): 1, ("DUPLICATE", None): 3999}
+    assert max(Counter(row.task for row in judged).values()) < 2000
+
+
 def test_a_busy_member_is_cut_down_to_the_latest_claims_before_the_shuffle(spark, sample_folder):
     assert re.search(r"WindowGroupLimit .* 5, Partial", first_plan(reports.latest_member_claims(spark, sample_folder)))
 
