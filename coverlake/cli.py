@@ -16,8 +16,8 @@ from coverlake.plans.refresh.refresh import refresh
 from coverlake.plans.reports.stored import StoredReports
 from coverlake.plans.study.study import run_study
 from coverlake.plans.warehouse import audit, staging
-from coverlake.plans.warehouse.load import WarehouseLoad
-from coverlake.schemas.inputs import APPLICATIONS, COUNTY, EXTRACTS, FEEDS, LAKE_ASSET, STG_CLAIM, STG_PROVIDER
+from coverlake.plans.warehouse.load import load_warehouse
+from coverlake.schemas.inputs import APPLICATIONS, COUNTY, FEEDS, LAKE_ASSET, STG_CLAIM, STG_PROVIDER
 from coverlake.schemas.warehouse import ALL_TABLES, QUARANTINE
 from coverlake.session import build_session
 from coverlake.sources.inputs import Inputs
@@ -55,10 +55,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the extracts into the warehouse. Run it again to finish a load that stopped."""
-    store, inputs = TableStore(spark, args.warehouse), Inputs.in_folder(spark, args.inputs)
-    if args.staged:
-        inputs = inputs.replacing({table: store.read(table) for table in EXTRACTS})
-    WarehouseLoad(inputs, store, name=args.name).run()
+    load_warehouse(spark, args.inputs, args.warehouse, name=args.name, staged=args.staged)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -147,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "warehouse").add_argument("table", choices=_WAREHOUSE_TABLES, metavar="table")
 
     load.add_argument("--staged", action="store_true", help="take the extracts from the staging tables")
-    load.add_argument("--name", default="full", help="the name under which rejected rows are quarantined")
+    load.add_argument("--name", help="the name for this load's quarantined rows (that of the input folder)")
     refresh_feeds.add_argument("--force", action="store_true", help="rebuild even if no feed changed")
     for feed in FEEDS:
         refresh_feeds.add_argument(f"--{feed.lower()}", required=True, metavar="CSV", help=f"the {feed} file or folder")

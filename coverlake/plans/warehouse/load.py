@@ -8,6 +8,7 @@ nothing is lost or doubled. Later extracts can be loaded on top of earlier ones
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +23,39 @@ from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.rules import GroupTerms
 from coverlake.schemas import Table
 from coverlake.schemas import warehouse as tables
-from coverlake.schemas.inputs import COUNTY, STG_CHRONIC, STG_CLAIM, STG_CLAIMDX, STG_DXCODE, STG_PATIENT, STG_PROVIDER
+from coverlake.schemas.inputs import (
+    COUNTY,
+    EXTRACTS,
+    STG_CHRONIC,
+    STG_CLAIM,
+    STG_CLAIMDX,
+    STG_DXCODE,
+    STG_PATIENT,
+    STG_PROVIDER,
+)
 from coverlake.session import together
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.literals import literal_frame
 from coverlake.sources.scratch import materialize
 from coverlake.sources.store import TableStore, Transaction
 
+FULL_LOAD = "full"
 
-def load_warehouse(spark: SparkSession, input_folder: str, warehouse_folder: str) -> TableStore:
-    """Load the Parquet extracts in one folder into the warehouse in another, and return that warehouse."""
-    store = TableStore(spark, warehouse_folder)
-    WarehouseLoad(Inputs.in_folder(spark, input_folder), store).run()
+
+def load_warehouse(
+    spark: SparkSession, input_folder: str, warehouse_folder: str, *, name: str | None = None, staged: bool = False
+) -> TableStore:
+    """Load the Parquet extracts in one folder into the warehouse in another, and return that warehouse.
+
+    Args:
+        name: The name under which rejected rows are quarantined. By default it is that of the input folder, so a
+            rerun replaces its own rejects, and an extract in a folder of another name leaves them alone.
+        staged: Take only the counties from the folder, and the extracts from the warehouse's staging tables.
+    """
+    store, inputs = TableStore(spark, warehouse_folder), Inputs.in_folder(spark, input_folder)
+    if staged:
+        inputs = inputs.replacing({table: store.read(table) for table in EXTRACTS})
+    WarehouseLoad(inputs, store, name=name or PurePosixPath(input_folder).name or FULL_LOAD).run()
     return store
 
 
@@ -43,7 +65,9 @@ class WarehouseLoad:
     Rejected rows are quarantined under the load's ``name``, in place of those of an earlier run with that name.
     """
 
-    def __init__(self, inputs: Inputs, store: TableStore, terms: GroupTerms = GroupTerms(), name: str = "full") -> None:
+    def __init__(
+        self, inputs: Inputs, store: TableStore, terms: GroupTerms = GroupTerms(), name: str = FULL_LOAD
+    ) -> None:
         self.inputs = inputs
         self.store = store
         self.terms = terms

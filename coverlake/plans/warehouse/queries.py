@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverlake.operators.joins import lookup
 from coverlake.plans.warehouse import audit, claim_batches, rules
 from coverlake.plans.warehouse.books import StagedBook, StoredBook
-from coverlake.plans.warehouse.load import WarehouseLoad, load_warehouse
+from coverlake.plans.warehouse.load import FULL_LOAD, WarehouseLoad, load_warehouse
 from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import STG_CLAIM
 from coverlake.sources.inputs import Inputs
@@ -166,7 +166,7 @@ def rejected_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of every staged claim row that a load leaves out, with the reason."""
     rejected = rules.refused(rules.judge_duplicates(StagedBook(Inputs.in_folder(spark, folder)).judged_claims))
     store, quarantine = TableStore.scratch(spark, "quarantine"), tables.QUARANTINE[STG_CLAIM]
-    store.replace(quarantine, rejected.withColumn("load_name", F.lit("full")))
+    store.replace(quarantine, rejected.withColumn("load_name", F.lit(FULL_LOAD)))
     return store.read(quarantine).drop("load_name")
 
 

@@ -17,7 +17,7 @@ from tests.support import bag, write_inputs, write_rows
 INPUTS = {
     "county": COUNTIES,
     "stg_patient": [patient("p1"), patient("p2", county_fips="36003", zip5="10003")],
-    "stg_claim": [claim("c1"), claim("c2")],
+    "stg_claim": [claim("c1"), claim("c2"), claim("c9", "nobody")],
     "stg_dxcode": [{"code": "01", "is_chronic": True, "condition_family": "DIABETES"}],
     "stg_claimdx": [{"source_claim_id": "c1", "service_year": 2025, "code": "01", "sequence_number": 1}],
     "applications": [application(1, zip5="10003"), application(2, dob=date(1940, 1, 1))],
@@ -53,6 +53,11 @@ def test_the_load_is_audited_and_a_second_refresh_finds_nothing_to_do(spark, hom
     assert capsys.readouterr().out == "NO_CHANGE\n"
 
 
+def test_rejected_rows_are_kept_under_the_name_of_their_input_folder(spark, home):
+    rejected = TableStore(spark, f"{home}/warehouse").read(tables.QUARANTINE[STG_CLAIM])
+    assert bag(rejected, "reason", "load_name") == {("UNKNOWN_MEMBER", "inputs"): 1}
+
+
 def test_every_report_runs_on_the_stored_tables(spark, home):
     found = {}
     for name in StoredReports.names():

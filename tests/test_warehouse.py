@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -131,7 +132,8 @@ def test_rules_on_hand_checked_rows(spark, small_folder):
 
 def test_a_stopped_load_is_finished_by_a_rerun_and_a_further_one_adds_nothing(spark, small_folder, store):
     with pytest.raises(OSError, match="outage"):
-        WarehouseLoad(Inputs.in_folder(spark, small_folder), FailingStore(store, tables.CLAIM)).run()
+        failing = FailingStore(store, tables.CLAIM)
+        WarehouseLoad(Inputs.in_folder(spark, small_folder), failing, name=Path(small_folder).name).run()
     snapshots = [store.snapshot(), *(load_warehouse(spark, small_folder, store.root).snapshot() for _ in range(2))]
 
     history = {row.table_name: row for row in audit.row_history(snapshots).collect()}
