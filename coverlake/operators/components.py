@@ -3,12 +3,14 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each pass merges
 every node into the first node of its neighbourhood in a fresh random order, which removes at least a
 quarter of the nodes on average. Chains of any length therefore take a logarithmic number of passes.
-Here a neighbourhood is all that one batch of edges connects, which shrinks the graph much faster.
+Here a neighbourhood is all that one task's edges connect, which shrinks the graph much faster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,15 @@ from coverlake.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with a ``component``, which is one of the component's nodes."""
     edges = materialize(edges.select("a", "b"))
     merges = []
-    while not edges.isEmpty():
-        merge = materialize(_leaders(edges, seed=len(merges)))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        merge = materialize(_leaders(edges.coalesce(tasks), edges_per_task, seed=len(merges)))
         merges.append(merge)
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             edges = lookup(edges, merge.toDF(end, "_leader"), end).drop(end).withColumnRenamed("_leader", end)
         edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -41,29 +45,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes ``0 .. nodes - 1`` of a graph that one task holds, the lowest node that each is connected with."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _leaders(edges: DataFrame, at_once: int, seed: int) -> DataFrame:
     """For each ``node``, the ``leader`` that it merges into."""
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-    votes = ranked.mapInArrow(_batch_leaders, f"node {node_type}, leader {node_type}, rank BIGINT")
+    votes = ranked.mapInArrow(partial(_task_leaders, at_once), f"node {node_type}, leader {node_type}, rank BIGINT")
     return votes.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
-def _batch_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every node of a batch of edges, the first-ranked node that the batch connects it with."""
+def _task_leaders(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
     for batch in batches:
-        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-        nodes, index = ends.dictionary, ends.indices.to_numpy()
-        ranks = np.empty(len(nodes), np.int64)
-        ranks[index] = np.concatenate([batch["rank_a"], batch["rank_b"]])
-        by_rank = np.argsort(ranks)
-        a, b = np.split(np.argsort(by_rank)[index], 2)
-
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-
-        leaders = by_rank[root]
-        yield pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})
+        held.append(batch)
+        count += len(batch)
+        if count >= at_once:
+            yield _batch_leaders(pa.concat_batches(held))
+            held, count = [], 0
+    if held:
+        yield _batch_leaders(pa.concat_batches(held))
+
+
+def _batch_leaders(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For every node of a batch of edges, the first-ranked node that the batch connects it with."""
+    ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+    nodes, index = ends.dictionary, ends.indices.to_numpy()
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[index] = np.concatenate([batch["rank_a"], batch["rank_b"]])
+    by_rank = np.argsort(ranks)
+    a, b = np.split(np.argsort(by_rank)[index], 2)
+    leaders = by_rank[lowest_reachable(a, b, len(nodes))]
+    return pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})

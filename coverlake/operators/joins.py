@@ -21,9 +21,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     for key in keys:
         if rows.schema[key].dataType != dimension.schema[key].dataType:
             raise TypeError(f"the two sides of a lookup have different types in {key}")
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(dimension.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    twins = {key: f"_matched_{key}" for key in keys}
+    equal = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    routed = F.xxhash64(*keys) == F.xxhash64(*twins.values())
+    keys_first = rows.select(*keys, *(name for name in rows.columns if name not in keys))
+    return keys_first.join(dimension.withColumnsRenamed(twins), [*equal, routed], how).drop(*twins.values())
 
 
 def lowest(rows: DataFrame, column: str) -> Column:

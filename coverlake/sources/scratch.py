@@ -35,3 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_aside(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, read by column, and with a true size for planning joins."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -102,7 +102,7 @@ def test_components_of_a_long_chain_a_large_star_and_small_pieces():
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), *zip(ring, ring[1:] + ring[:1])]
     edges += [(nodes[697], nodes[698]), (nodes[698], nodes[697]), (nodes[699], nodes[699])]
     random.Random(6).shuffle(edges)
-    labelled = connected_components(frame("a STRING, b STRING", edges))
+    labelled = connected_components(frame("a STRING, b STRING", edges), edges_per_task=64)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in found) == sorted(map(sorted, [chain, star, ring, nodes[697:699], nodes[699:]]))
     assert connected_components(frame("a STRING, b STRING", [])).isEmpty()
