@@ -87,7 +87,7 @@ class Page:
 
     def _text(self, raw: str) -> None:
         if raw and not self._open[-1].silent:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._runs.append(text)
             self._linked += len(" ".join(text.split())) if self._open[-1].link else 0
             self._after_break &= text.isspace()

@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 
 
 def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
-    page = Page(source.removeprefix("﻿"))
+    page = Page(source.removeprefix("\N{BYTE ORDER MARK}"))
     furniture = _furniture(page, rules)
     article, marked = _article(page, [block for block in page.blocks if block.element not in furniture])
 

@@ -23,6 +23,8 @@ from coverlake.llm.tasks import byte_sizes, map_texts, share, slices
 # Twelve labellers can vote in 3 ** 12 ways, which bounds the table that expectation-maximisation runs on.
 MAX_LABELLERS = 12
 
+_IMAGINED_VOTES = 10
+_IMAGINED_WORDS = 5
 _SHARD_ROWS = 1000
 _SHARD_BYTES = 8 << 20
 _STEPS, _STEP_SIZE, _MOMENTUM, _RIDGE = 150, 1.5, 0.95, 1e-5
@@ -30,33 +32,45 @@ _STEPS, _STEP_SIZE, _MOMENTUM, _RIDGE = 150, 1.5, 0.95, 1e-5
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each labeller's accuracy on good and on bad ones when it votes."""
+    """The ``shares`` of the classes, good first, and how often each labeller ``objects`` to each when it votes.
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    Each fault has a class of its own. With a single bad class, a document with one fault would be cleared by all the
+    labellers that look for other ones.
+    """
+
+    shares: np.ndarray
+    objects: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_rounds: int = 500) -> LabelModel:
-        """Fit distinct rows of votes, each seen so many times. A few imagined votes keep the two classes anchored."""
-        model = cls(0.5, np.full(votes.shape[1], 0.9), np.full(votes.shape[1], 0.5))
-        good = model.posterior(votes)
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, faults: Sequence[str], max_rounds: int = 500) -> LabelModel:
+        """Fit distinct rows of votes, each seen so many times. A few imagined votes tie each class to its meaning."""
+        own = np.unique(faults)[:, None] == np.array(faults)
+        expected = np.vstack([np.full(len(faults), 0.05), np.where(own, 0.8, 0.3)])
+        even = np.append(0.5, np.full(len(own), 0.5 / len(own)))
+        model = cls(even, expected)
         for _ in range(max_rounds):
-            goods, bads = counts * good, counts * (1 - good)
-            on_good = (goods @ (votes > 0) + 9) / (goods @ (votes != 0) + 10)
-            on_bad = (bads @ (votes < 0) + 5) / (bads @ (votes != 0) + 10)
-            # No labeller is taken to be worse than chance.
-            model = cls((goods.sum() + 1) / (counts.sum() + 2), on_good, np.maximum(on_bad, 1 - on_good))
-            before, good = good, model.posterior(votes)
-            if np.allclose(before, good, rtol=0, atol=1e-9):
+            members = (model._memberships(votes) * counts[:, None]).T
+            objects = (members @ (votes < 0) + _IMAGINED_VOTES * expected) / (members @ (votes != 0) + _IMAGINED_VOTES)
+            before, model = model, cls((members.sum(axis=1) + even) / (counts.sum() + 1), objects)
+            if np.allclose(before.objects, objects, rtol=0, atol=1e-9):
                 break
         return model
 
+    @property
+    def accuracy_on_good(self) -> np.ndarray:
+        return 1 - self.objects[0]
+
+    @property
+    def accuracy_on_bad(self) -> np.ndarray:
+        return np.average(self.objects[1:], axis=0, weights=self.shares[1:])
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document with these votes is good. An abstention is no evidence."""
-        praise = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        blame = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
-        return _sigmoid(math.log(self.good_share / (1 - self.good_share)) + (votes > 0) @ praise + (votes < 0) @ blame)
+        return self._memberships(votes)[:, 0]
+
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        joint = self.shares * np.exp((votes < 0) @ np.log(self.objects.T) + (votes > 0) @ np.log1p(-self.objects.T))
+        return joint / joint.sum(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -67,9 +81,12 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        owners, slots, values = Signals(texts).features(len(self.weights) - 1)
+        """A few words are little evidence, so the score of a very short text leans on the share of good documents."""
+        signals = Signals(texts)
+        owners, slots, values = signals.features(len(self.weights) - 1)
         margins = np.bincount(owners, self.weights[slots] * values, len(texts)) + self.weights[-1]
-        return np.where(np.bincount(owners, minlength=len(texts)) > 0, _sigmoid(margins), 0.0)
+        trust = signals.words.counts / (signals.words.counts + _IMAGINED_WORDS)
+        return np.where(trust > 0, trust * _sigmoid(margins) + (1 - trust) * self.labels.shares[0], 0.0)
 
 
 def train_quality_model(
@@ -94,7 +111,8 @@ def train_quality_model(
     voted = texts.select(votes.alias("votes"), F.octet_length("text").alias("bytes"))
     patterns = sorted(voted.groupBy("votes").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).collect())
     counts = np.array([pattern.rows for pattern in patterns], float)
-    labels = LabelModel.fit(np.array([pattern.votes for pattern in patterns]).reshape(-1, len(labellers)), counts)
+    ballots = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(labellers))
+    labels = LabelModel.fit(ballots, counts, [labeller.fault for labeller in labellers])
 
     rows, size = int(counts.sum()), sum(pattern.bytes for pattern in patterns)
     fraction = min(training_rows / max(rows, 1), 1.0)
@@ -118,7 +136,7 @@ def train_quality_model(
 def score_quality(
     documents: DataFrame, model: QualityModel, *, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """Every row with its ``quality_score`` from 0 to 1, and whether to ``keep`` it, which a tie with the threshold is.
+    """Every row with its ``quality_score`` from 0 to 1, and ``keep`` if that reaches the threshold, ties included.
 
     Whole texts are scored, and their length alone does not count. A text that is null, empty or without words scores 0.
     Repeated rows get the same score. An empty table gives no rows. Other columns pass through, unless they are named

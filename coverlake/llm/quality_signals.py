@@ -24,9 +24,13 @@ TRAITS = (*_SPELLINGS, "stop_word", "stuttered", "repeated")
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes +1 if a measure is ``good``, -1 if it is not even ``tolerable``, and else, or on too few words, 0."""
+    """Votes +1 if a measure is ``good``, -1 if it is not even ``tolerable``, and else, or on too few words, 0.
+
+    ``fault`` names the kind of bad document that the labeller is meant to find.
+    """
 
     measure: str
+    fault: str
     good: tuple[float, float]
     tolerable: tuple[float, float]
     min_words: int = 5
@@ -38,16 +42,16 @@ class Labeller:
 
 
 LABELLERS = (
-    Labeller("lettered", good=(0.8, 1), tolerable=(0.6, 1)),
-    Labeller("plain", good=(0.7, 1), tolerable=(0.55, 1)),
-    Labeller("symbolic", good=(0, 0.05), tolerable=(0, 0.25)),
-    Labeller("shouted", good=(0, 0.15), tolerable=(0, 0.4)),
-    Labeller("emphatic", good=(0, 0.03), tolerable=(0, 0.2)),
-    Labeller("stuttered", good=(0, 0.08), tolerable=(0, 0.25), min_words=10),
-    Labeller("repeated", good=(0, 0.25), tolerable=(0, 0.5), min_words=10),
-    Labeller("top_word", good=(0, 0.15), tolerable=(0, 0.25), min_words=30),
-    Labeller("stop_word", good=(0.1, 0.7), tolerable=(0.04, 0.8), min_words=30),
-    Labeller("closing", good=(0.015, 0.3), tolerable=(0.004, 0.5), min_words=60),
+    Labeller("plain", "symbols", good=(0.7, 1), tolerable=(0.55, 1)),
+    Labeller("symbolic", "symbols", good=(0, 0.05), tolerable=(0, 0.25)),
+    Labeller("shouted", "shouting", good=(0, 0.15), tolerable=(0, 0.4)),
+    Labeller("emphatic", "shouting", good=(0, 0.03), tolerable=(0, 0.2)),
+    Labeller("stuttered", "repetition", good=(0, 0.08), tolerable=(0, 0.25), min_words=10),
+    Labeller("repeated", "repetition", good=(0, 0.25), tolerable=(0, 0.5), min_words=10),
+    Labeller("top_word", "repetition", good=(0, 0.15), tolerable=(0, 0.25), min_words=30),
+    Labeller("lettered", "no sentences", good=(0.8, 1), tolerable=(0.6, 1)),
+    Labeller("stop_word", "no sentences", good=(0.1, 0.7), tolerable=(0.04, 0.8), min_words=30),
+    Labeller("closing", "no sentences", good=(0.015, 0.3), tolerable=(0.004, 0.5), min_words=60),
 )
 
 
@@ -55,7 +59,7 @@ class Signals:
     """A slice of texts, with one bit for each of the ``TRAITS`` of each word."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self._words = words = Words.of(texts)
+        self.words = words = Words.of(texts)
         self._bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, ".,;:()\"'“”«»"))
         by_entry = [pc.match_substring_regex(words.vocabulary, pattern) for pattern in _SPELLINGS.values()]
         by_entry.append(pc.is_in(self._bare, pa.array(sorted(STOP_WORDS))))
@@ -65,25 +69,25 @@ class Signals:
 
     def measures(self) -> dict[str, np.ndarray]:
         """Each text's number of ``words``, their share with each trait, and the share of its ``top_word``."""
-        texts = len(self._words.counts)
-        owners, shapes, shares = self._shares(self._shapes)
-        traits = {name: np.bincount(owners, shares * (shapes >> bit & 1), texts) for bit, name in enumerate(TRAITS)}
-        owners, _, shares = self._shares(self._words.places)
-        top_word = np.zeros(texts)
-        np.maximum.at(top_word, owners, shares)
-        return {"words": self._words.counts, "top_word": top_word, **traits}
+        words = self.words.counts
+        owners, shapes, counts = self._tally(self._shapes)
+        found = {name: np.bincount(owners, counts * (shapes >> bit & 1), len(words)) for bit, name in enumerate(TRAITS)}
+        owners, _, counts = self._tally(self.words.places)
+        found["top_word"] = np.zeros_like(words)
+        np.maximum.at(found["top_word"], owners, counts)
+        return {"words": words} | {name: count / np.maximum(words, 1) for name, count in found.items()}
 
     def features(self, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows as (text, slot, value): the roots of the shares of hashed words and of hashed sets of traits."""
-        word_slots = (hash_strings(self._bare) % dimension).astype(np.int64)[self._words.places]
+        word_slots = (hash_strings(self._bare) % dimension).astype(np.int64)[self.words.places]
         shape_slots = (scramble(np.arange(1 << len(TRAITS))) % dimension).astype(np.int64)[self._shapes]
-        owners, slots, shares = map(np.concatenate, zip(self._shares(word_slots), self._shares(shape_slots)))
-        return owners, slots, np.sqrt(shares)
+        owners, slots, counts = map(np.concatenate, zip(self._tally(word_slots), self._tally(shape_slots)))
+        return owners, slots, np.sqrt(counts / self.words.counts[owners])
 
-    def _shares(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text and each value among its words: the text, the value and its share of the words."""
-        pairs, counts = np.unique(self._words.owners << 32 | values, return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts / self._words.counts[pairs >> 32]
+    def _tally(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text and each value among its words: the text, the value and the number of words that have it."""
+        pairs, counts = np.unique(self.words.owners << 32 | values, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _bits(flags: list) -> np.ndarray:

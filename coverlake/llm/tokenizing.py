@@ -18,7 +18,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 # The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_END = re.compile(rf"[^{_SPACE}](?=[{_SPACE}])")
 _LAST_WORD_END = re.compile(rf"(?s).*{_WORD_END.pattern}")
 

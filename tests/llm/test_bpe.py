@@ -18,7 +18,7 @@ from tests.support import bag, final_plan, frame
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 AWKWARD = [
-    *"ab sé'.!|<=1²\n\t\r\x1c\x85\xa0İΣß日😀\0̸́ ​　क़가",
+    *"ab sé'.!|<=1²\n\t\r\x1c\x85\xa0İΣß日😀\0\u0301\u0338\u2000\u200b\u3000\u0958\u1100\u1161",
     *["<|endoftext|>", "<|startoftext|>", "'s", "'LL", "  ", "the ", " international", " " * 12],
 ]
 

@@ -25,8 +25,8 @@ def model():
 
 
 def test_sample_agrees_with_labels_that_it_never_saw(spark, sample_folder):
-    labelled = queries.quality_scores(spark, sample_folder).join(queries.read_table(spark, sample_folder, "labels"), "doc_id")
-    counts = bag(labelled, "quality", "keep")
+    labels = queries.read_table(spark, sample_folder, "labels")
+    counts = bag(queries.quality_scores(spark, sample_folder).join(labels, "doc_id"), "quality", "keep")
     assert counts[1, False] <= 0.01 * counts[1, True]
     assert counts[0, True] <= 0.05 * counts[0, False]
 
@@ -37,8 +37,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     good = draw.random((50_000, 1)) < 0.8
     right = draw.random((50_000, 5)) < np.where(good, on_good, on_bad)
     votes = np.where(right == good, 1, -1) * (draw.random((50_000, 5)) < 0.7)
-    fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.good_share == pytest.approx(0.8, abs=0.02)
+    fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True), faults=["any"] * 5)
+    assert fitted.shares[0] == pytest.approx(0.8, abs=0.02)
     assert fitted.accuracy_on_good == pytest.approx(on_good, abs=0.03)
     assert fitted.accuracy_on_bad == pytest.approx(on_bad, abs=0.03)
 
