@@ -31,7 +31,8 @@ _FURNITURE_WORDS = frozenset(
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<raw>iframe|noscript|script|style|textarea|title)(?:\s[^<>]*/>|/>|(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z))
+    | <(?P<raw>iframe|noscript|script|style|textarea|title)(?:\s[^<>]*/>|/>|(?:\s[^>]*+)?>(?P<content>.*?)
+        (?:</(?P=raw)\s*>|\Z))
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -45,12 +46,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``furniture`` marks one that calls itself a menu, advert, comment or the like."""
+    """An element. ``furniture`` holds the words by which it calls itself a menu, advert, comment or the like."""
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     style: str = ""
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     silent: bool = False
     link: bool = False
 
@@ -63,10 +64,11 @@ class Block:
 
 
 class Page:
-    """The block ``elements`` in the order in which they open, the root first, and the ``blocks`` in reading order."""
+    """The ``title``, the block ``elements`` in the order in which they open, the root first, and the ``blocks``."""
 
     def __init__(self, source: str) -> None:
         root = Element("")
+        self.title = ""
         self.elements: list[Element] = [root]
         self.blocks: list[Block] = []
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
@@ -82,12 +84,14 @@ class Page:
                 self._end(markup["tag"].lower())
             elif markup["tag"]:
                 self._start(markup["tag"].lower(), markup["attributes"])
+            elif markup["content"] and markup["raw"].lower() == "title":
+                self.title = self.title or " ".join(_decode(markup["content"]).split())
         self._text(source[position:])
         self._end_block()
 
     def _text(self, raw: str) -> None:
         if raw and not self._open[-1].silent:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+            text = _decode(raw)
             self._runs.append(text)
             self._linked += len(" ".join(text.split())) if self._open[-1].link else 0
             self._after_break &= text.isspace()
@@ -117,16 +121,15 @@ class Page:
         outer = self._open[-1]
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-        named = tag not in ("html", "body", "main") and any(
-            word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names)
-        )
+        hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | _FURNITURE_TAGS & {tag}
+        furniture = frozenset() if tag in ("html", "body", "main") else hints
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
         return Element(
             tag,
             parent=self._open_blocks[-1],
             style=values.get("class", ""),
-            furniture=named or tag in _FURNITURE_TAGS,
-            silent=bool(outer.silent or hidden or tag in _SILENT_TAGS or named and tag not in _BLOCK_TAGS),
+            furniture=furniture,
+            silent=bool(outer.silent or hidden or tag in _SILENT_TAGS or furniture and tag not in _BLOCK_TAGS),
             link=outer.link or tag == "a" and "href" in values,
         )
 
@@ -148,3 +151,7 @@ class Page:
         if text := " ".join("".join(self._runs).split()):
             self.blocks.append(Block(text, self._linked / len(text), self._open_blocks[-1]))
         self._runs, self._linked = [], 0
+
+
+def _decode(raw: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw

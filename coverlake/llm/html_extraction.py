@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import compress, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from coverlake.llm.words import STOP_WORDS
 # A likely block needs one good neighbour, and a short one needs two.
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
+_LANDMARKS = ("article", "main")
+_PAGE = ("", "html", "body")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -65,24 +69,24 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 
 def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
     page = Page(source.removeprefix("\N{BYTE ORDER MARK}"))
-    furniture = _furniture(page, rules)
-    article, marked = _article(page, [block for block in page.blocks if block.element not in furniture])
-
-    densities = [rules.stop_density(block.text) for block in page.blocks]
-    prose = (len(block.text) >= rules.short_length and block.element in article for block in page.blocks)
-    if not any(is_prose and density >= rules.low_stop_density for is_prose, density in zip(prose, densities)):
+    headline = _headline(page)
+    furniture = _furniture(page, headline, rules)
+    scope, article = _article(page, [block for block in page.blocks if block.element not in furniture], headline, rules)
+    # Furniture within the article is lifted out, so that the blocks on both sides of it become neighbours.
+    considered = scope - (article & furniture)
+    blocks = [block for block in page.blocks if block.element in considered]
+
+    inside = [block.element in article for block in blocks]
+    densities = [rules.stop_density(block.text) for block in blocks]
+    prose = (own and len(block.text) >= rules.short_length for own, block in zip(inside, blocks))
+    if max(compress(densities, prose), default=0) < rules.low_stop_density:
         # The stop words are not those of the article's language, so they say nothing about its blocks.
-        densities = [rules.high_stop_density] * len(densities)
-
-    blocks, labels = [], []
-    for block, density in zip(page.blocks, densities):
-        inside = block.element in article
-        if inside and block.element in furniture or marked and not inside:
-            continue
-        blocks.append(block)
-        labels.append(BAD if block.element in furniture else rules.classify(block, density, inside))
-    kept = _inherit(labels, blocks, [block.element in article for block in blocks])
-    return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+        densities = [rules.high_stop_density] * len(blocks)
+    labels = [
+        BAD if block.element in furniture else rules.classify(block, density, own)
+        for block, density, own in zip(blocks, densities, inside)
+    ]
+    return "\n".join(block.text for block in compress(blocks, _inherit(labels, blocks, inside)))
 
 
 def _inherit(labels: list[str], blocks: list[Block], inside: list[bool]) -> list[bool]:
@@ -109,43 +113,83 @@ def _inherit(labels: list[str], blocks: list[Block], inside: list[bool]) -> list
     return [keep(place) for place in range(len(labels))]
 
 
-def _furniture(page: Page, rules: BlockRules) -> set[Element]:
-    """All elements within page furniture. An element that merely wraps the page's main part is none."""
+def _headline(page: Page) -> Element | None:
+    """The longest heading that the page's title quotes, or else the first ``h1``, if possible outside all furniture."""
+    around = _within(page, lambda element: bool(element.furniture - {"header"}))
+    banners = _within(page, lambda element: bool(element.furniture))
+    marked = _within(page, lambda element: element.tag in _LANDMARKS)
+
+    def quoted(block: Block) -> int:
+        return len(block.text) if page.title.startswith(block.text) or page.title.endswith(block.text) else 0
+
+    def merit(block: Block) -> tuple:
+        return block.element not in around, block.element in marked, quoted(block), block.element not in banners
+
+    titles = [b for b in page.blocks if b.element.tag == "h1" or b.element.tag in HEADINGS and quoted(b)]
+    return max(titles, key=merit).element if titles else None
+
+
+def _furniture(page: Page, headline: Element | None, rules: BlockRules) -> set[Element]:
+    """All elements within page furniture. One that merely wraps the page's main part is none, nor is the headline."""
     prose = _totals(page, ((b.element, _unlinked(b)) for b in page.blocks if len(b.text) >= rules.short_length))
     mains = _totals(page, ((element, 1) for element in page.elements if element.tag == "main"))
-    titles = _totals(page, ((element, 1) for element in page.elements if element.tag == "h1"))
-    articles = _totals(page, ((e, 1) for e in page.elements if e.tag == "article" and titles[e]))
+    lineage = _lineage(headline)
+    over_headline, over_article = set(lineage), set(dropwhile(lambda element: element.tag != "article", lineage))
 
     def wraps(element: Element) -> bool:
         share = prose[element] / max(prose[page.elements[0]], 1)
         if element.tag == "form" and share > 0.9 and prose[element] >= rules.long_length:
             return True
-        return bool(mains[element] or articles[element] and share > 0.2 or titles[element] and share > 0.5)
-
-    furniture = _within(page, lambda element: element.furniture and not wraps(element))
-    landmarks = _within(page, lambda element: element.tag in ("article", "main") and element not in furniture)
-    own_headers = {e for e in landmarks if e.tag == "header" and e.parent not in furniture}
-    return furniture - {element for element in furniture if element.tag in HEADINGS and element.parent in own_headers}
-
-
-def _article(page: Page, blocks: list[Block]) -> tuple[set[Element], bool]:
-    """The elements of the article, and whether the page marks it as such. If not, it is where most text stands."""
-    sizes = _totals(page, ((block.element, _unlinked(block)) for block in blocks))
-    titles = _totals(page, ((block.element, 1) for block in blocks if block.element.tag == "h1"))
-    for tag in ("article", "main"):
+        return element in mains or element in over_article or element in over_headline and share > 0.5
+
+    furniture = _within(page, lambda element: bool(element.furniture) and not wraps(element))
+    # An article may have a header of its own. The site's header stands directly in the page, or holds its menu.
+    covers = [element for element in lineage if element in furniture]
+    if covers and all(element.furniture <= {"header"} for element in covers):
+        header = _within(page, lambda element: element is covers[-1])
+        has_links = any(block.link_density for block in page.blocks if block.element in header)
+        if any(element.tag in _LANDMARKS for element in lineage) or not (has_links or covers[-1].parent.tag in _PAGE):
+            furniture.remove(headline)
+    return furniture
+
+
+def _article(
+    page: Page, blocks: list[Block], headline: Element | None, rules: BlockRules
+) -> tuple[set[Element], set[Element]]:
+    """The elements that may belong to the article, and those that are taken to.
+
+    If the page does not mark its article, the former are found around the headline, and the latter where most of
+    their text stands.
+    """
+    root, lineage = page.elements[0], _lineage(headline)
+    sizes, titled = _totals(page, ((block.element, _unlinked(block)) for block in blocks)), set(lineage)
+    for tag in _LANDMARKS:
         marked = [element for element in page.elements if element.tag == tag and sizes[element]]
-        best = max(marked, key=lambda element: (titles[element] > 0, sizes[element]), default=None)
-        if best and (titles[best] or tag == "main" or 4 * sizes[best] >= sizes[page.elements[0]]):
-            return _within(page, lambda element: element is best), True
-
-    kinds = Counter()
+        best = max(marked, key=lambda element: (element in titled, sizes[element]), default=None)
+        if best and (best in titled or tag == "main" or 4 * sizes[best] >= sizes[root]):
+            article = _within(page, lambda element: element in (best, headline))
+            return article, article
+
+    enough = sizes[headline] + min(sizes[root] / 6, 2 * rules.long_length)
+    anchor = next((element for element in lineage if sizes[element] > enough), root) if sizes[headline] else root
+    scope, kinds = _within(page, lambda element: element is anchor), Counter()
     for block in blocks:
-        kinds[_kind(block.element)] += _unlinked(block)
+        if block.element in scope:
+            kinds[_kind(block.element)] += _unlinked(block)
     if not any(kinds.values()):
-        return set(), False
+        return scope, set()
     kind = max(kinds, key=kinds.get)
-    around = _within(page, lambda element: element is kind[0])
-    return {e for e in page.elements if _kind(e) == kind or e in around and (e.tag in TEXT_TAGS or e.furniture)}, False
+    around = _within(page, lambda element: element is kind[0] or element is headline)
+    return scope, {e for e in scope if _kind(e) == kind or e in around and (e.tag in TEXT_TAGS or e.furniture)}
+
+
+def _lineage(element: Element | None) -> list[Element]:
+    """An element and all that it stands in, from the inside out."""
+    found = []
+    while element:
+        found.append(element)
+        element = element.parent
+    return found
 
 
 def _kind(element: Element) -> tuple:

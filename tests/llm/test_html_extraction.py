@@ -26,6 +26,10 @@ LAYOUTS = {
     "title in a header": "<article>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1>By us</header>"),
     "teasers": f"<article><p>{OTHER[:60]}</article>{LINKS}<div>{BODY}</div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
+    "nameless comments": f'<div class="c1">{OTHER}</div>{LINKS}<div class="c2">{BODY}</div><div class="c3">'
+    + f'<div class="c4">{OTHER}</div>' * 4,
+    "title above the text": f"<title>Title - Site</title><div><h1>Site</h1>{LINKS}</div><div>{OTHER}</div><div>"
+    + BODY.replace("<h1>Title</h1>", '<div class="post-header"><h2>Title</h2></div><div>'),
     "unclosed menu": f"<nav>{LINKS}<article>{BODY}</article>",
 }
 
@@ -52,6 +56,12 @@ def test_short_blocks_follow_their_decided_neighbours():
     assert main_text("".join(parts)) == f"{FIRST}\nBetween\n{SECOND}"
 
 
+def test_the_name_of_the_site_is_no_headline():
+    for banner in ("<header><h1>Site</h1></header>", f'<div><div id="header"><h1>Site</h1>{LINKS}</div>'):
+        for tag in ("article", "div"):
+            assert main_text(f"{banner}<{tag}><p>{FIRST}<p>End.</{tag}>") == f"{FIRST}\nEnd."
+
+
 def test_a_language_without_listed_stop_words():
     russian = prose(60, 1, "ru")
     assert main_text(f"{LINKS}<div><p>{russian}</div><div><p>{russian}</div>{LINKS}") == f"{russian}\n{russian}"
