@@ -6,7 +6,6 @@ The sources stay in Spark, so there may be any number of them, and no source is
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ from coverlake.sources.scratch import materialize, write_aside
 
 Weights = DataFrame | Mapping[str | None, float]
 
-# A draw has 63 bits. The end of a fractional epoch is found in its leading 7 bits, then 14, 21 and all of them.
-_SHIFTS = (56, 49, 42, 0)
+# A draw has 63 bits. The end of a fractional epoch is found in its leading 9 bits, then 18, then all of them.
+_SHIFTS = (54, 45, 0)
 
 
 def plan_mix(
@@ -115,15 +114,17 @@ def _water_fill(pools: DataFrame, share: float, max_epochs: int) -> DataFrame:
 
 def _last_draws(draws: DataFrame, pools: DataFrame) -> DataFrame:
     """The ``last_draw`` of each source's fractional epoch, found by narrowing the range of draws that holds it."""
-    found = pools.selectExpr("pool", "0L AS range", "target - epochs * source_size AS wanted")
+    found = pools.selectExpr("pool", "target - epochs * source_size AS wanted")
     before = F.sum("size").over(Window.partitionBy("pool").orderBy("range")) - F.col("size")
-    for wide, narrow in pairwise((63, *_SHIFTS)):
-        inside = draws.withColumn("range", F.shiftright("draw", wide))
+    for shift in _SHIFTS:
+        draws = draws.withColumn("range", F.shiftright("draw", shift))
         found = materialize(
-            lookup(inside, found.select("pool", "range", "wanted"), ["pool", "range"])
-            .groupBy("pool", "wanted", F.shiftright("draw", narrow).alias("range"))
+            draws.groupBy("pool", "range")
             .agg(F.sum("size").alias("size"))
+            .join(found.select("pool", "wanted"), "pool")
             .withColumn("wanted", F.col("wanted") - before)
             .where("wanted > 0 AND wanted <= size")
         )
+        if shift:
+            draws = materialize(lookup(draws, found, ["pool", "range"], "left_semi"))
     return found.selectExpr("pool", "IF(2 * wanted >= size, range, range - 1) AS last_draw")
