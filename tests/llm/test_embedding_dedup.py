@@ -31,9 +31,9 @@ def test_sample_matches_all_pairs(spark, sample_folder):
     assert bag(queries.near_duplicate_embeddings(spark, sample_folder)) == brute_force(rows)
 
 
-@pytest.mark.parametrize(("method", "divided"), [(Projections(tile_rows=100), False), (Projections(tile_rows=12), True)])
-def test_chains_at_the_threshold_and_a_crowd(method, divided, many_tasks):
-    draw = np.random.default_rng(2)
+@pytest.mark.parametrize(("tile_rows", "divided"), [(100, False), (12, True)])
+def test_chains_at_the_threshold_and_a_crowd(tile_rows, divided, many_tasks):
+    draw, method = np.random.default_rng(2), Projections(tile_rows=tile_rows)
     vectors = [draw.standard_normal(32)]
     for step in range(480):
         vectors.append(turned(vectors[-1], (0.9301, 0.9301, 0.9299, 0.0)[step % 4], draw))

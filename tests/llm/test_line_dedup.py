@@ -40,7 +40,7 @@ def test_odd_rows(many_tasks):
 
 
 def test_a_higher_threshold_without_a_keeper():
-    texts = ["in all of the three\nin only two of them", "in only two of them\nin all of the three", "in all of the three"]
+    texts = ["in all three\nin only two of them", "in only two of them\nin all three", "in all three"]
     result = drop_repeated_lines(documents(texts), min_documents=3, keep_first=False)
     assert bag(result, "text") == {"in only two of them": 2, "": 1}
 

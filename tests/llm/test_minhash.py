@@ -71,7 +71,7 @@ def test_densified_signatures_estimate_the_similarity(union):
 
 def test_odd_rows_and_other_columns():
     long = words(200_000, 6)
-    rows = [(0, None), (1, ""), (2, " \n"), (3, "Two\tWords"), (4, "two words "), (4, "two words "), (None, "TWO WORDS")]
+    rows = [(0, None), (1, ""), (2, " \n"), (3, "Two\tWords"), *[(4, "two words ")] * 2, (None, "TWO WORDS")]
     rows += [(5, "Élan"), (6, "élan"), (6, "élan"), (7, " ".join(long)), (8, " ".join(["new"] * 9000 + long[9000:]))]
     rows = with_clashing_columns(documents(rows))
     groups = near_duplicate_groups(rows).collect()

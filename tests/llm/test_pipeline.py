@@ -29,7 +29,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
         outputs.append(docs := spark.read.parquet(str(tmp_path / name)))
     ids = [bag(output, "doc_id") for output in (first, *outputs)]
 
-    assert [before - after for before, after in zip(ids, ids[1:4])] == [{20: 1, 21: 1, 22: 1}, {25: 1}, {26: 1, None: 1}]
+    assert [given - kept for given, kept in zip(ids, ids[1:4])] == [{20: 1, 21: 1, 22: 1}, {25: 1}, {26: 1, None: 1}]
     assert bag(outputs[1].where("doc_id = 24"), "text") == {prose(30, 24, "de"): 1}
     assert outputs[1].where("NOT n_chars <=> length(text)").isEmpty()
     assert [ids[4][own] for own in (23, 24, None)] == [3, 3, 3]

@@ -20,7 +20,7 @@ def brute_force(asked, rows, k):
 
 
 def search(asked, rows, k, **options):
-    result = top_k(with_clashing_columns(frame(SCHEMA, asked)), with_clashing_columns(frame(SCHEMA, rows)), k, **options)
+    result = top_k(*(with_clashing_columns(frame(SCHEMA, side)) for side in (asked, rows)), k, **options)
     return sorted(map(tuple, result.collect()))
 
 
