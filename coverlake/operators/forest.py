@@ -20,9 +20,8 @@ from coverlake.sources.scratch import materialize
 # MLlib does the bookkeeping for all nodes of a forest on one thread. Trees are independent, so several small
 # forests ("groves") fitted side by side make the same model in a third of the time.
 _TREES_PER_GROVE = 25
-# Every partition sends its own statistics for every node, so partitions grow in size as well as in number.
-_SMALLEST_PARTITION_ROWS = 10_000
-_LARGEST_PARTITION_ROWS = 1_000_000
+# Every partition sends its own statistics for every node, which smaller ones would spend most of their time on.
+_PARTITION_ROWS = 20_000
 # Labels are multiples of 1 / this. Their sums are then exact, and tied splits fall the same way in every run.
 _LABEL_STEPS = 1024
 
@@ -87,7 +86,7 @@ def fit_forest(
     laid_out = (
         rows.groupBy(*predictors, label)
         .agg(F.expr("DOUBLE(count(*)) AS _weight"))
-        .repartition(_partitions_for(count), *predictors, "_label")
+        .repartition(math.ceil(count / _PARTITION_ROWS), *predictors, "_label")
         .sortWithinPartitions(*predictors, "_label")
     )
     assembled = VectorAssembler(inputCols=list(predictors), outputCol="_features").transform(laid_out)
@@ -109,7 +108,3 @@ def fit_forest(
 
     fits = [partial(fit_grove, first_tree) for first_tree in range(0, settings.trees, _TREES_PER_GROVE)]
     return Forest(predictors, together(rows.sparkSession, *fits), centre, lowest, highest)
-
-
-def _partitions_for(rows: int) -> int:
-    return math.ceil(max(math.sqrt(rows / _SMALLEST_PARTITION_ROWS), rows / _LARGEST_PARTITION_ROWS))

@@ -1,7 +1,8 @@
 """K-means with restarts, where every start and every k share the same passes over the data.
 
-MLlib has no restarts, and running it once for each start and k would read the data hundreds of times. Here
-the starts are seeded on a small weighted summary of the points, as MLlib seeds on its candidates. Lloyd's
+MLlib has no restarts, and running it once for each start and k would read the data hundreds of times. Here all
+starts are seeded together by k-means|| (Bahmani et al., "Scalable k-means++", 2012): a few passes over all points draw
+candidates by their squared distance from the earlier ones, so that even a tiny distant group gets some. Lloyd's
 iteration then runs over all points, for all starts at once, and only the sums per cluster come back.
 """
 
@@ -26,13 +27,16 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A start has settled when the squared moves of its centres add up to ``tolerance`` or less."""
+    """A start has settled when the squared moves of its centres add up to ``tolerance`` or less.
+
+    Each of the ``seeding_rounds`` draws two candidates for every centre of every start.
+    """
 
     starts: int = 10
     max_passes: int = 300
     tolerance: float = 1e-20
     seed: int = 42
-    seeding_points: int = 512
+    seeding_rounds: int = 3
 
 
 @dataclass(frozen=True)
@@ -69,11 +73,11 @@ def fit_kmeans(
     read twice, and their order and partitioning have no effect.
     """
     scaler = Scaler.fit(rows, columns)
-    points = _weighted_points(rows, scaler, settings.seed)
-    summary, weights = _seeding_summary(points, settings.seeding_points)
+    points, ks = _weighted_points(rows, scaler), set(ks)
+    candidates, weights = _candidates(points, len(columns), 2 * max(ks, default=0) * settings.starts, settings)
     starts = [
-        _seed(summary, weights, k, np.random.default_rng([settings.seed, k, start]), settings.max_passes)
-        for k in sorted({min(k, len(summary)) for k in ks} - {0})
+        _seed(candidates, weights, k, np.random.default_rng([settings.seed, k, start]), settings.max_passes)
+        for k in sorted({min(k, len(candidates)) for k in ks} - {0})
         for start in range(settings.starts)
     ]
 
@@ -96,23 +100,37 @@ def fit_kmeans(
     return {len(fits[start].centres): fits[start] for start in ranked}
 
 
-def _weighted_points(rows: DataFrame, scaler: Scaler, seed: int) -> DataFrame:
-    """Each distinct point once, with its number of rows as ``weight`` and a random ``priority`` that grows with it."""
-    uniform = f"(pmod(xxhash64({seed}, {', '.join(scaler.columns)}), {2**53}) + 1) / {2**53}D"
+def _weighted_points(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """Each distinct point once, with its number of rows as ``weight`` and a ``key`` that seeds its random draws."""
     distinct = rows.groupBy(*scaler.columns).agg(F.expr("DOUBLE(count(*)) AS weight"))
     point = f"array({', '.join(scaler.z_sql())}) AS point"
-    return materialize(distinct.selectExpr(point, "weight", f"weight / ({uniform}) AS priority"))
+    return materialize(distinct.selectExpr(point, "weight", f"xxhash64({', '.join(scaler.columns)}) AS key"))
+
+
+def _candidates(points: DataFrame, width: int, draws: int, settings: KMeansSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate centres, and for each the weight of all points to which it is the nearest."""
+    found = np.empty((0, width))
+    for step in range(settings.seeding_rounds):
+        # In a race with exponential times, each point's chance is in proportion to its odds.
+        time = F.expr(f"-ln((pmod(xxhash64({settings.seed}, {step}, key), {2**53}) + 1) / {2**53}D) / odds")
+        entrants = points.mapInArrow(partial(_draw_odds, found), "point ARRAY<DOUBLE>, key BIGINT, odds DOUBLE")
+        found = np.vstack([found, *(row.point for row in entrants.where("odds > 0").orderBy(time).take(draws))])
+    return found, _one_pass(points, {0: found})[0][:, 0] if len(found) else np.empty(0)
 
 
-def _seeding_summary(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points, weighted to stand for all: priority sampling (Duffield, Lund and Thorup, 2007)."""
-    top = points.orderBy(F.desc("priority")).take(size + 1)
-    floor = top.pop().priority if len(top) > size else 0.0
-    return np.array([row.point for row in top]), np.array([max(row.weight, floor) for row in top])
+def _draw_odds(found: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weight times squared distance from the nearest candidate. The first round favours points far from the mean."""
+    for batch in batches:
+        points = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        if len(found):
+            gaps = ((points - found[_nearest(points, found)]) ** 2).sum(axis=1)
+        else:
+            gaps = (points**2).sum(axis=1) + points.shape[1]
+        yield pa.record_batch({"point": batch["point"], "key": batch["key"], "odds": batch["weight"].to_numpy() * gaps})
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, passes: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then settled on the summary to save passes over the data."""
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), settled on the candidates to save passes over the data."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     gaps = ((points - points[chosen[0]]) ** 2).sum(axis=1)
     while len(chosen) < k:
@@ -154,13 +172,17 @@ def _partition_sums(starts: dict[int, np.ndarray], batches: Iterator[pa.RecordBa
 
 def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A row for each centre, summed over its nearest points: weight, coordinates, and squared distance to it."""
-    nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    nearest = _nearest(points, centres)
     offsets = points - centres[nearest]
     membership = (nearest == np.arange(len(centres))[:, None]) * weights
     squared = np.einsum("ij,ij->i", offsets, offsets)
     return np.column_stack([membership.sum(axis=1), membership @ points, membership @ squared])
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+
+
 def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The mean of each cluster. An empty one keeps its centre."""
     return np.divide(sums[:, 1:-1], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)

@@ -8,7 +8,7 @@ from coverlake.operators.forest import ForestSettings, fit_forest
 from coverlake.operators.kmeans import KMeansSettings, fit_kmeans
 from coverlake.operators.linear import fit_linear
 from coverlake.operators.scaling import Scaler
-from tests.brute_force import least_squares, r2, within_squares, z_scores
+from tests.brute_force import least_squares, least_within_squares, r2, within_squares, z_scores
 from tests.support import bag, frame
 
 
@@ -105,11 +105,25 @@ def test_kmeans_counts_all_points_though_it_is_seeded_on_few(many_tasks):
     # A third of all rows are copies of a single point.
     points, planted = np.vstack([points, [[9.0, 9.0]] * 300]), np.append(planted, [3] * 300)
     rows = matrix_frame(np.column_stack([points, planted]), ["a", "b", "planted"])
-    clustering = fit_kmeans(rows, ["a", "b"], [4], KMeansSettings(seeding_points=24))[4]
+    clustering = fit_kmeans(rows, ["a", "b"], [4], KMeansSettings(starts=2))[4]
     assert sorted(bag(clustering.assign(rows, "found"), "planted", "found").values()) == [200, 200, 200, 300]
     assert clustering.inertia == pytest.approx(within_squares(z_scores(points), planted))
 
 
+@pytest.mark.parametrize(("seed", "extreme"), [(1, 12), (2, 12), (3, 12), (4, 5), (5, 2)])
+def test_kmeans_finds_a_tiny_distant_group_among_thousands(seed, extreme):
+    random, names = np.random.default_rng(seed), list("abcdefghij")
+    points = 15 + 4 * random.normal(size=(7400, 1)) + random.normal(size=(7400, 10))
+    points[:extreme] = random.uniform(90, 100, (extreme, 10))
+    rows = matrix_frame(points, names)
+    clustering = fit_kmeans(rows, names, [4], KMeansSettings(tolerance=1e-4))[4]
+    found = np.array(clustering.assign(rows, "cluster").collect())
+    scaled, labels = z_scores(found[:, :-1]), found[:, -1]
+    assert within_squares(scaled, labels) <= 1.05 * least_within_squares(scaled, 4)
+    means = np.array([scaled[labels == cluster].mean(axis=0) for cluster in range(4)])
+    assert np.mean(((scaled[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels) >= 0.99
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [
