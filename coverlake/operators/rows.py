@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import lookup, union_all
 
 
 def all_present(columns: Iterable[str]) -> Column:
@@ -40,23 +40,35 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 def flag_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], among: Column, name: str) -> DataFrame:
     """Keep all rows, and add a flag for the one that ``first_per_key`` picks of those for which ``among`` is true.
 
-    One window over the key would put a hot key into one task. So the rows of a key first compete in heats, one for
-    each input partition, and only the winners of the heats meet in the final.
+    A count of the keys alone shows which of them repeat, and only their rows are ranked. One window over the key would
+    put a hot key into one task. So its rows first compete in heats, one for each input partition, and only the winners
+    of the heats meet in the final. The rows are read several times, so materialize them.
     """
+    competes = among.eqNullSafe(True)
+    entrants = rows.where(competes).withColumn("_entry", F.xxhash64(*keys))
+    repeated = entrants.groupBy("_entry").agg(F.count("*").alias("_rivals")).where("_rivals > 1")
+    heats = lookup(entrants.withColumn("_heat", F.spark_partition_id()), repeated, "_entry", "left_semi")
+
     order = map(F.asc_nulls_last, _full_order(rows, keys, order_by))
-    leads = F.row_number().over(Window.partitionBy(*keys, "_competes", "_heat").orderBy(*order)) == 1
-    heats = rows.withColumns({"_competes": among, "_heat": F.spark_partition_id()})
-    final = heats.withColumn("_heat", F.when(F.col("_competes") & leads, None).otherwise(F.col("_heat")))
-    return final.select(*rows.columns, (F.isnull("_heat") & leads).alias(name))
+    leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
+    final = heats.withColumn("_heat", F.when(leads, None).otherwise(F.col("_heat")))
+    parts = [
+        (final, F.isnull("_heat") & leads),
+        (lookup(entrants, repeated, "_entry", "left_anti"), F.lit(True)),
+        (rows.where(~competes), F.lit(False)),
+    ]
+    return union_all(part.select(*rows.columns, flag.alias(name)) for part, flag in parts)
 
 
 def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. Join a batch to these rather than to a whole large table.
+    """The stored rows whose key, null or not, occurs in the batch. Join it to these, not to a whole large table.
 
     An outer or anti join cannot broadcast the batch, and so would shuffle the table. This semi join can, whenever
     Spark finds the batch's keys small enough, and then the table is only scanned.
     """
-    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = batch.select(*keys).distinct().toDF(*(f"_wanted_{key}" for key in keys))
+    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(keys, wanted.columns, strict=True)]
+    return stored.join(wanted, equal, "left_semi")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Raw inputs: counties, the six extracts, the three public-health feeds, applications and lake files.
+"""Raw inputs: counties, the six extracts, the three public-health feeds, applications, plans and lake files.
 
 ``NOT NULL``, lengths, labels and keys state what the warehouse asks of a value. Raw rows break all of
 them, and the quality jobs report where.
@@ -121,6 +121,13 @@ APPLICATIONS = Table(
     key=["application_id"],
 )
 
+PLAN_LIST = Table(
+    "plan_list",
+    """plan_id BIGINT NOT NULL, plan_name VARCHAR(60) NOT NULL, plan_code VARCHAR(20) NOT NULL,
+    series_name VARCHAR(60) NOT NULL""",
+    key=["plan_id"],
+)
+
 LAKE_ASSET = Table(
     "lake_asset",
     """asset_id BIGINT NOT NULL, asset_class STRING NOT NULL, source_id BIGINT, source_name STRING NOT NULL,

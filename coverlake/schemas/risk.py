@@ -31,6 +31,9 @@ COUNTY_RISK_TIER = Table(
     key=["county_fips"],
 )
 
+# The tiers that the published ones replaced.
+PRIOR_COUNTY_RISK_TIER = Table("prior_county_risk_tier", COUNTY_RISK_TIER.ddl, key=["county_fips"])
+
 # Held-out scores of every retrained forest, so that drift shows from one refresh to the next.
 FOREST_SCORE = Table(
     "forest_score",

@@ -78,6 +78,12 @@ class Table:
     def unique_keys(self) -> list[Sequence[str]]:
         return [key for key in ([self.identity] if self.identity else [], self.key) if key]
 
+    @property
+    def row_key(self) -> list[str]:
+        """The columns that a row keeps through all its revisions."""
+        own = [self.identity] if self.identity else self.key
+        return list(dict.fromkeys(filter(None, [*own, self.partition_by])))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns in their types. One that is left out takes its default, or null."""
         if self.ddl is None:

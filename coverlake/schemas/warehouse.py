@@ -79,10 +79,10 @@ PRODUCT_PLAN = Table(
     "product_plan",
     """plan_id BIGINT NOT NULL, product_id BIGINT NOT NULL, series_name VARCHAR(60) NOT NULL,
     plan_name VARCHAR(60) NOT NULL, plan_code VARCHAR(20), description VARCHAR(200),
-    ratebook_location_code VARCHAR(20)""",
+    ratebook_location_code VARCHAR(20), is_listed BOOLEAN NOT NULL""",
     identity="plan_id",
-    key=["product_id", "plan_name"],
     foreign_keys=[ForeignKey("product", ["product_id"])],
+    defaults={"is_listed": "false"},
 )
 
 PRODUCT_RIDER = Table(
@@ -159,6 +159,13 @@ ISSUED_APPLICATION = Table(
     foreign_keys=[_TO_MEMBER, _TO_CONTRACT],
 )
 
+# Approved applications that got no policy, because the plan that they chose was not on the list at the time.
+UNLISTED_PLAN_APPLICATION = Table(
+    "unlisted_plan_application",
+    "application_id BIGINT NOT NULL, plan_id BIGINT NOT NULL, submitted_at TIMESTAMP_NTZ NOT NULL",
+    key=["application_id"],
+)
+
 # The last four columns trace a claim to its submission, so that a late one can be ranked against it.
 CLAIM = Table(
     "claim",
@@ -214,7 +221,7 @@ CLINICAL_OBSERVATION = Table(
     """observation_id BIGINT NOT NULL, member_id BIGINT NOT NULL, observed_at TIMESTAMP_NTZ NOT NULL,
     code_system STRING, code VARCHAR(20), display_name VARCHAR(120), value_numeric DECIMAL(14,4),
     value_text VARCHAR(200), unit VARCHAR(30), is_abnormal BOOLEAN, source_system VARCHAR(60),
-    storage_uri VARCHAR(600)""",
+    storage_uri VARCHAR(600), is_current BOOLEAN""",
     identity="observation_id",
     key=["member_id", "storage_uri", "code", "value_numeric", "unit", "is_abnormal"],
     foreign_keys=[_TO_MEMBER],
@@ -230,13 +237,15 @@ DATA_SOURCE_CATALOG = Table(
     defaults={"lake_zone": "'bronze'", "contains_phi": "false", "quality_status": "'RAW'"},
 )
 
+# The last three columns are what the file itself names, so that it can be linked to a member or claim that comes later.
 UNSTRUCTURED_ASSET = Table(
     "unstructured_asset",
     """asset_id BIGINT NOT NULL, asset_class STRING NOT NULL, source_id BIGINT NOT NULL, member_id BIGINT,
     contract_id BIGINT, claim_id BIGINT, service_year SMALLINT, storage_uri VARCHAR(600) NOT NULL,
     media_type VARCHAR(60), byte_size BIGINT, checksum_sha256 VARCHAR(64), captured_at TIMESTAMP_NTZ,
     ingested_at TIMESTAMP_NTZ NOT NULL, retention_class VARCHAR(20) NOT NULL, contains_phi BOOLEAN NOT NULL,
-    lineage_batch_id VARCHAR(60), parsed_data VARIANT""",
+    lineage_batch_id VARCHAR(60), parsed_data VARIANT, source_patient_id STRING, source_claim_id STRING,
+    source_service_year SMALLINT""",
     key=["asset_id"],
     foreign_keys=[ForeignKey("data_source_catalog", ["source_id"]), _TO_MEMBER, _TO_CONTRACT, _TO_CLAIM],
     defaults={"ingested_at": "localtimestamp()", "retention_class": "'STANDARD'", "contains_phi": "false"},
@@ -267,6 +276,7 @@ ALL_TABLES = (
     CONTRACT_BENEFIT,
     CONTRACT_PREMIUM,
     ISSUED_APPLICATION,
+    UNLISTED_PLAN_APPLICATION,
     CLAIM_LINE,
     CLINICAL_OBSERVATION,
     DATA_SOURCE_CATALOG,

@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Every write is an ordinary ``DataFrame.write.parquet`` into a new folder. A small JSON file then lists the
-folders that make up each table, less any files that an upsert has superseded, and readers see only those::
+folders that make up each table, and readers see only those::
 
     <root>/claim/write_id=<id>/service_year=2025/part-....parquet
     <root>/_commits/0000000007.json
@@ -25,17 +25,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from coverlake.operators.rows import not_stored
+from coverlake.operators.rows import not_stored, stored_matches, without_conflicts
 from coverlake.schemas import Table
 from coverlake.sources.files import Files
 from coverlake.sources.literals import empty_frame
-from coverlake.sources.scratch import new_folder
+from coverlake.sources.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 _WRITE_ID = "write_id"
-_FILE_NAME = f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1)"
-_NEVER_WRITTEN = {"schema": None, "folders": [], "superseded": [], "last_key": 0}
+_NEVER_WRITTEN = {"schema": None, "folders": [], "revisions": [], "last_key": 0}
 
 
 class ConcurrentChange(RuntimeError):
@@ -52,8 +51,16 @@ class Snapshot:
         self._progress: dict[str, int] = dict(state["progress"])
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. A declared table that was never written is empty."""
-        return self._scan(table, self.folders(table))
+        """The table's rows, each in its latest revision. A declared table that was never written is empty."""
+        folders, revisions = self.folders(table), self._entry(table)["revisions"]
+        rows = self._scan(table, [folder for folder in folders if _write_id(folder) not in revisions])
+        if not (revised := [folder for folder in folders if _write_id(folder) in revisions]):
+            return rows
+        newest = F.max_by(F.struct(*rows.columns), F.array_position(F.lit(revisions), F.col(_WRITE_ID)))
+        versions = self._scan(table, revised, _WRITE_ID)
+        latest = versions.groupBy(*table.row_key).agg(newest.alias("_row"))
+        latest = latest.select([name if name in table.row_key else f"_row.{name}" for name in rows.columns])
+        return latest.unionByName(rows.join(versions, table.row_key, "left_anti"))
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -74,7 +81,6 @@ class Snapshot:
         return self._tables.get(table.name, _NEVER_WRITTEN)
 
     def _scan(self, table: Table, folders: Sequence[str], *extra: str) -> DataFrame:
-        """The current rows in some of the table's folders. A filter on ``_FILE_NAME`` skips files unopened."""
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"]) if entry["schema"] else table.schema
         if not folders:
@@ -82,8 +88,6 @@ class Snapshot:
         base = f"{self.store.root}/{table.name}"
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
         rows = reader.option("basePath", base).parquet(*[f"{base}/{folder}" for folder in folders])
-        if entry["superseded"]:
-            rows = rows.where(~F.expr(_FILE_NAME).isin(entry["superseded"]))
         return rows.selectExpr(*schema.names, *extra)
 
 
@@ -107,9 +111,18 @@ class Transaction(Snapshot):
         """
         return self._write(table, rows, keep=self.folders(table))
 
-    def insert_absent(self, table: Table, rows: DataFrame, order_by: str | None = None) -> int:
-        """Add those of the rows, one for each natural key, whose key is not stored yet, and return their number."""
-        new = not_stored(rows, self.read(table), table.key)
+    def insert_absent(
+        self, table: Table, rows: DataFrame, order_by: str | None = None, *, as_unique_key: bool = False
+    ) -> int:
+        """Add those of the rows, one for each natural key, whose key is not stored yet, and return their number.
+
+        With ``as_unique_key`` the rules of SQL hold: keys may repeat among the rows, and one with a null is always new.
+        """
+        stored = self.read(table)
+        if self.folders(table):
+            rows = materialize(table.conform(rows))
+            stored = stored_matches(stored, rows, table.key)
+        new = (without_conflicts if as_unique_key else not_stored)(rows, stored, table.key)
         return self.append(table, new.orderBy(order_by) if order_by else new)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -122,21 +135,17 @@ class Transaction(Snapshot):
         others = [folder for folder in self.folders(table) if not unquote(folder).endswith(name)]
         return self._write(table, rows.where(F.col(table.partition_by) == value), keep=others)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, each in place of the stored row with its natural key, if there is one.
+    def upsert(self, table: Table, rows: DataFrame) -> int:
+        """Append rows that readers take in place of any earlier ones with their ``row_key``, and return their number.
 
-        Only the files that hold such a row are superseded, and their other rows written again.
+        Nothing stored is read or rewritten. ``TableStore.compact`` folds such revisions in.
         """
-        earlier = self.folders(table)
-        if not self.append(table, rows) or not earlier:
-            return
-        keys = self._scan(table, self.folders(table)[len(earlier) :]).select(*table.key)
-        stored = self._scan(table, earlier, f"{_FILE_NAME} AS _file")
-        files = [name for (name,) in stored.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()]
-        if files:
-            self.append(table, stored.where(F.col("_file").isin(files)).join(keys, keys.columns, "left_anti"))
+        earlier = len(self.folders(table))
+        count = self.append(table, rows)
+        if count and earlier:
             entry = self._entry(table)
-            self._tables[table.name] = {**entry, "superseded": [*entry["superseded"], *files]}
+            self._tables[table.name] = {**entry, "revisions": [*entry["revisions"], _write_id(entry["folders"][-1])]}
+        return count
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this transaction holds a stream's micro-batch, so that a replay of it can be skipped."""
@@ -144,6 +153,9 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> int:
         rows = table.conform(rows)
+        if table.partition_by:
+            # Otherwise every task would write a file to every partition. Spark splits the large partitions again.
+            rows = rows.hint("rebalance", table.partition_by)
         last_key = self.last_key(table)
         metrics = [F.expr("count(*) AS row_count")]
         if table.identity:
@@ -156,7 +168,7 @@ class Transaction(Snapshot):
         self._tables[table.name] = {
             "schema": None if table.ddl else rows.schema.jsonValue(),
             "folders": [*keep, *(folders if seen["row_count"] else [])],
-            "superseded": self._entry(table)["superseded"] if keep else [],
+            "revisions": self._entry(table)["revisions"] if keep else [],
             "last_key": max(last_key, seen.get("last_key") or 0),
         }
         log.info("%s: wrote %d rows", table.name, seen["row_count"])
@@ -211,8 +223,10 @@ class TableStore:
             return transaction.replace(table, rows)
 
     def compact(self, table: Table) -> int:
-        """Write a table anew in files of even size, after a stream has added many small ones. Keys stay as they are."""
-        return self.replace(table, self.read(table).hint("rebalance", *filter(None, [table.partition_by])))
+        """Write a table anew, in files of even size and with its revisions folded in. Keys stay as they are."""
+        with self.transaction() as transaction:
+            rows = transaction.read(table)
+            return transaction.replace(table, rows if table.partition_by else rows.hint("rebalance"))
 
     def write_folder(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new folder that no reader sees yet, and return it or its partitions."""
@@ -256,3 +270,7 @@ class TableStore:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
+
+
+def _write_id(folder: str) -> str:
+    return folder.removeprefix(f"{_WRITE_ID}=").partition("/")[0]

@@ -11,8 +11,9 @@ from coverlake.operators.rows import sort_key
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.schemas.inputs import STG_CLAIM
-from coverlake.schemas.warehouse import CLAIM, QUARANTINE
+from coverlake.schemas.warehouse import CLAIM, CONTRACT_PARTY, MEMBER, QUARANTINE
 from coverlake.session import together
+from coverlake.sources.scratch import materialize, write_aside
 from coverlake.sources.store import TableStore, Transaction
 from coverlake.streaming.batches import store_batches
 
@@ -24,30 +25,35 @@ def load_continuously(
 
     The table ends up as a single load of all submissions would leave it, in whatever order they arrive.
     """
+    coverage: dict[tuple, DataFrame] = {}
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        merge_claims(transaction, batch, staged_providers)
+        version = (*transaction.folders(MEMBER), *transaction.folders(CONTRACT_PARTY))
+        if version not in coverage:
+            coverage.clear()
+            coverage[version] = write_aside(StoredBook(transaction).coverage, "coverage")
+        merge_claims(transaction, materialize(rules.judge_claims(batch, coverage[version])), staged_providers)
 
     return store_batches(claims, warehouse, "claim_load", write, every=every)
 
 
-def merge_claims(transaction: Transaction, batch: DataFrame, staged_providers: DataFrame) -> None:
+def merge_claims(transaction: Transaction, judged: DataFrame, staged_providers: DataFrame) -> None:
     """Insert new claims, and let a submission that ranks before the stored one take its place and its key.
 
-    Rows that cannot be loaded are added to the quarantine.
+    Rows that cannot be loaded are added to the quarantine. Only rows of the batch are written.
     """
     book = StoredBook(transaction)
-    judged = rules.judge_claims(batch, book.coverage)
     submission = sort_key(rules.SUBMISSION_ORDER)
-    stored = book.claims_among(batch).select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
+    stored = book.claims_among(judged).select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
     compared = rules.winning_claims(judged).join(stored, rules.CLAIM_KEY, "left")
     changes = compared.where(F.isnull("claim_id") | (submission < F.col("_stored"))).drop("_stored")
     linked = rules.with_provider(changes, staged_providers, book.providers.select("npi", "provider_id"))
-    rejected = rules.refused(judged).withColumn("load_name", F.lit("stream")).hint("rebalance")
+    rejected = rules.refused(judged).withColumn("load_name", F.lit("stream"))
 
     def store_changes() -> None:
         # Keys with gaps skip billions of values in every write, which an endless stream cannot afford.
         numbered = number_rows(linked, None, "_next_id", after=transaction.last_key(CLAIM))
-        transaction.upsert(CLAIM, numbered.withColumn("claim_id", F.coalesce("claim_id", "_next_id")))
+        transaction.append(CLAIM, numbered.where("claim_id IS NULL").withColumn("claim_id", F.col("_next_id")))
+        transaction.upsert(CLAIM, numbered.where("claim_id IS NOT NULL"))
 
     together(transaction.spark, store_changes, lambda: transaction.append(QUARANTINE[STG_CLAIM], rejected))

@@ -130,15 +130,14 @@ def test_claims_are_stored_in_the_order_of_their_members(spark, store):
         assert len(members) == 50 and members == sorted(members)
 
 
-def test_an_upsert_rewrites_only_the_file_with_the_replaced_row(spark, store):
-    stored = spark.range(0, 40, numPartitions=4).selectExpr("STRING(id) AS claim_number", "2025 AS service_year")
+def test_an_upsert_writes_only_its_own_rows_until_they_are_folded_in(spark, store):
+    stored = spark.range(0, 40, numPartitions=4).selectExpr("id AS claim_id", "2025 AS service_year")
     store.append(CLAIM, stored)
-    (old_file,) = bag(store.read(CLAIM).where("claim_number = '7'").select(F.input_file_name()))
-    with store.transaction() as transaction:
-        transaction.upsert(CLAIM, table_of(CLAIM, [{"claim_number": "7", "service_year": 2025, "status": "PAID"}]))
-        assert transaction.added(CLAIM).count() == 10
-    spoil([old_file])
-    assert bag(store.read(CLAIM), "status") == {"SUBMITTED": 39, "PAID": 1}
+    for status in ("DENIED", "PAID"):
+        with store.transaction() as transaction:
+            transaction.upsert(CLAIM, table_of(CLAIM, [{"claim_id": 7, "service_year": 2025, "status": status}]))
+            assert transaction.added(CLAIM).count() == 1
+        assert bag(store.read(CLAIM), "status") == {"SUBMITTED": 39, status: 1}
 
     before = bag(store.read(CLAIM))
     assert store.compact(CLAIM) == 40
