@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 Scalar = str | int | float | bool | None
 
 
-def parse_document(spark: SparkSession, text: str) -> Column:
-    """JSON text as a variant, or null unless the whole text is one valid value. Of repeated keys the last counts.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A set-up step for jobs on documents: in this session the last of repeated keys counts, and they are no error.
 
-    Spark has no per-call option for repeated keys, so this allows them in the session.
+    Spark has no such option for a single call.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_document(text: str) -> Column:
+    """JSON text as a variant, or null unless the whole text is one valid value. See ``allow_repeated_keys``."""
     # The parser stops after the first value and would accept any text behind it. Inside an array it must
     # read on, and finds the end mark in second place only if nothing else came between.
     end = uuid4().hex
@@ -51,6 +55,12 @@ def text_at(document: Column | str, path: str) -> Column:
     return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
 
 
+def flag_at(document: Column | str, path: str) -> Column:
+    """The ``true`` or ``false`` at the path. Any other JSON value gives null, ``"true"`` and ``1`` too."""
+    found = F.try_variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(found) == "BOOLEAN", found.cast("boolean"))
+
+
 def number_at(document: Column | str, path: str, data_type: str) -> Column:
     """The number at the path in the given type. Any other JSON value gives null, ``"1"`` and ``true`` too."""
     return F.to_json(F.try_variant_get(document, path, "variant")).try_cast(data_type)

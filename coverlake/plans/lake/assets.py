@@ -1,7 +1,7 @@
 """The warehouse's index of lake files, and the lab results that they hold.
 
 The files stay in the lake. The warehouse gets their metadata and extracted JSON, linked to members and claims.
-Like the load of the extracts, each step inserts only what is not stored yet.
+Each step writes only what is new or changed, and it does not matter whether documents or members come first.
 """
 
 from __future__ import annotations
@@ -9,38 +9,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.documents import has_value, number_at, parse_document, text_at
+from coverlake.functions.documents import allow_repeated_keys, flag_at, number_at, parse_document, text_at
 from coverlake.functions.identifiers import claim_number
 from coverlake.operators.joins import lookup
 from coverlake.operators.rows import not_stored
-from coverlake.plans.lake.fingerprints import fingerprint, usable
+from coverlake.plans.lake.fingerprints import DELIVERY_ORDER, fingerprint, usable
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.rules import CLAIM_KEY
 from coverlake.schemas.warehouse import CLINICAL_OBSERVATION, DATA_SOURCE_CATALOG, UNSTRUCTURED_ASSET
 from coverlake.session import together
+from coverlake.sources.scratch import materialize
 from coverlake.sources.store import TableStore
 
 # A file that names a patient or a claim holds protected health information, even if neither is known.
 _IS_PERSONAL = "source_patient_id IS NOT NULL OR source_claim_id IS NOT NULL"
+_HAS_OPEN_LINK = "isnull(member_id) AND isnotnull(source_patient_id) OR isnull(claim_id) AND isnotnull(source_claim_id)"
+_TEST = ["member_id", "storage_uri", "code"]
+_LINKS = ["member_id", "claim_id", "contract_id", "service_year"]
 
 
 def index_assets(assets: DataFrame, warehouse: TableStore) -> int:
     """Store every usable delivery, and catalog its source under the id that it carries. Returns the new deliveries.
 
-    A delivery whose patient or claim is not in the warehouse is stored without that link.
+    A delivery whose patient or claim is not in the warehouse is stored without that link, and gets it on the first
+    run after they have arrived. A source id that was registered by hand under another name is a ``ValueError``.
     """
+    allow_repeated_keys(warehouse.spark)
     with warehouse.transaction() as transaction:
         book = StoredBook(transaction)
-        sources = not_stored(_sources(assets), book.read(DATA_SOURCE_CATALOG), ["source_id"])
-        new = not_stored(fingerprint(usable(assets)), book.read(UNSTRUCTURED_ASSET), UNSTRUCTURED_ASSET.key)
-        owned = lookup(new, book.member_keys, "source_patient_id", "left").withColumn("claim_number", claim_number())
-        claims = book.claims_among(assets).select(*CLAIM_KEY, "claim_id", "contract_id")
-        described = lookup(owned, claims, CLAIM_KEY, "left").withColumns(
-            {
-                "service_year": F.when(F.isnotnull("claim_id"), F.col("service_year")),
-                "contains_phi": F.expr(_IS_PERSONAL),
-                "parsed_data": parse_document(warehouse.spark, "parsed_data"),
-            }
+        sources, stored = _new_sources(assets, book.read(DATA_SOURCE_CATALOG)), book.read(UNSTRUCTURED_ASSET)
+        if transaction.folders(UNSTRUCTURED_ASSET):
+            waiting = stored.where(_HAS_OPEN_LINK).withColumn("_before", F.struct(*_LINKS))
+            relinked = _linked(materialize(waiting.drop(*_LINKS)), book)
+            transaction.upsert(UNSTRUCTURED_ASSET, relinked.where(F.struct(*_LINKS) != F.col("_before")))
+
+        delivered = usable(assets).withColumnRenamed("service_year", "source_service_year")
+        described = _linked(not_stored(fingerprint(delivered), stored, UNSTRUCTURED_ASSET.key), book).withColumns(
+            {"contains_phi": F.expr(_IS_PERSONAL), "parsed_data": parse_document("parsed_data")}
         )
         added, _ = together(
             warehouse.spark,
@@ -53,26 +58,53 @@ def index_assets(assets: DataFrame, warehouse: TableStore) -> int:
 def record_lab_results(warehouse: TableStore) -> int:
     """Turn the named results in members' indexed documents into clinical observations, and return the new ones.
 
-    A result is dated by the first delivery that had it, so a redelivered document adds only what was edited.
+    A result is dated by the first delivery that had it, so a redelivered document adds only what was edited. Of a
+    test's values in one document, the one reported last ``is_current``. A flag that is not true or false is null.
     """
+    key = CLINICAL_OBSERVATION.key
     with warehouse.transaction() as transaction:
         documents = transaction.read(UNSTRUCTURED_ASSET).where("member_id IS NOT NULL")
-        each = F.explode(F.try_variant_get("parsed_data", "$.results", "array<variant>"))
-        results = documents.withColumn("result", each).withColumns(
+        each = F.posexplode(F.try_variant_get("parsed_data", "$.results", "array<variant>")).alias("place", "result")
+        results = documents.select("*", each).withColumns(
             {
                 "code": text_at("result", "$.test"),
                 "value_numeric": number_at("result", "$.value", "decimal(14,4)"),
                 "unit": text_at("result", "$.unit"),
-                "is_abnormal": has_value("result", "$.abnormal", True),
+                "is_abnormal": flag_at("result", "$.abnormal"),
             }
         )
-        repeats = results.where("code IS NOT NULL").groupBy(*CLINICAL_OBSERVATION.key)
-        return transaction.insert_absent(CLINICAL_OBSERVATION, repeats.agg(F.min("ingested_at").alias("observed_at")))
+        reports = [F.min("ingested_at").alias("observed_at"), F.max(F.struct(*DELIVERY_ORDER, "place")).alias("last")]
+        values = materialize(results.where("code IS NOT NULL").groupBy(*key).agg(*reports))
+        latest = values.groupBy(*_TEST).agg(F.max("last").alias("latest"))
+        values = lookup(values, latest, _TEST).withColumn("is_current", F.col("last") == F.col("latest"))
+
+        state = F.struct("observed_at", "is_current")
+        stored = transaction.read(CLINICAL_OBSERVATION)
+        stored = stored.select(F.struct(*key).alias("_key"), "observation_id", state.alias("_state"))
+        compared = values.join(stored, F.struct(*key) == F.col("_key"), "left")
+        changes = materialize(compared.where(~state.eqNullSafe(F.col("_state"))))
+        transaction.upsert(CLINICAL_OBSERVATION, changes.where("observation_id IS NOT NULL"))
+        return transaction.append(CLINICAL_OBSERVATION, changes.where("observation_id IS NULL"))
 
 
-def _sources(assets: DataFrame) -> DataFrame:
-    return (
-        assets.where("source_id IS NOT NULL")
+def _linked(assets: DataFrame, book: StoredBook) -> DataFrame:
+    dated = assets.withColumns({"claim_number": claim_number(), "service_year": F.col("source_service_year")})
+    claims = book.claims_among(dated).select(*CLAIM_KEY, "claim_id", "contract_id")
+    linked = lookup(lookup(dated, book.member_keys, "source_patient_id", "left"), claims, CLAIM_KEY, "left")
+    return linked.withColumn("service_year", F.when(F.isnotnull("claim_id"), F.col("service_year")))
+
+
+def _new_sources(assets: DataFrame, catalog: DataFrame) -> DataFrame:
+    by_hand = catalog.where("lake_path IS NOT NULL").selectExpr("source_id", "source_name AS registered")
+    sources = materialize(
+        lookup(assets.where("source_id IS NOT NULL"), by_hand, "source_id", "left")
         .groupBy("source_id")
-        .agg(F.min("source_name").alias("source_name"), F.bool_or(F.expr(_IS_PERSONAL)).alias("contains_phi"))
+        .agg(
+            F.min("source_name").alias("source_name"),
+            F.bool_or(F.expr(_IS_PERSONAL)).alias("contains_phi"),
+            F.bool_or(F.col("source_name") == F.col("registered")).alias("agrees"),
+        )
     )
+    if clash := sources.where("NOT agrees").first():
+        raise ValueError(f"source {clash.source_id} is {clash.source_name!r} in the lake, but not in the catalog")
+    return not_stored(sources, catalog, ["source_id"])

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.joins import union_all
-from coverlake.operators.rows import not_stored
 from coverlake.schemas.inputs import FEEDS
 from coverlake.schemas.warehouse import DATA_SOURCE_CATALOG
 from coverlake.sources.literals import literal_frame
@@ -17,6 +17,8 @@ from coverlake.sources.store import TableStore
 # The SQL ``LIKE`` pattern by which each feed's sources are known in the catalog.
 SOURCE_PATTERNS: Mapping[str, str] = {feed: f"{feed}%" for feed in FEEDS}
 
+FIRST_OWN_ID = 10**12
+
 
 def feed_sources(catalog: DataFrame, patterns: Mapping[str, str] = SOURCE_PATTERNS) -> DataFrame:
     """For each ``feed``, the lowest ``source_id`` whose name matches the feed's pattern, and how many ids do.
@@ -34,9 +36,28 @@ def feed_sources(catalog: DataFrame, patterns: Mapping[str, str] = SOURCE_PATTER
     )
 
 
-def register_sources(store: TableStore, paths: Mapping[str, str]) -> int:
-    """Add sources, given as name and lake path, to the stored catalog unless their name is there already."""
-    sources = literal_frame(store.spark, paths.items(), "source_name STRING, lake_path STRING")
+def feed_source_ids(catalog: DataFrame, patterns: Mapping[str, str] = SOURCE_PATTERNS) -> dict[str, int | None]:
+    """Just the ids of ``feed_sources``, from a single aggregate."""
+    lowest = [F.min(F.when(F.col("source_name").like(pattern), F.col("source_id"))) for pattern in patterns.values()]
+    return dict(zip(patterns, catalog.agg(*lowest).first(), strict=True))
+
+
+def register_sources(store: TableStore, paths: Mapping[str, str], lake_ids: Mapping[str, int] | None = None) -> int:
+    """Add sources, given as name and lake path, to the stored catalog unless their name is there already.
+
+    A source that also delivers through the lake should be given the id that it has there. An id that is taken is a
+    ``ValueError``. The other sources are numbered from ``FIRST_OWN_ID``, far above the ids of the lake.
+    """
     with store.transaction() as transaction:
-        new = not_stored(sources, transaction.read(DATA_SOURCE_CATALOG), ["source_name"])
-        return transaction.append(DATA_SOURCE_CATALOG, new.orderBy("source_name"))
+        catalog, lake_ids = transaction.read(DATA_SOURCE_CATALOG), lake_ids or {}
+        related = F.col("source_name").isin(list(paths)) | F.col("source_id").isin(list(lake_ids.values()))
+        names = dict(catalog.where(related).select("source_id", "source_name").collect())
+        own_ids = count(max(transaction.last_key(DATA_SOURCE_CATALOG) + 1, FIRST_OWN_ID))
+        rows = []
+        for name in sorted(set(paths) - set(names.values())):
+            source_id = lake_ids[name] if name in lake_ids else next(own_ids)
+            if names.setdefault(source_id, name) != name:
+                raise ValueError(f"source {source_id} is catalogued as {names[source_id]!r}, not as {name!r}")
+            rows.append((source_id, name, paths[name]))
+        new = literal_frame(store.spark, rows, "source_id BIGINT, source_name STRING, lake_path STRING")
+        return transaction.append(DATA_SOURCE_CATALOG, new.coalesce(1))

@@ -21,7 +21,6 @@ CARE_SEARCHES: Mapping[str, Search] = {
 
 def search_documents(assets: DataFrame, searches: Mapping[str, Search] = CARE_SEARCHES) -> DataFrame:
     """One row for each asset and search that it matches. Each document is parsed once; a broken one matches nothing."""
-    document = parse_document(assets.sparkSession, "parsed_data")
-    parsed = assets.where("parsed_data IS NOT NULL").withColumn("document", document)
+    parsed = assets.where("parsed_data IS NOT NULL").withColumn("document", parse_document("parsed_data"))
     matches = F.array_compact(F.array(*[F.when(search(F.col("document")), name) for name, search in searches.items()]))
     return parsed.select("asset_id", F.explode(matches).alias("search_name"), "asset_class", "storage_uri")

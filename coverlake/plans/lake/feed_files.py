@@ -42,8 +42,8 @@ def stage_feed(assets: DataFrame, feed: str, store: TableStore, patterns: Mappin
 def current_files(assets: DataFrame, source_pattern: str) -> DataFrame:
     """The latest usable delivery at each path, among the sources whose name matches the pattern."""
     deliveries = usable(assets).where(F.col("source_name").like(source_pattern))
-    contents = deliveries.select("storage_uri", *DELIVERY_ORDER, "file_bytes")
-    return last_per_key(contents, ["storage_uri"], DELIVERY_ORDER)
+    latest = last_per_key(deliveries.select("storage_uri", *DELIVERY_ORDER), ["storage_uri"], DELIVERY_ORDER)
+    return latest.join(deliveries.select("asset_id", "file_bytes"), "asset_id")
 
 
 def data_lines(files: DataFrame, table: Table) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.functions.documents import allow_repeated_keys
 from coverlake.operators.joins import lookup
 from coverlake.plans.lake import catalog, documents, feed_files, fingerprints
 from coverlake.plans.lake.assets import index_assets, record_lab_results
@@ -68,6 +69,7 @@ def upsert_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_json_search(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with lab results, with a follow-up flag, or with an abnormal result."""
+    allow_repeated_keys(spark)
     return documents.search_documents(_assets(spark, folder))
 
 
@@ -104,7 +106,7 @@ def load_lab_observations(spark: SparkSession, folder: str) -> DataFrame:
     record_lab_results(load.store)
     book = StoredBook(load.store.snapshot())
     return book.with_source_id(book.read(CLINICAL_OBSERVATION)).select(
-        "legacy_customer_id", "storage_uri", "code", "value_numeric", "unit", "is_abnormal", "observed_at"
+        "legacy_customer_id", "storage_uri", "code", "value_numeric", "unit", "is_abnormal", "observed_at", "is_current"
     )
 
 

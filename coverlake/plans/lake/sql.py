@@ -69,13 +69,20 @@ LEFT JOIN claims c ON c.claim_number = left(d.source_claim_id, 24) AND c.service
 WHERE byte_size IS NOT NULL"""
 
 LOAD_LAB_OBSERVATIONS = f"""WITH {BOOK},
-results AS (
-    SELECT source_patient_id AS legacy_customer_id, storage_uri, ingested_at,
-           unnest(json_extract(CASE WHEN json_valid(parsed_data) THEN parsed_data END, '$.results[*]')) AS result
+reports AS (
+    SELECT *, json_extract(CASE WHEN json_valid(parsed_data) THEN parsed_data END, '$.results[*]') AS listed
     FROM lake_asset SEMI JOIN members USING (source_patient_id) WHERE source_id IS NOT NULL AND file_bytes IS NOT NULL
+),
+results AS (SELECT *, unnest(listed) AS result, generate_subscripts(listed, 1) AS place FROM reports),
+named AS (
+    SELECT *, result ->> 'test' AS code, row_number() OVER (
+        PARTITION BY source_patient_id, storage_uri, result ->> 'test'
+        ORDER BY ingested_at DESC, asset_id DESC, place DESC) AS recency
+    FROM results WHERE json_type(result, 'test') = 'VARCHAR'
 )
-SELECT legacy_customer_id, storage_uri, result ->> 'test' AS code,
+SELECT source_patient_id AS legacy_customer_id, storage_uri, code,
        try_cast((result -> 'value')::VARCHAR AS DECIMAL(14,4)) AS value_numeric,
        CASE WHEN json_type(result, 'unit') = 'VARCHAR' THEN result ->> 'unit' END AS unit,
-       coalesce((result -> 'abnormal')::VARCHAR = 'true', false) AS is_abnormal, min(ingested_at) AS observed_at
-FROM results WHERE json_type(result, 'test') = 'VARCHAR' GROUP BY ALL"""
+       CASE (result -> 'abnormal')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS is_abnormal,
+       min(ingested_at) AS observed_at, min(recency) = 1 AS is_current
+FROM named GROUP BY ALL"""

@@ -11,7 +11,7 @@ from coverlake.plans.lake import catalog, feed_files, fingerprints, queries, sql
 from coverlake.plans.lake.assets import index_assets, record_lab_results
 from coverlake.schemas.inputs import FEED_HEADERS, FEEDS, LAKE_ASSET
 from coverlake.schemas.risk import QUARANTINED_LINES, SOURCE_FINGERPRINT, STAGED_FEEDS
-from coverlake.schemas.warehouse import CLINICAL_OBSERVATION, DATA_SOURCE_CATALOG, MEMBER
+from coverlake.schemas.warehouse import CLAIM, CLINICAL_OBSERVATION, DATA_SOURCE_CATALOG, MEMBER, UNSTRUCTURED_ASSET
 from tests.examples import asset
 from tests.failures import FailingStore
 from tests.support import assert_matches_sql, bag, query, table_of
@@ -123,7 +123,36 @@ def test_a_source_is_registered_once(store):
     assert catalog.register_sources(store, {"SVI release": "a", "SVI mirror": "b"}) == 2
     assert catalog.register_sources(store, {"SVI release": "moved", "Old AQI": "c"}) == 1
     found = bag(catalog.feed_sources(store.read(DATA_SOURCE_CATALOG)))
-    assert set(found) == {("SVI", 1, 2), ("PLACES", None, 0), ("AQI", None, 0)}
+    assert set(found) == {("SVI", catalog.FIRST_OWN_ID, 2), ("PLACES", None, 0), ("AQI", None, 0)}
+
+
+def test_registered_sources_and_those_of_the_lake_keep_their_names(store):
+    catalog.register_sources(store, {"SVI release": "a", "AQI summary": "b"}, lake_ids={"AQI summary": 3})
+    index_assets(table_of(LAKE_ASSET, [asset(1, b"", source_name="Notes"), asset(2, b"", source_id=3)]), store)
+    names = dict(store.read(DATA_SOURCE_CATALOG).select("source_id", "source_name").collect())
+    assert names == {1: "Notes", 3: "AQI summary", catalog.FIRST_OWN_ID: "SVI release"}
+    with pytest.raises(ValueError, match="catalogued as 'Notes'"):
+        catalog.register_sources(store, {"Other": "c"}, lake_ids={"Other": 1})
+    with pytest.raises(ValueError, match="'Old AQI' in the lake"):
+        index_assets(table_of(LAKE_ASSET, [asset(3, b"", source_id=3, source_name="Old AQI")]), store)
+
+
+def test_documents_that_come_before_their_member_and_claim_are_linked_later(store):
+    named = {"source_patient_id": "p1", "source_claim_id": "c1", "service_year": 2025}
+    documents = table_of(LAKE_ASSET, [asset(1, b"scan", parsed_data='{"results": [{"test": "a"}]}', **named)])
+
+    def links():
+        index_assets(documents, store)
+        record_lab_results(store)
+        (linked,) = store.read(UNSTRUCTURED_ASSET).select("member_id", "claim_id", "service_year").collect()
+        return *linked, store.read(CLINICAL_OBSERVATION).count()
+
+    assert links() == (None, None, None, 0)
+    store.append(MEMBER, table_of(MEMBER, [{"member_id": 4, "legacy_customer_id": "p1"}]))
+    assert links() == (4, None, None, 1)
+    store.append(CLAIM, table_of(CLAIM, [{"claim_id": 9, "claim_number": "c1", "service_year": 2025}]))
+    assert links() == links() == (4, 9, 2025, 1)
+    assert len(store.snapshot().folders(UNSTRUCTURED_ASSET)) == 3
 
 
 def test_a_redelivered_lab_report_adds_only_its_edited_results(store):
@@ -144,6 +173,10 @@ def test_a_redelivered_lab_report_adds_only_its_edited_results(store):
     observations = store.read(CLINICAL_OBSERVATION)
     assert set(bag(observations, "code", "value_numeric", "unit", "is_abnormal", "observed_at")) == {
         ("sugar", Decimal("5.5"), "mmol/l", True, datetime(2025, 1, 1)),
-        ("iron", None, None, False, datetime(2025, 1, 4)),
+        ("iron", None, None, None, datetime(2025, 1, 4)),
     }
     assert bag(store.read(DATA_SOURCE_CATALOG), "source_id", "contains_phi") == {(1, True): 1}
+
+    assert deliver(report(5, sugar.replace("5.5", "6.5"))) == (1, 1)
+    sugars = store.read(CLINICAL_OBSERVATION).where("code = 'sugar'")
+    assert bag(sugars, "value_numeric", "is_current") == {(Decimal("5.5"), False): 1, (Decimal("6.5"), True): 1}
