@@ -12,16 +12,6 @@ def checksum(content: str) -> Column:
     return F.sha2(content, 256)
 
 
-def unordered_checksum(checksums: str) -> Column:
-    """Aggregate: one SHA-256 for a bag of hex checksums, whatever their order. A single one stays as it is.
-
-    The checksums are added up word by word, so the aggregate merges across tasks and repeats count.
-    """
-    words = [f"sum(CAST(conv(substr({checksums}, {at}, 16), 16, 10) AS DECIMAL(28,0)))" for at in (1, 17, 33, 49)]
-    count = f"count({checksums})"
-    return F.expr(f"IF({count} = 1, min({checksums}), sha2(concat_ws(':', {count}, {', '.join(words)}), 256))")
-
-
 def data_row_count(content: str) -> Column:
     """Line feeds less one for the header, and at least 0. A last line without a line feed is not counted."""
     line_feeds = f"octet_length({content}) - octet_length(replace(CAST({content} AS STRING), '\\n', ''))"

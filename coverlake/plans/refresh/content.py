@@ -1,58 +1,98 @@
-"""Content fingerprints of feeds that lie on a file system, as one file or as a folder of many."""
+"""Content fingerprints of feeds that lie on a file system, as one file or as a folder of many.
+
+A file is read as one long number, and reduced modulo a 256-bit prime (Karp and Rabin, 1987). Every byte and its place
+count, yet the remainders of any pieces combine exactly. So many tasks can share a file of any size, and the result
+does not depend on where it is split. This notices any accidental change, but is no seal against a forger.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.content import checksum, data_row_count, unordered_checksum
 from coverlake.operators.joins import union_all
+from coverlake.session import ship_with_tasks
 from coverlake.sources.files import Files
-from coverlake.sources.literals import literal_frame
 
-# A file up to this size is hashed whole, by one task.
-WHOLE_FILE_BYTES = 128 * 2**20
+ship_with_tasks(__name__)
+
+# The prime of the curve brainpoolP256r1 (RFC 5639), which has no special form that data could resonate with.
+_PRIME = 0xA9FB57DBA1EEA9BC3E660A909D838D726E3BF623D52620282013481D1F6E5377
+_PIECE = "feed STRING, file STRING, size BIGINT, start BIGINT, lines BIGINT, bytes BIGINT, rest STRING, header STRING"
+_BYTE_ORDER_MARK_SIZE = 3
+
+
+@dataclass(frozen=True)
+class FeedContent:
+    """A feed's checksum, its line feeds less one for each file, and the first line of each file that has one."""
 
+    checksum_sha256: str
+    row_count: int
+    headers: Mapping[str, str]
 
-def path_fingerprints(
-    spark: SparkSession, paths: Mapping[str, str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """For each ``feed``: its ``file_path``, ``checksum_sha256`` and ``row_count``, the last two null if it is absent.
 
-    A feed of one ordinary file has that file's SHA-256. A larger file is split among tasks and fingerprinted by
-    the bag of its lines, and a folder by the bag of its files. Names and times of files play no part.
+def feed_contents(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, FeedContent]:
+    """The content of each feed that exists, from one job that returns a row for each split of a file.
+
+    A folder is the bag of its files. Their names and times play no part, and neither do empty ones.
     """
-    sizes = {feed: Files(spark, path).size(path) for feed, path in paths.items()}
-    feeds = [(feed, path, sizes[feed] is not None, None, 0) for feed, path in paths.items()]
-    schema = "feed STRING, file_path STRING, found BOOLEAN, checksum STRING, row_count BIGINT"
-    parts = [literal_frame(spark, feeds, schema)]
-    for feed, path in paths.items():
-        if sizes[feed]:
-            parts.append(_whole_files(spark, path, whole_file_bytes).withColumn("feed", F.lit(feed)))
-            if sizes[feed] > whole_file_bytes:
-                parts.append(_split_files(spark, path, whole_file_bytes).withColumn("feed", F.lit(feed)))
-    found = F.bool_or("found")
-    return (
-        union_all(parts, fill_missing=True)
-        .groupBy("feed")
-        .agg(
-            F.max("file_path").alias("file_path"),
-            F.when(found, unordered_checksum("checksum")).alias("checksum_sha256"),
-            F.when(found, F.sum("row_count")).alias("row_count"),
-        )
-    )
-
-
-def _whole_files(spark: SparkSession, path: str, up_to_bytes: int) -> DataFrame:
-    """Spark applies a filter on size before it opens a file, so this and ``_split_files`` read each file once."""
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") <= up_to_bytes)
-    return files.select(checksum("content").alias("checksum"), data_row_count("content").alias("row_count"))
-
-
-def _split_files(spark: SparkSession, path: str, above_bytes: int) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
-    by_file = lines.select("_metadata.file_path", checksum("value").alias("line")).groupBy("file_path")
-    files = by_file.agg(unordered_checksum("line").alias("checksum"), F.expr("count(*) - 1 AS row_count"))
-    return files.drop("file_path")
+    files = {feed: defaultdict(list) for feed, path in paths.items() if Files(spark, path).exists(path)}
+    if files:
+        lines = union_all(_lines(spark, feed, paths[feed]) for feed in files)
+        for piece in sorted(lines.mapInArrow(_reduce_splits, _PIECE).collect(), key=lambda piece: piece.start):
+            files[piece.feed][piece.file].append(piece)
+    return {feed: _combine(pieces) for feed, pieces in files.items()}
+
+
+def _lines(spark: SparkSession, feed: str, path: str) -> DataFrame:
+    file = F.col("_metadata")
+    columns = [F.lit(feed), file.file_path, file.file_size, file.file_block_start, F.col("value").cast("binary")]
+    return spark.read.text(path, lineSep="\n").select(columns).toDF("feed", "file", "size", "start", "line")
+
+
+def _reduce_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    splits: dict[tuple, dict] = {}
+    for batch in batches:
+        changes = sum(np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in ("feed", "file", "start"))
+        for first, stop in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            (place,) = batch.drop_columns("line").slice(first, 1).to_pylist()
+            split = splits.setdefault(tuple(place.values()), place | {"lines": 0, "bytes": 0, "rest": 0, "header": ""})
+            data = pc.binary_join(pa.ListArray.from_arrays([first, stop], batch["line"]), b"\n")[0].as_py() + b"\n"
+            split["lines"] += stop - first
+            split["bytes"] += len(data)
+            split["rest"] = _extend(split["rest"], int.from_bytes(data), len(data))
+            split["header"] = split["header"] or _first_line(data)
+    for split in splits.values():
+        yield pa.RecordBatch.from_pylist([split | {"rest": str(split["rest"])}])
+
+
+def _first_line(data: bytes) -> str:
+    return data.lstrip().partition(b"\n")[0].partition(b"\r")[0].decode(errors="replace")
+
+
+def _extend(rest: int, more: int, size: int) -> int:
+    return (rest * pow(256, size, _PRIME) + more) % _PRIME
+
+
+def _combine(files: Mapping[str, list[Row]]) -> FeedContent:
+    digests, rows, headers = [], 0, {}
+    for name, pieces in files.items():
+        rest, size = 0, pieces[0].size
+        for piece in pieces:
+            rest = _extend(rest, int(piece.rest), piece.bytes)
+            if piece.header:
+                headers.setdefault(name, piece.header)
+        # Reading lines hides a byte-order mark and whether the last line has its line feed. The size tells of both.
+        unended = size - sum(piece.bytes for piece in pieces) in (-1, _BYTE_ORDER_MARK_SIZE - 1)
+        rows += max(sum(piece.lines for piece in pieces) - unended - 1, 0)
+        digests.append(f"{size}:{rest}")
+    return FeedContent(hashlib.sha256(" ".join(sorted(digests)).encode()).hexdigest(), rows, headers)

@@ -11,22 +11,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coverlake.plans.indicators.profile import county_profile
 from coverlake.plans.indicators.rollups import rebuild_indicators
-from coverlake.plans.lake.catalog import SOURCE_PATTERNS, feed_sources
-from coverlake.plans.lake.feed_files import typed_feed
-from coverlake.plans.lake.fingerprints import NEEDS_REFRESH, change_status, store_fingerprints
-from coverlake.plans.refresh.content import path_fingerprints
+from coverlake.plans.lake.catalog import SOURCE_PATTERNS, feed_source_ids
+from coverlake.plans.lake.fingerprints import NEEDS_REFRESH
+from coverlake.plans.refresh.content import FeedContent, feed_contents
+from coverlake.plans.refresh.restage import restage
 from coverlake.plans.study.experiment import ModelSettings, Score
 from coverlake.plans.study.tiers import retrain
-from coverlake.schemas.inputs import COUNTY, FEED_HEADERS, FEEDS, PREDICTORS
+from coverlake.schemas.inputs import COUNTY, FEEDS
 from coverlake.schemas.risk import COUNTY_RISK_PROFILE, GEO_HEALTH_INDICATOR, SOURCE_FINGERPRINT, STAGED_FEEDS
 from coverlake.schemas.warehouse import DATA_SOURCE_CATALOG
 from coverlake.session import together
-from coverlake.sources.csv_files import read_csv_text
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.literals import empty_frame, literal_frame
 from coverlake.sources.store import Snapshot, TableStore, Transaction
@@ -41,17 +40,39 @@ class RefreshResult:
     status: str
     feeds: Mapping[str, str]
     restaged: list[str] = field(default_factory=list)
+    quarantined_lines: Mapping[str, int] = field(default_factory=dict)
     indicator_rows: Mapping[str, int] = field(default_factory=dict)
     forest: Score | None = None
 
 
+@dataclass(frozen=True)
+class FeedCheck:
+    """A feed's content, its id in the catalog and its stored fingerprint, each None if there is none."""
+
+    feed: str
+    path: str
+    content: FeedContent | None
+    source_id: int | None
+    stored: Row | None
+
+    @property
+    def status(self) -> str:
+        if self.content is None:
+            return "MISSING"
+        if self.source_id is None:
+            return "UNREGISTERED"
+        if self.stored is None:
+            return "NEW"
+        return "UNCHANGED" if self.stored.checksum_sha256 == self.content.checksum_sha256 else "CHANGED"
+
+
 def refresh(
     store: TableStore,
     feed_paths: Mapping[str, str],
     county: DataFrame,
     *,
     force: bool = False,
-    multiline: bool = True,
+    multiline: bool = False,
     patterns: Mapping[str, str] = SOURCE_PATTERNS,
     settings: ModelSettings = ModelSettings(),
 ) -> RefreshResult:
@@ -61,52 +82,41 @@ def refresh(
         feed_paths: The CSV file or folder of 'SVI', 'PLACES' and 'AQI'. A feed that is absent, or not in the
             store's catalog, is skipped and keeps its staging table and fingerprint.
         force: Restage all feeds and rebuild even though none changed.
-        multiline: Whether fields may hold line breaks. If not, a large file is read in parallel.
+        multiline: Whether fields may hold line breaks. Each file is then read by one task, not by many.
         patterns: The ``LIKE`` pattern of each feed's name in the catalog.
     """
     with store.transaction() as transaction:
-        checks = check_feeds(transaction, feed_paths, patterns).collect()
+        checks = check_feeds(transaction, feed_paths, patterns)
         statuses = {check.feed: check.status for check in checks}
         log.info("feeds: %s", statuses)
         present = [check for check in checks if check.status not in ("MISSING", "UNREGISTERED")]
         changed = [check for check in present if check.status in NEEDS_REFRESH]
         result = RefreshResult("NO_CHANGE", statuses)
         if changed or force:
-            restaged = sorted(check.feed for check in changed or present)
-            stagings = [partial(_restage, transaction, feed, feed_paths[feed], multiline) for feed in restaged]
-            together(store.spark, *stagings)
-            source_ids = {check.feed: check.source_id for check in checks}
-            result = RefreshResult("SUCCESS", statuses, restaged, *_rebuild(transaction, county, source_ids, settings))
+            rejected = _restage(transaction, changed or present, multiline)
+            outputs = _rebuild(transaction, county, {check.feed: check.source_id for check in checks}, settings)
+            result = RefreshResult("SUCCESS", statuses, sorted(rejected), rejected, *outputs)
         _record_checks(transaction, present)
     return result
 
 
-def check_feeds(snapshot: Snapshot, feed_paths: Mapping[str, str], patterns: Mapping[str, str]) -> DataFrame:
-    """One row for each feed: its fingerprint, its catalog id, and its ``status`` against the stored fingerprint."""
-    sources = feed_sources(snapshot.read(DATA_SOURCE_CATALOG), patterns).select("feed", "source_id")
-    stored = snapshot.read(SOURCE_FINGERPRINT).selectExpr("source_id", "checksum_sha256 AS prior_checksum")
-    known = sources.join(stored, "source_id", "left")
-    return path_fingerprints(snapshot.spark, feed_paths).join(known, "feed").withColumn("status", change_status())
+def check_feeds(snapshot: Snapshot, feed_paths: Mapping[str, str], patterns: Mapping[str, str]) -> list[FeedCheck]:
+    """Hash the feeds, and meanwhile look up what is stored about them."""
 
+    def known() -> tuple[dict[str, int | None], dict[int, Row]]:
+        ids = feed_source_ids(snapshot.read(DATA_SOURCE_CATALOG), patterns)
+        stored = snapshot.read(SOURCE_FINGERPRINT).where(F.col("source_id").isin(*ids.values()))
+        return ids, {row.source_id: row for row in stored.collect()}
 
-def read_feed(spark: SparkSession, feed: str, path: str, *, multiline: bool = True) -> DataFrame:
-    """A feed's CSV in its declared types, bound by header name.
-
-    Absent columns are null, except for predictors, which stay absent so that the models can do without them.
-    """
-    table = FEEDS[feed]
-    text = read_csv_text(spark, path, multiline=multiline)
-    if not text.columns:
-        return empty_frame(spark, table.schema)
-    text = text.withColumnsRenamed({header: name for name, header in FEED_HEADERS.items() if name not in text.columns})
-    delivered = set(text.columns)
-    kept = [name for name in table.columns if name in delivered or name not in PREDICTORS]
-    bound = text.selectExpr(*[name if name in delivered else f"STRING(NULL) AS {name}" for name in kept])
-    return typed_feed(bound, table)
+    contents, (ids, stored) = together(snapshot.spark, partial(feed_contents, snapshot.spark, feed_paths), known)
+    return [
+        FeedCheck(feed, path, contents.get(feed), ids[feed], stored.get(ids[feed])) for feed, path in feed_paths.items()
+    ]
 
 
-def _restage(transaction: Transaction, feed: str, path: str, multiline: bool) -> None:
-    transaction.replace(STAGED_FEEDS[feed], read_feed(transaction.spark, feed, path, multiline=multiline))
+def _restage(transaction: Transaction, checks: list[FeedCheck], multiline: bool) -> dict[str, int]:
+    steps = {c.feed: partial(restage, transaction, c.feed, c.path, c.content.headers, multiline) for c in checks}
+    return dict(zip(steps, together(transaction.spark, *steps.values()), strict=True))
 
 
 def _rebuild(
@@ -127,8 +137,13 @@ def _rebuild(
     return together(spark, aggregate, lambda: retrain(transaction, inputs, settings))
 
 
-def _record_checks(transaction: Transaction, checks: list[Row]) -> None:
-    rows = [(check.source_id, check.file_path, check.checksum_sha256, check.row_count) for check in checks]
-    checked = literal_frame(transaction.spark, rows, SOURCE_FINGERPRINT.schema[:4])
-    now = F.expr("convert_timezone('UTC', localtimestamp())")
-    store_fingerprints(transaction, checked.withColumn("last_checked_at", now))
+def _record_checks(transaction: Transaction, checks: list[FeedCheck]) -> None:
+    """Store the fingerprints and the time of the check, in one write. A known source keeps its first path."""
+    rows = {}
+    for check in checks:
+        path = check.stored.file_path if check.stored else check.path
+        rows[check.source_id] = (check.source_id, path, check.content.checksum_sha256, check.content.row_count)
+    checked = literal_frame(transaction.spark, rows.values(), SOURCE_FINGERPRINT.schema[:4])
+    checked = checked.withColumn("last_checked_at", F.expr("convert_timezone('UTC', localtimestamp())"))
+    others = transaction.read(SOURCE_FINGERPRINT).where(~F.col("source_id").isin(list(rows)))
+    transaction.replace(SOURCE_FINGERPRINT, others.unionByName(checked).coalesce(1))

@@ -16,11 +16,12 @@ from coverlake.sources.csv_files import read_csv
 from coverlake.sources.store import Snapshot, TableStore
 
 
-def stage_extracts(csv_folder: str, store: TableStore, *, multiline: bool = True) -> dict[str, int]:
+def stage_extracts(csv_folder: str, store: TableStore, *, multiline: bool = False) -> dict[str, int]:
     """Replace the six staging tables, all at once, from ``<csv_folder>/<table>.csv``, and return their row counts.
 
     Each of those paths is a headed CSV file or a folder of them. Values are typed but not judged: that is for
-    the load. Text that does not fit its column's type fails the job and leaves the old tables in place.
+    the load. A malformed line, or text that does not fit its column's type, fails the job and leaves the old tables
+    in place. Pass ``multiline`` if fields may hold line breaks; each file is then read by one task.
     """
     with store.transaction() as transaction:
 

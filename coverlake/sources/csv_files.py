@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,20 +24,31 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     text.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """A file, or a folder of files with one header, as text columns named by that header.
 
-    A file with another header fails the read, where it would otherwise be bound by position.
-    Pass ``multiline=False`` if no field holds a line break: large files are then read in parallel.
+    A file with another header fails the read, as does a line with more or fewer fields. Many tasks share a large
+    file, unless ``multiline`` allows line breaks within fields: then each file is read by one task.
     """
-    # Spark turns a quoted empty field into null unless null is given a spelling that never occurs.
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, nullValue=uuid4().hex).csv(path)
+    return _reader(spark, multiline).csv(path, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True) -> DataFrame:
+def read_csv_fields(spark: SparkSession, path: str, width: int, *, multiline: bool = False) -> DataFrame:
+    """The data lines as text columns ``_0``, ``_1``, ... and, if a line has not ``width`` fields, as ``_malformed``."""
+    schema = ", ".join(f"_{name} STRING" for name in [*range(width), "malformed"])
+    return _reader(spark, multiline).csv(path, schema, columnNameOfCorruptRecord="_malformed")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
     """CSV in the schema's types. Columns bind by name: unknown ones are ignored, and an absent one is an error."""
     text = read_csv_text(spark, path, multiline=multiline)
     absent = [name for name in schema.names if name not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     return text.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
+
+
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    # Spark turns a quoted empty field into null unless null is given a spelling that never occurs,
+    # and it counts the fields of a line only if it parses them all.
+    return spark.read.options(**_DIALECT, multiLine=multiline, nullValue=uuid4().hex, columnPruning=False)

@@ -19,10 +19,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int | None:
-        """The bytes in a file or under a folder, or None if there is no such path."""
-        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else None
-
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 

@@ -1,5 +1,4 @@
 import csv
-import hashlib
 import math
 import random
 from datetime import date
@@ -91,16 +90,6 @@ def test_csv_fields_agree_with_the_csv_module():
     assert apply(content.csv_fields("line"), "line STRING", lines) == list(csv.reader(lines))
 
 
-def test_unordered_checksum_ignores_order_but_not_repeats():
-    def combined(*texts):
-        hashed = frame("t STRING", [(text,) for text in texts]).select(content.checksum("t").alias("c"))
-        return hashed.agg(content.unordered_checksum("c")).first()[0]
-
-    assert combined("a") == hashlib.sha256(b"a").hexdigest()
-    assert combined("a", "b") == combined("b", "a")
-    assert len({combined(), combined("a", "a"), combined("b", "b"), combined("a", "b"), combined("a", "b", "b")}) == 5
-
-
 def test_json_tests_are_strict_about_types_and_syntax(spark):
     # These documents are made up for the test, and most are broken on purpose.
     cases = {
@@ -119,7 +108,8 @@ def test_json_tests_are_strict_about_types_and_syntax(spark):
         ),
         "{'a': true}": (False, False, False),
     }
-    parsed = frame("t STRING", [(text,) for text in cases]).withColumn("d", documents.parse_document(spark, "t"))
+    documents.allow_repeated_keys(spark)
+    parsed = frame("t STRING", [(text,) for text in cases]).withColumn("d", documents.parse_document("t"))
     tests = [
         documents.has_path("d", "$.a"),
         documents.has_value("d", "$.a", True),

@@ -1,19 +1,21 @@
+import codecs
 import csv
-import hashlib
 from pathlib import Path
 
 import pytest
 
 from coverlake.operators.forest import ForestSettings
 from coverlake.plans.lake.catalog import register_sources
-from coverlake.plans.refresh.content import path_fingerprints
+from coverlake.plans.refresh.content import feed_contents
+from coverlake.plans.refresh.migration import tier_migration
 from coverlake.plans.refresh.refresh import refresh
+from coverlake.plans.refresh.restage import restage
 from coverlake.plans.study.experiment import ModelSettings
 from coverlake.schemas import risk
 from coverlake.schemas.inputs import COUNTY, PREDICTORS
 from tests.examples import COUNTIES, planted_feeds
 from tests.failures import FailingStore
-from tests.support import bag, table_of
+from tests.support import bag, frame, table_of
 
 AIR = b"county_name,year,median_aqi\r\nBirch,2025,40"
 
@@ -39,6 +41,12 @@ def run(store, paths, **options):
     return refresh(store, paths, table_of(COUNTY, COUNTIES), settings=settings, **options)
 
 
+def restage_air(store, path, multiline=False):
+    headers = feed_contents(store.spark, {"AQI": str(path)})["AQI"].headers
+    with store.transaction() as transaction:
+        return restage(transaction, "AQI", str(path), headers, multiline)
+
+
 def air_quality(store):
     return store.read(risk.COUNTY_RISK_PROFILE).where("county_id = 3").first().aqi_median
 
@@ -87,21 +95,74 @@ def test_an_unregistered_feed_is_skipped_and_an_absent_predictor_left_out(store,
     assert bag(store.read(risk.COUNTY_RISK_TIER), "risk_tier") == {1: 3, 2: 3, 3: 3, 4: 3}
 
 
-def test_fingerprints_of_files_folders_and_files_too_large_for_one_task(spark, tmp_path, configure):
+def test_a_fingerprint_sees_every_byte_and_its_place_however_the_file_is_split(spark, tmp_path, configure):
     lines = b"header\n" + b"".join(b"row %d\n" % n for n in range(2000))
-    files = {"one": AIR, "large": lines, "edited": lines.replace(b"row 7\n", b"row 8\n"), "empty": b""}
-    files |= {"a/1.csv": AIR, "a/2.csv": lines, "b/x.csv": lines, "b/y.csv": AIR}
-    for name, content in files.items():
+    different = {
+        "one": AIR,
+        "large": lines,
+        "edited": lines.replace(b"row 7\n", b"row 8\n"),
+        "swapped": lines.replace(b"row 7\nrow 8\n", b"row 8\nrow 7\n"),
+        "unended": lines[:-1],
+        "marked": codecs.BOM_UTF8 + lines[:-1],
+        "crlf": lines.replace(b"\n", b"\r\n"),
+        "latin": b"h\n\xe9\n",
+        "other latin": b"h\n\xe8\n",
+        "empty": b"",
+    }
+    for name, content in (different | {"a/1.csv": AIR, "a/2.csv": lines, "b/x.csv": lines, "b/y.csv": AIR}).items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
+    paths = {name: str(tmp_path / name) for name in (*different, "a", "b", "absent")}
+
+    found = feed_contents(spark, paths)
+    assert all(found[name].row_count == max(content.count(b"\n") - 1, 0) for name, content in different.items())
+    assert "absent" not in found and found["a"].checksum_sha256 == found["b"].checksum_sha256
+    assert len({content.checksum_sha256 for content in found.values()}) == len(different) + 1
+    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"})
+    assert feed_contents(spark, paths) == found
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_binds_by_its_own_header_and_malformed_lines_are_quarantined(store, tmp_path, multiline):
+    folder = tmp_path / "air feed"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(codecs.BOM_UTF8 + AIR + b'\r\nAsh,2025,1,204\r\nAsh,2025\r\n\r\n"Elm, East",,7\r\n')
+    (folder / "b.csv").write_text("\nmedian_aqi,note,county_name\n55,x,Oak\n11,5,x,Oak\n")
+    assert restage_air(store, folder, multiline) == 3
+    staged = bag(store.read(risk.STAGED_FEEDS["AQI"]), "county_name", "measure_year", "median_aqi")
+    assert staged == {("Birch", 2025, 40): 1, ("Elm, East", None, 7): 1, ("Oak", None, 55): 1}
+    quarantined = store.read(risk.QUARANTINED_LINES["AQI"]).collect()
+    assert {(row.storage_uri[-5:], row.line.strip(), row.reason) for row in quarantined} == {
+        ("a.csv", "Ash,2025,1,204", "FIELD_COUNT"),
+        ("a.csv", "Ash,2025", "FIELD_COUNT"),
+        ("b.csv", "11,5,x,Oak", "FIELD_COUNT"),
+    }
+    (tmp_path / "mended.csv").write_bytes(AIR)
+    assert restage_air(store, tmp_path / "mended.csv") == 0 and store.read(risk.QUARANTINED_LINES["AQI"]).isEmpty()
+
+
+def test_many_tasks_share_one_large_feed_file(store, paths, configure):
+    register_sources(store, paths)
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    run(store, paths)
+    staged = store.read(risk.STAGED_FEEDS["PLACES"])
+    assert len(staged.inputFiles()) > 4 and staged.count() == len(planted_feeds()["places_tract"])
 
-    def fingerprints():
-        paths = {name: str(tmp_path / name) for name in ("one", "large", "edited", "empty", "a", "b", "absent")}
-        return {row.feed: row[2:] for row in path_fingerprints(spark, paths, whole_file_bytes=1000).collect()}
 
-    found = fingerprints()
-    assert found["one"] == (hashlib.sha256(AIR).hexdigest(), 0) and found["absent"] == (None, None)
-    assert found["large"][1] == 2000 and found["a"] == found["b"]
-    assert len({checksum for checksum, _ in found.values()}) == 6
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    assert fingerprints() == found
+def test_a_new_release_moves_counties_between_tiers(store, paths):
+    addresses = frame("member_id INT, county_fips STRING", [(1, "36001"), (1, "36001"), (1, "36002"), (2, "36002")])
+    svi = planted_feeds()["svi_tract"]
+
+    def release(rows):
+        write_feed(paths["SVI"], rows)
+        run(store, paths)
+        return {row.county_fips: row for row in tier_migration(store.snapshot(), addresses).collect()}
+
+    register_sources(store, paths)
+    assert {row.movement for row in release(svi[8:]).values()} == {"SAME"}
+    shifts = {"36001": 15, "36007": -15}
+    moved = [row | {name: row[name] + shifts.get(row["county_fips"], 0) for name in PREDICTORS} for row in svi[:-8]]
+    found = release(moved)
+    changed = {fips: row.movement for fips, row in found.items() if row.movement != "SAME"}
+    assert len(found) == 12 and changed == {"36000": "NEW", "36001": "UP", "36007": "DOWN", "36011": "DROPPED"}
+    assert [found[fips][-2:] for fips in ("36001", "36002", "36003")] == [(1, 1), (2, 0), (0, 0)]

@@ -40,7 +40,7 @@ def test_csv_keeps_every_awkward_value(spark, tmp_path):
         [(None,) * 8, *((a, *typed, z) for a, z in product(texts, repeat=2))],
     )
     write_csv(rows, str(tmp_path / "t.csv"))
-    assert bag(read_csv(spark, str(tmp_path / "t.csv"), rows.schema)) == bag(rows)
+    assert bag(read_csv(spark, str(tmp_path / "t.csv"), rows.schema, multiline=True)) == bag(rows)
     with pytest.raises(AnalysisException):
         write_csv(rows, str(tmp_path / "t.csv"))
 
@@ -56,6 +56,13 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), schema).collect()
 
 
+@pytest.mark.parametrize("line", ["5,x", "5,x,01,more", '5,x,"two\nlines"'])
+def test_a_malformed_csv_line_fails_the_read(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"n,extra,code\n{line}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), frame("n INT", []).schema).collect()
+
+
 def test_a_database_table_is_read_whole_over_several_connections(spark):
     # An embedded in-memory database, which only this process can see.
     url = "jdbc:derby:memory:source;create=true"
@@ -77,6 +84,12 @@ def test_appended_rows_get_defaults_declared_types_and_rising_keys(store):
     assert 0 < keys["a"] < keys["b"] < keys["c"] == store.snapshot().last_key(NOTE)
 
 
+def test_a_key_with_a_null_is_stored_again_only_by_the_rules_of_sql(store):
+    rows = notes(("a", 2024, "x"), (None, 2024, "y"))
+    with store.transaction() as transaction:
+        assert [transaction.insert_absent(NOTE, rows, as_unique_key=sql) for sql in (False, False, True)] == [2, 0, 1]
+
+
 def test_a_failed_transaction_publishes_nothing(store):
     store.replace(FREE, frame("v INT", [(1,)]))
     with pytest.raises(Exception, match="cut short"), store.transaction() as transaction:
@@ -106,10 +119,11 @@ def test_a_write_based_on_a_stale_table_is_refused(store):
 def test_replacing_a_partition_or_upserting_leaves_other_files_alone(store):
     store.append(NOTE, notes(("a", 2023, "old"), ("b", 2024, "old"), ("c", 2025, "old"), ("d", 2025, "old")))
     untouched = {path for path in store.read(NOTE).inputFiles() if "year=2023" in path}
-    key_of_d = store.read(NOTE).where("name = 'd'").first().note_id
+    key, key_of_d = (store.read(NOTE).where(F.col("name") == name).first().note_id for name in "cd")
+    changes = notes(("c", 2025, "new"), ("f", 2026, "new")).withColumn("note_id", F.when(F.expr("name = 'c'"), key))
     with store.transaction() as transaction:
         transaction.replace_partition(NOTE, 2024, notes(("e", 2024, "new"), ("stray", 2023, "new")))
-        transaction.upsert(NOTE, notes(("c", 2025, "new"), ("f", 2026, "new")))
+        transaction.upsert(NOTE, changes)
     stored = store.read(NOTE)
     assert sorted(bag(stored, "name", "text").elements()) == list(zip("acdef", ["old", "new", "old", "new", "new"]))
     assert untouched <= set(stored.inputFiles())
