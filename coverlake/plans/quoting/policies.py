@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.identifiers import contract_number
+from coverlake.functions.numbers import money_total
 from coverlake.operators.joins import lookup
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.rows import stored_matches
@@ -21,6 +22,7 @@ from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import APPLICATIONS
 from coverlake.schemas.risk import COUNTY_RISK_TIER
 from coverlake.session import together
+from coverlake.sources.scratch import materialize
 from coverlake.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
@@ -40,16 +42,22 @@ def direct_contract_columns() -> dict[str, Column]:
     }
 
 
-def approved(applications: DataFrame, rates: RateBook = RateBook()) -> DataFrame:
-    """The quotes of the applications that are approved."""
-    return rating.quote(applications, rates).where("decision = 'APPROVED'")
+def issuable(quotes: DataFrame, plans: DataFrame) -> DataFrame:
+    """The quotes that are approved, and for one of the plans."""
+    return lookup(quotes.where("decision = 'APPROVED'"), plans.select("plan_id"), "plan_id", "left_semi")
 
 
 def issue_policies(transaction: Transaction, applications: DataFrame, rates: RateBook = RateBook()) -> int:
-    """Give every approved application that has no policy yet a member, a contract, a party and a premium.
+    """Quote the applications, and ``issue_quotes``."""
+    return issue_quotes(transaction, materialize(rating.once_each(rating.quote(applications, rates))))
+
+
+def issue_quotes(transaction: Transaction, quotes: DataFrame) -> int:
+    """Give every approved quote that has no policy yet a member, a contract, a party and a premium.
 
     An address is added if the ZIP is known. All tables change in the caller's transaction, together with the
     record of issued applications, so a batch that stopped or is repeated issues each policy exactly once.
+    An approval for a plan that is not listed gets no policy, and is reported in ``unlisted_plan_application``.
     Direct contracts are booked on the first account; without any account, nothing is issued.
     """
     book = StoredBook(transaction)
@@ -58,15 +66,21 @@ def issue_policies(transaction: Transaction, applications: DataFrame, rates: Rat
         log.warning("no account exists, so no policy can be issued")
         return 0
 
-    new = approved(rating.not_seen(applications, book.read(tables.ISSUED_APPLICATION)), rates)
-    located = rating.locate(new, book.zip_codes.select("zip5", "zip_id", "county_name"))
+    issued = stored_matches(book.read(tables.ISSUED_APPLICATION), quotes, APPLICATIONS.key)
+    new = quotes.where("decision = 'APPROVED'").join(issued, "application_id", "left_anti")
+    unlisted = lookup(new, book.listed_plans, "plan_id", "left_anti")
+    located = rating.locate(issuable(new, book.listed_plans), book.zip_codes.select("zip5", "zip_id", "county_name"))
     # The batch is numbered and fixed once. Every table's keys follow from that number, so the writes need no joins.
     keyed = (tables.MEMBER, tables.MEMBER_ADDRESS, tables.CONTRACT, tables.CONTRACT_PREMIUM)
     policies = number_rows(located, None, "policy_no").withColumns(
         {table.identity: F.col("policy_no") + transaction.last_key(table) for table in keyed}
     )
     writes = [partial(transaction.append, table, rows) for table, rows in _policy_rows(policies, account_id).items()]
-    return together(transaction.spark, *writes)[0]
+    report = partial(transaction.insert_absent, tables.UNLISTED_PLAN_APPLICATION, unlisted)
+    count, *_, refused = together(transaction.spark, *writes, report)
+    if refused:
+        log.warning("%d approved applications chose a plan that is not listed, and got no policy", refused)
+    return count
 
 
 def issued_policies(snapshot: Snapshot) -> DataFrame:
@@ -118,17 +132,32 @@ def quote_to_policy(
     """
     applications = spark.read.schema(APPLICATIONS.schema).parquet(applications_path)
     store = TableStore.existing(spark, warehouse_folder)
+    quotes = materialize(rating.once_each(rating.quote(applications, rates)))
     with store.transaction() as transaction:
-        issue_policies(transaction, applications, rates)
+        issue_quotes(transaction, quotes)
 
     book = StoredBook(store.snapshot())
     issued = book.read(tables.ISSUED_APPLICATION).withColumn("contract_number", contract_number(DIRECT_PREFIX))
-    quotes = rating.once_each(rating.quote(applications, rates)).join(issued, "application_id", "left")
+    quotes = quotes.join(issued, "application_id", "left")
     advised = rating.advise(rating.locate(quotes, book.zip_codes), book.read(COUNTY_RISK_TIER), rates)
     details = ["county_fips", "risk_tier", "offer_riders", "age", "monthly_premium", "member_id", "contract_number"]
     return rating.outcomes(advised, *details)
 
 
+def plan_sales(quotes: DataFrame, policies: DataFrame, plans: DataFrame) -> DataFrame:
+    """Applications, direct policies and their premium for each plan that is listed or that someone chose."""
+    chosen = quotes.groupBy("plan_id").agg(
+        F.count("*").alias("submitted"), F.count_if(F.col("decision") == "APPROVED").alias("approved")
+    )
+    sold = policies.groupBy("plan_id").agg(
+        F.count("*").alias("policies"),
+        money_total("modal_premium", precision=22).alias("monthly_premium"),
+        money_total("annualized_premium", precision=22).alias("annual_premium"),
+    )
+    listed = plans.select("plan_id", "plan_name", F.lit(True).alias("known_plan"))
+    return listed.join(chosen, "plan_id", "full").join(sold, "plan_id", "left").fillna(0).fillna(False)
+
+
 def _policy_rows(policies: DataFrame, account_id: int) -> dict[Table, DataFrame]:
     numbers = {"contract_number": contract_number(DIRECT_PREFIX), "account_id": F.lit(account_id)}
     return {

@@ -6,7 +6,7 @@ from coverlake.plans.quoting import policies, rating
 from coverlake.plans.study.queries import publish_tier_table
 from coverlake.plans.warehouse.books import StagedBook
 from coverlake.plans.warehouse.queries import fresh_load
-from coverlake.schemas.inputs import APPLICATIONS
+from coverlake.schemas.inputs import APPLICATIONS, PLAN_LIST
 from coverlake.sources.inputs import Inputs, parquet_path
 from coverlake.sources.store import TableStore
 
@@ -43,9 +43,9 @@ def quote_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def issue_policies(spark: SparkSession, folder: str) -> DataFrame:
-    """Issue a policy for each approved application into a freshly loaded warehouse, and return the new rows."""
+    """Issue each approved application for a listed plan into a freshly loaded warehouse, and return the new rows."""
     load = fresh_load(spark, folder)
-    load.covered_members()
+    load.ready_to_sell()
     with load.store.transaction() as transaction:
         policies.issue_policies(transaction, load.inputs[APPLICATIONS])
     return policies.issued_policies(load.store.snapshot())
@@ -54,10 +54,16 @@ def issue_policies(spark: SparkSession, folder: str) -> DataFrame:
 def quote_to_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Load a warehouse, publish the tiers, and take every application through to its outcome."""
     load = fresh_load(spark, folder)
-    load.together(load.covered_members, lambda: publish_tier_table(load.store, folder))
+    load.together(load.ready_to_sell, lambda: publish_tier_table(load.store, folder))
     return policies.quote_to_policy(spark, parquet_path(folder, APPLICATIONS), load.store.root)
 
 
+def plan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications, issued policies and premium for each plan, with the chosen plans that are not listed."""
+    plans = Inputs.in_folder(spark, folder)[PLAN_LIST]
+    return policies.plan_sales(_quotes(spark, folder), issue_policies(spark, folder), plans)
+
+
 def _quotes(spark: SparkSession, folder: str) -> DataFrame:
     # Quoting comes first, so that names and addresses are dropped before the rows are shuffled.
     return rating.once_each(rating.quote(Inputs.in_folder(spark, folder)[APPLICATIONS]))

@@ -59,7 +59,7 @@ SELECT application_id, last_name, first_name, dob, sex, IF(county_id IS NULL, NU
        'INDIVIDUAL' AS coverage_type, 'DIRECT_BILL' AS billing_method, true AS in_force_flag,
        monthly_premium AS modal_premium, annual_premium AS annualized_premium, 'BASE' AS premium_code,
        'INSURED' AS party_role, quote_date AS effective_date
-FROM located WHERE decision = 'APPROVED' AND EXISTS (FROM accounts)"""
+FROM located SEMI JOIN plan_list USING (plan_id) WHERE decision = 'APPROVED' AND EXISTS (FROM accounts)"""
 
 QUOTE_TO_POLICY = f"""WITH {LOCATED_QUOTES}
 SELECT application_id, decision, reject_reason, county_fips, risk_tier, coalesce(risk_tier, 0) >= 3 AS offer_riders,
@@ -67,3 +67,11 @@ SELECT application_id, decision, reject_reason, county_fips, risk_tier, coalesce
 FROM located LEFT JOIN county_risk_tier USING (county_fips) WHERE reject_reason IS NULL
 UNION ALL BY NAME
 SELECT application_id, decision, reject_reason FROM located WHERE reject_reason IS NOT NULL"""
+
+PLAN_SALES = f"""WITH {QUOTES}
+SELECT plan_id, plan_name, plan_name IS NOT NULL AS known_plan, count(quotes.application_id) AS submitted,
+       count(*) FILTER (decision = 'APPROVED') AS approved, count(modal_premium) AS policies,
+       coalesce(sum(modal_premium), 0)::DECIMAL(22,2) AS monthly_premium,
+       coalesce(sum(annualized_premium), 0)::DECIMAL(22,2) AS annual_premium
+FROM quotes LEFT JOIN (SELECT * EXCLUDE (plan_id) FROM ({ISSUE_POLICIES})) USING (application_id)
+FULL JOIN plan_list USING (plan_id) GROUP BY 1, 2"""

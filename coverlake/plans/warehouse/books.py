@@ -8,6 +8,7 @@ zip_codes           zip5 and the columns of its primary county
 addresses           member_id, zip5, effective_from and the columns of the ZIP's primary county
 accounts            account_id, account_name, status, zip5, county_id, county_fips
 contracts           account_id, effective_date, in_force_flag, modal_premium
+insured_contracts   the same, with billing_method and the member_id of the insured
 providers           npi, provider_name
 diagnosis_codes     code, is_chronic, condition_family
 claims              claim_number, service_year, member_id, claim_date, status and the three amounts
@@ -32,11 +33,12 @@ from coverlake.plans.warehouse.rules import GroupTerms
 from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import COUNTY, STG_CHRONIC, STG_CLAIM, STG_CLAIMDX, STG_DXCODE, STG_PATIENT, STG_PROVIDER
 from coverlake.sources.inputs import Inputs
+from coverlake.sources.scratch import materialize
 from coverlake.sources.store import Snapshot
 
 
 class StagedBook:
-    """What a load of the extracts into an empty warehouse would hold, computed without writing anything.
+    """What a load of the extracts into an empty warehouse would hold, computed without storing a table.
 
     Natural keys stand in for identity keys: the source id is the ``member_id``, the county's id the ``account_id``.
     """
@@ -51,7 +53,7 @@ class StagedBook:
 
     @cached_property
     def member_keys(self) -> DataFrame:
-        return self.members.selectExpr("legacy_customer_id AS source_patient_id", "member_id")
+        return self._coverage.drop("contract_id")
 
     @cached_property
     def zip_codes(self) -> DataFrame:
@@ -70,6 +72,10 @@ class StagedBook:
         enrolled = self._member_accounts.where("account_id IS NOT NULL")
         return enrolled.withColumns(rules.group_contract_columns(self.terms))
 
+    @cached_property
+    def insured_contracts(self) -> DataFrame:
+        return self.contracts.withColumnRenamed("source_patient_id", "member_id")
+
     @cached_property
     def providers(self) -> DataFrame:
         return rules.providers(self.inputs[STG_PROVIDER])
@@ -81,10 +87,7 @@ class StagedBook:
     @cached_property
     def judged_claims(self) -> DataFrame:
         """Every staged claim row with its ``reason``."""
-        coverage = self._member_accounts.selectExpr(
-            "source_patient_id", "source_patient_id AS member_id", "account_id AS contract_id"
-        )
-        return rules.judge_claims(self.inputs[STG_CLAIM], coverage).drop("member_id", "contract_id")
+        return rules.judge_claims(self.inputs[STG_CLAIM], self._coverage).drop("member_id", "contract_id")
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -102,12 +105,17 @@ class StagedBook:
         """``codes`` is a choice of rows and columns of ``diagnosis_codes``."""
         return rules.claim_diagnoses(self.inputs[STG_CLAIMDX], self.claims, codes)
 
+    @cached_property
+    def _coverage(self) -> DataFrame:
+        keys = self._member_accounts.select("source_patient_id", "source_patient_id", "account_id")
+        return keys.toDF("source_patient_id", "member_id", "contract_id")
+
     @cached_property
     def _member_accounts(self) -> DataFrame:
-        """Each member with the first account that they are enrolled in, if any, from a single aggregate."""
+        """Each member with the first account that they are enrolled in, if any. Computed once for all that need it."""
         counties = self.zip_codes.selectExpr("county_fips", "county_id AS account_id").distinct()
         staged = lookup(rules.judge_patients(self.inputs[STG_PATIENT]), counties, "county_fips", "left")
-        return (
+        return materialize(
             staged.groupBy("source_patient_id")
             .agg(F.bool_or(F.isnull("reason")).alias("is_member"), F.min("account_id").alias("account_id"))
             .where("is_member")
@@ -150,6 +158,17 @@ class StoredBook:
     def contracts(self) -> DataFrame:
         return self.read(tables.CONTRACT)
 
+    @cached_property
+    def insured_contracts(self) -> DataFrame:
+        insured = self.read(tables.CONTRACT_PARTY).where(F.col("party_role") == rules.INSURED)
+        first = insured.groupBy("contract_id").agg(F.min("member_id").alias("member_id"))
+        return self.contracts.join(first, "contract_id", "left")
+
+    @cached_property
+    def listed_plans(self) -> DataFrame:
+        """The plans that an applicant can choose."""
+        return self.read(tables.PRODUCT_PLAN).where("is_listed").select("plan_id", "plan_name")
+
     @cached_property
     def coverage(self) -> DataFrame:
         """Each loaded member with the first contract that insures them, if any."""

@@ -7,6 +7,7 @@ nothing is lost or doubled. Later extracts can be loaded on top of earlier ones
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from pathlib import PurePosixPath
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.identifiers import contract_number
-from coverlake.operators.joins import attach_lowest, lookup
+from coverlake.operators.joins import attach_lowest, lookup, union_all
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.profiling import approximate_profile
 from coverlake.operators.rows import all_present, not_stored
@@ -26,6 +27,7 @@ from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import (
     COUNTY,
     EXTRACTS,
+    PLAN_LIST,
     STG_CHRONIC,
     STG_CLAIM,
     STG_CLAIMDX,
@@ -48,17 +50,23 @@ def load_warehouse(
     """Load the Parquet extracts in one folder into the warehouse in another, and return that warehouse.
 
     Args:
-        name: The name under which rejected rows are quarantined. By default it is that of the input folder, so a
-            rerun replaces its own rejects, and an extract in a folder of another name leaves them alone.
+        name: The name under which rejected rows are quarantined. By default it stands for the input folder's whole
+            path, so a rerun replaces its own rejects, and an extract in any other folder leaves them alone.
         staged: Take only the counties from the folder, and the extracts from the warehouse's staging tables.
     """
     store, inputs = TableStore(spark, warehouse_folder), Inputs.in_folder(spark, input_folder)
     if staged:
         inputs = inputs.replacing({table: store.read(table) for table in EXTRACTS})
-    WarehouseLoad(inputs, store, name=name or PurePosixPath(input_folder).name or FULL_LOAD).run()
+    WarehouseLoad(inputs, store, name=name or load_name(input_folder)).run()
     return store
 
 
+def load_name(input_folder: str) -> str:
+    """A folder's own name, and a digest of its whole path that is short enough to name a partition."""
+    path = PurePosixPath(input_folder)
+    return f"{path.name}-{hashlib.sha256(str(path).encode()).hexdigest()[:12]}"
+
+
 class WarehouseLoad:
     """The steps of a load. Each needs its parent tables to be stored, and returns the rows it added.
 
@@ -90,6 +98,11 @@ class WarehouseLoad:
         self.together(self.territories, self.members, self.products)
         self.group_cover()
 
+    def ready_to_sell(self) -> None:
+        """Load all that issuing a policy needs: the listed plans, and the members with their group contracts."""
+        self.together(self.territories, self.members, lambda: (self.listed_plans(), self.products()))
+        self.group_cover()
+
     def group_cover(self) -> None:
         """Enrol the members in their accounts, and insure each of them under a contract."""
         self.account_members()
@@ -128,19 +141,30 @@ class WarehouseLoad:
         zips = book.read(tables.ZIP_CODE).select("zip5", "zip_id")
         return self._insert(tables.MEMBER_ADDRESS, rules.addresses(self.inputs[STG_PATIENT], book.member_keys, zips))
 
+    def listed_plans(self) -> int:
+        """Store the plans on the quote form's list under their own ids. Applicants can choose only these.
+
+        A stored plan with the same id and code takes the list's values. One with another code is a ``ValueError``.
+        """
+        listed = _with_values(attach_lowest(self.inputs[PLAN_LIST], self._product(), "product_id"), is_listed=True)
+        with self.store.transaction() as transaction:
+            stored = transaction.read(tables.PRODUCT_PLAN)
+            codes = stored.selectExpr("plan_id", "plan_code AS stored_code")
+            if clash := listed.join(codes, "plan_id").where("plan_code <> stored_code").first():
+                raise ValueError(f"plan {clash.plan_id} is stored as {clash.stored_code}, not as {clash.plan_code}")
+            return transaction.upsert(tables.PRODUCT_PLAN, not_stored(listed, stored, listed.columns))
+
     def products(self) -> None:
-        """Store the group product, its standard plan and the plan's base rider."""
+        """Store the group product, its standard plan unless a plan has that code already, and the plan's base rider."""
         terms = self.terms
-        line = literal_frame(self.store.spark, [(terms.line_of_business,)], "line_of_business STRING")
-        self._insert(tables.PRODUCT, _with_values(line, description="Group health coverage"))
-        plans = _with_values(
-            self.store.read(tables.PRODUCT).where(F.col("line_of_business") == terms.line_of_business),
+        plan = _with_values(
+            self._product(),
             series_name=terms.series_name,
             plan_name=terms.plan_name,
             plan_code=terms.plan_code,
             description="Standard group health plan",
         )
-        self._insert(tables.PRODUCT_PLAN, plans)
+        self.store.append(tables.PRODUCT_PLAN, not_stored(plan, self.store.read(tables.PRODUCT_PLAN), ["plan_code"]))
         rider = {"rider_name": "BASE", "annualized_premium": 0, "description": "Base medical benefit"}
         self._insert(tables.PRODUCT_RIDER, _with_values(self._standard_plans(), **rider))
 
@@ -189,7 +213,7 @@ class WarehouseLoad:
     def judge_claims(self) -> DataFrame:
         """Every staged claim row with its ``reason``, and its ``claim_id`` if it is stored already. Computed once."""
         book, staged = self._book(), self.inputs[STG_CLAIM]
-        ranked = rules.judge_duplicates(rules.judge_claims(staged, book.coverage))
+        ranked = rules.judge_duplicates(materialize(rules.judge_claims(staged, book.coverage)))
         return materialize(rules.judge_against_stored(ranked, book.claims_among(staged)))
 
     def store_claims(self, judged: DataFrame) -> int:
@@ -209,21 +233,36 @@ class WarehouseLoad:
 
     def chronic_conditions(self) -> int:
         book = self._book()
-        sources = self.inputs[STG_CHRONIC], book.member_keys, book.code_keys
-        judged, conditions = rules.judge_conditions(*sources), rules.conditions(*sources)
+        judged = materialize(rules.judge_conditions(self.inputs[STG_CHRONIC], book.member_keys, book.code_keys))
+        conditions = rules.episodes(rules.accepted(judged), tables.CHRONIC_CONDITION.key)
         return self._load(STG_CHRONIC, judged, tables.CHRONIC_CONDITION, conditions)
 
     def statistics(self) -> int:
-        """Profile every column of the loaded tables."""
+        """Profile every column of those loaded tables that have changed since their last profile."""
         snapshot = self.store.snapshot()
-        profile = approximate_profile({table.name: snapshot.read(table) for table in tables.LOADED_TABLES})
-        return self.store.replace(tables.TABLE_STATISTICS, profile.hint("rebalance"))
+        versions = {table.name: "".join(snapshot.folders(table)[-1:]) for table in tables.LOADED_TABLES}
+        version = F.create_map(*(F.lit(text) for pair in versions.items() for text in pair))[F.col("table_name")]
+        profiles, current = [], set()
+        if snapshot.has(tables.TABLE_STATISTICS):
+            profiles.append(snapshot.read(tables.TABLE_STATISTICS).where(F.col("last_write") == version))
+            current = {name for (name,) in profiles[0].select("table_name").collect()}
+        changed = {table.name: snapshot.read(table) for table in tables.LOADED_TABLES if table.name not in current}
+        if not changed:
+            return 0
+        profiles.append(approximate_profile(changed).withColumn("last_write", version))
+        return self.store.replace(tables.TABLE_STATISTICS, union_all(profiles).hint("rebalance"))
 
     def _book(self) -> StoredBook:
         return StoredBook(self.store.snapshot())
 
     def _standard_plans(self) -> DataFrame:
-        return self.store.read(tables.PRODUCT_PLAN).where(F.col("plan_name") == self.terms.plan_name).select("plan_id")
+        return self.store.read(tables.PRODUCT_PLAN).where(F.col("plan_code") == self.terms.plan_code).select("plan_id")
+
+    def _product(self) -> DataFrame:
+        """The health product, which is stored first if it is absent."""
+        line = literal_frame(self.store.spark, [(self.terms.line_of_business,)], "line_of_business STRING")
+        self._insert(tables.PRODUCT, _with_values(line, description="Group health coverage"))
+        return self.store.read(tables.PRODUCT).where(F.col("line_of_business") == self.terms.line_of_business)
 
     def _insert(self, table: Table, rows: DataFrame, keys_rising_with: str | None = None) -> int:
         with self.store.transaction() as transaction:
@@ -234,8 +273,7 @@ class WarehouseLoad:
 
     def _with_quarantine(self, extract: Table, judged: DataFrame, insert: Callable[[Transaction], int]) -> int:
         """Commit an insert together with the judged rows of its extract that were refused."""
-        # Refused rows are few in every task. Gathering them saves a tiny file for each.
-        rejected = rules.refused(judged).withColumn("load_name", F.lit(self.name)).hint("rebalance")
+        rejected = rules.refused(judged).withColumn("load_name", F.lit(self.name))
         with self.store.transaction() as transaction:
             added, _ = self.together(
                 lambda: insert(transaction),

@@ -9,6 +9,7 @@ The ``judge_`` functions add a ``reason`` to every staged row, which is null if
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -37,6 +38,7 @@ CODE_SYSTEM = "SNOMED"
 CONDITION_ORIGIN = "SYNTHEA_CONDITIONS"
 ACTIVE = "ACTIVE"
 INSURED = "INSURED"
+GROUP_BILL = "GROUP_BILL"
 DUPLICATE = "DUPLICATE"
 
 CLAIM_KEY = ["claim_number", "service_year"]
@@ -138,7 +140,7 @@ def group_contract_columns(terms: GroupTerms) -> dict[str, Column]:
     values = {
         "status": ACTIVE,
         "coverage_type": "INDIVIDUAL",
-        "billing_method": "GROUP_BILL",
+        "billing_method": GROUP_BILL,
         "modal_premium": terms.monthly_premium,
         "effective_date": terms.start,
         "in_force_flag": True,
@@ -240,12 +242,15 @@ def judge_conditions(staged: DataFrame, member_keys: DataFrame, codes: DataFrame
 
 
 def conditions(staged: DataFrame, member_keys: DataFrame, codes: DataFrame) -> DataFrame:
-    """One condition for each member, known code and onset, resolved on the earliest date reported for it."""
-    resolved = F.min("resolved_date").alias("resolved_date")
-    episodes = staged.groupBy("source_patient_id", "code", "onset_date").agg(resolved)
-    return lookup(lookup(episodes, codes, "code"), member_keys, "source_patient_id").withColumns(
-        {"confidence": F.lit(Decimal("1.000")), "derived_from": F.lit(CONDITION_ORIGIN)}
-    )
+    """One condition for each member, known code and onset."""
+    reported = episodes(staged, ["source_patient_id", "code", "onset_date"])
+    return lookup(lookup(reported, codes, "code"), member_keys, "source_patient_id")
+
+
+def episodes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One condition for each key, resolved on the earliest date reported for it."""
+    resolved = rows.groupBy(*key).agg(F.min("resolved_date").alias("resolved_date"))
+    return resolved.withColumns({"confidence": F.lit(Decimal("1.000")), "derived_from": F.lit(CONDITION_ORIGIN)})
 
 
 def _missing_field(required: list[str]) -> Column:

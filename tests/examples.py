@@ -21,6 +21,12 @@ COUNTIES = [
     county(1, "09001", "Birch County"),
 ]
 
+# Two plans share a name.
+PLANS = [
+    {"plan_id": 1, "plan_name": "Standard", "plan_code": "NYGHS", "series_name": "NY-GROUP-2022"},
+    {"plan_id": 5, "plan_name": "Standard", "plan_code": "0005", "series_name": "DIRECT"},
+]
+
 
 def patient(source_id: str | None, **values) -> dict:
     person = {"last_name": f"Last {source_id}", "first_name": "First", "dob": date(1980, 1, 1), "sex": "F"}

@@ -15,9 +15,11 @@ TABLES = (
     "stg_dxcode",
     "stg_chronic",
     "svi_tract",
+    "svi_tract_next",
     "places_tract",
     "aqi_county",
     "applications",
+    "plan_list",
     "lake_asset",
 )
 
@@ -42,6 +44,9 @@ def write_rough_copy(source: str, target: Path) -> str:
 
 
 def _roughen(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
+    if name == "plan_list":
+        # A plan that many applicants choose is taken off the list.
+        return [row for row in rows if row["plan_id"] != 3]
     free = [column for column in rows[0] if column not in NEVER_NULL.get(name, ())]
 
     def damaged(row: dict) -> dict:

@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coverlake.schemas import Table
-from coverlake.schemas.inputs import APPLICATIONS, COUNTY, EXTRACTS, FEEDS, LAKE_ASSET
+from coverlake.schemas.inputs import APPLICATIONS, COUNTY, EXTRACTS, FEEDS, LAKE_ASSET, PLAN_LIST
 from coverlake.sources.literals import literal_frame
 
-INPUT_TABLES = (COUNTY, *EXTRACTS, *FEEDS.values(), APPLICATIONS, LAKE_ASSET)
+INPUT_TABLES = (COUNTY, *EXTRACTS, *FEEDS.values(), APPLICATIONS, PLAN_LIST, LAKE_ASSET)
 
 
 def frame(schema: StructType | str, rows) -> DataFrame:

@@ -6,11 +6,11 @@ from coverlake.plans.quoting import policies, queries, rating, sql
 from coverlake.plans.warehouse import audit
 from coverlake.plans.warehouse.load import WarehouseLoad
 from coverlake.schemas import warehouse as tables
-from coverlake.schemas.inputs import APPLICATIONS
+from coverlake.schemas.inputs import APPLICATIONS, PLAN_LIST
 from coverlake.sources.inputs import Inputs
-from tests.examples import COUNTIES, application, patient
+from tests.examples import COUNTIES, PLANS, application, patient
 from tests.failures import FailingStore
-from tests.support import assert_identity, assert_matches_sql, bag, frame, table_of, write_inputs
+from tests.support import assert_identity, assert_matches_sql, bag, frame, query, table_of, write_inputs
 
 POLICY_TABLES = [tables.MEMBER, tables.MEMBER_ADDRESS, tables.CONTRACT, tables.CONTRACT_PARTY, tables.CONTRACT_PREMIUM]
 
@@ -33,6 +33,7 @@ def issue(store, *applications):
         (queries.rate_quotes, sql.RATE_QUOTES),
         (queries.rider_advisory, sql.RIDER_ADVISORY),
         (queries.quote_funnel, sql.QUOTE_FUNNEL),
+        (queries.plan_sales, sql.PLAN_SALES),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -51,7 +52,8 @@ def test_quotes_match_sql(spark, rough_folder, rough_tiers, run, expected):
 def test_exactly_the_approved_get_a_policy(spark, rough_folder, rough_tiers, run, expected, generated):
     rows = assert_matches_sql(run(spark, rough_folder), rough_folder, expected, generated, county_risk_tier=rough_tiers)
     issued = [row for row in rows if row["contract_number"] or row["member_id"]]
-    assert issued == [row for row in rows if row.get("decision", "APPROVED") == "APPROVED"]
+    entitled = query(rough_folder, sql.ISSUE_POLICIES)["application_id"].to_pylist()
+    assert sorted(row["application_id"] for row in issued) == sorted(entitled)
     assert_identity(issued, "member_id")
     assert all(row["contract_number"] == f"QTE-{row['member_id']:08d}" for row in issued)
 
@@ -96,8 +98,8 @@ def test_nothing_is_issued_without_an_account(store):
 
 
 def test_policies_are_issued_all_or_nothing_and_only_once(spark, store, tmp_path):
-    folder = write_inputs(tmp_path, county=COUNTIES, stg_patient=[patient("p1"), patient("p2")])
-    WarehouseLoad(Inputs.in_folder(spark, folder), store).covered_members()
+    folder = write_inputs(tmp_path, county=COUNTIES, stg_patient=[patient("p1"), patient("p2")], plan_list=PLANS)
+    WarehouseLoad(Inputs.in_folder(spark, folder), store).ready_to_sell()
     batch = [application(1), application(1), application(2, dob=date(1940, 1, 1)), application(3, sex="?")]
     snapshots = [store.snapshot()]
     with pytest.raises(OSError, match="outage"):
@@ -117,3 +119,20 @@ def test_policies_are_issued_all_or_nothing_and_only_once(spark, store, tmp_path
     assert bag(audit.integrity_report(snapshots[-1], POLICY_TABLES), "orphan_rows", "duplicate_keys") == {(0, 0): 5}
     issued = bag(policies.issued_policies(snapshots[-1]), "application_id", "contract_number", "city")
     assert set(issued) == {(1, "QTE-00000003", "Ash County"), (4, "QTE-00000004", None)}
+
+
+def test_an_unlisted_plan_is_reported_and_issued_only_once_it_is_listed(spark, store, tmp_path):
+    inputs = Inputs.in_folder(spark, write_inputs(tmp_path, county=COUNTIES, stg_patient=[patient("p1")]))
+
+    def list_plans(*plans):
+        return WarehouseLoad(inputs.replacing({PLAN_LIST: table_of(PLAN_LIST, plans)}), store).listed_plans()
+
+    WarehouseLoad(inputs, store).covered_members()
+    batch = [application(1), application(2, plan_id=5), application(3, plan_id=9), application(4, plan_id=9, sex="?")]
+    assert issue(store, *batch) == 0
+    assert [list_plans(*PLANS), list_plans(*PLANS), issue(store, *batch)] == [2, 0, 2]
+    assert bag(store.read(tables.UNLISTED_PLAN_APPLICATION), "application_id") == {1: 1, 2: 1, 3: 1}
+    report = audit.integrity_report(store.snapshot(), [tables.CONTRACT, tables.PRODUCT_PLAN])
+    assert set(bag(report)) == {("contract", 3, 0, 0), ("product_plan", 2, 0, 0)}
+    with pytest.raises(ValueError, match="plan 5 is stored as 0005"):
+        list_plans({**PLANS[1], "plan_code": "other"})

@@ -2,8 +2,10 @@ import hashlib
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +17,7 @@ from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
 from coverlake.streaming import applications, claims, files, indicators
 from coverlake.streaming.batches import file_stream
-from tests.examples import COUNTIES, application, asset, claim, measurement, patient
+from tests.examples import COUNTIES, PLANS, application, asset, claim, measurement, patient
 from tests.failures import FailingStore, ForgetfulStore
 from tests.support import bag, frame, table_of, write_inputs, write_rows
 
@@ -53,8 +55,9 @@ def rough_ride(spark, store, tmp_path):
 
 @pytest.fixture
 def warehouse(spark, store, tmp_path):
-    folder = write_inputs(tmp_path / "extracts", county=COUNTIES, stg_patient=[patient("p1"), patient("p2")])
-    WarehouseLoad(Inputs.in_folder(spark, folder), store).covered_members()
+    patients = [patient("p1"), patient("p2")]
+    folder = write_inputs(tmp_path / "extracts", county=COUNTIES, stg_patient=patients, plan_list=PLANS)
+    WarehouseLoad(Inputs.in_folder(spark, folder), store).ready_to_sell()
     return store
 
 
@@ -105,6 +108,18 @@ def test_an_earlier_submission_that_comes_late_takes_over_the_claim(warehouse, r
     assert bag(warehouse.read(tables.QUARANTINE[STG_CLAIM]), "reason") == {"UNKNOWN_MEMBER": 1, "BAD_STATUS": 1}
 
 
+def test_the_rows_written_follow_the_batches_and_not_the_table(spark, warehouse, tmp_path):
+    for n in range(10):
+        late = [claim(f"c{earlier}-0", received_at=datetime(2025, 2, 20 - n)) for earlier in range(n)]
+        write_rows(tmp_path / f"landing/{n}.parquet", STG_CLAIM, [*(claim(f"c{n}-{k}") for k in range(30)), *late])
+        os.utime(tmp_path / f"landing/{n}.parquet", (LATE.timestamp() + n,) * 2)
+    stream = file_stream(spark, STG_CLAIM, str(tmp_path / "landing"), files_per_batch=1)
+    claims.load_continuously(stream, table_of(STG_PROVIDER, []), warehouse).awaitTermination()
+    written = sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root, "claim").rglob("*.parquet"))
+    assert written == 300 + sum(range(10))
+    assert bag(warehouse.read(tables.CLAIM), "received_at") == {datetime(2025, 3, 5): 291, datetime(2025, 2, 11): 9}
+
+
 def test_a_late_delivery_is_counted_but_replaces_nothing(store, rough_ride):
     newest = datetime(2026, 1, 1)
     batches = [

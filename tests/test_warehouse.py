@@ -1,12 +1,11 @@
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from coverlake.plans.warehouse import audit, queries, rules, sql, staging
 from coverlake.plans.warehouse.books import StagedBook, StoredBook
-from coverlake.plans.warehouse.load import WarehouseLoad, load_warehouse
+from coverlake.plans.warehouse.load import WarehouseLoad, load_name, load_warehouse
 from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import EXTRACTS, STG_CHRONIC, STG_CLAIM, STG_CLAIMDX, STG_PATIENT
 from coverlake.sources.csv_files import write_csv
@@ -133,7 +132,7 @@ def test_rules_on_hand_checked_rows(spark, small_folder):
 def test_a_stopped_load_is_finished_by_a_rerun_and_a_further_one_adds_nothing(spark, small_folder, store):
     with pytest.raises(OSError, match="outage"):
         failing = FailingStore(store, tables.CLAIM)
-        WarehouseLoad(Inputs.in_folder(spark, small_folder), failing, name=Path(small_folder).name).run()
+        WarehouseLoad(Inputs.in_folder(spark, small_folder), failing, name=load_name(small_folder)).run()
     snapshots = [store.snapshot(), *(load_warehouse(spark, small_folder, store.root).snapshot() for _ in range(2))]
 
     history = {row.table_name: row for row in audit.row_history(snapshots).collect()}
@@ -150,6 +149,16 @@ def test_a_stopped_load_is_finished_by_a_rerun_and_a_further_one_adds_nothing(sp
     assert reasons(STG_CHRONIC) == {"UNKNOWN_MEMBER": 1}
     member_keys = store.read(tables.TABLE_STATISTICS).where("table_name = 'member' AND column_name = 'member_id'")
     assert bag(member_keys, "row_count", "approx_distinct") == {(4, 4): 1}
+    assert snapshots[1].folders(tables.TABLE_STATISTICS) == snapshots[2].folders(tables.TABLE_STATISTICS)
+
+
+def test_folders_of_the_same_name_keep_their_own_rejects(spark, store, tmp_path):
+    for year, patients in {2025: [patient(None)] * 2, 2026: [patient("p1", sex="X"), patient("p2")]}.items():
+        folder = write_inputs(tmp_path / f"{year}/raw", county=COUNTIES, stg_patient=patients)
+        load_warehouse(spark, folder, store.root)
+    assert bag(store.read(tables.QUARANTINE[STG_PATIENT]), "reason") == {"MISSING_FIELD": 2, "BAD_SEX": 1}
+    profiled = bag(store.read(tables.TABLE_STATISTICS), "table_name", "row_count")
+    assert len(profiled) == 15 and profiled["member", 1] == len(tables.MEMBER.columns)
 
 
 def test_a_later_extract_adds_to_the_warehouse_without_changing_it(spark, small_folder, store):
@@ -187,8 +196,8 @@ def test_staging_from_csv_is_an_exact_round_trip(spark, rough_folder, store, tmp
     inputs = Inputs.in_folder(spark, rough_folder)
     for table in EXTRACTS:
         write_csv(inputs[table], f"{tmp_path}/csv/{table.name}.csv")
-    staging.stage_extracts(f"{tmp_path}/csv", store)
-    counts = staging.stage_extracts(f"{tmp_path}/csv", store)
+    staging.stage_extracts(f"{tmp_path}/csv", store, multiline=True)
+    counts = staging.stage_extracts(f"{tmp_path}/csv", store, multiline=True)
     for table in EXTRACTS:
         assert bag(store.read(table)) == bag(inputs[table])
     assert dict(staging.control_totals(store.snapshot()).select("table_name", "row_count").collect()) == counts
