@@ -66,11 +66,11 @@ class Moments:
         varies = np.diag(covariance) > _NEGLIGIBLE * np.diag(second)
         return covariance * np.outer(varies, varies)
 
-    def fit(self) -> LinearModel:
+    def fit(self, ridge: float = 0.0) -> LinearModel:
         covariance, means = self.covariance, self.means
         deviations = np.sqrt(np.diag(covariance)[:-1])
         per_unit = _reciprocal(deviations)
-        correlation = covariance[:-1, :-1] * np.outer(per_unit, per_unit)
+        correlation = covariance[:-1, :-1] * np.outer(per_unit, per_unit) + ridge * np.eye(len(per_unit))
         slopes = np.linalg.pinv(correlation, rcond=_NEGLIGIBLE, hermitian=True) @ (covariance[:-1, -1] * per_unit)
         scaler = Scaler(self.predictors, means[:-1], deviations)
         return LinearModel(scaler, np.where(deviations > 0, slopes, 0.0), float(means[-1]))
@@ -107,11 +107,14 @@ def moments_by(
 
 
 def fit_linear(
-    rows: DataFrame, predictors: Sequence[str], target: str, weight: str | None = None
+    rows: DataFrame, predictors: Sequence[str], target: str, weight: str | None = None, ridge: float = 0.0
 ) -> LinearModel | None:
-    """Least squares with an intercept on standardized predictors. None if there are no rows."""
+    """Least squares with an intercept on standardized predictors. None if there are no rows.
+
+    ``ridge`` times the squared slopes is added to the mean squared error.
+    """
     moments = moments_by(rows, F.lit("all"), predictors, target, weight)
-    return moments["all"].fit() if moments else None
+    return moments["all"].fit(ridge) if moments else None
 
 
 def _reciprocal(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """A forecast of each county's claim cost for the coming year, as frequency times severity.
 
-Frequency, the claims per member, is regressed on that of the year before and on public-health indicators.
-This carries the last year's growth forward, so it overshoots when growth slows.
+The change in frequency, the claims per member, is regressed on the frequency of the year before and on public-health
+indicators. A ridge penalty that fades with the number of counties keeps a small book from fitting noise. This carries
+the last year's growth forward, so it overshoots when growth slows.
 
 Severity, the payment per claim, has two layers. The *routine* layer, up to a pooling point, blends the county's
 mean with the book's by credibility. What lies above that point is rare and says nothing about a place, so it is
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +28,18 @@ from coverlake.session import together
 from coverlake.sources.scratch import materialize
 
 _YEAR_DAYS = 365
-# With fewer counties for each term than this, the regression would fit noise.
-_COUNTIES_PER_TERM = 5
+# Stands for the county of members who have no known address.
+_NO_COUNTY = -(2**63)
 
 
 @dataclass(frozen=True)
 class ForecastSettings:
+    """The ridge penalty is as strong as ``prior_counties`` further counties in which no term has any effect."""
+
     indicators: tuple[str, ...] = ("DIABETES", "SVI_OVERALL", "AQI_MEDIAN")
     pooling_point: int = 25_000
     years_of_experience: int = 4
+    prior_counties: float = 2.0
 
 
 def forecast_claim_cost(
@@ -43,20 +48,26 @@ def forecast_claim_cost(
     """For each county with members: ``claims``, ``routine_paid`` and all ``paid``, under four prefixes.
 
     ``forecast_`` is for the year after the last claim. ``backtest_`` is what the same method gives for the last year
-    without seeing its claims. Compare that with the actual ``last_year_``; ``year_before_`` is the naive guess.
+    without seeing its claims, or an indicator of a year that had not ended before it. Compare that with the actual
+    ``last_year_``; ``year_before_`` is the naive guess. Members without an address share a row with a null county.
     """
     addresses = book.addresses.select("member_id", "effective_from", "county_id", "county_fips", "county_name")
-    homes = last_per_key(addresses, ["member_id"], ["effective_from"])
+    latest = last_per_key(addresses, ["member_id"], ["effective_from"])
+    homes = book.member_keys.select("member_id").join(latest, "member_id", "left")
+    homes = materialize(homes.withColumn("county_id", F.coalesce("county_id", F.lit(_NO_COUNTY))))
     spark = homes.sparkSession
-    daily, counties = together(
+    daily, counties, indicators = together(
         spark,
         lambda: materialize(_daily_claims(book.claims, homes, settings)),
-        lambda: _counties(homes, indicators, settings),
+        lambda: materialize(homes.groupBy("county_id", "county_fips", "county_name").agg(F.expr("count(*) members"))),
+        partial(materialize, indicators.where(F.col("indicator_code").isin(*settings.indicators))),
     )
     (last_day,) = daily.agg(F.max("known_by")).first()
 
     def outlook(years_ago: int, expected: str, actual: str) -> DataFrame:
-        experience = materialize(_experience(counties, daily, last_day, years_ago, settings))
+        as_of = _days_after(last_day, -years_ago * _YEAR_DAYS)
+        published = indicators.where(F.col("measure_year") < F.year(F.date_add(as_of, 1)))
+        experience = materialize(_experience(_with_indicators(counties, published, settings), daily, as_of, settings))
         figures = _expected_figures(experience, settings)
         return experience.select(
             "county_id",
@@ -68,8 +79,7 @@ def forecast_claim_cost(
         spark, lambda: outlook(0, "forecast", "last_year"), lambda: outlook(1, "backtest", "year_before")
     )
     period = {"forecast_from": _days_after(last_day, 1), "forecast_to": _days_after(last_day, _YEAR_DAYS)}
-    listed = counties.drop(*settings.indicators).withColumns(period)
-    return listed.join(forecast, "county_id").join(backtest, "county_id").drop("county_id")
+    return counties.withColumns(period).join(forecast, "county_id").join(backtest, "county_id").drop("county_id")
 
 
 def _daily_claims(claims: DataFrame, homes: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -87,23 +97,20 @@ def _daily_claims(claims: DataFrame, homes: DataFrame, settings: ForecastSetting
     )
 
 
-def _counties(homes: DataFrame, indicators: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Each county's members and latest indicators. One that lacks an indicator gets the mean of the others."""
+def _with_indicators(members: DataFrame, indicators: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Add each county's latest indicators. One that lacks an indicator gets the mean of the others."""
     codes = list(settings.indicators)
     latest = F.max(F.struct("measure_year", "value_numeric"))["value_numeric"].cast("double")
-    known = indicators.where(F.isnotnull("value_numeric") & F.col("indicator_code").isin(codes))
+    known = indicators.where("value_numeric IS NOT NULL")
     health = known.groupBy("county_id").pivot("indicator_code", codes).agg(latest)
-    members = homes.groupBy("county_id", "county_fips", "county_name").agg(F.count("*").alias("members"))
     counties = materialize(members.join(health, "county_id", "left"))
     typical = counties.agg(*[F.coalesce(F.avg(code), F.lit(0.0)).alias(code) for code in codes]).first()
     return counties.fillna(typical.asDict())
 
 
-def _experience(
-    counties: DataFrame, daily: DataFrame, last_day: date | None, years_ago: int, settings: ForecastSettings
-) -> DataFrame:
-    """Each county's totals as they stood that many years ago: over its whole experience, and in its latest year."""
-    age = F.floor(F.datediff(_days_after(last_day, -years_ago * _YEAR_DAYS), "claim_date") / _YEAR_DAYS)
+def _experience(counties: DataFrame, daily: DataFrame, as_of: Column, settings: ForecastSettings) -> DataFrame:
+    """Each county's totals as they stood on a day: over its whole experience, and in its latest year."""
+    age = F.floor(F.datediff(as_of, "claim_date") / _YEAR_DAYS)
     known = daily.withColumn("age", age).where(F.col("age").between(0, settings.years_of_experience - 1))
     totals = known.groupBy("county_id").agg(
         *[F.sum(name).alias(name) for name in ("claims", "paid", "routine_paid", "routine_squares")],
@@ -129,12 +136,10 @@ def _expected_figures(experience: DataFrame, settings: ForecastSettings) -> dict
 def _frequency(experience: DataFrame, settings: ForecastSettings) -> Column:
     """Learn how the latest year's claims per member followed from the year before, and take the same step again."""
     rate = "(latest_claims / members)"
-    steps = experience.selectExpr("*", "previous_claims / members AS rate", f"{rate} AS next_rate")
-    terms = ["rate", *settings.indicators][: steps.where("rate > 0").count() // _COUNTIES_PER_TERM]
-    if not terms:
-        return F.expr(rate)
-    model = fit_linear(steps, terms, "next_rate", weight="members")
-    return F.greatest(model.prediction({"rate": rate}), F.lit(0.0))
+    steps = experience.selectExpr("*", "previous_claims / members AS rate", f"{rate} - rate AS change")
+    ridge = settings.prior_counties / max(steps.count(), 1)
+    model = fit_linear(steps, ["rate", *settings.indicators], "change", weight="members", ridge=ridge)
+    return F.greatest(F.expr(rate) + (model.prediction({"rate": rate}) if model else 0.0), F.lit(0.0))
 
 
 def _days_after(day: date | None, days: int) -> Column:
