@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.plans.lake.assets import index_assets, record_lab_results
-from coverlake.plans.lake.catalog import register_sources
+from coverlake.plans.lake.catalog import SOURCE_PATTERNS, register_sources
 from coverlake.plans.quoting.policies import quote_to_policy
 from coverlake.plans.refresh.refresh import refresh
 from coverlake.plans.reports.stored import StoredReports
 from coverlake.plans.study.study import run_study
 from coverlake.plans.warehouse import audit, staging
-from coverlake.plans.warehouse.load import load_warehouse
+from coverlake.plans.warehouse.load import WarehouseLoad, load_warehouse
 from coverlake.schemas.inputs import APPLICATIONS, COUNTY, FEEDS, LAKE_ASSET, STG_CLAIM, STG_PROVIDER
 from coverlake.schemas.warehouse import ALL_TABLES, QUARANTINE
 from coverlake.session import build_session
@@ -25,11 +25,12 @@ from coverlake.sources.store import TableStore
 from coverlake.streaming.applications import issue_continuously
 from coverlake.streaming.batches import file_stream
 from coverlake.streaming.claims import load_continuously
+from coverlake.streaming.files import FILE_FINGERPRINT, FILE_VERSION
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _PREVIEW_ROWS = 20
-_WAREHOUSE_TABLES = {table.name: table for table in (*ALL_TABLES, *QUARANTINE.values())}
+_WAREHOUSE_TABLES = {table.name: table for table in (*ALL_TABLES, *QUARANTINE.values(), FILE_FINGERPRINT, FILE_VERSION)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the six staging tables from CSV extracts, and give their control totals."""
     store = TableStore(spark, args.warehouse)
-    staging.stage_extracts(args.csv_folder, store, multiline=not args.single_line)
+    staging.stage_extracts(args.csv_folder, store, multiline=args.multiline)
     return staging.control_totals(store.snapshot())
 
 
@@ -58,6 +59,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_warehouse(spark, args.inputs, args.warehouse, name=args.name, staged=args.staged)
 
 
+def _list_plans(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the plans that applicants can choose from. No policy is issued on any other."""
+    WarehouseLoad(Inputs.in_folder(spark, args.inputs), TableStore(spark, args.warehouse)).listed_plans()
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the rows, orphans and duplicate keys of every loaded table."""
     return audit.integrity_report(TableStore.existing(spark, args.warehouse).snapshot())
@@ -71,16 +77,20 @@ def _index_lake(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add a source to the catalog. A feed is refreshed only if the name of a source starts with the feed's."""
-    register_sources(TableStore(spark, args.warehouse), {args.name: args.path})
+    """Add a source to the catalog. A feed is refreshed only if the name of a source matches its pattern."""
+    lake_ids = {} if args.lake_id is None else {args.name: args.lake_id}
+    register_sources(TableStore(spark, args.warehouse), {args.name: args.path}, lake_ids)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild county indicators, profiles and risk tiers if the content of a feed has changed."""
     paths = {feed: getattr(args, feed.lower()) for feed in FEEDS}
     county = Inputs.in_folder(spark, args.inputs)[COUNTY]
-    result = refresh(TableStore(spark, args.warehouse), paths, county, force=args.force, multiline=not args.single_line)
-    print(result.status)
+    patterns = {feed: getattr(args, f"{feed.lower()}_source") for feed in FEEDS}
+    store = TableStore(spark, args.warehouse)
+    result = refresh(store, paths, county, force=args.force, multiline=args.multiline, patterns=patterns)
+    skipped = [f"{feed} is {status}" for feed, status in result.feeds.items() if status in ("MISSING", "UNREGISTERED")]
+    print(result.status, *skipped, sep="\n")
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,7 +124,7 @@ def _follow_claims(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the many small files that a stream has added to a warehouse table."""
+    """Merge the small files and the revisions that a stream has added to a warehouse table."""
     TableStore.existing(spark, args.warehouse).compact(_WAREHOUSE_TABLES[args.table])
 
 
@@ -134,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "inputs", "warehouse")
     audit_tables = command("audit", _audit, "warehouse")
     command("index-lake", _index_lake, "inputs", "warehouse")
-    command("register", _register, "warehouse", "name", "path")
+    command("list-plans", _list_plans, "inputs", "warehouse")
+    register = command("register", _register, "warehouse", "name", "path")
     refresh_feeds = command("refresh", _refresh, "inputs", "warehouse")
     study = command("study", _study, "inputs", "study_folder")
     quote = command("quote", _quote, "applications", "warehouse")
@@ -144,15 +155,22 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "warehouse").add_argument("table", choices=_WAREHOUSE_TABLES, metavar="table")
 
     load.add_argument("--staged", action="store_true", help="take the extracts from the staging tables")
-    load.add_argument("--name", help="the name for this load's quarantined rows (that of the input folder)")
+    load.add_argument("--name", help="the name for this load's quarantined rows (after the input folder's path)")
+    register.add_argument("--lake-id", type=int, help="the id that the source's deliveries carry in the lake")
     refresh_feeds.add_argument("--force", action="store_true", help="rebuild even if no feed changed")
     for feed in FEEDS:
         refresh_feeds.add_argument(f"--{feed.lower()}", required=True, metavar="CSV", help=f"the {feed} file or folder")
+        refresh_feeds.add_argument(
+            f"--{feed.lower()}-source",
+            default=SOURCE_PATTERNS[feed],
+            metavar="PATTERN",
+            help="the LIKE pattern of its name in the catalog (%(default)s)",
+        )
     report.add_argument("name", choices=StoredReports.names())
     report.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the report date (today)")
     report.add_argument("--year", type=int, help="the service year (the one before the report date)")
     for options in (stage, refresh_feeds):
-        options.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
+        options.add_argument("--multiline", action="store_true", help="allow line breaks in fields: one task per file")
     for options in (stage, audit_tables, study, quote, report):
         options.add_argument("--output", help="a new folder for the whole result, as Parquet")
     for options in (follow_applications, follow_claims):

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.operators.joins import attach_lowest
 from coverlake.plans.indicators import profile, rollups
 from coverlake.plans.quoting import policies, rating
-from coverlake.plans.reports import claims, exposure, forecast
+from coverlake.plans.reports import business, claims, exposure, forecast
 from coverlake.plans.study.queries import publish_tier_table
 from coverlake.plans.warehouse.books import StagedBook
-from coverlake.schemas.inputs import APPLICATIONS, COUNTY, PLACES_TRACT
+from coverlake.schemas.inputs import APPLICATIONS, COUNTY, PLACES_TRACT, PLAN_LIST
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
 
@@ -18,6 +18,8 @@ from coverlake.sources.store import TableStore
 REPORT_YEAR = 2025
 YEAR_END = date(2025, 12, 31)
 CENSUS_DAY = date(2026, 7, 1)
+# The end of the last month for which premium has been earned.
+EARNED_THROUGH = date(2026, 6, 30)
 
 
 def tier_exposure(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -43,12 +45,17 @@ def member_vs_public_prevalence(spark: SparkSession, folder: str, as_of: date =
 def active_book(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Group and direct contracts in force, and their monthly premium, by account and start date."""
     book = _book(spark, folder)
-    quoted = rating.once_each(policies.approved(book.inputs[APPLICATIONS]))
+    quoted = policies.issuable(rating.once_each(rating.quote(book.inputs[APPLICATIONS])), book.inputs[PLAN_LIST])
     direct = attach_lowest(quoted.withColumns(policies.direct_contract_columns()), book.accounts, "account_id")
     terms = ["account_id", "effective_date", "in_force_flag", "modal_premium"]
     return exposure.active_book(book.contracts.select(*terms).unionByName(direct.select(*terms)), book.accounts, as_of)
 
 
+def account_loss_ratio(spark: SparkSession, folder: str, through: date = EARNED_THROUGH) -> DataFrame:
+    """Each employer account's earned premium against its paid claims, year by year."""
+    return business.account_loss_ratio(_book(spark, folder), through)
+
+
 def member_year_claims(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
     """Every member's claim totals for the year, members without claims included."""
     return claims.member_year_claims(_book(spark, folder), year).drop("member_id")

@@ -51,13 +51,33 @@ ACTIVE_BOOK = f"""WITH {BOOK}, {QUOTES},
 in_force AS (
     SELECT county_id, DATE '2022-01-01' AS effective_date, 450 AS premium FROM contracts
     UNION ALL
-    SELECT (SELECT min(county_id) FROM accounts), quote_date, monthly_premium FROM quotes
+    SELECT (SELECT min(county_id) FROM accounts), quote_date, monthly_premium
+    FROM quotes SEMI JOIN plan_list USING (plan_id)
     WHERE decision = 'APPROVED' AND quote_date <= DATE '2025-12-31'
 )
 SELECT county_fips, effective_date, account_name, zip5, count(*) AS contracts,
        sum(premium)::DECIMAL(22,2) AS monthly_premium
 FROM in_force JOIN accounts USING (county_id) GROUP BY ALL"""
 
+ACCOUNT_LOSS_RATIO = f"""WITH {BOOK},
+months AS (
+    SELECT contracts.county_fips, account_name, deceased_date,
+           unnest(generate_series(DATE '2022-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS first_day
+    FROM contracts JOIN members USING (source_patient_id)
+),
+earned AS (
+    SELECT county_fips, year(first_day)::SMALLINT AS service_year, account_name,
+           count(*) FILTER (coalesce(deceased_date >= first_day, true)) AS member_months,
+           (450 * member_months)::DECIMAL(24,2) AS earned_premium
+    FROM months GROUP BY 1, 2, 3
+),
+totals AS (
+    SELECT earned.*, count(claim_number) AS claims, {_totals("paid_amount")}
+    FROM earned LEFT JOIN (FROM claims JOIN contracts USING (source_patient_id)) USING (county_fips, service_year)
+    GROUP BY ALL
+)
+SELECT *, {rounded_ratio("paid_amount", "earned_premium", 4)}::DECIMAL(24,4) AS loss_ratio FROM totals"""
+
 MEMBER_YEAR_CLAIMS = f"""WITH {BOOK}
 SELECT source_patient_id AS legacy_customer_id, count(claim_number) AS claims,
        {_totals("billed_amount", "allowed_amount", "paid_amount")}, max(claim_date) AS last_claim_date

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.plans.reports import claims, exposure, forecast
+from coverlake.plans.refresh import migration
+from coverlake.plans.reports import business, claims, exposure, forecast
 from coverlake.plans.study import tiers
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.schemas.risk import COUNTY_RISK_PROFILE, COUNTY_RISK_TIER, GEO_HEALTH_INDICATOR
-from coverlake.schemas.warehouse import PRODUCT_PLAN
 from coverlake.sources.store import Snapshot
 
 
@@ -19,6 +19,7 @@ class StoredReports:
     """One method for each report. All read the same snapshot, so they agree with each other while loads go on."""
 
     def __init__(self, snapshot: Snapshot, year: int, as_of: date) -> None:
+        self._snapshot = snapshot
         self._read = snapshot.read
         self._book = StoredBook(snapshot)
         self._year = year
@@ -34,6 +35,15 @@ class StoredReports:
     def tier_summary(self) -> DataFrame:
         return tiers.tier_summary(self._read(COUNTY_RISK_TIER))
 
+    def tier_migration(self) -> DataFrame:
+        return migration.tier_migration(self._snapshot, self._book.addresses)
+
+    def book_of_business(self) -> DataFrame:
+        return business.book_of_business(self._snapshot, self._year)
+
+    def account_loss_ratio(self) -> DataFrame:
+        return business.account_loss_ratio(self._book, self._as_of)
+
     def county_exposure(self) -> DataFrame:
         return exposure.county_exposure(self._book, self._read(COUNTY_RISK_PROFILE), self._year)
 
@@ -63,4 +73,4 @@ class StoredReports:
 
     def plans(self) -> DataFrame:
         """The plans that an applicant can choose from, by name."""
-        return self._read(PRODUCT_PLAN).select("plan_id", "plan_name").orderBy(F.asc_nulls_last("plan_name"))
+        return self._book.listed_plans.orderBy(F.asc_nulls_last("plan_name"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake.operators.kmeans import KMeansSettings
 from coverlake.operators.rows import all_present
 from coverlake.operators.scaling import Scaler
-from coverlake.plans.study import fairness, features, study, tiers
+from coverlake.plans.study import fairness, features, markets, study, tiers
 from coverlake.plans.study.experiment import Experiment
 from coverlake.schemas import Table
 from coverlake.schemas.inputs import COUNTY, PLACES_TRACT, PREDICTORS, PRIMARY_TARGET, SVI_TRACT
@@ -122,6 +122,14 @@ def score_tracts(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(TRACT_PREDICTION)
 
 
+def prevention_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """Store seven conditions' estimates for every tract, and rank the conditions in each county by excess cases."""
+    predictions = markets.predict_conditions(study.Study(_features(spark, folder, how="left")))
+    store = TableStore.scratch(spark, "predictions")
+    store.replace(markets.CONDITION_PREDICTION, predictions)
+    return markets.rank_markets(store.read(markets.CONDITION_PREDICTION))
+
+
 def elbow_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The within-cluster sum of squares of the counties for 2 to 8 clusters."""
     return tiers.CountyPoints.for_study(_features(spark, folder)).elbow()
@@ -143,6 +151,13 @@ def highest_tier_counties(spark: SparkSession, folder: str) -> DataFrame:
     return tiers.highest_tier(tiers.CountyPoints.for_study(_features(spark, folder)).tiered())
 
 
+def county_tier_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored report of every county's poverty, diabetes and tier, with the range of diabetes in that tier."""
+    store, report = TableStore.scratch(spark, "reports"), Table("county_tier_positions")
+    store.replace(report, tiers.tier_positions(tiers.CountyPoints.for_study(_features(spark, folder)).tiered()))
+    return store.read(report)
+
+
 def county_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain on the tract feeds, with whichever allowed predictors they have, and return the published tier table."""
     as_delivered = spark.read.parquet(parquet_path(folder, SVI_TRACT))

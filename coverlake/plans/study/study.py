@@ -43,7 +43,7 @@ FEATURE_SETS = {
 }
 
 # One forest already keeps the executors busy while it trains. A second fills the gaps between the steps.
-_FORESTS_AT_ONCE = 2
+FORESTS_AT_ONCE = 2
 _SCORE_COLUMNS = "tracts BIGINT, test_rows BIGINT, r2 DOUBLE, mae DOUBLE"
 
 
@@ -97,7 +97,7 @@ class Study:
             return score.train_rows + score.test_rows, score.test_rows, r2, mae
 
         fits = [partial(rounded_score, experiment) for experiment in experiments]
-        return together(self.spark, *fits, at_once=_FORESTS_AT_ONCE)
+        return together(self.spark, *fits, at_once=FORESTS_AT_ONCE)
 
 
 def full_features(inputs: Inputs) -> DataFrame:
@@ -134,7 +134,7 @@ def run_study(inputs: Inputs, output_folder: str, settings: ModelSettings = Mode
     spark = svi.sparkSession
     feature_file, tier_file = f"{output_folder}/tract_features.csv", f"{output_folder}/county_risk_tiers.csv"
     write_csv(full_features(inputs), feature_file)
-    study = Study(read_csv(spark, feature_file, TRACT_FEATURES.schema), settings)
+    study = Study(read_csv(spark, feature_file, TRACT_FEATURES.schema, multiline=True), settings)
     diabetes = study.experiment()
 
     with TableStore(spark, f"{output_folder}/reports").transaction() as reports:
@@ -161,8 +161,9 @@ def run_study(inputs: Inputs, output_folder: str, settings: ModelSettings = Mode
             save("elbow_scan", counties.elbow())
             save("tier_profile", tiers.tier_profile(tiered))
             save("highest_tier_counties", tiers.highest_tier(tiered))
+            save("county_tier_positions", tiers.tier_positions(tiered))
             write_csv(tiers.tier_listing(tiered), tier_file)
 
         save("dataset_counts", study.counts(svi))
         together(spark, explore, model, segment)
-    return read_csv(spark, tier_file, COUNTY_RISK_TIER.schema)
+    return read_csv(spark, tier_file, COUNTY_RISK_TIER.schema, multiline=True)

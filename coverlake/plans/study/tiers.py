@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.numbers import exact_ratio, round_scaled
+from coverlake.operators.joins import lookup
 from coverlake.operators.kmeans import KMeansSettings, fit_kmeans
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.rows import all_present
 from coverlake.plans.study.experiment import Experiment, ModelSettings, Score
 from coverlake.plans.study.features import allowed_predictors, tract_features
 from coverlake.schemas.inputs import COUNTY, PLACES_TRACT, PRIMARY_TARGET, SVI_TRACT, TARGETS
-from coverlake.schemas.risk import COUNTY_RISK_TIER, FOREST_SCORE
+from coverlake.schemas.risk import COUNTY_RISK_TIER, FOREST_SCORE, PRIOR_COUNTY_RISK_TIER
 from coverlake.session import together
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.literals import literal_frame
@@ -133,7 +134,9 @@ def tier_listing(tiered: DataFrame) -> DataFrame:
 
 
 def publish_tiers(transaction: Transaction, features: DataFrame, county: DataFrame) -> int:
-    """Replace the tier table. A county that the county table lacks is listed without a name."""
+    """Replace the tier table, and keep the old one. A county that the county table lacks is listed without a name."""
+    if transaction.has(COUNTY_RISK_TIER):
+        transaction.replace(PRIOR_COUNTY_RISK_TIER, transaction.read(COUNTY_RISK_TIER))
     tiered = CountyPoints.for_publishing(features).tiered()
     named = tiered.join(county.select("county_fips", "county_name"), "county_fips", "left")
     return transaction.replace(COUNTY_RISK_TIER, tier_listing(named))
@@ -174,6 +177,14 @@ def tier_summary(tier_table: DataFrame) -> DataFrame:
     return totals.select("risk_tier", "counties", mean).orderBy("risk_tier")
 
 
+def tier_positions(tiered: DataFrame) -> DataFrame:
+    """Every county's poverty and diabetes, with the range of diabetes in its tier."""
+    spread = [F.min("diabetes").alias("tier_min_diabetes"), F.max("diabetes").alias("tier_max_diabetes")]
+    ranges = tiered.groupBy("risk_tier").agg(*spread)
+    placed = lookup(tiered, ranges, "risk_tier")
+    return placed.select(*STUDY_COUNTY_KEY, "risk_tier", "ep_pov150", "diabetes", *ranges.columns[1:])
+
+
 def highest_tier(tiered: DataFrame) -> DataFrame:
     """All counties of the highest tier, numbered by falling diabetes prevalence."""
     top = tiered.where(F.col("risk_tier") == tiered.select(F.max("risk_tier")).scalar())

@@ -6,16 +6,18 @@ import pytest
 
 from coverlake.cli import main
 from coverlake.plans.reports.stored import StoredReports
+from coverlake.plans.warehouse.load import load_name
 from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import APPLICATIONS, EXTRACTS, FEEDS, STG_CLAIM
 from coverlake.sources.csv_files import write_csv
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
-from tests.examples import COUNTIES, application, asset, claim, patient, planted_feeds
+from tests.examples import COUNTIES, PLANS, application, asset, claim, patient, planted_feeds
 from tests.support import bag, write_inputs, write_rows
 
 INPUTS = {
     "county": COUNTIES,
+    "plan_list": PLANS,
     "stg_patient": [patient("p1"), patient("p2", county_fips="36003", zip5="10003")],
     "stg_claim": [claim("c1"), claim("c2"), claim("c9", "nobody")],
     "stg_dxcode": [{"code": "01", "is_chronic": True, "condition_family": "DIABETES"}],
@@ -35,16 +37,18 @@ def home(spark, tmp_path_factory):
         write_csv(inputs[table], f"{home}/csv/{table.name}.csv")
     main(["stage", f"{home}/csv", f"{home}/warehouse"])
     main(["load", f"{home}/inputs", f"{home}/warehouse", "--staged"])
+    main(["list-plans", f"{home}/inputs", f"{home}/warehouse"])
     main(["audit", f"{home}/warehouse", "--output", f"{home}/audit"])
     for feed, table in FEEDS.items():
-        main(["register", f"{home}/warehouse", f"{feed} release", f"{home}/csv/{table.name}.csv"])
+        main(["register", f"{home}/warehouse", f"Agency {feed} release", f"{home}/csv/{table.name}.csv"])
     refresh(home)
     return home
 
 
 def refresh(home):
     feeds = [f"--{feed.lower()}={home}/csv/{table.name}.csv" for feed, table in FEEDS.items()]
-    main(["refresh", f"{home}/inputs", f"{home}/warehouse", *feeds])
+    patterns = [f"--{feed.lower()}-source=Agency {feed}%" for feed in FEEDS]
+    main(["refresh", f"{home}/inputs", f"{home}/warehouse", *feeds, *patterns])
 
 
 def test_the_load_is_audited_and_a_second_refresh_finds_nothing_to_do(spark, home, capsys):
@@ -55,7 +59,7 @@ def test_the_load_is_audited_and_a_second_refresh_finds_nothing_to_do(spark, hom
 
 def test_rejected_rows_are_kept_under_the_name_of_their_input_folder(spark, home):
     rejected = TableStore(spark, f"{home}/warehouse").read(tables.QUARANTINE[STG_CLAIM])
-    assert bag(rejected, "reason", "load_name") == {("UNKNOWN_MEMBER", "inputs"): 1}
+    assert bag(rejected, "reason", "load_name") == {("UNKNOWN_MEMBER", load_name(f"{home}/inputs")): 1}
 
 
 def test_every_report_runs_on_the_stored_tables(spark, home):
@@ -65,7 +69,7 @@ def test_every_report_runs_on_the_stored_tables(spark, home):
         found[name] = spark.read.parquet(f"{home}/{name}").collect()
     assert all(found.values())
     assert [row[:3] for row in found["tier_exposure"]][0] == (2, 1, 2)
-    assert [row.plan_name for row in found["plans"]] == ["NY Group Health Standard"]
+    assert sorted(found["plans"]) == [(1, "Standard"), (5, "Standard")]
 
 
 def test_applications_claims_and_documents_reach_the_warehouse(spark, home):

@@ -4,15 +4,18 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from coverlake.plans.cycle import run_cycle
 from coverlake.plans.indicators import profile, rollups
 from coverlake.plans.quoting.policies import issue_policies
-from coverlake.plans.reports import claims, exposure, queries, sql
+from coverlake.plans.reports import business, claims, exposure, forecast, queries, sql
 from coverlake.plans.warehouse.books import StagedBook, StoredBook
-from coverlake.plans.warehouse.load import load_warehouse
-from coverlake.schemas.inputs import APPLICATIONS, COUNTY
+from coverlake.plans.warehouse.load import WarehouseLoad, load_warehouse
+from coverlake.plans.warehouse.sql import BOOK
+from coverlake.schemas.inputs import APPLICATIONS, COUNTY, FEEDS
+from coverlake.sources.csv_files import write_csv
 from coverlake.sources.inputs import Inputs
-from tests.examples import COUNTIES, claim, county, measurement, patient
-from tests.support import assert_matches_sql, frame, query, write_inputs
+from tests.examples import COUNTIES, PLANS, application, claim, county, measurement, patient, planted_feeds
+from tests.support import assert_matches_sql, bag, frame, query, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -22,6 +25,7 @@ from tests.support import assert_matches_sql, frame, query, write_inputs
         (queries.county_exposure, sql.COUNTY_EXPOSURE),
         (queries.member_vs_public_prevalence, sql.MEMBER_VS_PUBLIC_PREVALENCE),
         (queries.active_book, sql.ACTIVE_BOOK),
+        (queries.account_loss_ratio, sql.ACCOUNT_LOSS_RATIO),
         (queries.member_year_claims, sql.MEMBER_YEAR_CLAIMS),
         (queries.latest_member_claims, sql.LATEST_MEMBER_CLAIMS),
         (queries.provider_claim_totals, sql.PROVIDER_CLAIM_TOTALS),
@@ -46,10 +50,12 @@ def test_a_loaded_warehouse_gives_the_same_reports(spark, rough_folder, rough_ti
         sql.PROVIDER_CLAIM_TOTALS: claims.provider_totals(book),
         sql.CONDITION_CLAIM_BURDEN: claims.condition_burden(book),
     }
+    WarehouseLoad(inputs, store).listed_plans()
     with store.transaction() as transaction:
         issue_policies(transaction, inputs[APPLICATIONS])
     grown = StoredBook(store.snapshot())
     reports[sql.ACTIVE_BOOK] = exposure.active_book(grown.contracts, grown.accounts, queries.YEAR_END)
+    reports[sql.ACCOUNT_LOSS_RATIO] = business.account_loss_ratio(grown, queries.EARNED_THROUGH)
     for expected, report in reports.items():
         assert_matches_sql(report, rough_folder, expected, county_risk_tier=rough_tiers)
 
@@ -88,15 +94,23 @@ def growing_book(last_year_factor=1):
     return {"county": counties, "stg_patient": patients, "stg_claim": staged, "places_tract": places}
 
 
+def unpenalized_forecast(spark, folder, book):
+    inputs = Inputs.in_folder(spark, write_inputs(folder, **book))
+    settings = forecast.ForecastSettings(prior_counties=0)
+    return sorted(forecast.forecast_claim_cost(StagedBook(inputs), rollups.all_indicators(inputs), settings).collect())
+
+
 def test_the_forecast_continues_a_planted_trend_and_its_backtest_is_blind(spark, tmp_path):
-    found = sorted(queries.claim_cost_forecast(spark, write_inputs(tmp_path / "a", **growing_book())).collect())
+    found = unpenalized_forecast(spark, tmp_path / "a", growing_book())
     expected = [3 + n % 7 + 3 * (n % 5) for n in range(40)]
     assert [row.forecast_claims for row in found] == expected
     assert [row.forecast_paid for row in found] == [60 * count for count in expected]
     assert {(row.forecast_from, row.forecast_to) for row in found} == {(date(2026, 7, 1), date(2027, 6, 30))}
     assert all(row.backtest_paid == row.last_year_paid for row in found)
 
-    surprised = sorted(queries.claim_cost_forecast(spark, write_inputs(tmp_path / "b", **growing_book(3))).collect())
+    later = growing_book(3)
+    later["places_tract"] += [measurement("t", n, county_fips=f"36{n:03d}", measure_year=2025) for n in range(40)]
+    surprised = unpenalized_forecast(spark, tmp_path / "b", later)
     assert [row.backtest_paid for row in surprised] == [row.backtest_paid for row in found]
 
 
@@ -110,8 +124,51 @@ def test_the_cost_forecast_beats_repeating_the_year_before(spark, sample_folder)
 def test_one_huge_claim_is_shared_by_the_whole_book(spark, tmp_path):
     book = growing_book()
     book["stg_claim"][0]["paid_amount"] = Decimal(5_000_000)
-    found = queries.claim_cost_forecast(spark, write_inputs(tmp_path, **book)).collect()
+    found = unpenalized_forecast(spark, tmp_path, book)
     excess_per_claim = (5_000_000 - 25_000) / (len(book["stg_claim"]) - 1)
     for row in found:
         pooled = float(row.forecast_paid - row.forecast_routine_paid)
         assert pooled == pytest.approx(row.forecast_claims * excess_per_claim, abs=0.02)
+
+
+def test_the_forecast_accounts_for_every_member_and_every_claim_of_the_last_year(spark, rough_folder):
+    found = queries.claim_cost_forecast(spark, rough_folder).collect()
+    loaded = f"""WITH {BOOK} SELECT (SELECT count(*) FROM members) AS members, count(*) AS last_year_claims,
+        sum(paid_amount) AS last_year_paid
+        FROM claims WHERE DATE '{found[0].forecast_from}' - claim_date BETWEEN 1 AND 365"""
+    (totals,) = query(rough_folder, loaded).to_pylist()
+    assert {name: sum(row[name] for row in found) for name in totals} == totals
+    assert [row.last_year_claims > 0 for row in found if row.county_fips is None] == [True]
+
+
+def test_a_book_of_four_counties_still_uses_its_indicators(spark, tmp_path):
+    book = growing_book()
+    book["stg_patient"] = book["stg_patient"][4:8]
+    with_them, without = (
+        bag(queries.claim_cost_forecast(spark, write_inputs(tmp_path / name, **inputs)), "forecast_paid")
+        for name, inputs in {"a": book, "b": book | {"places_tract": []}}.items()
+    )
+    assert with_them != without
+
+
+def test_a_cycle_gives_one_book_of_group_and_direct_contracts(spark, store, tmp_path):
+    moved = patient("p2", dob=date(1990, 1, 1), county_fips="36003", zip5="10003")
+    rows = {
+        "stg_patient": [patient("p1"), patient("p2"), moved, patient("no address", zip5=None)],
+        "stg_claim": [claim("c1"), claim("c2", "p2"), claim("c3", "no address"), claim("c4", service_year=2024)],
+        "applications": [application(1), application(2, zip5="99999"), application(3, plan_id=9)],
+    }
+    folder = write_inputs(tmp_path / "inputs", county=COUNTIES, plan_list=PLANS, **rows, **planted_feeds())
+    feeds = {feed: f"{tmp_path}/{feed}.csv" for feed in FEEDS}
+    for feed, table in FEEDS.items():
+        write_csv(Inputs.in_folder(spark, folder)[table], feeds[feed])
+    assert run_cycle(spark, folder, feeds, f"{folder}/applications.parquet", store.root).count() == 3
+    report = business.book_of_business(store.snapshot(), 2025)
+    assert bag(report.where("diabetes_pct IS NULL"), "county_fips") == {None: 2}
+    assert set(bag(report.drop("diabetes_pct"))) == {
+        ("36001", "GROUP_BILL", 2, 1, 5400, 1, 60),
+        ("36003", "GROUP_BILL", 4, 1, 5400, 1, 60),
+        (None, "GROUP_BILL", None, 1, 5400, 1, 60),
+        ("36001", "DIRECT_BILL", 2, 1, 4560, 0, 0),
+        (None, "DIRECT_BILL", None, 1, 4560, 0, 0),
+    }

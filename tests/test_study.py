@@ -242,6 +242,34 @@ def test_the_tier_reports_describe_the_exported_tiers(spark, rough_folder, study
     assert listed.diabetes.fillna(-1).is_monotonic_decreasing
 
 
+def test_every_county_is_placed_within_its_tier(spark, rough_folder, study_counties, report):
+    for placed in (queries.county_tier_positions(spark, rough_folder), report("county_tier_positions")):
+        found = placed.toPandas().set_index(tiers.STUDY_COUNTY_KEY)
+        diabetes = study_counties.groupby("risk_tier").diabetes
+        expected = study_counties[["risk_tier", "ep_pov150", "diabetes"]]
+        expected = expected.assign(low=diabetes.transform("min"), high=diabetes.transform("max"))
+        assert found.sort_index().to_numpy() == pytest.approx(expected.sort_index().to_numpy(), nan_ok=True)
+
+
+def test_prevention_markets_rank_the_conditions_by_their_excess_cases(spark, rough_folder):
+    found = queries.prevention_markets(spark, rough_folder).toPandas()
+    inputs = Inputs.in_folder(spark, rough_folder)
+    tracts = features.tract_features(inputs[SVI_TRACT], inputs[PLACES_TRACT], "left").toPandas()
+    tracts = tracts.dropna(subset=["tract_fips", "county_fips", *X]).query("total_pop > 0")
+    assert set(found.target) == set(TARGETS)
+    for target, rows in found.sort_values("county_fips").groupby("target"):
+        sums = tracts.assign(cases=tracts[target] * tracts.total_pop, known=tracts[target].notna() * tracts.total_pop)
+        sums = sums.assign(n=1).groupby("county_fips")[["n", "total_pop", "cases", "known"]].sum()
+        assert rows[["tracts", "population"]].to_numpy().tolist() == sums[["n", "total_pop"]].to_numpy().tolist()
+        assert list(rows.measured_pct) == pytest.approx(list(sums.cases / sums.known), nan_ok=True)
+        overall = np.average(rows.predicted_pct, weights=rows.population)
+        assert list(rows.excess_cases) == pytest.approx(list(rows.population * (rows.predicted_pct - overall) / 100))
+        errors = [(abs(rows.measured_pct - guess) * rows.population).sum() for guess in (rows.predicted_pct, overall)]
+        assert errors[0] < errors[1]
+    for _, rows in found.sort_values("priority").groupby("county_fips"):
+        assert list(rows.priority) == list(range(1, 8)) and rows.excess_cases.is_monotonic_decreasing
+
+
 def test_the_elbow_scan_is_near_optimal_for_every_k(spark, rough_folder, study_counties):
     points = brute_force.z_scores(study_counties[X].to_numpy())
     scan = queries.elbow_scan(spark, rough_folder).collect()
