@@ -7,6 +7,9 @@ with a known probability, which fixes the count that nearly every true pair reac
 Counting happens inside tiles of bounded size, which return one row for each linked vector and never the pairs. A label
 of very many tiles is first divided, several times over, by the signs of further projections, so that the number of
 tiles that meet grows far more slowly than their square. A cell that is still large is tiled in full.
+
+Near copies that make up much of a label would defeat that division. They are set apart as a *crowd*: vectors within
+half the threshold's angle of one pivot. These all link with each other, so their tiles need only meet those of others.
 """
 
 from __future__ import annotations
@@ -32,8 +35,13 @@ from coverlake.sources.scratch import materialize
 
 _GROUP = ["label", "width"]
 _CELL = [*_GROUP, "division", "cell"]
+_PLACE = pa.struct({"cells": pa.list_(pa.int64()), "crowd": pa.int64()})
 _VALUES_AT_ONCE = 1 << 20
 
+# A crowd is looked for among this many vectors of each label. Which are found affects the work, never the result.
+_PROBES = 128
+_PROBES_IN_A_CROWD = 4
+
 # A window reaches this many standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_DEVIATIONS = 2.0
 
@@ -60,6 +68,11 @@ class Projections:
     def half_window(self) -> float:
         return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
 
+    @property
+    def crowd_cosine(self) -> float:
+        """The cosine of half the threshold's angle, with a margin for rounding."""
+        return math.sqrt((1 + self.threshold) / 2) + 1e-9
+
     @property
     def required_collisions(self) -> int:
         """The highest count that a pair at the threshold falls short of with at most half of the miss rate."""
@@ -103,8 +116,10 @@ def near_duplicate_vectors(
         .agg(F.first("vector").alias("vector"), F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")})
     )
-    tiles = _tiles(nodes, method).groupBy(*_CELL, "first", "second")
-    found = materialize(tiles.applyInArrow(lambda tile: _link(method, tile), "node BIGINT, root BIGINT, links BIGINT"))
+    placed = _placed(nodes, method)
+    tiles = _tiles(placed, method).groupBy(*_CELL, "first", "second")
+    found = tiles.applyInArrow(lambda pair: _link(method, pair), "node BIGINT, root BIGINT, links BIGINT")
+    found = materialize(found.union(_crowd_links(placed)))
     components = connected_components(found.where("node <> root").selectExpr("node AS a", "root AS b"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     facts = with_least(nodes, components, "id").join(links, "node", "left").select(*KEY, "copies", "links", "least")
@@ -116,41 +131,75 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(nodes: DataFrame, method: Projections) -> DataFrame:
+def _placed(nodes: DataFrame, method: Projections) -> DataFrame:
+    """Each vector with its ``cells``, one for each division of its label, and the number of its ``crowd`` or 0."""
+    slots = nodes.groupBy(*_GROUP, F.pmod(F.col(KEY[0]), F.lit(_PROBES)))
+    probes = slots.agg(F.min(F.struct(*KEY, "vector")).alias("probe"), F.count("*").alias("count"))
+    in_order = F.flatten(F.sort_array(F.collect_list("probe"))["vector"])
+    labels = probes.groupBy(*_GROUP).agg(F.sum("count").alias("count"), in_order.alias("probes"))
+    pivots = map_slices(partial(_pivots, method), ["probes", "width"], pa.list_(pa.float64()), list_sizes)
+    sized = lookup(nodes, labels.select(*_GROUP, "count", pivots.alias("pivots")), _GROUP)
+    place = map_slices(partial(_place, method), ["vector", "count", "pivots"], _PLACE, list_sizes)
+    places = named(cells=place["cells"], crowd=place["crowd"])
+    return materialize(sized.select(*_GROUP, "node", "vector", "copies", *places))
+
+
+def _crowd_links(placed: DataFrame) -> DataFrame:
+    members = placed.where("crowd > 0")
+    crowds = members.groupBy(*_GROUP, "crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return lookup(members, crowds, [*_GROUP, "crowd"]).selectExpr("node", "root", "size - copies AS links")
+
+
+def _tiles(placed: DataFrame, method: Projections) -> DataFrame:
     """Each vector once for every pair of tiles (``first``, ``second``) that its own ``tile`` of a cell is part of."""
-    cells = map_slices(partial(_cells, method), ["vector", "count"], pa.list_(pa.int64()), list_sizes)
-    sized = lookup(nodes, nodes.groupBy(*_GROUP).count(), _GROUP)
-    placed = materialize(sized.select(*_GROUP, "node", "vector", "copies", cells.alias("cells")))
     placed = placed.select("*", F.posexplode("cells").alias("division", "cell"))
-    crowded = placed.groupBy(*_CELL).count().where("count > 1")
-    tiles = F.ceil(F.col("count") / method.tile_rows)
+    shares = placed.groupBy(*_CELL, "crowd").count().withColumn("parts", F.ceil(F.col("count") / method.tile_rows))
+    parts = F.map_from_entries(F.collect_list(F.struct("crowd", "parts"))).alias("parts")
+    cells = shares.groupBy(*_CELL).agg(parts, F.sum("count").alias("count")).where("count > 1")
+    partners = """flatten(transform(
+        filter(map_keys(parts), other -> other <> crowd OR other = 0),
+        other -> sequence(shiftleft(other, 32), shiftleft(other, 32) + parts[other] - 1)))"""
     return (
-        lookup(placed, crowded, _CELL)
-        .withColumns({"tile": F.pmod(F.xxhash64("vector"), tiles), "earlier": F.slice("cells", 1, F.col("division"))})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
-        .drop("cells", "count", "other")
+        lookup(placed, cells, _CELL)
+        .withColumn("tile", F.expr("shiftleft(crowd, 32) + pmod(xxhash64(vector), parts[crowd])"))
+        .withColumn("earlier", F.slice("cells", 1, F.col("division")))
+        .withColumn("partner", F.explode(F.expr(partners)))
+        .withColumns({"first": F.least("tile", "partner"), "second": F.greatest("tile", "partner")})
+        .drop("cells", "crowd", "parts", "count", "partner")
     )
 
 
-def _cells(method: Projections, vectors: pa.Array, label_sizes: pa.Array) -> list[np.ndarray]:
-    """Each vector's cell in every division of its label."""
-    cells = [None] * len(vectors)
+def _pivots(method: Projections, probes: pa.Array, widths: pa.Array) -> list[np.ndarray]:
+    """For each label, the unit vectors around which several of its probes crowd, one after the other."""
+    found = []
+    for own, width in zip(probes, widths.to_pylist()):
+        units, chosen = _units(own.values.to_numpy().astype(float).reshape(-1, width)), []
+        close = units @ units.T >= method.crowd_cosine
+        while (sizes := close.sum(axis=1)).max() >= _PROBES_IN_A_CROWD:
+            chosen.append(sizes.argmax())
+            close = close & ~close[chosen[-1]]
+        found.append(units[chosen].ravel())
+    return found
+
+
+def _place(method: Projections, vectors: pa.Array, label_sizes: pa.Array, pivots: pa.Array) -> list[tuple]:
+    places = [None] * len(vectors)
     shapes = np.column_stack([pc.list_value_length(vectors), label_sizes])
     for width, size in np.unique(shapes, axis=0).tolist():
         rows = np.flatnonzero((shapes == (width, size)).all(axis=1))
-        matrix = _rescaled(vectors.take(rows), width)
+        units = _units(to_matrix(vectors.take(rows), width))
         divisions, signs = method.divisions(size)
         planes = np.random.default_rng([method.seed, 1]).standard_normal((divisions, width, signs))
-        codes = np.column_stack([(matrix @ own > 0) @ (1 << np.arange(signs)) for own in planes])
-        for row, own in zip(rows, codes):
-            cells[row] = own
-    return cells
+        codes = np.column_stack([(units @ own > 0) @ (1 << np.arange(signs)) for own in planes])
+        for row, unit, cells in zip(rows, units, codes):
+            close = pivots[row].values.to_numpy().reshape(-1, width) @ unit >= method.crowd_cosine
+            places[row] = cells, close.argmax() + 1 if close.any() else 0
+    return places
 
 
 def _link(method: Projections, tiles: pa.Table) -> pa.Table:
     """For each linked ``node`` of a pair of tiles: its ``links`` found here, and a ``root`` that they connect it to."""
-    vectors = _rescaled(tiles["vector"], tiles["width"][0].as_py())
+    vectors = _rescaled(to_matrix(tiles["vector"], tiles["width"][0].as_py()))
     norms = np.linalg.norm(vectors, axis=1)
     left, right = (np.flatnonzero(pc.equal(tiles["tile"], tiles[side])) for side in ("first", "second"))
     a, b = _frequent_collisions(method, vectors / norms[:, None], left, right)
@@ -191,7 +240,11 @@ def _frequent_collisions(
     return left[a], right[b]
 
 
-def _rescaled(vectors: pa.Array, width: int) -> np.ndarray:
+def _rescaled(matrix: np.ndarray) -> np.ndarray:
     """The vectors times a power of two each, which changes no cosine but keeps their squares within range."""
-    matrix = to_matrix(vectors, width)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def _units(matrix: np.ndarray) -> np.ndarray:
+    matrix = _rescaled(matrix)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coverlake.llm import queries
+from coverlake.llm import embedding_dedup, queries
 from coverlake.llm.embedding_dedup import Projections, near_duplicate_vectors
 from tests.llm.samples import smallest_reachable, with_clashing_columns
 from tests.support import bag, frame
@@ -38,11 +38,21 @@ def test_chains_at_the_threshold_and_a_crowd(tile_rows, divided, many_tasks):
     for step in range(480):
         vectors.append(turned(vectors[-1], (0.9301, 0.9301, 0.9299, 0.0)[step % 4], draw))
     vectors += [turned(vectors[0], 0.97, draw) for _ in range(40)] + [vectors[1]] * 200
+    vectors += [turned(vectors[0], 0.999, draw) for _ in range(60)]
     rows = [(own, vector.tolist(), int(own % 9 == 0)) for own, vector in enumerate(vectors)]
-    assert (method.divisions(460) != (1, 0)) == divided
+    assert (method.divisions(515) != (1, 0)) == divided
     assert bag(near_duplicate_vectors(frame(SCHEMA, rows), method)) == brute_force(rows)
 
 
+def test_the_tiles_of_a_crowd_never_meet_each_other(monkeypatch):
+    draw, tiled, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[0])
+    vectors = [turned(np.ones(32), 0.999 if own > 9 else 0.93, draw) for own in range(600)]
+    rows = [(own, vector.tolist(), 1) for own, vector in enumerate(vectors)]
+    assert bag(near_duplicate_vectors(frame(SCHEMA, rows), Projections(tile_rows=50))) == brute_force(rows)
+    assert tiled[0].count() < 2 * len(rows)
+
+
 def test_work_grows_far_more_slowly_than_the_square():
     divisions, signs = Projections().divisions(10**9)
     assert divisions < 200 and 10**9 / 2**signs <= Projections().tile_rows
