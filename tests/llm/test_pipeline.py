@@ -1,6 +1,10 @@
 from collections import Counter
+from itertools import cycle
+
+import pytest
 
 import corpus_pipeline
+from coverlake.llm.queries import SOURCE_WEIGHTS, read_table
 from tests.llm.samples import assert_passes_through, prose, with_clashing_columns
 from tests.llm.test_bpe import FILES, expected_ids
 from tests.support import bag, frame
@@ -39,9 +43,17 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert Counter((row.doc_id, *row.token_ids) for row in outputs[4].collect()) == expected
 
 
-def test_run_on_the_sample(spark, sample_folder):
-    copies = bag(corpus_pipeline.run(spark, sample_folder).where("n_tokens > 0"), "doc_id")
-    assert len(copies) > 400 and set(copies.values()) == {1, 2, 3}
+def test_run_on_the_sample_gives_distinct_texts_in_the_wanted_proportions(spark, sample_folder):
+    sources = dict(read_table(spark, sample_folder, "documents").select("doc_id", "source").collect())
+    rows = corpus_pipeline.run(spark, sample_folder).drop("token_ids").collect()
+    copies = Counter(row.doc_id for row in rows)
+    assert len({row.ids_sha256 for row in rows}) == len(copies) > 400 and 1 < max(copies.values()) <= 3
+
+    weights, tokens = dict(zip(sorted(set(sources.values())), cycle(SOURCE_WEIGHTS))), Counter()
+    for row in rows:
+        tokens[weights[sources[row.doc_id]]] += row.n_tokens
+    for weight, count in Counter(weights.values()).items():
+        assert tokens[weight] / tokens.total() == pytest.approx(weight * count / sum(weights.values()), abs=0.03)
 
 
 def test_run_on_an_empty_table(spark, tmp_path):
