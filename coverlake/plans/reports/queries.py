@@ -11,6 +11,7 @@ from coverlake.plans.reports import business, claims, exposure, forecast
 from coverlake.plans.study.queries import publish_tier_table
 from coverlake.plans.warehouse.books import StagedBook
 from coverlake.schemas.inputs import APPLICATIONS, COUNTY, PLACES_TRACT, PLAN_LIST
+from coverlake.session import together
 from coverlake.sources.inputs import Inputs
 from coverlake.sources.store import TableStore
 
@@ -24,8 +25,9 @@ EARNED_THROUGH = date(2026, 6, 30)
 
 def tier_exposure(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
     """Cluster the counties into risk tiers, store those, and count members and the year's claims in each tier."""
-    tiers = publish_tier_table(TableStore.scratch(spark, "tiers"), folder)
-    return exposure.tier_exposure(_book(spark, folder), tiers, year)
+    book, store = _book(spark, folder), TableStore.scratch(spark, "tiers")
+    tiers, _ = together(spark, lambda: publish_tier_table(store, folder), lambda: book.member_keys)
+    return exposure.tier_exposure(book, tiers, year)
 
 
 def county_exposure(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
