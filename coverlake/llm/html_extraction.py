@@ -176,11 +176,17 @@ def _article(
     for block in blocks:
         if block.element in scope:
             kinds[_kind(block.element)] += _unlinked(block)
-    if not any(kinds.values()):
-        return scope, set()
-    kind = max(kinds, key=kinds.get)
-    around = _within(page, lambda element: element is kind[0] or element is headline)
-    return scope, {e for e in scope if _kind(e) == kind or e in around and (e.tag in TEXT_TAGS or e.furniture)}
+    return scope, scope & _body(page, max(kinds, key=kinds.get), headline) if any(kinds.values()) else set()
+
+
+def _body(page: Page, kind: tuple, headline: Element | None) -> set[Element]:
+    """The elements of one kind, and the paragraphs, lists and furniture beside them or in sections like theirs."""
+    home = kind[0]
+    repeats = home and (home.style or home.tag == "section")
+    around = _within(page, lambda e: e is home or e is headline or bool(repeats) and _kind(e) == _kind(home))
+    boxed = _within(page, lambda element: element.tag == "div" and element.parent in around)
+    beside = {element for element in around if element.furniture or element.tag in TEXT_TAGS and element not in boxed}
+    return beside | {element for element in page.elements if _kind(element) == kind or element is headline}
 
 
 def _lineage(element: Element | None) -> list[Element]:

@@ -30,6 +30,8 @@ LAYOUTS = {
     + f'<div class="c4">{OTHER}</div>' * 4,
     "title above the text": f"<title>Title - Site</title><div><h1>Site</h1>{LINKS}</div><div>{OTHER}</div><div>"
     + BODY.replace("<h1>Title</h1>", '<div class="post-header"><h2>Title</h2></div><div>'),
+    "straight in the body": f"<body><div><p>Log in</div>{BODY}<div><p>Contact us<p>All rights reserved</div>",
+    "sections": LINKS + "<div>" + BODY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>"),
     "unclosed menu": f"<nav>{LINKS}<article>{BODY}</article>",
 }
 
