@@ -129,6 +129,9 @@ _NAME = regex.compile(
     rf"(?: (?:\p{{Lu}}\. )?(?P<part>{_NAME_PART.pattern})){{1,2}}"
 )
 
+# Ways to cut a text into tokens, from the coarsest to the finest.
+_TOKENS = [regex.compile(token) for token in (r"""[^\s"'\0]+""", r"[\w+/-]+", r"(?:\b\w['’])?\w+")]
+
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The place, the text and the mentions, in order and without overlaps, of each text that has any."""
@@ -142,7 +145,7 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
         for finder in np.flatnonzero(own_cues):
             found = list(finders[finder](rest))
             mentions += found
-            rest = substitute(rest, found, ["\0" * len(mention.value) for mention in found])
+            rest = _blank(rest, found)
         if mentions:
             yield place, text, sorted([*mentions, *_find_echoes(rest, mentions)])
 
@@ -169,6 +172,12 @@ def _find_echoes(text: str, mentions: list[Mention]) -> Iterator[Mention]:
     """Names and credentials that come again in the same text without the words that gave them away."""
     known = {mention.value: mention for mention in reversed(mentions) if mention.kind in (PERSON, "secret")}
     known |= {value.upper(): mention for value, mention in known.items() if mention.kind == PERSON}
-    if known:
-        for match in regex.finditer(r"(?<!\w)\L<values>(?!\w)", text, values=list(known)):
-            yield replace(known[match[0]], start=match.start(), value=match[0])
+    for token in _TOKENS if known else ():
+        matches = (match for match in token.finditer(text) if match[0] in known)
+        found = [replace(known[match[0]], start=match.start(), value=match[0]) for match in matches]
+        text = _blank(text, found)
+        yield from found
+
+
+def _blank(text: str, mentions: list[Mention]) -> str:
+    return substitute(text, mentions, ["\0" * len(mention.value) for mention in mentions])
