@@ -36,6 +36,7 @@ _SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "buckets":
 
 # In a tile, a document weighs its shingles and this many more, which limits the number of short ones too.
 _DOCUMENT_WEIGHT = 512
+_FIRST_WAVE_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ def _group(documents: DataFrame, method: MinHash, id_column: str, text_column: s
     components = connected_components(_confirmed_stars(spokes, texts, method))
     divided = _divided_buckets(with_component(spokes, components), texts, method)
     if not divided.isEmpty():
-        components = connected_components(components.toDF("a", "b").union(_further_stars(divided, texts, method)))
+        components = _further_stars(divided, components, texts, method)
     groups = with_least(nodes, components, "holder").select("fingerprint", "least")
     return lookup(sketches.drop("buckets"), groups, "fingerprint")
 
@@ -167,21 +168,43 @@ def _divided_buckets(members: DataFrame, texts: DataFrame, method: MinHash) -> D
     return materialize(remaining.select("hub", "node", "component", "size").distinct())
 
 
-def _further_stars(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Links between components, from comparing each member outside a hub with all around that hub, tile by tile."""
-    weight = (F.col("size") + _DOCUMENT_WEIGHT) / method.tile_shingles
-    outside = F.col("component") != F.col("hub")
-    parts = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.least(weight, F.lit(1.0)))).alias("spoke_parts"),
-        F.ceil(F.sum(F.when(outside, F.least(weight, F.lit(1.0))))).alias("centre_parts"),
+def _further_stars(members: DataFrame, components: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The components after comparing each member outside a hub with all around that hub.
+
+    The spokes are taken in growing waves. A centre that has joined its hub needs no later wave, because whatever else
+    it is near is still a centre and will find it. So most centres meet only a few spokes of a large group.
+    """
+    centres, spoke_parts = members.where("component <> hub"), materialize(_parts(members, method, "spoke_parts"))
+    (most_parts,) = spoke_parts.agg(F.max("spoke_parts")).first()
+    wave = range(_FIRST_WAVE_PARTS)
+    while True:
+        grid = _parts(centres, method, "centre_parts").join(spoke_parts.where(F.col("spoke_parts") > wave.start), "hub")
+        tiles = lookup(_seats(centres, members, materialize(grid), wave), texts, "node").groupBy("hub", "i", "j")
+        links = tiles.applyInArrow(lambda tile: _confirm_tile(method, tile), "a BIGINT, b BIGINT")
+        components = connected_components(components.toDF("a", "b").union(links))
+        if wave.stop >= most_parts:
+            return components
+        centres = with_component(centres.drop("component"), components)
+        centres = lookup(centres, components.toDF("hub", "hub_component"), "hub", "left")
+        centres = materialize(centres.where("component <> coalesce(hub_component, hub)").select(members.columns))
+        wave = range(wave.stop, 4 * wave.stop)
+
+
+def _parts(members: DataFrame, method: MinHash, name: str) -> DataFrame:
+    """Into how many sides of tiles the members around each hub must be dealt."""
+    weight = F.least((F.col("size") + _DOCUMENT_WEIGHT) / method.tile_shingles, F.lit(1.0))
+    return members.groupBy("hub").agg(F.ceil(F.sum(weight)).alias(name))
+
+
+def _seats(centres: DataFrame, spokes: DataFrame, grid: DataFrame, wave: range) -> DataFrame:
+    """Who sits in tile (``i``, ``j``) of a hub: part i of its centres, and part j of its spokes."""
+    columns = F.sequence(F.lit(wave.start), F.least("spoke_parts", F.lit(wave.stop)) - 1)
+    centres = lookup(centres, grid, "hub").withColumn("i", F.expr("pmod(hash(node), centre_parts)"))
+    spokes = lookup(spokes, grid, "hub").withColumn("j", F.expr("pmod(hash(node), spoke_parts)"))
+    spokes = spokes.where(F.col("j").between(wave[0], wave[-1]))
+    return centres.withColumns({"j": F.explode(columns), "centre": F.lit(True)}).unionByName(
+        spokes.withColumns({"i": F.explode(F.expr("sequence(0, centre_parts - 1)")), "centre": F.lit(False)})
     )
-    seats = F.expr("""concat(
-        transform(sequence(0, centre_parts - 1), i -> struct(i, pmod(hash(node), spoke_parts) AS j, false AS centre)),
-        IF(component = hub, array(),
-           transform(sequence(0, spoke_parts - 1), j -> struct(pmod(hash(node), centre_parts) AS i, j, true AS centre)))
-    )""")
-    seated = lookup(lookup(members, parts, "hub"), texts, "node").select("hub", "component", "text", F.inline(seats))
-    return seated.groupBy("hub", "i", "j").applyInArrow(lambda tile: _confirm_tile(method, tile), "a BIGINT, b BIGINT")
 
 
 def _sketch(method: MinHash, hasher: OnePermutation, texts: pa.Array) -> list[tuple]:

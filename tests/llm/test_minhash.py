@@ -45,6 +45,14 @@ def test_chains_crowds_and_pairs_at_the_threshold(many_tasks):
     assert bag(near_duplicate_groups(documents(texts.items()), MinHash(tile_shingles=8000))) == brute_force(texts)
 
 
+def test_a_loose_group_sheds_centres_from_wave_to_wave(monkeypatch):
+    waiting, seats = [], minhash._seats
+    monkeypatch.setattr(minhash, "_seats", lambda *given: waiting.append(given[0].count()) or seats(*given))
+    texts = {seed: " ".join(edited(words(120, 7), 3, seed)) for seed in range(500)}
+    assert bag(near_duplicate_groups(documents(texts.items()), MinHash(tile_shingles=6000))) == brute_force(texts)
+    assert 0 < waiting[1] < waiting[0]
+
+
 def test_members_are_linked_though_their_centre_is_near_neither():
     passage = words(100, 4)
     tails = [words(45, 300 + seed) + [ending] for seed in range(12) for ending in ("one", "two")]
