@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -28,6 +29,21 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo recommended related replies reply respond search share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# Beginnings that give a name away even if more is glued to them, in English, German, French and Spanish.
+_FURNITURE_STEM = re.compile(
+    "advert|breadcrumb|comment(?!ary|ator|ed)|cookie|newsletter|related|sidebar|kommentare|werbung|publicite|"
+    "comentario|publicidad"
+)
+# Roles and microdata properties that stand in for the tags ``article`` and ``main``.
+_LANDMARKS = {"article": "article", "articleBody": "main", "main": "main"}
+
+# Whole captions that announce reader comments or an advert, in the same four languages.
+COMMENTS_CAPTION = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? |user )?comments?|(?:leser)?kommentare|commentaires|comentarios)(?: \(?\d+\)?)?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_ADVERT_CAPTION = re.compile("advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -46,14 +62,22 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``furniture`` holds the words by which it calls itself a menu, advert, comment or the like."""
+    """An element. ``furniture`` holds the words by which it calls itself a menu, advert, comment or the like.
+
+    ``landmark`` is ``article`` or ``main`` if it claims to be that, and ``end`` is the number of the first block after
+    it. Its id is noted as ``anchor`` if nothing else makes it furniture.
+    """
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     style: str = ""
     furniture: frozenset[str] = frozenset()
+    anchor: str = ""
+    landmark: str = ""
     silent: bool = False
     link: bool = False
+    code: bool = False
+    end: int = sys.maxsize
 
 
 @dataclass(slots=True)
@@ -118,19 +142,26 @@ class Page:
             self.elements.append(element)
 
     def _element(self, tag: str, attributes: str) -> Element:
-        outer = self._open[-1]
+        outer, parent = self._open[-1], self._open_blocks[-1]
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-        hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | _FURNITURE_TAGS & {tag}
-        furniture = frozenset() if tag in ("html", "body", "main") else hints
+        landmark = _LANDMARKS.get(tag) or _LANDMARKS.get(values.get("role") or values.get("itemprop"), "")
+        in_heading = parent.tag in HEADINGS
+        named = by_id = frozenset()
+        # In source code, a class such as "comment" only chooses a colour.
+        if not (tag in ("html", "body") or landmark == "main" or outer.code and tag not in _BLOCK_TAGS):
+            named = _FURNITURE_TAGS & {tag} | _declared_furniture(values)
+            by_id = frozenset() if in_heading else _furniture_words(values.get("id", ""))
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
         return Element(
             tag,
-            parent=self._open_blocks[-1],
+            parent=parent,
             style=values.get("class", ""),
-            furniture=furniture,
-            silent=bool(outer.silent or hidden or tag in _SILENT_TAGS or furniture and tag not in _BLOCK_TAGS),
-            link=outer.link or tag == "a" and "href" in values,
+            furniture=named | by_id,
+            anchor=values["id"] if by_id and not named else "",
+            landmark=landmark,
+            silent=bool(outer.silent or hidden or tag in _SILENT_TAGS or (named or by_id) and tag not in _BLOCK_TAGS),
+            link=outer.link or tag == "a" and "href" in values and not (in_heading and _is_anchor(values["href"])),
+            code=outer.code or tag in ("code", "pre"),
         )
 
     def _end(self, tag: str) -> None:
@@ -142,16 +173,48 @@ class Page:
             if inner.tag in _BLOCK_TAGS:
                 if tag not in _BLOCK_TAGS and not inner.silent:
                     return
-                self._open_blocks.pop()
+                self._open_blocks.pop().end = len(self.blocks)
             self._open_tags[self._open.pop().tag] -= 1
             if inner.tag == tag:
                 return
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._runs).split()):
-            self.blocks.append(Block(text, self._linked / len(text), self._open_blocks[-1]))
+        text, element = " ".join("".join(self._runs).split()), self._open_blocks[-1]
+        if text and not (element.tag in ("div", "p") and _ADVERT_CAPTION.fullmatch(text)):
+            self.blocks.append(Block(text, self._linked / len(text), element))
+            if element.tag in HEADINGS:
+                _clear_anchors(element, text)
         self._runs, self._linked = [], 0
 
 
+def _declared_furniture(attributes: dict[str, str]) -> frozenset[str]:
+    if not attributes:
+        return frozenset()
+    label = attributes.get("aria-label", "")
+    if COMMENTS_CAPTION.fullmatch(label) or _ADVERT_CAPTION.fullmatch(label):
+        return frozenset([label.lower()])
+    return _furniture_words(" ".join(attributes.get(name, "") for name in ("class", "role", "itemprop")).strip())
+
+
+def _furniture_words(names: str) -> frozenset[str]:
+    if not names:
+        return frozenset()
+    words = map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names)))
+    return frozenset(word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.match(word))
+
+
+def _is_anchor(target: str) -> bool:
+    """Whether a link leads to a place on this page that is no furniture, as that of a heading to itself does."""
+    return len(target) > 1 and target.startswith("#") and not _furniture_words(target)
+
+
+def _clear_anchors(heading: Element, text: str) -> None:
+    """An id that spells out a heading, such as "social-history", names a topic, unless all its words are furniture."""
+    words = set(_NAME_WORD.findall(text.lower()))
+    for element in (heading, heading.parent):
+        if element.anchor and words == set(_NAME_WORD.findall(element.anchor.lower())) and words - element.furniture:
+            element.furniture = frozenset()
+
+
 def _decode(raw: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw

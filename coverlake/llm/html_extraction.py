@@ -9,14 +9,14 @@ whether a block stands in the article, in page furniture, or elsewhere.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coverlake.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Page
+from coverlake.llm.html_blocks import COMMENTS_CAPTION, HEADINGS, TEXT_TAGS, Block, Element, Page
 from coverlake.llm.tasks import map_texts
 from coverlake.llm.words import STOP_WORDS
 
@@ -25,6 +25,7 @@ GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
 _LANDMARKS = ("article", "main")
 _PAGE = ("", "html", "body")
+_SENTENCE_ENDS = (".", "!", "?", "。")
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class BlockRules:
 
     def classify(self, block: Block, stop_density: float, in_article: bool) -> str:
         if block.link_density > (self.max_link_density_in_article if in_article else self.max_link_density):
-            return LIKELY if in_article and block.element.tag == "h1" else BAD
+            sentence = block.element.tag == "p" and block.link_density < 1 and block.text.endswith(_SENTENCE_ENDS)
+            return LIKELY if in_article and (sentence or block.element.tag == "h1") else BAD
         if len(block.text) >= self.long_length and stop_density >= self.high_stop_density:
             return GOOD
         if in_article:
@@ -70,6 +72,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
     page = Page(source.removeprefix("\N{BYTE ORDER MARK}"))
     headline = _headline(page)
+    page.blocks = list(_without_reader_comments(page.blocks, headline, rules))
     furniture = _furniture(page, headline, rules)
     scope, article = _article(page, [block for block in page.blocks if block.element not in furniture], headline, rules)
     # Furniture within the article is lifted out, so that the blocks on both sides of it become neighbours.
@@ -117,7 +120,7 @@ def _headline(page: Page) -> Element | None:
     """The longest heading that the page's title quotes, or else the first ``h1``, if possible outside all furniture."""
     around = _within(page, lambda element: bool(element.furniture - {"header"}))
     banners = _within(page, lambda element: bool(element.furniture))
-    marked = _within(page, lambda element: element.tag in _LANDMARKS)
+    marked = _within(page, lambda element: bool(element.landmark))
 
     def quoted(block: Block) -> int:
         return len(block.text) if page.title.startswith(block.text) or page.title.endswith(block.text) else 0
@@ -129,12 +132,32 @@ def _headline(page: Page) -> Element | None:
     return max(titles, key=merit).element if titles else None
 
 
+def _without_reader_comments(blocks: list[Block], headline: Element | None, rules: BlockRules) -> Iterator[Block]:
+    """Leave out each heading that announces comments after the article's first prose, and the section that it opens."""
+    caption, end, begun = None, 0, False
+    for place, block in enumerate(blocks):
+        element = block.element
+        if element is headline:
+            end, begun = 0, False
+        elif element.tag not in HEADINGS:
+            begun = begun or _unlinked(block) >= rules.short_length
+        elif begun and not block.link_density and COMMENTS_CAPTION.fullmatch(block.text):
+            caption, section = element, element.parent
+            if section.end == place + 1 and not section.landmark and section.furniture <= {"header"}:
+                section = section.parent
+            end = max(end, section.end)
+        elif caption and element.parent is caption.parent and element.tag <= caption.tag:
+            end = 0
+        if place >= end:
+            yield block
+
+
 def _furniture(page: Page, headline: Element | None, rules: BlockRules) -> set[Element]:
     """All elements within page furniture. One that merely wraps the page's main part is none, nor is the headline."""
     prose = _totals(page, ((b.element, _unlinked(b)) for b in page.blocks if len(b.text) >= rules.short_length))
-    mains = _totals(page, ((element, 1) for element in page.elements if element.tag == "main"))
+    mains = _totals(page, ((element, 1) for element in page.elements if element.landmark == "main"))
     lineage = _lineage(headline)
-    over_headline, over_article = set(lineage), set(dropwhile(lambda element: element.tag != "article", lineage))
+    over_headline, over_article = set(lineage), set(dropwhile(lambda element: element.landmark != "article", lineage))
 
     def wraps(element: Element) -> bool:
         share = prose[element] / max(prose[page.elements[0]], 1)
@@ -142,17 +165,37 @@ def _furniture(page: Page, headline: Element | None, rules: BlockRules) -> set[E
             return True
         return element in mains or element in over_article or element in over_headline and share > 0.5
 
-    furniture = _within(page, lambda element: bool(element.furniture) and not wraps(element))
+    # Articles within one that has prose of its own are comments on it, or teasers for others.
+    in_article = _within(page, lambda element: element.landmark == "article")
+    nested = {e for e in in_article - over_headline if e.landmark == "article" and e.parent in in_article}
+    if nested:
+        own = in_article - _within(page, lambda element: element in nested or element.tag in ("header", *HEADINGS))
+        if not any(block.element in own and _unlinked(block) >= rules.long_length for block in page.blocks):
+            nested = set()
+
+    def is_furniture(element: Element) -> bool:
+        return element in nested or bool(element.furniture) and not wraps(element)
+
+    furniture = _within(page, is_furniture)
+    furniture -= {element for element in in_article & furniture if _heads_section(element, furniture)}
     # An article may have a header of its own. The site's header stands directly in the page, or holds its menu.
     covers = [element for element in lineage if element in furniture]
     if covers and all(element.furniture <= {"header"} for element in covers):
         header = _within(page, lambda element: element is covers[-1])
         has_links = any(block.link_density for block in page.blocks if block.element in header)
-        if any(element.tag in _LANDMARKS for element in lineage) or not (has_links or covers[-1].parent.tag in _PAGE):
-            furniture.remove(headline)
+        if any(element.landmark for element in lineage) or not (has_links or covers[-1].parent.tag in _PAGE):
+            furniture.discard(headline)
     return furniture
 
 
+def _heads_section(element: Element, furniture: set[Element]) -> bool:
+    """Whether an element is the heading in the ``header`` of a section that is no furniture itself."""
+    header = element.parent
+    if element.tag not in HEADINGS or element.furniture or header.furniture != {"header"}:
+        return False
+    return header.parent.tag == "section" and header.parent not in furniture
+
+
 def _article(
     page: Page, blocks: list[Block], headline: Element | None, rules: BlockRules
 ) -> tuple[set[Element], set[Element]]:
@@ -163,10 +206,10 @@ def _article(
     """
     root, lineage = page.elements[0], _lineage(headline)
     sizes, titled = _totals(page, ((block.element, _unlinked(block)) for block in blocks)), set(lineage)
-    for tag in _LANDMARKS:
-        marked = [element for element in page.elements if element.tag == tag and sizes[element]]
+    for landmark in _LANDMARKS:
+        marked = [element for element in page.elements if element.landmark == landmark and sizes[element]]
         best = max(marked, key=lambda element: (element in titled, sizes[element]), default=None)
-        if best and (best in titled or tag == "main" or 4 * sizes[best] >= sizes[root]):
+        if best and (best in titled or landmark == "main" or 4 * sizes[best] >= sizes[root]):
             article = _within(page, lambda element: element in (best, headline))
             return article, article
 

@@ -33,6 +33,19 @@ LAYOUTS = {
     "straight in the body": f"<body><div><p>Log in</div>{BODY}<div><p>Contact us<p>All rights reserved</div>",
     "sections": LINKS + "<div>" + BODY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>"),
     "unclosed menu": f"<nav>{LINKS}<article>{BODY}</article>",
+    "comments under a caption": f"<article>{BODY}<h3>2 Comments</h3><div><h4>Jo</h4>{OTHER}</div><p>{OTHER}</article>",
+    "comments under a boxed caption": f"{LINKS}<div>{BODY}<div><h2>Kommentare (9)</h2></div>" + f"<p>{OTHER}" * 9,
+    "comments between sections": "<article>" + BODY.replace("<h2>", f"<h2>Comments</h2><p>{OTHER}<h2>"),
+    "comments as inner articles": f"<article>{BODY}<section><article>{OTHER}</article><article>{OTHER}</article>",
+    "comments in microdata": f'<article>{BODY}<div itemprop="comment">{OTHER}</div>',
+    "glued and foreign names": f"<article>{BODY}"
+    + "".join(f'<div class="{name}">{OTHER}</div>' for name in ("commentlist", "cookiebanner", "werbung")),
+    "labelled adverts": "<article>"
+    + BODY.replace("<h2>", f'<div>Advertisement</div><div aria-label="Sponsored">{OTHER}</div><h2>'),
+    "a section with a header": "<article>" + BODY.replace("<h2>Part</h2>", "<section><header><h2>Part</h2></header>"),
+    "a heading that links to itself": "<article>" + BODY.replace("Part", '<a href="#part">Part</a>'),
+    "entries of a live report": "<article>"
+    + BODY.replace("</h1>", "</h1><article>").replace("<h2>", "</article><article><h2>"),
 }
 
 
@@ -58,6 +71,36 @@ def test_short_blocks_follow_their_decided_neighbours():
     assert main_text("".join(parts)) == f"{FIRST}\nBetween\n{SECOND}"
 
 
+@pytest.mark.parametrize("mark", ['role="main"', 'role="article"', 'itemprop="articleBody"'])
+def test_an_attribute_can_mark_the_article(mark):
+    assert main_text(f"<div><p>{OTHER}<p>{OTHER}</div><div {mark}><p>{FIRST}<p>End.</div>") == f"{FIRST}\nEnd."
+
+
+@pytest.mark.parametrize(
+    ("source", "lines"),
+    [
+        ('<h2 id="search-engines">Search engines</h2>', ["Search engines"]),
+        ('<h2><span id="Social_history">Social history</span></h2>', ["Social history"]),
+        ('<section id="social-history"><h2>Social history</h2><p>Told.</section>', ["Social history", "Told."]),
+        ('<section id="newsletter"><h2>Newsletter</h2><p>Sign up.</section>', []),
+        ('<pre><code>x = 1 <span class="comment"># one</span></code></pre>', ["x = 1 # one"]),
+        ('<p>See <a href="/report">the whole long report on it</a>.', ["See the whole long report on it."]),
+        ('<p>More: <a href="/other">another article of the same site</a>', []),
+        ('<div class="commentary">An opinion.</div>', ["An opinion."]),
+        ('<h4><a href="#comments">3 Comments</a></h4>', []),
+        ("<aside><h3>Comments</h3></aside>", []),
+    ],
+    ids=range(10),
+)
+def test_only_furniture_is_taken_out_of_an_article(source, lines):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{source}<p>{SECOND}</article>"
+    assert main_text(page).split("\n") == ["Title", FIRST, *lines, SECOND]
+
+
+def test_a_count_of_comments_above_the_text_hides_nothing():
+    assert FIRST in main_text(f"<div>{OTHER}</div><article><h1>Title</h1><h5>3 comments</h5><p>{FIRST}</article>")
+
+
 def test_the_name_of_the_site_is_no_headline():
     for banner in ("<header><h1>Site</h1></header>", f'<div><div id="header"><h1>Site</h1>{LINKS}</div>'):
         for tag in ("article", "div"):
