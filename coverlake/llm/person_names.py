@@ -13,6 +13,10 @@ TITLES = {
     None: "Dr Mx Prof".split(),
 }
 
+# Patterns for the phrases that introduce a person by name, and for the small words that open a family name.
+INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут|Patient:"
+PARTICLE = "van de[nr]|van|von der|von|de la|del|de|di|da"
+
 
 @dataclass(frozen=True)
 class NameStock:

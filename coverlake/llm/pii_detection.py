@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from coverlake.llm.person_names import FAMILY, FEMALE, GENDERS, MALE, TITLES
+from coverlake.llm.person_names import FAMILY, FEMALE, GENDERS, INTRODUCTION, MALE, PARTICLE, TITLES
 
 PERSON = "person"
 
@@ -70,6 +70,11 @@ def _is_card(value: str) -> bool:
     return len(digits) == 16 or digits[0] in "3456" and passes_luhn(digits)
 
 
+def _looks_secret(value: str) -> bool:
+    """Whether a value is unlike an ordinary word."""
+    return len(value) >= (16 if value.isalpha() else 6) and any(map(str.isalnum, value))
+
+
 def _is_ipv6(value: str) -> bool:
     try:
         return int(ipaddress.IPv6Address(value)) >> 124 > 0 and any(map(str.isdigit, value))
@@ -81,16 +86,38 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)[\"']?\s{0,3}[:=]"
 _SECRET_PREFIX = r"AKIA|gh[opsu]_|sk-|[ps]k_live_|xox[abp]-"
 SECRET_PREFIX = re.compile(_SECRET_PREFIX)
+_BASE64_LINE = r"[A-Za-z0-9+/=]++"
+
+# What streets are called: after the name in English, glued to it in German, and before it in French and Spanish.
+_ENGLISH_STREET = "Street|Avenue|Road|Lane|Boulevard|St|Ave|Rd|Blvd"
+_GERMAN_STREET = r"straße|strasse|str\.|gasse|allee"
+_FRENCH_STREET = "(?:rue|avenue|boulevard|impasse) (?:de la |de l['’]|des |de |du |d['’])?"
+_SPANISH_STREET = "(?:Calle|Avenida|Paseo) (?:de la |del |de )?"
+_PROPER = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
+_STREET_NAME = f"{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_HOUSE_NUMBER = r"(?<![\w.,-])[1-9][0-9]{0,4}[A-Za-z]?(?!\w)"
+STREET_WORDS = re.compile(f"(?:{_GERMAN_STREET})(?= )|(?<= ){_FRENCH_STREET}")
+
+_PHONE_LABEL = r"(?i:t[eé]l|telefon|teléfono|(?:t[eé]l[eé])?phone|mobile?|fax)\.?:? "
 
 # In order of precedence: what one detector finds is hidden from those after it.
 DETECTORS = (
+    Detector(
+        "private_key",
+        "PRIVATE KEY-----",
+        rf"BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----\s*+(?P<value>{_BASE64_LINE}(?:\s++{_BASE64_LINE}(?=[\r\n-]|\Z))*+)",
+        _looks_secret,
+    ),
+    Detector("secret", r"://[^\s/:@]*:", r"://[^\s/:@]*+:(?P<value>[^\s/@]++)@", lambda value: value[0].isalnum()),
     Detector("email", "@", r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}"),
+    Detector("secret", r"\.eyJ", r"(?a)(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++"),
     Detector(
         "secret",
         _SECRET_NAME,
         rf"""{_SECRET_NAME}\s{{0,3}}(["'])?(?P<value>(?(1)[^\s"'\0]{{6,}}|[\w+/-]{{8,}}))""",
-        lambda value: not value.isalpha() and any(map(str.isalnum, value)) or len(value) >= 16 and value.isalpha(),
+        _looks_secret,
     ),
+    Detector("secret", "Bearer ", r"(?a)\bBearer (?P<value>[\w.~+/-]{15,}\w)", _looks_secret),
     Detector("secret", rf"(?:{_SECRET_PREFIX})[\w-]{{16}}", rf"(?a)\b(?:{_SECRET_PREFIX})[\w-]{{16,}}"),
     Detector(
         "iban",
@@ -118,15 +145,31 @@ DETECTORS = (
         r"(?a)(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?!\w)",
         lambda value: len(digits_of(value)) >= 9,
     ),
+    Detector(
+        "phone",
+        rf"{_PHONE_LABEL}\(?\d",
+        rf"\b{_PHONE_LABEL}(?P<value>\(?[0-9]{{2,5}}\)?(?:[ ./-]?[0-9]){{5,10}})(?!\w)",
+    ),
+    Detector(
+        "street",
+        rf"\d[A-Za-z]? (?:\S+ ){{1,3}}(?:{_ENGLISH_STREET})\b",
+        rf"(?P<value>{_HOUSE_NUMBER} {_STREET_NAME}) (?:{_ENGLISH_STREET})\b",
+    ),
+    Detector("street", rf"(?:{_GERMAN_STREET}) \d", rf"\b{_PROPER}(?:{_GERMAN_STREET}) {_HOUSE_NUMBER}"),
+    Detector("street", rf"\d[A-Za-z]?,? {_FRENCH_STREET}", rf"{_HOUSE_NUMBER},? {_FRENCH_STREET}{_STREET_NAME}\b"),
+    Detector("street", _SPANISH_STREET, rf"\b{_SPANISH_STREET}(?P<value>{_STREET_NAME},? {_HOUSE_NUMBER})"),
 )
 
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME_CUE = rf"(?:{'|'.join([*_TITLE_GENDERS, *GENDERS])})\.? \p{{Lu}}"
+_TITLE, _GIVEN_NAME = "|".join(_TITLE_GENDERS), "|".join(GENDERS)
+_NAME_CUE = rf"(?:{_TITLE}|{_GIVEN_NAME}|{INTRODUCTION})\.? (?:(?:{PARTICLE}) )?\p{{Lu}}"
 _NAME_PART = regex.compile(r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)?(?!\w)")
 _NAME = regex.compile(
-    rf"\b(?:(?P<title>{'|'.join(_TITLE_GENDERS)})\.?(?: (?:{'|'.join(TITLES[None])})\b\.?)*"
-    rf"|(?P<part>{'|'.join(GENDERS)}))"
-    rf"(?: (?:\p{{Lu}}\. )?(?P<part>{_NAME_PART.pattern})){{1,2}}"
+    rf"\b(?:(?P<title>{_TITLE})\.?(?: (?:{'|'.join(TITLES[None])})\b\.?)*"
+    rf"|(?P<introduction>{INTRODUCTION})(?! (?:{_TITLE})\b)"
+    rf"|(?P<part>{_GIVEN_NAME}))"
+    rf"(?:(?: (?P<part>{_GIVEN_NAME}))? (?:{PARTICLE}) (?P<part>{_NAME_PART.pattern})"
+    rf"|(?: (?:\p{{Lu}}\. )?(?P<part>{_NAME_PART.pattern})){{1,2}})"
 )
 
 # Ways to cut a text into tokens, from the coarsest to the finest.
@@ -159,18 +202,24 @@ def substitute(text: str, mentions: list[Mention], replacements: list[str]) -> s
 
 
 def _find_names(text: str) -> Iterator[Mention]:
-    """Capitalised words after a title or a known given name. The last of them is the family name."""
+    """Capitalised words after a title, an introduction or a known given name.
+
+    The last of them is the family name, unless it is all that an introduction gives.
+    """
     for match in _NAME.finditer(text):
-        *given, family = zip(match.starts("part"), match.captures("part"))
+        given = list(zip(match.starts("part"), match.captures("part")))
+        family = None if match["introduction"] and len(given) == 1 else given.pop()
         gender = _TITLE_GENDERS.get(match["title"]) or GENDERS.get(match.captures("part")[0])
         for start, name in given:
             yield Mention(start, name, PERSON, GENDERS.get(name) or gender or (FEMALE if name[-1] in "aаα" else MALE))
-        yield Mention(*family, PERSON, FAMILY)
+        if family:
+            yield Mention(*family, PERSON, FAMILY)
 
 
 def _find_echoes(text: str, mentions: list[Mention]) -> Iterator[Mention]:
     """Names and credentials that come again in the same text without the words that gave them away."""
-    known = {mention.value: mention for mention in reversed(mentions) if mention.kind in (PERSON, "secret")}
+    telling = [own for own in mentions if own.kind == PERSON or own.kind == "secret" and _looks_secret(own.value)]
+    known = {mention.value: mention for mention in reversed(telling)}
     known |= {value.upper(): mention for value, mention in known.items() if mention.kind == PERSON}
     for token in _TOKENS if known else ():
         matches = (match for match in token.finditer(text) if match[0] in known)

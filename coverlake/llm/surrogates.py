@@ -16,12 +16,21 @@ from dataclasses import dataclass, field
 from random import Random
 
 from coverlake.llm.person_names import FAMILY, STOCKS, family_form, script_of
-from coverlake.llm.pii_detection import PERSON, SECRET_PREFIX, Mention, digits_of, iban_remainder, passes_luhn
+from coverlake.llm.pii_detection import (
+    PERSON,
+    SECRET_PREFIX,
+    STREET_WORDS,
+    Mention,
+    digits_of,
+    iban_remainder,
+    passes_luhn,
+)
 
 # In a template, each of these keys stands for any character of its alphabet. A backslash keeps the next character,
 # and an exclamation mark after a card number asks for a valid check digit.
 _ALPHABETS = {
     "0": string.digits,
+    "1": string.digits[1:],
     "a": "aeiou",
     "b": "bcdfghjklmnpqrstvwxyz",
     "f": "abcdef",
@@ -30,6 +39,7 @@ _ALPHABETS = {
     "F": "ABCDEF",
     "α": "αβγδεζηθικλμνξοπρστυφχψω",
     "б": "абвгдежзиклмнопрстуфхцчшэюя",
+    "+": string.ascii_letters + string.digits + "+/",
 }
 _OCTET_RANGES = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
 
@@ -76,11 +86,12 @@ class SurrogateMaker:
 def render(mention: Mention, surrogate: str) -> str:
     """A surrogate written the way the mention is: with its separators, case, country code or feminine ending."""
     value = mention.value
-    if mention.kind in ("card", "iban", "phone", "ssn"):
+    if mention.kind in ("card", "iban", "phone", "private_key", "ssn", "street"):
         characters, written = list(surrogate), list(value)
-        places = [place for place, character in enumerate(value) if character.isalnum()][-len(_canonical(mention)) :]
+        places = _telling_places(mention)[-len(_canonical(mention)) :]
         for place in reversed(places):
-            written[place] = characters.pop()
+            capital = mention.kind == "street" and value[place].isupper()
+            written[place] = characters.pop().upper() if capital else characters.pop()
         written.insert(places[0], "".join(characters))
         return "".join(written)
     if mention.kind == PERSON:
@@ -93,13 +104,26 @@ def render(mention: Mention, surrogate: str) -> str:
     return surrogate
 
 
+def _telling_places(mention: Mention) -> list[int]:
+    """Where a value has characters of its own, as against separators and the words for a street."""
+    value = mention.value
+    if mention.kind == "street":
+        value = STREET_WORDS.sub(lambda word: " " * len(word[0]), value)
+    signs = "+/" if mention.kind == "private_key" else ""
+    return [place for place, character in enumerate(value) if character.isalnum() or character in signs]
+
+
 def _canonical(mention: Mention) -> str:
     value = mention.value
     match mention.kind:
         case "card" | "ssn":
             return digits_of(value)
         case "phone":
-            return digits_of(re.sub(r"^\+\d{1,3}(?=\D)", "", value))[-10:]
+            return digits_of(re.sub(r"^\+\d{1,3}(?=\D)|^0", "", value))[-10:]
+        case "private_key":
+            return "".join(value[place] for place in _telling_places(mention))
+        case "street":
+            return "".join(value[place] for place in _telling_places(mention)).lower()
         case "iban":
             return value.replace(" ", "")
         case "ipv4":
@@ -112,7 +136,10 @@ def _canonical(mention: Mention) -> str:
 
 
 def _template(mention: Mention, canonical: str) -> str:
-    """What identifies nobody is kept: a top-level domain, a card's first digit, a bank's country, a token's prefix."""
+    """What identifies nobody is kept: a top-level domain, a card's first digit, a bank's country, a token's prefix.
+
+    Of a private key only the length is kept, since the kinds of its characters would help to recover it.
+    """
     if mention.kind == PERSON and script_of(canonical) in STOCKS:
         return f"{script_of(canonical)} {mention.role}"
     match mention.kind:
@@ -125,6 +152,10 @@ def _template(mention: Mention, canonical: str) -> str:
             return _kept(canonical[:2]) + _slots(canonical[2:])
         case "ipv4":
             return re.sub(r"\d", "0", canonical)
+        case "private_key":
+            return "+" * len(canonical)
+        case "street":
+            return _slots(canonical).replace("0", "1", 1)
         case "secret" if set(canonical) <= set(string.hexdigits):
             return "".join("0" if c.isdigit() else "F" if c.isupper() else "f" for c in canonical)
         case "secret" if prefix := SECRET_PREFIX.match(canonical):
