@@ -129,13 +129,20 @@ def keep_identified(
     model: LanguageModel,
     *,
     min_score: float = 0.8,
+    max_bits_per_byte: float = 8.0,
     languages: list[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that are identified with ``min_score`` or more as one of the languages (by default, any)."""
+    """The rows, unchanged, that are identified with ``min_score`` or more as one of the languages (by default, any).
+
+    The score only weighs the learned languages against each other, so one of them wins a text in any other as well.
+    Such a text goes if its code takes more than ``max_bits_per_byte``, by default more than its plain bytes would.
+    Odd rows are judged as in ``identify_language``, so a text that is null, empty or without a letter goes.
+    """
     wanted = [name for name in model.trees if name != UNDETERMINED] if languages is None else languages
     judged = identify_language(carry(documents, text=text_column), model)
-    return restore(judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)), documents)
+    clear = (F.col("score") >= min_score) & (F.coalesce("bits_per_byte", F.lit(0.0)) <= max_bits_per_byte)
+    return restore(judged.where(F.col("lang_pred").isin(wanted) & clear), documents)
 
 
 def _grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -85,6 +85,12 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected():
     assert keep_identified(documents(["same"]), twins).isEmpty()
 
 
+def test_a_text_in_no_learned_language_is_rejected_despite_a_clear_winner(model):
+    rows = documents([prose(40, 5, "de"), prose(2, 6, "ru"), "Αυτό το κείμενο είναι γραμμένο στα ελληνικά."])
+    assert identify_language(rows, model).where("score < 0.8").isEmpty()
+    assert bag(keep_identified(rows, model), "doc_id") == {0: 1, 1: 1}
+
+
 def test_empty_tables(model):
     assert identify_language(documents([]), model).isEmpty()
     untrained = train_language_model(frame(SCHEMA, []))
