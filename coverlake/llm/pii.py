@@ -30,11 +30,11 @@ _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 def replace_personal_data(documents: DataFrame, key: str | bytes, *, text_column: str = "text") -> DataFrame:
     """Every row with its text rewritten, its ``n_entities``, and the ``spans`` (kind, start, end) of the surrogates.
 
-    Names, street, e-mail and IP addresses, phone, card, bank account and social security numbers, credentials and
-    private keys are replaced by made-up ones of the same kind, gender, script and format. Throughout the corpus, one
-    value gets one surrogate however it is written, different values get different ones, and none is a value that was
-    found. Only when a format has hardly a free value left does a surrogate depart from its length. The same secret key
-    and corpus give the same result, and without the key surrogates cannot be matched with guessed values.
+    Names, street, e-mail, IP and hardware addresses, phone, card, bank account, social security and document numbers,
+    credentials and private keys are replaced by made-up ones of the same kind, gender, script and format. Throughout
+    the corpus, one value gets one surrogate however it is written, different values get different ones, and none is a
+    value that was found. Only when a format has hardly a free value left does a surrogate depart from its length. The
+    same secret key and corpus give the same result, and without the key surrogates cannot be matched with guesses.
 
     Whole texts are searched. A text that is null, empty or free of personal data stays as it is, without spans. Of
     entities that draw the same surrogate at once, the one with the lowest keyed hash keeps it. Repeated rows are

@@ -33,7 +33,7 @@ class Mention:
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern whose group ``value``, or else whose whole match, is a mention if it passes a test.
+    """A pattern whose group ``value``, or else whose whole match, is a mention if, once trimmed, it passes a test.
 
     The ``cue`` is a simple pattern that every match contains. It lets RE2 pass over most texts at little cost.
     """
@@ -42,12 +42,13 @@ class Detector:
     cue: str
     pattern: str
     accepts: Callable[[str], bool] = bool
+    trim: Callable[[str], str] = str
 
     def find(self, text: str) -> Iterator[Mention]:
         for match in re.finditer(self.pattern, text):
             group = "value" if match.groupdict().get("value") else 0
-            if self.accepts(match[group]):
-                yield Mention(match.start(group), match[group], self.kind)
+            if self.accepts(value := self.trim(match[group])):
+                yield Mention(match.start(group), value, self.kind)
 
 
 def digits_of(value: str) -> str:
@@ -64,6 +65,17 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
 
 
+def _is_iban(value: str) -> bool:
+    return len(value.replace(" ", "")) >= 15 and iban_remainder(value) == 1
+
+
+def _up_to_iban_end(value: str) -> str:
+    """A word in capitals or an amount after an account number looks like more of its groups."""
+    while " " in value and not _is_iban(value):
+        value = value.rpartition(" ")[0]
+    return value
+
+
 def _is_card(value: str) -> bool:
     """Sixteen digits count even with a wrong check digit, since a mistyped card number still gives most of it away."""
     digits = digits_of(value)
@@ -84,7 +96,8 @@ def _is_ipv6(value: str) -> bool:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)[\"']?\s{0,3}[:=]"
-_SECRET_PREFIX = r"AKIA|gh[opsu]_|sk-|[ps]k_live_|xox[abp]-"
+_PASSWORD_NAME = r"(?i:passw(?:or)?d|passwort|mot de passe|contraseña) {0,3}[:=] {0,3}"
+_SECRET_PREFIX = r"AIza|AKIA|gh[opsu]_|github_pat_|glpat-|sk-|[ps]k_(?:live|test)_|xox[abp]-"
 SECRET_PREFIX = re.compile(_SECRET_PREFIX)
 _BASE64_LINE = r"[A-Za-z0-9+/=]++"
 
@@ -98,7 +111,19 @@ _STREET_NAME = f"{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
 _HOUSE_NUMBER = r"(?<![\w.,-])[1-9][0-9]{0,4}[A-Za-z]?(?!\w)"
 STREET_WORDS = re.compile(f"(?:{_GERMAN_STREET})(?= )|(?<= ){_FRENCH_STREET}")
 
-_PHONE_LABEL = r"(?i:t[eé]l|telefon|teléfono|(?:t[eé]l[eé])?phone|mobile?|fax)\.?:? "
+# Words that announce a number which its format alone would not give away.
+_NUMBER = r"(?: (?:id|no\.?|number))"
+_PHONE_LABEL = (
+    r"(?i:(?:t[eé]l|telefon|teléfono|(?:t[eé]l[eé])?phone|mobile?|fax)"
+    rf"{_NUMBER}?(?: is)?|call(?: me| us)?(?: at| on)?)\.?:? "
+)
+_SSN_LABEL = rf"(?i:(?:ssn|social security){_NUMBER}?(?: is)?):? "
+_DOCUMENT_LABEL = rf"(?i:(?:medical record|member|passport|patient|policy){_NUMBER}(?: is)?):? "
+_DATE = r"\d{4}-\d\d-\d\d\b|\d\d?[./-]\d\d?[./-]\d{4}\b"
+
+# The signs of an e-mail address, as they are spelled out to hide it from crawlers.
+SPELLED_AT, SPELLED_DOT = (rf" ?[\[(](?i:{word})[\])] ?" for word in ("at", "dot"))
+_MAILBOX = r"(?<![\w.%+-])[\w.%+-]++(?:(?<=\b[DOdo])'[\w.%+-]++)?"
 
 # In order of precedence: what one detector finds is hidden from those after it.
 DETECTORS = (
@@ -109,8 +134,18 @@ DETECTORS = (
         _looks_secret,
     ),
     Detector("secret", r"://[^\s/:@]*:", r"://[^\s/:@]*+:(?P<value>[^\s/@]++)@", lambda value: value[0].isalnum()),
-    Detector("email", "@", r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}"),
+    Detector(
+        "email",
+        f"@|{SPELLED_AT}",
+        rf"{_MAILBOX}(?:@|{SPELLED_AT})(?:[\w-]++(?:\.|{SPELLED_DOT}))+[^\W\d_]{{2,}}",
+    ),
     Detector("secret", r"\.eyJ", r"(?a)(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++"),
+    Detector(
+        "secret",
+        _PASSWORD_NAME,
+        rf"{_PASSWORD_NAME}(?P<value>\w(?:[\w!#$%*+/?@^~-]|&(?!\w++=)){{7,}})",
+        lambda value: _looks_secret(value.rstrip("!?")),
+    ),
     Detector(
         "secret",
         _SECRET_NAME,
@@ -123,10 +158,17 @@ DETECTORS = (
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}",
         r"(?a)\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
-        lambda value: iban_remainder(value) == 1,
+        _is_iban,
+        _up_to_iban_end,
     ),
     Detector("ipv4", r"\d\.\d+\.\d+\.\d", rf"(?a)(?<!\w)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"),
     Detector("ipv6", r"(?i):[\da-f]{0,4}:", r"(?ai)(?<![\w:])[\da-f]{4}(?::[\da-f]{0,4}){2,7}(?![\w:])", _is_ipv6),
+    Detector(
+        "mac",
+        r"(?i:(?:[:-][\da-f]{2}){5})",
+        r"(?ai)(?<!\w)(?<!\b[\da-f]{2}[:-])[\da-f]{2}([:-])[\da-f]{2}(?:\1[\da-f]{2}){4}(?!\1?\w)",
+        lambda value: ":" in value or any(map(str.isalpha, value)),
+    ),
     Detector(
         "card",
         r"\d{4}[ -]?\d{4}",
@@ -134,6 +176,8 @@ DETECTORS = (
         _is_card,
     ),
     Detector("ssn", r"\d{3}-\d\d-\d{4}", r"(?a)(?<![\w-])\d{3}-\d\d-\d{4}(?!\w|-\d)"),
+    Detector("ssn", rf"{_SSN_LABEL}\d", rf"(?a)\b{_SSN_LABEL}(?P<value>\d{{3}} ?\d\d ?\d{{4}})\b"),
+    Detector("document", _DOCUMENT_LABEL, rf"(?a)\b{_DOCUMENT_LABEL}(?P<value>(?:[A-Z]{{1,3}}-?)?\d{{6,12}}[A-Z]?)\b"),
     Detector(
         "phone",
         r"\d{3}[ .-]\d{4}",
@@ -148,7 +192,7 @@ DETECTORS = (
     Detector(
         "phone",
         rf"{_PHONE_LABEL}\(?\d",
-        rf"\b{_PHONE_LABEL}(?P<value>\(?[0-9]{{2,5}}\)?(?:[ ./-]?[0-9]){{5,10}})(?!\w)",
+        rf"\b{_PHONE_LABEL}(?!{_DATE})(?P<value>\(?[0-9]{{2,5}}\)?(?:[ ./-]?[0-9]){{5,10}})(?!\w)",
     ),
     Detector(
         "street",

@@ -19,6 +19,8 @@ from coverlake.llm.person_names import FAMILY, STOCKS, family_form, script_of
 from coverlake.llm.pii_detection import (
     PERSON,
     SECRET_PREFIX,
+    SPELLED_AT,
+    SPELLED_DOT,
     STREET_WORDS,
     Mention,
     digits_of,
@@ -86,11 +88,11 @@ class SurrogateMaker:
 def render(mention: Mention, surrogate: str) -> str:
     """A surrogate written the way the mention is: with its separators, case, country code or feminine ending."""
     value = mention.value
-    if mention.kind in ("card", "iban", "phone", "private_key", "ssn", "street"):
+    if mention.kind in ("card", "iban", "mac", "phone", "private_key", "ssn", "street"):
         characters, written = list(surrogate), list(value)
         places = _telling_places(mention)[-len(_canonical(mention)) :]
         for place in reversed(places):
-            capital = mention.kind == "street" and value[place].isupper()
+            capital = mention.kind in ("mac", "street") and value[place].isupper()
             written[place] = characters.pop().upper() if capital else characters.pop()
         written.insert(places[0], "".join(characters))
         return "".join(written)
@@ -99,11 +101,16 @@ def render(mention: Mention, surrogate: str) -> str:
             surrogate = family_form(surrogate, feminine=True)
         return surrogate.upper() if value.isupper() else surrogate.title()
     if mention.kind == "email":
-        pairs = zip(value.ljust(len(surrogate)), surrogate)
-        return "".join(new.upper() if old.isupper() else new for old, new in pairs)
+        pairs = zip(_with_signs(value).ljust(len(surrogate)), surrogate)
+        signs = iter(re.findall(f"[@.]|{SPELLED_AT}|{SPELLED_DOT}", value))
+        return "".join(next(signs) if new in "@." else new.upper() if old.isupper() else new for old, new in pairs)
     return surrogate
 
 
+def _with_signs(address: str) -> str:
+    return re.sub(SPELLED_DOT, ".", re.sub(SPELLED_AT, "@", address))
+
+
 def _telling_places(mention: Mention) -> list[int]:
     """Where a value has characters of its own, as against separators and the words for a street."""
     value = mention.value
@@ -122,15 +129,17 @@ def _canonical(mention: Mention) -> str:
             return digits_of(re.sub(r"^\+\d{1,3}(?=\D)|^0", "", value))[-10:]
         case "private_key":
             return "".join(value[place] for place in _telling_places(mention))
-        case "street":
+        case "mac" | "street":
             return "".join(value[place] for place in _telling_places(mention)).lower()
+        case "email":
+            return _with_signs(value).lower()
         case "iban":
             return value.replace(" ", "")
         case "ipv4":
             return ".".join(str(int(octet)) for octet in value.split("."))
         case "ipv6":
             return str(ipaddress.IPv6Address(value))
-        case "secret":
+        case "document" | "secret":
             return value
     return family_form(value.lower(), feminine=False) if mention.role == FAMILY else value.lower()
 
@@ -156,7 +165,7 @@ def _template(mention: Mention, canonical: str) -> str:
             return "+" * len(canonical)
         case "street":
             return _slots(canonical).replace("0", "1", 1)
-        case "secret" if set(canonical) <= set(string.hexdigits):
+        case "mac" | "secret" if set(canonical) <= set(string.hexdigits):
             return "".join("0" if c.isdigit() else "F" if c.isupper() else "f" for c in canonical)
         case "secret" if prefix := SECRET_PREFIX.match(canonical):
             return _kept(prefix[0]) + _slots(canonical[prefix.end() :])
