@@ -38,11 +38,13 @@ def encode_documents(
     The ids are exactly those that the tokenizer gives for the text as a whole, however long it is. With ``decode`` the
     same task also turns them back into text, as ``decoded``, which saves sending them to Python again.
 
-    A null or empty text has no tokens. Ids may be null or repeat, and a repeated row is encoded once but returned as
-    often as it came. An empty table gives no rows. Other columns are ignored.
+    A null or empty text has no tokens. Ids may be null or repeat, and a repeated row is returned as often as it came.
+    Its repeats in one input partition are encoded as one document, and share their chunks with those in the others, so
+    no task has to write them all. An empty table gives no rows. Other columns are ignored.
     """
     shared = share(documents.sparkSession, codec)
-    rows = documents.select(named(doc_id=id_column, text=text_column, **content_key(id_column, text_column)))
+    key = content_key(id_column, text_column, F.spark_partition_id())
+    rows = documents.select(named(doc_id=id_column, text=text_column, **key))
     fingerprints = map_texts(partial(_fingerprints, chunker), "text", pa.list_(pa.binary()))
     uses = write_aside(rows.select(*KEY, fingerprints.alias("chunks")), "chunks")
     uses = uses.select(*KEY, F.explode("chunks").alias("chunk"))

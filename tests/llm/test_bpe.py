@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -98,6 +99,14 @@ def test_texts_are_shuffled_once(spark, sample_folder, many_tasks):
     assert final_plan(queries.token_digests(spark, sample_folder)).count("ArrowEvalPython") == 1
 
 
+def test_the_repeats_of_one_row_are_spread_over_tasks(spark, many_tasks):
+    text = prose(40, 6)
+    repeats = spark.range(3200, numPartitions=16).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    rows = encode_documents(repeats, codec(FILES[0])).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(tuple(row.token_ids) for row in rows) == {tuple(expected_ids(FILES[0], text)): 3200}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused():
     with pytest.raises(ValueError, match="joins words"):
         Codec(Tokenizer(BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])))
