@@ -96,8 +96,11 @@ def _extent(vectors: DataFrame, scale: float) -> Row:
 
 
 def _spread(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Deal the vectors into parts, and copy each for every part of the other side."""
-    part = F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
+    """Deal the vectors into parts, and copy each for every part of the other side.
+
+    The input partition salts the repeats of a row. Unlike a random salt, it is the same when a lost task runs again.
+    """
+    part = F.pmod(F.xxhash64("id", "vector", F.spark_partition_id()), F.lit(parts)).cast("int")
     return vectors.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
 
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 
 from coverlake.llm import queries, sql
-from coverlake.llm.top_k import MAX_SCORE, top_k
+from coverlake.llm.top_k import MAX_SCORE, _spread, top_k
 from tests.llm.samples import sql_rows, with_clashing_columns
 from tests.support import frame
 
@@ -47,3 +47,12 @@ def test_odd_rows_and_fewer_candidates_than_asked_for():
 def test_nothing_to_ask_or_to_find():
     alone = [(1, [1.0])]
     assert search([], alone, 3) == search(alone, [], 3) == search(alone, alone, 3) == []
+
+
+def test_the_repeats_of_one_row_are_spread_over_tiles(spark):
+    repeats = spark.range(3200, numPartitions=32).selectExpr("7L AS id", "array(1.0D, 0.5D) AS vector")
+    tiles = _spread(repeats, "tile", 8, "block", 1).groupBy("tile").count().collect()
+    assert max(tile["count"] for tile in tiles) < 3200 / 3
+    asked = spark.range(1).selectExpr("id", "array(1.0D, 0.0D) AS vector")
+    result = top_k(asked, repeats, 3, id_column="id", vector_column="vector")
+    assert sorted(result.collect()) == [(0, rank, 7, 256 * 256) for rank in (1, 2, 3)]
