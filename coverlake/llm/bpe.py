@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.llm.frames import KEY, content_key, named
-from coverlake.llm.tasks import list_sizes, map_slices, map_texts, share, slices
+from coverlake.llm.tasks import list_sizes, map_slices, map_texts, releasing_memory, share, slices
 from coverlake.llm.tokenizing import Chunker, Codec
 from coverlake.operators.joins import lookup
 from coverlake.sources.scratch import write_aside
@@ -94,7 +94,7 @@ def _compress(texts: pa.Array) -> list[bytes]:
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the rows, each with its texts decompressed."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for some in slices(batch["size"].fill_null(0).to_numpy()):
             yield batch[some], [decompress(text).decode() for text in batch["text"][some].to_pylist()]
 

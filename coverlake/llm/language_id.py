@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.llm.frames import carry, restore
-from coverlake.llm.tasks import SLICE_BYTES, byte_sizes, map_texts, share, slices
+from coverlake.llm.tasks import byte_sizes, map_texts, releasing_memory, share, slices
 from coverlake.operators.joins import lookup
 from coverlake.sources.scratch import materialize
 
@@ -30,6 +30,9 @@ UNDETERMINED = "und"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
+# Each byte of text becomes several 64-bit numbers while it is coded.
+_PIECE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class Level:
@@ -150,11 +153,11 @@ def _grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarra
     owners, pieces = [], []
     for owner, text in enumerate(texts):
         padded = b" " * order + b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split()) + b" "
-        for start in range(0, len(padded) - order, SLICE_BYTES):
+        for start in range(0, len(padded) - order, _PIECE_BYTES):
             owners.append(owner)
-            pieces.append(padded[start : start + SLICE_BYTES + order])
+            pieces.append(padded[start : start + _PIECE_BYTES + order])
     sizes = np.array([len(piece) for piece in pieces], np.int64)
-    for some in slices(sizes):
+    for some in slices(sizes, _PIECE_BYTES):
         data = b"".join(pieces[some])
         eight_bytes = np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,))
         inside = np.ones(len(data), bool)
@@ -163,7 +166,7 @@ def _grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for rows in slices(byte_sizes(texts)):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from coverlake.llm.frames import KEY, carry, content_key, named, restore
 from coverlake.llm.groups import with_component, with_least
 from coverlake.llm.shingles import OnePermutation, overlap, shingle_sets, sorted_distinct
-from coverlake.llm.tasks import byte_sizes, map_texts, slices
+from coverlake.llm.tasks import byte_sizes, map_texts, releasing_memory, slices
 from coverlake.operators.components import connected_components
 from coverlake.operators.joins import lookup
 from coverlake.sources.scratch import materialize, write_aside
@@ -215,7 +215,7 @@ def _sketch(method: MinHash, hasher: OnePermutation, texts: pa.Array) -> list[tu
 
 
 def _confirm_edges(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in slices(byte_sizes(batch["text_a"]) + byte_sizes(batch["text_b"])):
             edges = batch[rows]
             texts = pa.concat_arrays([edges["text_a"], edges["text_b"]]).dictionary_encode()
@@ -225,7 +225,7 @@ def _confirm_edges(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _held_shingles(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in slices(byte_sizes(batch["text"])):
             found: dict[int, list[np.ndarray]] = {}
             sets = shingle_sets(batch["text"][rows], method.shingle_words)

@@ -34,6 +34,19 @@ def list_sizes(lists: pa.Array) -> np.ndarray:
     return 8 * pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def releasing_memory[T](batches: Iterator[T]) -> Iterator[T]:
+    """A task's batches. Workers outlive their tasks, so before and after them freed memory goes back to the system."""
+    _release_unused()
+    yield from batches
+    _release_unused()
+
+
+def _release_unused() -> None:
+    # The system pool is the C heap, which NumPy and the tokenizer use too.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_slices(
     function: Callable[..., pa.Array | list],
     columns: list[Column | str],
@@ -43,7 +56,7 @@ def map_slices(
     """Apply a function, which returns a value for each row, to columns that are sliced by the sizes of the first."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in slices(sizes(batch.field(0))):
                 yield pa.array(function(*batch[rows].flatten()), result)
 
