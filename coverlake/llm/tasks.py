@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Set a job's session up to send Python about two slices at a time, unless ``BATCH_SETTING`` is already chosen.
+
+    Spark's own limit lets a batch of texts grow to 64 MB. Each running task holds it several times over, in the worker
+    and in the executor's buffers outside the heap, where it can neither spill nor be accounted for.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
