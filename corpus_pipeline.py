@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix. This module is part of ``coverlake.llm``.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a lost executor
-never costs more than tasks of the running stage.
+never costs more than tasks of the running stage. Stages can be scheduled as jobs of their own, so each one that sends
+texts to Python sets its session up with ``limit_batches``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from coverlake.llm.line_dedup import WHITE_SPACE, drop_repeated_lines
 from coverlake.llm.minhash import drop_near_duplicates
 from coverlake.llm.mixing import cycle_weights, mix_sources
 from coverlake.llm.queries import SOURCE_WEIGHTS, read_table, tokenized
+from coverlake.llm.tasks import limit_batches
 from coverlake.sources.scratch import write_aside
 
 
@@ -23,6 +25,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A document without a label is judged like any other. If no document has one, none can be identified and all go.
     """
+    limit_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -38,6 +41,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows. Texts without words are no copies of each other."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids and digests of every row of the mix, repeats included. A null or empty text has no tokens."""
+    limit_batches(spark)
     return tokenized(docs)
 
 
