@@ -20,8 +20,11 @@ from coverlake.sources.scratch import materialize
 # MLlib does the bookkeeping for all nodes of a forest on one thread. Trees are independent, so several small
 # forests ("groves") fitted side by side make the same model in a third of the time.
 _TREES_PER_GROVE = 25
-# Every partition sends its own statistics for every node, which smaller ones would spend most of their time on.
-_PARTITION_ROWS = 20_000
+# Every partition shuffles its own statistics for every node: hundreds of MB for a forest, however few its rows. So a
+# few partitions fill up before any more are added. Each is a task for every grove, which keeps the cores busy.
+_FEW_PARTITIONS = 3
+_SMALL_PARTITION_ROWS = 20_000
+_FULL_PARTITION_ROWS = 500_000
 # Labels are multiples of 1 / this. Their sums are then exact, and tied splits fall the same way in every run.
 _LABEL_STEPS = 1024
 
@@ -86,7 +89,7 @@ def fit_forest(
     laid_out = (
         rows.groupBy(*predictors, label)
         .agg(F.expr("DOUBLE(count(*)) AS _weight"))
-        .repartition(math.ceil(count / _PARTITION_ROWS), *predictors, "_label")
+        .repartition(_partitions(count), *predictors, "_label")
         .sortWithinPartitions(*predictors, "_label")
     )
     assembled = VectorAssembler(inputCols=list(predictors), outputCol="_features").transform(laid_out)
@@ -108,3 +111,8 @@ def fit_forest(
 
     fits = [partial(fit_grove, first_tree) for first_tree in range(0, settings.trees, _TREES_PER_GROVE)]
     return Forest(predictors, together(rows.sparkSession, *fits), centre, lowest, highest)
+
+
+def _partitions(rows: int) -> int:
+    few = min(math.ceil(rows / _SMALL_PARTITION_ROWS), _FEW_PARTITIONS)
+    return max(few, math.ceil(rows / _FULL_PARTITION_ROWS))
