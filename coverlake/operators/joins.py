@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark judges a stored table by its compressed files, and so would broadcast millions of keys. Where the number of
+# rows is known, more than these are joined by a shuffle instead.
+BROADCAST_ROWS = 50_000
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold a large share, to a table with few rows for each key.

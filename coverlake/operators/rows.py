@@ -7,7 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlake.operators.joins import lookup, union_all
+from coverlake.operators.joins import BROADCAST_ROWS, lookup, union_all
+from coverlake.operators.marks import ROW_ID, with_marks, with_row_ids
 
 
 def all_present(columns: Iterable[str]) -> Column:
@@ -42,20 +43,23 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], am
 
     A count of the keys alone shows which of them repeat, and only their rows are ranked. One window over the key would
     put a hot key into one task. So its rows first compete in heats, one for each input partition, and only the winners
-    of the heats meet in the final. The rows are read several times, so materialize them.
+    of the heats meet in the final. Of all other rows, only a hash of the key and an id are shuffled.
     """
     competes = among.eqNullSafe(True)
-    entrants = rows.where(competes).withColumn("_entry", F.xxhash64(*keys))
-    repeated = entrants.groupBy("_entry").agg(F.count("*").alias("_rivals")).where("_rivals > 1")
-    heats = lookup(entrants.withColumn("_heat", F.spark_partition_id()), repeated, "_entry", "left_semi")
+    fixed = with_row_ids(rows)
+    entries = fixed.where(competes).select(ROW_ID, F.xxhash64(*keys).alias("_entry"))
+    repeated = entries.groupBy("_entry").agg(F.count("*").alias("_rivals")).where("_rivals > 1")
+    contested = lookup(entries, repeated, "_entry", "left_semi").select(ROW_ID, F.lit(True).alias("_contested"))
+    entrants = with_marks(fixed.where(competes).withColumn("_heat", F.spark_partition_id()), contested)
+    heats = entrants.where("_contested")
 
     order = map(F.asc_nulls_last, _full_order(rows, keys, order_by))
     leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
     final = heats.withColumn("_heat", F.when(leads, None).otherwise(F.col("_heat")))
     parts = [
         (final, F.isnull("_heat") & leads),
-        (lookup(entrants, repeated, "_entry", "left_anti"), F.lit(True)),
-        (rows.where(~competes), F.lit(False)),
+        (entrants.where("NOT _contested"), F.lit(True)),
+        (fixed.where(~competes), F.lit(False)),
     ]
     return union_all(part.select(*rows.columns, flag.alias(name)) for part, flag in parts)
 
@@ -71,6 +75,14 @@ def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return stored.join(wanted, equal, "left_semi")
 
 
+def stored_candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows to join a batch to: its ``stored_matches`` if it is small, and otherwise all of them.
+
+    Picking the matches of a large batch would shuffle both sides once more than the join itself does.
+    """
+    return stored_matches(stored, batch, keys) if batch.count() <= BROADCAST_ROWS else stored.hint("merge")
+
+
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key no stored row has, where null equals null."""
     taken = stored.selectExpr(*[f"`{key}` AS `_stored_{key}`" for key in keys])

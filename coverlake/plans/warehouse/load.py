@@ -213,7 +213,7 @@ class WarehouseLoad:
     def judge_claims(self) -> DataFrame:
         """Every staged claim row with its ``reason``, and its ``claim_id`` if it is stored already. Computed once."""
         book, staged = self._book(), self.inputs[STG_CLAIM]
-        ranked = rules.judge_duplicates(materialize(rules.judge_claims(staged, book.coverage)))
+        ranked = rules.judge_duplicates(rules.judge_claims(staged, book.coverage))
         return materialize(rules.judge_against_stored(ranked, book.claims_among(staged)))
 
     def store_claims(self, judged: DataFrame) -> int:
@@ -221,7 +221,9 @@ class WarehouseLoad:
         new = rules.accepted(judged).where("claim_id IS NULL")
         providers = self._book().providers.select("npi", "provider_id")
         linked = rules.with_provider(new, self.inputs[STG_PROVIDER], providers)
-        return self._with_quarantine(STG_CLAIM, judged, lambda transaction: transaction.append(tables.CLAIM, linked))
+        return self._with_quarantine(
+            STG_CLAIM, judged, lambda transaction: transaction.append(tables.CLAIM, linked, regroup=False)
+        )
 
     def claim_diagnoses(self) -> int:
         book = self._book()

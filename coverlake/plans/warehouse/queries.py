@@ -14,7 +14,7 @@ from coverlake.plans.warehouse.load import FULL_LOAD, WarehouseLoad, load_wareho
 from coverlake.schemas import warehouse as tables
 from coverlake.schemas.inputs import STG_CLAIM
 from coverlake.sources.inputs import Inputs
-from coverlake.sources.scratch import materialize, new_folder
+from coverlake.sources.scratch import new_folder
 from coverlake.sources.store import TableStore
 
 # Claim history is delivered up to the cut-over. The next delivery goes back a quarter, to catch stragglers.
@@ -164,7 +164,7 @@ def claim_listing(book: StoredBook) -> DataFrame:
 
 def rejected_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of every staged claim row that a load leaves out, with the reason."""
-    judged = materialize(StagedBook(Inputs.in_folder(spark, folder)).judged_claims)
+    judged = StagedBook(Inputs.in_folder(spark, folder)).judged_claims
     rejected = rules.refused(rules.judge_duplicates(judged))
     store, quarantine = TableStore.scratch(spark, "quarantine"), tables.QUARANTINE[STG_CLAIM]
     store.replace(quarantine, rejected.withColumn("load_name", F.lit(FULL_LOAD)))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from coverlake.operators.rows import not_stored, stored_matches, without_conflicts
+from coverlake.operators.rows import not_stored, stored_candidates, without_conflicts
 from coverlake.schemas import Table
 from coverlake.sources.files import Files
 from coverlake.sources.literals import empty_frame
@@ -103,13 +103,16 @@ class Transaction(Snapshot):
         earlier = set(self._start.folders(table))
         return self._scan(table, [folder for folder in self.folders(table) if folder not in earlier])
 
-    def append(self, table: Table, rows: DataFrame) -> int:
+    def append(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> int:
         """Add rows and return their number.
 
         Rows without an identity key get one above all earlier keys, rising in the order of the rows. Such keys
         have gaps and so cost no shuffle; ``operators.ordering.number_rows`` makes dense ones.
+
+        Without ``regroup`` the rows are not shuffled by partition first, and each task writes a file to each partition
+        that it has rows of. That suits wide rows and few partitions.
         """
-        return self._write(table, rows, keep=self.folders(table))
+        return self._write(table, rows, keep=self.folders(table), regroup=regroup)
 
     def insert_absent(
         self, table: Table, rows: DataFrame, order_by: str | None = None, *, as_unique_key: bool = False
@@ -121,7 +124,7 @@ class Transaction(Snapshot):
         stored = self.read(table)
         if self.folders(table):
             rows = materialize(table.conform(rows))
-            stored = stored_matches(stored, rows, table.key)
+            stored = stored_candidates(stored, rows, table.key)
         new = (without_conflicts if as_unique_key else not_stored)(rows, stored, table.key)
         return self.append(table, new.orderBy(order_by) if order_by else new)
 
@@ -133,7 +136,7 @@ class Transaction(Snapshot):
         """Replace one partition with those of the rows that belong in it. No other partition is read or written."""
         name = f"/{table.partition_by}={value}"
         others = [folder for folder in self.folders(table) if not unquote(folder).endswith(name)]
-        return self._write(table, rows.where(F.col(table.partition_by) == value), keep=others)
+        return self._write(table, rows.where(F.col(table.partition_by) == value), keep=others, regroup=False)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Append rows that readers take in place of any earlier ones with their ``row_key``, and return their number.
@@ -151,9 +154,9 @@ class Transaction(Snapshot):
         """Note that this transaction holds a stream's micro-batch, so that a replay of it can be skipped."""
         self._progress[stream] = batch_id
 
-    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> int:
+    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str], *, regroup: bool = True) -> int:
         rows = table.conform(rows)
-        if table.partition_by:
+        if table.partition_by and regroup:
             # Otherwise every task would write a file to every partition. Spark splits the large partitions again.
             rows = rows.hint("rebalance", table.partition_by)
         last_key = self.last_key(table)
@@ -234,7 +237,7 @@ class TableStore:
         path = f"{self.root}/{table.name}/{folder}"
         if table.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.sort_by]))
-        rows.write.parquet(path, partitionBy=table.partition_by)
+        rows.write.parquet(path, partitionBy=table.partition_by, compression="zstd")
         if table.partition_by is None:
             return [folder]
         return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(f"{table.partition_by}=")]

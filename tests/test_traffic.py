@@ -1,8 +1,17 @@
 """Bounds on the data that jobs move. All rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from coverlake.operators.forest import ForestSettings, fit_forest
+from coverlake.operators.marks import with_marks
+from coverlake.operators.rows import flag_first
+from coverlake.schemas import Table
+from tests.support import bag, frame
 from tests.traffic import traffic
 
+# 512 characters that hardly compress.
+WIDE_TEXT = f"concat({', '.join(f'sha2(STRING(4 * id + {n}), 512)' for n in range(4))})"
+
 
 def test_the_statistics_that_a_forest_shuffles_do_not_grow_in_step_with_its_rows(spark):
     def shuffled(count):
@@ -12,3 +21,28 @@ def test_the_statistics_that_a_forest_shuffles_do_not_grow_in_step_with_its_rows
         return moved["shuffled"]
 
     assert shuffled(600_000) < 1.5 * shuffled(60_000)
+
+
+def test_marks_reach_exactly_their_rows():
+    ids = [None, -1, 0, 1, 63, 64, 127, 2**33, 2**33 + 63]
+    marks = [(-1, True, None), (63, True, False), (63, False, True), (64, None, None), (2**33, False, True)]
+    marked = with_marks(frame("n BIGINT", [(n,) for n in ids]), frame("n BIGINT, a BOOLEAN, b BOOLEAN", marks), "n")
+    assert bag(marked) == {(n, n in (-1, 63), n in (63, 2**33)): 1 for n in ids}
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled_whole(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(20_000).selectExpr("id % 19900 AS k", "id", f"{WIDE_TEXT} AS text")
+    with traffic(spark) as moved:
+        flagged = flag_first(rows, ["k"], ["id"], F.lit(True), "first").toPandas()
+    assert len(flagged) == 20_000 and sorted(flagged.id[~flagged["first"]]) == list(range(19_900, 20_000))
+    assert moved["shuffled"] < 100 * 20_000
+
+
+def test_a_large_batch_meets_the_stored_keys_in_one_shuffle(spark, store, many_tasks):
+    table = Table("texts", "text STRING", key=["text"])
+    rows = spark.range(60_000).selectExpr("IF(id = 0, NULL, sha2(STRING(id), 256)) AS text", "id")
+    store.append(table, rows.where("id < 59000"))
+    with traffic(spark) as moved, store.transaction() as transaction:
+        assert transaction.insert_absent(table, rows) == 1000
+    assert moved["shuffled"] < 3 * 64 * 60_000
