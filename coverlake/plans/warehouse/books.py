@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.identifiers import claim_number
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import BROADCAST_ROWS, lookup
 from coverlake.operators.rows import stored_matches
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.rules import GroupTerms
@@ -128,6 +128,12 @@ class StoredBook:
 
     def __init__(self, snapshot: Snapshot) -> None:
         self.read = snapshot.read
+        # Member keys have no gaps, so the last one tells how many there are.
+        self._many_members = snapshot.last_key(tables.MEMBER) > BROADCAST_ROWS
+
+    def per_member(self, rows: DataFrame) -> DataFrame:
+        """A frame with a row for each member, as the side of a join that is broadcast only if members are few."""
+        return rows.hint("merge") if self._many_members else rows
 
     @cached_property
     def members(self) -> DataFrame:
@@ -137,7 +143,7 @@ class StoredBook:
     def member_keys(self) -> DataFrame:
         """Members who came from an extract; those who came through a quote have no source id."""
         loaded = self.members.where("legacy_customer_id IS NOT NULL")
-        return loaded.selectExpr("legacy_customer_id AS source_patient_id", "member_id")
+        return self.per_member(loaded.selectExpr("legacy_customer_id AS source_patient_id", "member_id"))
 
     @cached_property
     def zip_codes(self) -> DataFrame:
@@ -174,7 +180,7 @@ class StoredBook:
         """Each loaded member with the first contract that insures them, if any."""
         insured = self.read(tables.CONTRACT_PARTY).where(F.col("party_role") == rules.INSURED)
         first = insured.groupBy("member_id").agg(F.min("contract_id").alias("contract_id"))
-        return self.member_keys.join(first, "member_id", "left")
+        return self.per_member(self.member_keys.join(first, "member_id", "left"))
 
     @cached_property
     def providers(self) -> DataFrame:

@@ -130,7 +130,7 @@ class WarehouseLoad:
 
         def insert(transaction: Transaction) -> int:
             loaded = transaction.read(tables.MEMBER).where(all_present(tables.MEMBER.key))
-            new = not_stored(rules.members(patients), loaded, tables.MEMBER.key)
+            new = not_stored(rules.members(patients), StoredBook(transaction).per_member(loaded), tables.MEMBER.key)
             numbered = number_rows(new, None, "member_id", after=transaction.last_key(tables.MEMBER))
             return transaction.append(tables.MEMBER, numbered)
 

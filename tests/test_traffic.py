@@ -1,18 +1,47 @@
 """Bounds on the data that jobs move. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from coverlake.operators.forest import ForestSettings, fit_forest
 from coverlake.operators.marks import with_marks
 from coverlake.operators.rows import flag_first
+from coverlake.plans.warehouse.load import WarehouseLoad
 from coverlake.schemas import Table
-from tests.support import bag, frame
+from coverlake.schemas import warehouse as tables
+from coverlake.schemas.inputs import STG_CLAIM
+from coverlake.sources.inputs import Inputs
+from tests.examples import claim
+from tests.support import bag, frame, table_of
 from tests.traffic import traffic
 
 # 512 characters that hardly compress.
 WIDE_TEXT = f"concat({', '.join(f'sha2(STRING(4 * id + {n}), 512)' for n in range(4))})"
 
 
+@pytest.fixture
+def insure(spark, store):
+    """Store that many members with a contract. Their source ids are the MD5 of 0, 1, 2 and so on."""
+
+    def store_members(count):
+        keys = ["id + 1 AS member_id", "id + 1 AS contract_id", "md5(STRING(id)) AS legacy_customer_id"]
+        for table in (tables.MEMBER, tables.CONTRACT_PARTY):
+            store.append(table, spark.range(count).selectExpr(*keys, "'INSURED' AS party_role"))
+
+    return store_members
+
+
+def claims_of(numbers, **expressions):
+    """A staged claim for each ``id``, of one of the first ten members."""
+    expressions = {"source_claim_id": "STRING(id)", "source_patient_id": "md5(STRING(id % 10))", **expressions}
+    values = {name: F.lit(value) for name, value in claim(None).items()}
+    return STG_CLAIM.conform(numbers.withColumns(values | {name: F.expr(sql) for name, sql in expressions.items()}))
+
+
+def load_of(claims, store):
+    return WarehouseLoad(Inputs(lambda table: claims if table is STG_CLAIM else table_of(table, [])), store)
+
+
 def test_the_statistics_that_a_forest_shuffles_do_not_grow_in_step_with_its_rows(spark):
     def shuffled(count):
         rows = spark.range(count).selectExpr(*[f"DOUBLE(hash(id % 6000, '{name}')) AS {name}" for name in "abc"])
@@ -46,3 +75,10 @@ def test_a_large_batch_meets_the_stored_keys_in_one_shuffle(spark, store, many_t
     with traffic(spark) as moved, store.transaction() as transaction:
         assert transaction.insert_absent(table, rows) == 1000
     assert moved["shuffled"] < 3 * 64 * 60_000
+
+
+def test_the_keys_of_many_members_are_not_collected_for_a_broadcast(spark, store, insure):
+    insure(120_000)
+    with traffic(spark) as moved:
+        assert load_of(claims_of(spark.range(100)), store).claims() == 100
+    assert moved["returned"] < 16 * 120_000
