@@ -14,11 +14,12 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.identifiers import contract_number
+from coverlake.functions.identifiers import claim_number, contract_number
 from coverlake.operators.joins import attach_lowest, lookup, union_all
+from coverlake.operators.marks import ROW_ID, with_marks, with_row_ids
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.profiling import approximate_profile
-from coverlake.operators.rows import all_present, not_stored
+from coverlake.operators.rows import all_present, not_stored, stored_candidates
 from coverlake.plans.warehouse import rules
 from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.rules import GroupTerms
@@ -211,14 +212,20 @@ class WarehouseLoad:
         return self.store_claims(self.judge_claims())
 
     def judge_claims(self) -> DataFrame:
-        """Every staged claim row with its ``reason``, and its ``claim_id`` if it is stored already. Computed once."""
+        """Every staged claim row with its ``reason``, and ``is_stored`` if it met a stored claim. Computed once."""
         book, staged = self._book(), self.inputs[STG_CLAIM]
-        ranked = rules.judge_duplicates(rules.judge_claims(staged, book.coverage))
-        return materialize(rules.judge_against_stored(ranked, book.claims_among(staged)))
+        judged = with_row_ids(rules.judge_claims(staged, book.coverage))
+        stored = stored_candidates(book.claims, staged.withColumn("claim_number", claim_number()), rules.CLAIM_KEY)
+        compared = rules.judge_against_stored(rules.judge_duplicates(judged), stored)
+        marks = compared.select(
+            ROW_ID, (F.col("reason") == rules.DUPLICATE).alias("_lost"), F.isnotnull("claim_id").alias("is_stored")
+        )
+        marked = with_marks(judged, marks.where("_lost OR is_stored"))
+        return marked.withColumn("reason", F.coalesce("reason", F.when(F.col("_lost"), rules.DUPLICATE))).drop("_lost")
 
     def store_claims(self, judged: DataFrame) -> int:
         """Insert the new claims among the judged rows, and quarantine the refused ones."""
-        new = rules.accepted(judged).where("claim_id IS NULL")
+        new = rules.accepted(judged).where("NOT is_stored")
         providers = self._book().providers.select("npi", "provider_id")
         linked = rules.with_provider(new, self.inputs[STG_PROVIDER], providers)
         return self._with_quarantine(

@@ -25,6 +25,7 @@ from coverlake.schemas.inputs import (
     HOME_STATE_FIPS,
     SEXES,
     STG_CHRONIC,
+    STG_CLAIM,
     STG_CLAIMDX,
     STG_DXCODE,
     STG_PATIENT,
@@ -200,14 +201,18 @@ def judge_duplicates(judged: DataFrame) -> DataFrame:
 
 
 def judge_against_stored(ranked: DataFrame, stored_claims: DataFrame) -> DataFrame:
-    """Give a submission that counts the ``claim_id`` stored for its key. It is a DUPLICATE if another one has that."""
-    submission = F.struct(*SUBMISSION_ORDER)
+    """Give a submission that counts the ``claim_id`` stored for its key. It is a DUPLICATE if another one has that.
+
+    Submissions are compared by their digests, so their columns are shuffled only if the caller goes on to use them.
+    """
+    submission = _submission_digest()
     stored = stored_claims.select(*CLAIM_KEY, "claim_id", submission.alias("_stored"), F.lit(-1).alias("_lane"))
     # Refused rows need no partner. Lanes of their own keep the many of a hot key from meeting in one task.
     lane = F.when(F.isnull("reason"), -1).otherwise(F.spark_partition_id())
-    compared = lookup(ranked.withColumn("_lane", lane), stored, [*CLAIM_KEY, "_lane"], "left")
-    reason = F.coalesce("reason", F.when(submission != F.col("_stored"), DUPLICATE))
-    return compared.withColumn("reason", reason).drop("_lane", "_stored")
+    offered = ranked.withColumns({"_lane": lane, "_offered": submission})
+    compared = lookup(offered, stored, [*CLAIM_KEY, "_lane"], "left")
+    reason = F.coalesce("reason", F.when(F.col("_offered") != F.col("_stored"), DUPLICATE))
+    return compared.withColumn("reason", reason).drop("_lane", "_offered", "_stored")
 
 
 def judge_claim_diagnoses(staged: DataFrame, claims: DataFrame, codes: DataFrame) -> DataFrame:
@@ -253,5 +258,12 @@ def episodes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return resolved.withColumns({"confidence": F.lit(Decimal("1.000")), "derived_from": F.lit(CONDITION_ORIGIN)})
 
 
+def _submission_digest() -> Column:
+    """128 bits of the SHA-256 of a submission. Each value follows its length, so none can pass for another or null."""
+    texts = [F.col(name).cast(STG_CLAIM.schema[name].dataType).cast("string") for name in SUBMISSION_ORDER]
+    fields = [F.concat_ws(":", F.octet_length(text), text) for text in texts]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *fields), 256), 1, 32))
+
+
 def _missing_field(required: list[str]) -> Column:
     return F.when(~all_present(required), "MISSING_FIELD")

@@ -33,7 +33,8 @@ def insure(spark, store):
 
 def claims_of(numbers, **expressions):
     """A staged claim for each ``id``, of one of the first ten members."""
-    expressions = {"source_claim_id": "STRING(id)", "source_patient_id": "md5(STRING(id % 10))", **expressions}
+    keys = {"source_claim_id": "STRING(id)", "source_patient_id": "md5(STRING(id % 10))"}
+    expressions = {**keys, "received_at": "'2025-03-05'", **expressions}
     values = {name: F.lit(value) for name, value in claim(None).items()}
     return STG_CLAIM.conform(numbers.withColumns(values | {name: F.expr(sql) for name, sql in expressions.items()}))
 
@@ -82,3 +83,19 @@ def test_the_keys_of_many_members_are_not_collected_for_a_broadcast(spark, store
     with traffic(spark) as moved:
         assert load_of(claims_of(spark.range(100)), store).claims() == 100
     assert moved["returned"] < 16 * 120_000
+
+
+def test_resubmitted_claims_are_compared_in_full_without_being_shuffled_whole(spark, store, insure, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    insure(10)
+    load_of(claims_of(spark.range(60_000), source_provider_id=WIDE_TEXT), store).claims()
+    edits = {
+        "received_at": "TIMESTAMP_NTZ '2025-03-05 00:00:00' + INT(id = 1) * INTERVAL 1 MICROSECOND",
+        "allowed_amount": "IF(id = 2, 60, NULL)",
+        "paid_amount": "IF(id = 2, NULL, 60)",
+    }
+    with traffic(spark) as moved:
+        assert load_of(claims_of(spark.range(60_003), source_provider_id=WIDE_TEXT, **edits), store).claims() == 3
+    rejected = bag(store.read(tables.QUARANTINE[STG_CLAIM]), "source_claim_id", "reason")
+    assert rejected == {("1", "DUPLICATE"): 1, ("2", "DUPLICATE"): 1}
+    assert moved["shuffled"] < 256 * 60_000
