@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coverlake.operators.marks import with_marks
 from coverlake.operators.ordering import number_rows
 from coverlake.operators.rows import sort_key
 from coverlake.plans.warehouse import rules
@@ -31,7 +32,8 @@ def load_continuously(
         version = (*transaction.folders(MEMBER), *transaction.folders(CONTRACT_PARTY))
         if version not in coverage:
             coverage.clear()
-            coverage[version] = write_aside(StoredBook(transaction).coverage, "coverage")
+            book = StoredBook(transaction)
+            coverage[version] = book.per_member(write_aside(book.coverage, "coverage"))
         merge_claims(transaction, materialize(rules.judge_claims(batch, coverage[version])), staged_providers)
 
     return store_batches(claims, warehouse, "claim_load", write, every=every)
@@ -40,11 +42,14 @@ def load_continuously(
 def merge_claims(transaction: Transaction, judged: DataFrame, staged_providers: DataFrame) -> None:
     """Insert new claims, and let a submission that ranks before the stored one take its place and its key.
 
-    Rows that cannot be loaded are added to the quarantine. Only rows of the batch are written.
+    Rows that cannot be loaded are added to the quarantine. Only rows of the batch are written, and only
+    the stored claims that it submits again are compared in all their columns.
     """
     book = StoredBook(transaction)
     submission = sort_key(rules.SUBMISSION_ORDER)
-    stored = book.claims_among(judged).select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
+    met = book.claims_among(judged).select("claim_id", F.lit(True).alias("_met"))
+    resubmitted = with_marks(book.claims, met, "claim_id").where("_met")
+    stored = resubmitted.select(*rules.CLAIM_KEY, "claim_id", submission.alias("_stored"))
     compared = rules.winning_claims(judged).join(stored, rules.CLAIM_KEY, "left")
     changes = compared.where(F.isnull("claim_id") | (submission < F.col("_stored"))).drop("_stored")
     linked = rules.with_provider(changes, staged_providers, book.providers.select("npi", "provider_id"))
@@ -53,7 +58,11 @@ def merge_claims(transaction: Transaction, judged: DataFrame, staged_providers:
     def store_changes() -> None:
         # Keys with gaps skip billions of values in every write, which an endless stream cannot afford.
         numbered = number_rows(linked, None, "_next_id", after=transaction.last_key(CLAIM))
-        transaction.append(CLAIM, numbered.where("claim_id IS NULL").withColumn("claim_id", F.col("_next_id")))
+        new = numbered.where("claim_id IS NULL").withColumn("claim_id", F.col("_next_id"))
+        transaction.append(CLAIM, new, regroup=False)
         transaction.upsert(CLAIM, numbered.where("claim_id IS NOT NULL"))
 
-    together(transaction.spark, store_changes, lambda: transaction.append(QUARANTINE[STG_CLAIM], rejected))
+    def store_rejected() -> None:
+        transaction.append(QUARANTINE[STG_CLAIM], rejected, regroup=False)
+
+    together(transaction.spark, store_changes, store_rejected)

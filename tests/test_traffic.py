@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from coverlake.operators.forest import ForestSettings, fit_forest
 from coverlake.operators.marks import with_marks
 from coverlake.operators.rows import flag_first
+from coverlake.plans.warehouse import rules
+from coverlake.plans.warehouse.books import StoredBook
 from coverlake.plans.warehouse.load import WarehouseLoad
 from coverlake.schemas import Table
 from coverlake.schemas import warehouse as tables
-from coverlake.schemas.inputs import STG_CLAIM
+from coverlake.schemas.inputs import STG_CLAIM, STG_PROVIDER
 from coverlake.sources.inputs import Inputs
+from coverlake.streaming.claims import merge_claims
 from tests.examples import claim
 from tests.support import bag, frame, table_of
 from tests.traffic import traffic
@@ -99,3 +102,16 @@ def test_resubmitted_claims_are_compared_in_full_without_being_shuffled_whole(sp
     rejected = bag(store.read(tables.QUARANTINE[STG_CLAIM]), "source_claim_id", "reason")
     assert rejected == {("1", "DUPLICATE"): 1, ("2", "DUPLICATE"): 1}
     assert moved["shuffled"] < 256 * 60_000
+
+
+def test_a_micro_batch_shuffles_only_the_keys_of_the_claims_that_it_leaves_alone(spark, store, insure, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    insure(10)
+    stored = claims_of(spark.range(20_000), source_provider_id=WIDE_TEXT)
+    store.append(tables.CLAIM, stored.withColumn("claim_number", F.col("source_claim_id")))
+    batch = claims_of(spark.range(19_990, 22_000), received_at="'2025-03-02'", status="'DENIED'")
+    with traffic(spark) as moved, store.transaction() as transaction:
+        judged = rules.judge_claims(batch, StoredBook(transaction).coverage)
+        merge_claims(transaction, judged, table_of(STG_PROVIDER, []))
+    assert bag(store.read(tables.CLAIM), "status") == {"PAID": 19_990, "DENIED": 2010}
+    assert moved["shuffled"] < 200 * 20_000
